@@ -29,8 +29,10 @@ def update_profile(store: Store, files: DataFrame, lines: DataFrame) -> None:
     with store.draft() as draft:
         if draft.has(PROGRESS):
             lines = unseen_lines(lines, draft.read(PROGRESS))
-        cells = good_lines(check_lines(files, lines), TRANSACTION).select(
-            F.posexplode_outer(declared_fields(TRANSACTION)).alias("place", "value")
+        cells = (
+            good_lines(check_lines(files, lines), TRANSACTION)
+            .select(declared_fields(TRANSACTION).alias("fields"))
+            .select(F.posexplode_outer("fields").alias("place", "value"))
         )
         name = text_array(TRANSACTION_TYPES)[F.col("place")].alias("column_name")
         draft.append(UPDATES, profile_text_cells(cells, ["place"]).select(name, *PROFILE_MEASURES))

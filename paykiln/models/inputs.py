@@ -1,8 +1,18 @@
-"""The rows that models learn from and score: one per payment, under the declared types."""
+"""The rows that models learn from and score: one per payment, with its inputs in two arrays.
 
-from pyspark.sql import DataFrame
+Packing happens at the scan, so deduplication, the join and every later pass handle a few fields
+instead of hundreds. Tables may be under their stored or their declared types.
+"""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paykiln.functions.logical_types import cast_sql
+from paykiln.functions.relative_time import hour_slot
+from paykiln.functions.sql_text import array_sql, quoted
 from paykiln.layout import (
     IDENTITY_ATTRIBUTES,
     IDENTITY_TYPES,
@@ -11,39 +21,93 @@ from paykiln.layout import (
     MATCHED,
     OFFSET,
     PAYMENT,
-    SPLIT,
     TRANSACTION_TYPES,
 )
-from paykiln.operators.assemble import with_relative_time
 from paykiln.operators.joins import first_per_key
-from paykiln.operators.narrowing import cast_columns
 
-# The label, and columns that only place a row: their later values lie outside all training data.
-NOT_INPUTS = (KEY, LABEL, SPLIT, OFFSET, "day_index")
+LEVELS = "levels"
+CATEGORIES = "categories"
 
+# The key and the offset only place a row: their later values lie outside all training data. The
+# hour slot is a category, since its effect does not follow its order.
+PAYMENT_INPUTS = {
+    **{name: kind for name, kind in TRANSACTION_TYPES.items() if name not in (KEY, LABEL, OFFSET)},
+    "hour_slot": "VARCHAR",
+}
+IDENTITY_INPUTS = {MATCHED: "BOOLEAN", **{name: IDENTITY_TYPES[name] for name in IDENTITY_ATTRIBUTES}}
+_INPUT_TYPES = PAYMENT_INPUTS | IDENTITY_INPUTS
 
-def single_payments(transactions: DataFrame) -> DataFrame:
-    """One typed copy of every split-tagged transaction."""
-    return first_per_key(cast_columns(transactions, TRANSACTION_TYPES), PAYMENT)
 
+def _level(number: Column) -> Column:
+    """The number with its long tails compressed and its sign kept."""
+    return (F.signum(number) * F.log1p(F.abs(number))).cast("float")
 
-def with_identity(payments: DataFrame, identity: DataFrame) -> DataFrame:
-    """Add relative time and at most one identity record to typed payments.
 
-    Of several records the greatest is taken, comparing values in order with null as the least. The
-    choice depends on the records alone, so a payment gets the same inputs in every job.
+@dataclass(frozen=True)
+class Inputs:
+    """Which column stands at each place of the arrays ``levels`` and ``categories``.
+
+    Identity inputs come last, so the arrays of a payment without a record are simply shorter.
     """
-    greatest = F.struct(*IDENTITY_ATTRIBUTES).desc()
-    records = first_per_key(cast_columns(identity, IDENTITY_TYPES), PAYMENT, greatest)
-    joined = payments.join(records.withColumn(MATCHED, F.lit(True)), list(PAYMENT), "left")
-    return with_relative_time(joined.fillna(False, [MATCHED]))
 
+    levels: tuple[str, ...]
+    categories: tuple[str, ...]
+
+    @classmethod
+    def of(cls, columns: Iterable[str] = _INPUT_TYPES) -> "Inputs":
+        """The layout for some input columns, by default for all."""
+        wanted = set(columns)
+        names = [name for name in _INPUT_TYPES if name in wanted]
+        return cls(
+            tuple(name for name in names if _INPUT_TYPES[name] != "VARCHAR"),
+            tuple(name for name in names if _INPUT_TYPES[name] == "VARCHAR"),
+        )
+
+    def pack(self, transactions: DataFrame) -> DataFrame:
+        """Split, key, offset, label and packed inputs of each row of a table or a stream."""
+        label = F.col(LABEL) if LABEL in transactions.columns else F.lit(None)
+        rows = transactions.select("*", hour_slot().alias("hour_slot"))
+        return rows.select(
+            *PAYMENT, OFFSET, label.cast("smallint").alias(LABEL), *self._arrays(rows, PAYMENT_INPUTS)
+        )
+
+    def add_identity(self, packed: DataFrame, identity: DataFrame) -> DataFrame:
+        """Add ``has_identity`` and the inputs of at most one identity record to packed rows.
+
+        Of several records the greatest is taken, comparing values in order with null as the least.
+        The choice depends on the records alone, so a payment gets the same one in every job.
+        """
+        greatest = F.struct(*IDENTITY_ATTRIBUTES).desc()
+        chosen = first_per_key(identity, PAYMENT, greatest).withColumn(MATCHED, F.lit(True))
+        record = F.struct(*self._arrays(chosen, IDENTITY_INPUTS)).alias("record")
+        extended = {
+            name: F.concat(name, F.coalesce(f"record.{name}", F.array()))
+            for name in (LEVELS, CATEGORIES)
+        }
+        return (
+            packed.join(chosen.select(*PAYMENT, record), list(PAYMENT), "left")
+            .withColumns({**extended, MATCHED: F.col("record").isNotNull()})
+            .drop("record")
+        )
+
+    def examples(self, transactions: DataFrame, identity: DataFrame | None = None) -> DataFrame:
+        """One packed row per payment, however its rows and its identity records repeat."""
+        payments = first_per_key(self.pack(transactions), PAYMENT)
+        return payments if identity is None else self.add_identity(payments, identity)
 
-def model_inputs(transactions: DataFrame, identity: DataFrame) -> DataFrame:
-    """The warehouse's columns for every payment, however its rows and records repeat."""
-    return with_identity(single_payments(transactions), identity)
+    def _arrays(self, rows: DataFrame, types: dict[str, str]) -> list[Column]:
+        held_as = dict(rows.dtypes)
 
+        def packed(names: Iterable[str], element: str) -> Column:
+            values = (
+                cast_sql(quoted(name), "string", types[name]) if held_as[name] == "string" else quoted(name)
+                for name in names
+                if name in types
+            )
+            array = array_sql(f"CAST({value} AS {element})" for value in values)
+            return F.expr(array).cast(f"array<{element}>")
 
-def input_columns(rows: DataFrame) -> list[str]:
-    """The columns that a model may learn from."""
-    return [name for name in rows.columns if name not in NOT_INPUTS]
+        return [
+            F.transform(packed(self.levels, "double"), _level).alias(LEVELS),
+            packed(self.categories, "string").alias(CATEGORIES),
+        ]

@@ -6,7 +6,7 @@ sets of periods share the pass, and each still sees nothing of the periods that
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,104 +15,112 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paykiln.functions.measures import sums
-from paykiln.functions.sql_text import array_sql, quoted, text_array
-from paykiln.models.scorecard import CATEGORY, FILLED, LEVEL, Scorecard, Term, signed_log_sql
-from paykiln.operators.cells import numeric_cells, text_cells
+from paykiln.functions.sql_text import text_array
+from paykiln.models.inputs import CATEGORIES, LEVELS, Inputs
+from paykiln.models.scorecard import CATEGORY, FILLED, LEVEL, Scorecard, Term
 from paykiln.storage.scratch import materialize
 
 TARGET = "target"
 PERIOD = "period"
 
-# One-byte columns are codes such as the hour slot, whose effect does not follow their order.
-_CATEGORY_TYPES = ("string", "tinyint")
-_LEVEL_TYPES = ("smallint", "int", "bigint", "float", "double", "boolean")
-
 # A term must rest on this many rows, and correlate with the target by this many standard errors.
 MIN_TERM_ROWS = 20
 MIN_TERM_STRENGTH = 3.0
 
+# On standardised terms, further iterations no longer change the held-out quality.
+MAX_PASSES = 15
+
 
 @dataclass(frozen=True)
 class Settings:
     """How many terms a model may have, and the strength of the ridge penalty on their weights."""
 
     max_terms: int = 256
-    ridge: float = 0.005
+    ridge: float = 0.01
 
 
 class Learner:
-    """Examples with a 0 or 1 ``target`` and a ``period``, prepared for fitting models.
+    """Packed examples with a 0 or 1 ``target`` and a ``period``, for use in a ``with`` block.
 
-    The examples are written to the shared work folder once; ``rows`` reads them back.
+    The examples are cached as ``rows`` for the length of the block.
     """
 
-    def __init__(
-        self, examples: DataFrame, inputs: Sequence[str], target: Column, period: Column
-    ) -> None:
-        marked = examples.select("*", target.cast("int").alias(TARGET), period.cast("int").alias(PERIOD))
-        self.inputs = list(inputs)
-        self.rows = materialize(marked, "examples")
-        self._sums = materialize(_term_sums(self.rows, inputs), "term-sums")
-        self._sizes = self.rows.groupBy(PERIOD).agg(F.count("*"), F.sum(TARGET)).collect()
+    def __init__(self, inputs: Inputs, examples: DataFrame, target: Column, period: Column) -> None:
+        self.inputs = inputs
+        self.rows = examples.withColumns({TARGET: target.cast("int"), PERIOD: period.cast("int")})
+
+    def __enter__(self) -> "Learner":
+        self._sizes = self.rows.persist().groupBy(PERIOD).agg(F.count("*"), F.sum(TARGET)).collect()
+        self._sums = materialize(_term_sums(self.rows, self.inputs), "term-sums")
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.rows.unpersist()
 
     def ignore_one_sided_columns(self) -> None:
         """Keep every column out of the models that has values in only one of the two classes."""
         totals = self._sums.groupBy("column_name").agg(*sums("rows", "positives"))
         two_sided = totals.where("positives > 0 AND positives < rows").collect()
-        self.inputs = [row.column_name for row in two_sided]
-        self._sums = self._sums.where(F.array_contains(text_array(self.inputs), F.col("column_name")))
+        names = text_array(row.column_name for row in two_sided)
+        self._sums = self._sums.where(F.array_contains(names, F.col("column_name")))
 
     def fit(self, periods: Sequence[int], settings: Settings = Settings()) -> Scorecard:
         """A model of the given periods. With nothing to learn from, it gives their base rate."""
         rows = sum(size for period, size, _ in self._sizes if period in periods)
         positives = sum(hits for period, _, hits in self._sizes if period in periods)
         included = F.col(PERIOD).isin(list(periods))
-        terms = []
+        terms = ()
         if 0 < positives < rows:
             terms = _strongest_terms(self._sums.where(included), rows, positives, settings.max_terms)
         if not terms:
             return Scorecard(math.log((positives + 0.5) / (rows - positives + 0.5)))
 
-        features = array_to_vector(F.expr(array_sql(term.sql() for term in terms)))
-        regression = LogisticRegression(
-            labelCol=TARGET, regParam=settings.ridge, tol=1e-4, maxIter=100
-        )
-        model = regression.fit(self.rows.where(included).select(TARGET, features.alias("features")))
+        standardised = Scorecard(0.0, terms).contributions(self.inputs)
+        training = self.rows.where(included).select(TARGET, array_to_vector(standardised).alias("features"))
+        regression = LogisticRegression(labelCol=TARGET, regParam=settings.ridge, tol=1e-3, maxIter=MAX_PASSES)
+        model = regression.fit(training)
         weighted = (replace(t, weight=float(w)) for t, w in zip(terms, model.coefficients))
         return Scorecard(model.intercept, tuple(weighted))
 
-    def scored(self, models: dict[int, Scorecard], *columns: str) -> DataFrame:
+    def scored(self, models: Mapping[int, Scorecard], *columns: Column | str) -> DataFrame:
         """The rows of some periods, each with the ``score`` of its period's model."""
-        scores = (F.when(F.col(PERIOD) == period, m.probability()) for period, m in models.items())
+        scores = (
+            F.when(F.col(PERIOD) == period, model.probability(self.inputs))
+            for period, model in models.items()
+        )
         return self.rows.where(F.col(PERIOD).isin(list(models))).select(
             *columns, TARGET, PERIOD, F.coalesce(*scores).alias("score")
         )
 
 
-def _term_sums(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    tables = {"examples": examples.selectExpr(*map(quoted, inputs), TARGET, PERIOD)}
-    counts = (F.count("*").alias("rows"), F.sum(TARGET).alias("positives"))
+def _term_sums(examples: DataFrame, inputs: Inputs) -> DataFrame:
+    def cells(array: str) -> DataFrame:
+        exploded = examples.select(TARGET, PERIOD, F.posexplode_outer(array).alias("place", "value"))
+        return exploded.where(F.col("value").isNotNull())
 
-    numbers = numeric_cells(tables, carry=[TARGET, PERIOD], types=_LEVEL_TYPES)
-    level = F.col("level")
+    counts = (F.count("*").alias("rows"), F.sum(TARGET).alias("positives"))
+    level = F.col("value").cast("double")
     per_column = (
-        numbers.rows.withColumn("level", F.expr(f"IF(value = 0, 0, {signed_log_sql('value')})"))
-        .groupBy("column_id", PERIOD)
+        cells(LEVELS)
+        .groupBy("place", PERIOD)
         .agg(
             *counts,
             F.sum(level).alias("total"),
             F.sum(level * level).alias("squares"),
             F.sum(level * F.col(TARGET)).alias("positive_total"),
         )
+        .withColumn("column_name", F.get(text_array(inputs.levels), "place"))
     )
-    text = text_cells(tables, carry=[TARGET, PERIOD], types=_CATEGORY_TYPES)
-    per_category = text.rows.groupBy("column_id", PERIOD, F.col("value").alias("category")).agg(*counts)
-    return numbers.named(per_column, "inner").unionByName(
-        text.named(per_category, "inner"), allowMissingColumns=True
+    per_category = (
+        cells(CATEGORIES)
+        .groupBy("place", PERIOD, F.col("value").alias("category"))
+        .agg(*counts)
+        .withColumn("column_name", F.get(text_array(inputs.categories), "place"))
     )
+    return per_column.unionByName(per_category, allowMissingColumns=True)
 
 
-def _strongest_terms(term_sums: DataFrame, size: int, positives: int, limit: int) -> list[Term]:
+def _strongest_terms(term_sums: DataFrame, size: int, positives: int, limit: int) -> tuple[Term, ...]:
     rate = positives / size
     rows, hits, category = F.col("rows"), F.col("positives"), F.col("category")
     is_whole_column = F.col("whole_column") == 1
@@ -153,4 +161,4 @@ def _strongest_terms(term_sums: DataFrame, size: int, positives: int, limit: int
         .take(limit)
     )
     terms = (Term(row.column, row.form, row.category, row.mean, row.scale) for row in strongest)
-    return sorted(terms, key=lambda term: (term.column, term.form, term.category or ""))
+    return tuple(sorted(terms, key=lambda term: (term.column, term.form, term.category or "")))

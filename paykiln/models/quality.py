@@ -1,13 +1,17 @@
 """How good scores are, and what each column adds to them."""
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paykiln.functions.evaluation import pinned
 from paykiln.functions.sql_text import array_sql, text_array
+from paykiln.models.inputs import Inputs
 from paykiln.models.learning import TARGET
-from paykiln.models.scorecard import Scorecard
+from paykiln.models.scorecard import Scorecard, logistic, total
 from paykiln.operators.constants import constant_table
 from paykiln.operators.separation import area_under_curve
 
@@ -38,32 +42,38 @@ def score_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def column_importance(model: Scorecard, held_out: DataFrame, inputs: Sequence[str]) -> DataFrame:
+def column_importance(model: Scorecard, held_out: DataFrame, inputs: Inputs) -> DataFrame:
     """Rank input columns by how much the held-out log loss rises when the model loses each.
 
     A column is taken away by giving every row its training average. The model is additive, so one
     pass does that for all columns. Columns that share their information share the credit.
     """
-    used = model.columns
-    contributions = F.expr(array_sql(map(model.contribution_sql, used))).cast("array<double>")
+    # Terms are ordered by column, so the terms of one column are a slice of them.
+    term_counts = Counter(term.column for term in model.terms)
+    starts = accumulate(term_counts.values(), initial=1)
+    spans = array_sql(f"array({start}, {size})" for start, size in zip(starts, term_counts.values()))
 
     def loss(log_odds: Column) -> Column:
-        return _log_loss(1 / (1 + F.exp(-log_odds)))
+        return _log_loss(logistic(log_odds))
 
     log_odds, contribution = F.col("log_odds"), F.col("contribution")
+    per_column = F.transform(
+        F.expr(spans).cast("array<array<int>>"), lambda span: total(F.slice("parts", span[0], span[1]))
+    )
     effects = (
-        held_out.select(TARGET, model.log_odds().alias("log_odds"), contributions.alias("parts"))
+        held_out.select(TARGET, pinned(model.contributions(inputs)).alias("parts"))
+        .withColumns({"log_odds": model.intercept + total(F.col("parts")), "parts": per_column})
         .select("*", F.posexplode_outer("parts").alias("place", "contribution"))
         .groupBy("place")
         .agg(
             F.avg(loss(log_odds - contribution) - loss(log_odds)).alias("loss_increase"),
             F.stddev_pop(contribution).alias("log_odds_spread"),
         )
-        .withColumn("column_name", F.get(text_array(used), "place"))
+        .withColumn("column_name", F.get(text_array(term_counts), "place"))
     )
     columns = constant_table(
         held_out.sparkSession,
-        [(name, sum(term.column == name for term in model.terms)) for name in inputs],
+        [(name, term_counts[name]) for name in (*inputs.levels, *inputs.categories)],
         "column_name string, model_terms int",
     )
     ranking = Window.orderBy(F.desc("loss_increase"), "column_name")

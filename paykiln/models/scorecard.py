@@ -1,16 +1,17 @@
 """A logistic model together with its input preparation, held as plain data.
 
-A scorecard is saved as JSON that an analyst can read, and it scores as one SQL expression, so
-tables and streams get identical scores and only the columns it uses are read.
+A scorecard is saved as JSON that an analyst can read. It scores as a column expression, so tables
+and streams get identical scores, and only the columns that it uses have to be read.
 """
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paykiln.functions.sql_text import quoted, text_literal
+from paykiln.functions.evaluation import let
+from paykiln.functions.sql_text import array_sql, text_literal
+from paykiln.models.inputs import CATEGORIES, LEVELS, Inputs
 from paykiln.storage.store import Draft, Version
 
 MODEL = "model"
@@ -19,23 +20,28 @@ LEVEL = "level"
 FILLED = "filled"
 CATEGORY = "category"
 
+_TERM_TYPE = (
+    "struct<place: int, is_level: boolean, is_text: boolean, category: string, "
+    "mean: double, factor: double>"
+)
 
-def signed_log_sql(number: str) -> str:
-    """SQL that compresses the long tails of a double and keeps its sign."""
-    return f"signum({number}) * log1p(abs({number}))"
 
+def total(numbers: Column) -> Column:
+    """The sum of an array of doubles, added in order."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
-def sum_sql(parts: Sequence[str]) -> str:
-    """SQL for a sum, nested evenly so that hundreds of parts make a shallow expression."""
-    if len(parts) == 1:
-        return parts[0]
-    middle = len(parts) // 2
-    return f"({sum_sql(parts[:middle])} + {sum_sql(parts[middle:])})"
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that belongs to some log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
 @dataclass(frozen=True)
 class Term:
-    """One input of a model: a column's ``level``, its being ``filled``, or one ``category`` of it."""
+    """One input of a model: a column's ``level``, its being ``filled``, or one ``category`` of it.
+
+    It adds ``weight * (input - mean) / scale`` to the log-odds; a missing level adds nothing.
+    """
 
     column: str
     form: str
@@ -44,41 +50,48 @@ class Term:
     scale: float
     weight: float = 1.0
 
-    def sql(self) -> str:
-        """The weighted, standardised input. It is never null, whatever the column holds."""
-        column = quoted(self.column)
-        if self.form == LEVEL:
-            raw = f"coalesce({signed_log_sql(f'double({column})')}, {self.mean!r}D)"
-        elif self.form == FILLED:
-            raw = f"double({column} IS NOT NULL)"
-        else:
-            raw = f"double(string({column}) <=> {text_literal(self.category)})"
-        return f"({raw} - {self.mean!r}D) * {self.weight / self.scale!r}D"
+    def _sql(self, inputs: Inputs) -> str:
+        is_text = self.column in inputs.categories
+        place = (inputs.categories if is_text else inputs.levels).index(self.column)
+        category = "NULL" if self.category is None else text_literal(self.category)
+        numbers = f"{self.mean!r}D, {self.weight / self.scale!r}D"
+        return f"struct({place}, {self.form == LEVEL}, {is_text}, {category}, {numbers})"
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds as an intercept plus weighted terms, each of which averaged 0 in training."""
+    """Log-odds as an intercept plus terms, each of which averaged 0 in training."""
 
     intercept: float
     terms: tuple[Term, ...] = ()
 
     @property
-    def columns(self) -> list[str]:
-        """The columns that the terms read."""
-        return list(dict.fromkeys(term.column for term in self.terms))
-
-    def contribution_sql(self, column: str) -> str:
-        """SQL for what one column adds to the log-odds."""
-        return sum_sql([term.sql() for term in self.terms if term.column == column])
-
-    def log_odds(self) -> Column:
-        """The log-odds of the positive class."""
-        return F.expr(sum_sql([f"{self.intercept!r}D", *(term.sql() for term in self.terms)]))
-
-    def probability(self) -> Column:
-        """The probability of the positive class."""
-        return 1 / (1 + F.exp(-self.log_odds()))
+    def inputs(self) -> Inputs:
+        """The smallest layout that this model can score."""
+        return Inputs.of(term.column for term in self.terms)
+
+    def contributions(self, inputs: Inputs) -> Column:
+        """What each term adds for a row packed by ``inputs``. None is ever null."""
+        terms = F.expr(array_sql(term._sql(inputs) for term in self.terms)).cast(f"array<{_TERM_TYPE}>")
+
+        def contribution(term: Column, row: Column) -> Column:
+            level, text = (F.get(row[name], term["place"]) for name in (LEVELS, CATEGORIES))
+            applies = (
+                F.when(~term["is_text"], level.isNotNull())
+                .when(term["category"].isNull(), text.isNotNull())
+                .otherwise(text.eqNullSafe(term["category"]))
+            )
+            value = F.when(term["is_level"], level).otherwise(applies.cast("double"))
+            return F.coalesce((value - term["mean"]) * term["factor"], F.lit(0.0))
+
+        return let(
+            F.struct(LEVELS, CATEGORIES),
+            lambda row: F.transform(terms, lambda term: contribution(term, row)),
+        )
+
+    def probability(self, inputs: Inputs) -> Column:
+        """The probability of the positive class for a row packed by ``inputs``."""
+        return logistic(self.intercept + total(self.contributions(inputs)))
 
     def save(self, draft: Draft, name: str = MODEL) -> None:
         """Add the model to a draft."""

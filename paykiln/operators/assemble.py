@@ -58,6 +58,4 @@ def warehouse_rows(
 
 def warehouse_rows_from_loose(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """:func:`warehouse_rows` for tables whose values fit the declared types but are held wider."""
-    return warehouse_rows(
-        cast_columns(transactions, TRANSACTION_TYPES), cast_columns(identity, IDENTITY_TYPES)
-    )
+    return cast_columns(warehouse_rows(transactions, identity), TRANSACTION_TYPES | IDENTITY_TYPES)

@@ -6,15 +6,16 @@ a few bytes of facts about its file, so a large file is spread over tasks like a
 """
 
 from collections.abc import Iterable
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paykiln.functions.csv_text import as_int64, field_fault, is_plain_line, split_fields
 from paykiln.functions.evaluation import let, pinned
-from paykiln.functions.logical_types import cast_sql
+from paykiln.functions.logical_types import SHORT_INTEGERS, cast_sql
 from paykiln.functions.measures import sums
-from paykiln.functions.sql_text import quoted, text_array
+from paykiln.functions.sql_text import array_sql, quoted, text_array
 from paykiln.layout import (
     IDENTITY,
     IDENTITY_TYPES,
@@ -144,12 +145,25 @@ def line_key() -> Column:
 
 def typed_rows(checked: DataFrame, kind: str, *carry: str) -> DataFrame:
     """The good lines of one kind under their declared types, after the ``carry`` columns."""
-    columns = (
-        f"{cast_sql(f'get(fields, {place})', 'string', declared)} AS {quoted(name)}"
-        for place, (name, declared) in enumerate(declared_types(TRAIN, kind).items())
+    types = declared_types(TRAIN, kind)
+    # Most fields are parsed in one loop, which leaves little code to generate per column.
+    as_double = [declared in (*SHORT_INTEGERS, "DOUBLE") for declared in types.values()]
+    doubles = F.zip_with(
+        "fields",
+        F.expr(array_sql(map(str, as_double))),
+        lambda text, wanted: F.when(wanted & (text != ""), text.cast("double")),
+    )
+
+    def column(place: int, name: str) -> str:
+        array, held_as = ("doubles", "double") if as_double[place] else ("fields", "string")
+        return f"{cast_sql(f'get({array}, {place})', held_as, types[name])} AS {quoted(name)}"
+
+    return (
+        good_lines(checked, kind)
+        .select(*carry, pinned(declared_fields(kind)).alias("fields"))
+        .withColumn("doubles", doubles)
+        .selectExpr(*carry, *starmap(column, enumerate(types)))
     )
-    split = good_lines(checked, kind).select(*carry, pinned(declared_fields(kind)).alias("fields"))
-    return split.selectExpr(*carry, *columns)
 
 
 def refused_lines(checked: DataFrame) -> DataFrame:

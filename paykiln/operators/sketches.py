@@ -1,7 +1,7 @@
 """Estimates from sketches of fixed size, for tables whose different values are too many to shuffle.
 
-Every task builds one sketch per group. Where Spark can merge finished sketches, they are merged
-in two steps, so that no task has to read the sketches of all the others.
+Every task builds one sketch per group. They are merged in two steps, so that no task has to read
+the sketches of all the others.
 """
 
 import math
@@ -18,8 +18,8 @@ from paykiln.operators.frequencies import cells_of_every_column
 # 2**14 registers give a standard error of 0.8%.
 HLL_BITS = 14
 
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 4_000
+# With a KLL sketch of this size, a rank error of 0.1% lies about seven standard errors out.
+QUANTILE_SKETCH_SIZE = 8_192
 
 # A frequent value's count is off by less than 0.05% of the rows.
 TRACKED_VALUES = 8_192
@@ -27,20 +27,25 @@ TRACKED_VALUES = 8_192
 TASKS_PER_MERGE = 256
 
 
-def _merge_group() -> Column:
-    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
-
-
-def _distinct_sketches(rows: DataFrame, group: str, item: Column) -> DataFrame:
+def _merged_sketches(
+    rows: DataFrame, group: str, item: Column, build: Column, merge: Column
+) -> DataFrame:
+    """``row_count`` and ``sketch`` per group: ``build`` reads ``item``, ``merge`` reads ``sketch``."""
+    merge_group = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
     return (
-        rows.select(group, item.alias("item"), _merge_group().alias("merge_group"))
+        rows.select(group, item.alias("item"), merge_group.alias("merge_group"))
         .groupBy(group, "merge_group")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("item", HLL_BITS).alias("sketch"))
+        .agg(F.count("*").alias("row_count"), build.alias("sketch"))
         .groupBy(group)
-        .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+        .agg(F.sum("row_count").alias("row_count"), merge.alias("sketch"))
     )
 
 
+def _distinct_sketches(rows: DataFrame, group: str, item: Column) -> DataFrame:
+    build = F.hll_sketch_agg("item", HLL_BITS)
+    return _merged_sketches(rows, group, item, build, F.hll_union_agg("sketch"))
+
+
 def approximate_distinct_counts(tables: Tables) -> DataFrame:
     """Every column's exact ``value_count`` and a HyperLogLog estimate of its different values."""
 
@@ -59,11 +64,16 @@ def approximate_distinct_counts(tables: Tables) -> DataFrame:
 def approximate_quantiles(tables: Tables, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Percentiles of every numeric column that has values; each is one of the column's values."""
     cells = numeric_cells(tables)
-    fractions = [percent / 100 for percent in percents]
-    summary = cells.per_column(
-        F.count("*").alias("value_count"),
-        F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimates"),
+    fractions = F.lit([percent / 100 for percent in percents])
+    sketches = _merged_sketches(
+        cells.rows,
+        "column_id",
+        F.col("value"),
+        build=F.kll_sketch_agg_double("item", QUANTILE_SKETCH_SIZE),
+        merge=F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE),
     )
+    estimates = F.kll_sketch_get_quantile_double("sketch", fractions).alias("estimates")
+    summary = cells.named(sketches.select("column_id", F.col("row_count").alias("value_count"), estimates))
     return summary.select("*", F.posexplode("estimates").alias("place", "estimate")).select(
         KIND,
         "column_name",
@@ -78,19 +88,15 @@ def frequent_values(rows: DataFrame, group: str, column: str, min_share: float)
     # No more values than this can reach the share, even with the largest possible error.
     most = min(math.ceil(2 / min_share), TRACKED_VALUES)
     total = F.col("total_rows")
+    sketches = _merged_sketches(
+        rows.where(F.col(column).isNotNull()),
+        group,
+        F.col(column),
+        build=F.expr(f"approx_top_k_accumulate(item, {TRACKED_VALUES})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES})"),
+    )
     return (
-        rows.where(F.col(column).isNotNull())
-        .select(group, F.col(column).alias("item"), _merge_group().alias("merge_group"))
-        .groupBy(group, "merge_group")
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.expr(f"approx_top_k_accumulate(item, {TRACKED_VALUES})").alias("sketch"),
-        )
-        .groupBy(group)
-        .agg(
-            F.sum(total).alias("total_rows"),
-            F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES})").alias("sketch"),
-        )
+        sketches.withColumnRenamed("row_count", "total_rows")
         .select(group, total, F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
         .where(F.col("count") >= total * min_share)
         .select(group, F.col("item").alias(column), total, F.col("count").alias("row_estimate"))

@@ -7,13 +7,14 @@ from paykiln.layout import IDENTITY, TRANSACTION
 from paykiln.operators import headers
 from paykiln.operators.inference import delivered_file_types
 from paykiln.operators.lines import check_lines, misfits_by_column, refused_files
+from paykiln.session import on_all_cores
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import open_store
 
 
 def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = SourceTables(spark, data_dir)
-    return tables.delivery_files(), tables.delivery_lines()
+    return tables.delivery_files(), on_all_cores(tables.delivery_lines())
 
 
 def header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def identity_header_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_header_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each transaction file's header differs from the declared one, and the lines affected."""
-    return headers.transaction_header_gate(*_delivered(spark, data_dir))
+    tables = SourceTables(spark, data_dir)
+    return headers.transaction_header_gate(tables.delivery_files(), tables.delivery_lines())
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

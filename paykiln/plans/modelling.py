@@ -43,9 +43,11 @@ def fraud_batch_scoring(spark: SparkSession, data_dir: str, output: str | None =
     return scores.join(labels, list(PAYMENT), "left").select(*PAYMENT, LABEL, "score")
 
 
-def fraud_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_feature_importance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The warehouse's columns, ranked by what they add to a fraud model on held-out days."""
-    return fraud.rank_columns(*_train(spark, data_dir))
+    return fraud.rank_columns(open_store(spark, output, "importance"), *_train(spark, data_dir))
 
 
 def fraud_model_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from paykiln.operators import drift, frequencies, missingness, narrowing, profil
 from paykiln.operators.cells import Tables
 from paykiln.operators.correlation import correlated_pairs
 from paykiln.operators.separation import label_signal
+from paykiln.session import on_all_cores
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import open_store
 
@@ -140,8 +141,8 @@ def narrowed_table_write(spark: SparkSession, data_dir: str, output: str | None
     """Store the narrowed transactions, and return control totals of the table as read back."""
     transactions = SourceTables(spark, data_dir).pooled(TRANSACTION)
     choices = narrowing.discover_types({TRANSACTION: transactions})
-    stored = store_narrowed(transactions, choices, open_store(spark, output, "narrowed"))
-    return profile.control_totals(stored)
+    store = open_store(spark, output, "narrowed")
+    return profile.control_totals(store_narrowed(on_all_cores(transactions), choices, store))
 
 
 def lineitem_type_narrowing(
@@ -153,5 +154,5 @@ def lineitem_type_narrowing(
         "column_name", "column_no", "value_count", "min_value", "max_value", "chosen_type"
     )
     store = open_store(spark, output, "narrowed")
-    store_narrowed(table, choices, store)
+    store_narrowed(on_all_cores(table), choices, store)
     return store.read(CHOICES)

@@ -17,6 +17,7 @@ from paykiln.layout import (
     TRANSACTION,
 )
 from paykiln.operators import cards, fraud_rates, links, sketches, timeline
+from paykiln.session import on_all_cores
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import open_store
 
@@ -80,7 +81,7 @@ def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a fitting set and a later validation set, and return every training row's fold."""
     transactions, holdout = _train(spark, data_dir), timeline.Holdout()
-    store_folds(open_store(spark, output, "folds"), transactions, holdout)
+    store_folds(open_store(spark, output, "folds"), on_all_cores(transactions), holdout)
     return transactions.select(
         KEY, F.col(LABEL).cast("smallint"), day_index().alias("day_index"), holdout.fold().alias("fold")
     )

@@ -21,7 +21,6 @@ from paykiln.layout import (
     TRAIN,
 )
 from paykiln.models.fraud import train_model
-from paykiln.models.inputs import model_inputs
 from paykiln.models.scorecard import MODEL, Scorecard
 from paykiln.sources.tables import SourceStreams, SourceTables
 from paykiln.storage.store import open_store
@@ -99,6 +98,6 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str, output: str | None
     arriving = SourceStreams(spark, data_dir).transactions(TEST)
     scoring.start_scoring(store, model, arriving, identity).awaitTermination()
 
-    at_rest = model_inputs(tables.transactions(TEST), identity)
-    batch_scores = at_rest.select(KEY, model.probability().alias("batch_score"))
+    at_rest = model.inputs.examples(tables.transactions(TEST), identity)
+    batch_scores = at_rest.select(KEY, model.probability(model.inputs).alias("batch_score"))
     return store.read(scoring.STREAM_SCORES).select(KEY, MATCHED, "score").join(batch_scores, KEY, "left")

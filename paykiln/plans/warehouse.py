@@ -19,12 +19,13 @@ from paykiln.layout import (
     TRANSACTION,
 )
 from paykiln.operators import assemble, audits, gates, joins, stacking
+from paykiln.session import on_all_cores
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import Store, open_store
 
 
 def _warehouse_rows(tables: SourceTables) -> DataFrame:
-    return assemble.warehouse_rows_from_loose(tables.transactions(), tables.identity())
+    return assemble.warehouse_rows_from_loose(on_all_cores(tables.transactions()), tables.identity())
 
 
 def _joined_keys(tables: SourceTables) -> DataFrame:

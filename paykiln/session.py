@@ -73,6 +73,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, ahead of heavy work per row.
+
+    Large inputs have enough partitions and are returned as they are, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -39,5 +39,7 @@ def restore_copies(rows: DataFrame, count: str) -> DataFrame:
 
 def first_arrivals(transactions: DataFrame) -> DataFrame:
     """The first copy of every payment in a stream, however long after it the others come."""
-    combined = combine_copies(transactions, PAYMENT, "copies").drop("copies")
-    return combined.dropDuplicates(list(PAYMENT))
+    # Inside a struct, a wide row is copied from step to step as one block, not column by column.
+    wrapped = transactions.select(*PAYMENT, F.struct("*").alias("row"))
+    combined = combine_copies(wrapped, PAYMENT, "copies")
+    return combined.dropDuplicates(list(PAYMENT)).select("row.*")

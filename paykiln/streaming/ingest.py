@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from paykiln.jobs.deliveries import add_lines
+from paykiln.session import on_all_cores
 from paykiln.storage.store import Store
 from paykiln.streaming.copies import first_arrivals
 from paykiln.streaming.publishing import UNTIL_CAUGHT_UP, Trigger, publish_batches
@@ -15,7 +16,9 @@ def start_line_ingest(
     store: Store, files: DataFrame, lines: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Check a stream of CSV ``lines`` against ``files`` at rest, and load them like ``add_lines``."""
-    return publish_batches(lines, store, lambda draft, batch: add_lines(draft, files, batch), trigger)
+    return publish_batches(
+        lines, store, lambda draft, batch: add_lines(draft, files, on_all_cores(batch)), trigger
+    )
 
 
 def start_repeat_filter(
