@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,20 @@ from pyspark.sql import DataFrame
 
 _SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string"}
 
+# Settings under which a small input is joined and aggregated the way a large one would be.
+MANY_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan after the result has been computed, with all adaptive choices made."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every table of a data folder."""
