@@ -9,11 +9,18 @@ from dataclasses import replace
 
 from paykiln.errors import GateError
 from paykiln.jobs.schemas import SCHEMA, discover_export_schema
-from paykiln.jobs.warehouse import TABLE, TableSummary, build_warehouse, source_expectation, summarize
+from paykiln.jobs.warehouse import (
+    TABLE,
+    TableSummary,
+    build_warehouse,
+    source_expectation,
+    summarize,
+)
 from paykiln.layout import COVERAGE_BAND, KINDS
 from paykiln.operators.gates import FULL_EXPORT, Expectation, verify_warehouse
 from paykiln.plans import catalogue
 from paykiln.session import start_session
+from paykiln.sources.delivery_folders import read_delivery_folders
 from paykiln.storage.store import Store
 
 
@@ -52,13 +59,19 @@ def _parser() -> argparse.ArgumentParser:
     discover.add_argument("kind", choices=KINDS)
     discover.add_argument("target", help="root of the store for the schema")
 
+    receive = add(_receive)
+    receive.add_argument("root", help="folder with one numbered subfolder per delivery")
+    receive.add_argument("data_dir", help="data folder that has no delivery tables yet")
+
+    add(_unused).add_argument("target", help="root of a store")
+
     add(_list)
 
     run = add(_run)
     run.add_argument("query", choices=catalogue(), metavar="query")
     run.add_argument("data_dir", help="folder with the Parquet source tables")
     run.add_argument("--store", help="root of the store, for queries that keep one")
-    run.add_argument("--result", help="new Parquet folder for the result; without it, rows are shown")
+    run.add_argument("--result", help="new Parquet folder to write the result to, not show it")
     return parser
 
 
@@ -113,6 +126,19 @@ def _discover(options: argparse.Namespace) -> None:
     print(json.dumps(store.current().document(SCHEMA), indent=1))
 
 
+def _receive(options: argparse.Namespace) -> None:
+    """write folders of delivered CSV files as the two delivery tables"""
+    files, lines = read_delivery_folders(start_session(options.master), options.root)
+    lines.write.parquet(f"{options.data_dir}/delivery_lines.parquet")
+    files.write.parquet(f"{options.data_dir}/delivery_files.parquet")
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """list the folders of a store that its latest version does not need"""
+    for path in Store(start_session(options.master), options.target).unused_folders():
+        print(path)
+
+
 def _list(options: argparse.Namespace) -> None:
     """list the ready-made queries"""
     for name, query in catalogue().items():

@@ -60,13 +60,16 @@ def split_fields(line: Column) -> Column:
 def is_plain_line(line: Column, types: Iterable[str]) -> Column:
     """Whether a line has one field per type, each in a spelling that certainly fits.
 
-    One match clears nearly every sound line, so only the rest is examined field by field.
+    One match clears nearly every sound line, so only the rest is examined field by field. The most
+    common fields, empty ones and single digits, are tried first.
     """
     runs = []
     for name, run in groupby(types):
         value = _PLAIN_VALUES.get(name)
-        field = f'(?>,|{value},|"(?:{value})?",)' if value else f"(?:{_FIELD},)"
-        runs.append(f"{field}{{{len(list(run))}}}+")
+        field = f',|{value},|"(?:{value})?",' if value else f"{_FIELD},"
+        if name in INTEGER_RANGES:
+            field = rf",|\d\.0,|{field}"
+        runs.append(f"(?:{field}){{{len(list(run))}}}+")
     return matches(F.concat(line, F.lit(",")), "".join(runs))
 
 
@@ -98,6 +101,7 @@ def field_fault(text: Column, declared_type: Column) -> Column:
     return (
         F.when((text == "") | (declared_type == "VARCHAR"), None)
         .when(declared_type == "BOOLEAN", F.when(~matches(text, _BOOLEAN), "syntax"))
+        .when(matches(text, _PLAIN_VALUES["UTINYINT"]), None)
         .when(~is_number(text), "syntax")
         .when(declared_type == "DOUBLE", None)
         .when(~is_whole(text), "fraction")

@@ -40,13 +40,15 @@ def add_lines(draft: Draft, files: DataFrame, lines: DataFrame) -> None:
         draft.replace(LEDGER, entries)
         additions = {kind: typed_rows(checked, kind, *_ORIGIN) for kind in KINDS}
         additions[QUARANTINE] = refused_lines(checked)
-        map_concurrently(draft.spark, lambda table: draft.append(table, additions[table]), additions)
+        map_concurrently(draft.spark, lambda addition: draft.append(*addition), additions.items())
 
 
 def load_lines(store: Store, files: DataFrame, lines: DataFrame) -> None:
     """Load the lines that the store's ledger has not seen yet; one bad line blocks no other."""
     with store.draft() as draft:
-        add_lines(draft, files, unseen_lines(lines, draft.read(LEDGER)) if draft.has(LEDGER) else lines)
+        if draft.has(LEDGER):
+            lines = unseen_lines(lines, draft.read(LEDGER))
+        add_lines(draft, files, lines)
         draft.publish()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paykiln.functions.sql_text import quoted
 from paykiln.jobs.warehouse import TABLE
 from paykiln.layout import IDENTITY, IDENTITY_ATTRIBUTES, MATCHED, PAYMENT, SPLIT
-from paykiln.operators.joins import first_per_key
+from paykiln.operators.joins import first_per_key, look_up
 from paykiln.operators.lines import check_lines, typed_rows
 from paykiln.storage.scratch import materialize
 from paykiln.storage.store import Draft, Store, Version
@@ -43,18 +43,20 @@ def merge_late_identity(store: Store, records: DataFrame) -> None:
     with store.draft() as draft:
         stored_keys = draft.read(TABLE).select(*keys, "_metadata.file_name")
         best = first_per_key(records, keys, *map(F.desc, _PRECEDENCE))
-        placed = materialize(stored_keys.distinct().join(best, keys), "late-identity")
+        placed = materialize(look_up(stored_keys, best, keys, "inner").distinct(), "late-identity")
         _set_aside(draft, records.join(placed, keys, "left_anti"))
 
         if draft.has(APPLIED):
             is_newer = F.col("applied").isNull() | (F.struct(*_PRECEDENCE) > F.col("applied"))
-            placed = placed.join(applied_records(draft), keys, "left").where(is_newer).drop("applied")
+            compared = placed.join(applied_records(draft), keys, "left")
+            placed = compared.where(is_newer).drop("applied")
         winners = draft.append(APPLIED, first_per_key(placed.drop("file_name"), keys))
 
         # One name per data file: no more than Spark itself holds in order to plan the scan.
         touched = {row.file_name for row in placed.select("file_name").distinct().collect()}
         if touched:
-            draft.replace_files(TABLE, touched, _overwritten(draft.read_files(TABLE, touched), winners))
+            rewritten = _overwritten(draft.read_files(TABLE, touched), winners)
+            draft.replace_files(TABLE, touched, rewritten)
         draft.publish()
 
 

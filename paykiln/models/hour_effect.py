@@ -79,13 +79,15 @@ def _minimise(counts: DataFrame, point: np.ndarray) -> np.ndarray:
 
 def _evaluate(counts: DataFrame, point: np.ndarray) -> _Objective:
     # Inside an array the coefficients are data, so every step reuses the same compiled code.
-    lines = F.expr(array_sql(f"array({base:.17g}D, {point[-1]:.17g}D)" for base in _CELL_TERMS @ point))
+    pairs = (f"array({base:.17g}D, {point[-1]:.17g}D)" for base in _CELL_TERMS @ point)
+    lines = F.expr(array_sql(pairs))
     x, rows, frauds = F.col("log_amount"), F.col("rows"), F.col("frauds")
     log_odds, p = F.col("log_odds"), F.col("p")
     line = lines[F.col("cell")]
     softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
     excess, weight = rows * p - frauds, rows * p * (1 - p)
-    summands = (rows * softplus - frauds * log_odds, excess, excess * x, weight, weight * x, weight * x * x)
+    log_loss = rows * softplus - frauds * log_odds
+    summands = (log_loss, excess, excess * x, weight, weight * x, weight * x * x)
     per_cell = (
         counts.withColumn("log_odds", line[0] + line[1] * x)
         .withColumn("p", 1 / (1 + F.exp(-log_odds)))

@@ -34,7 +34,9 @@ PAYMENT_INPUTS = {
     **{name: kind for name, kind in TRANSACTION_TYPES.items() if name not in (KEY, LABEL, OFFSET)},
     "hour_slot": "VARCHAR",
 }
-IDENTITY_INPUTS = {MATCHED: "BOOLEAN", **{name: IDENTITY_TYPES[name] for name in IDENTITY_ATTRIBUTES}}
+IDENTITY_INPUTS = {
+    MATCHED: "BOOLEAN", **{name: IDENTITY_TYPES[name] for name in IDENTITY_ATTRIBUTES}
+}
 _INPUT_TYPES = PAYMENT_INPUTS | IDENTITY_INPUTS
 
 
@@ -55,7 +57,7 @@ class Inputs:
 
     @classmethod
     def of(cls, columns: Iterable[str] = _INPUT_TYPES) -> "Inputs":
-        """The layout for some input columns, by default for all."""
+        """The layout for those of some columns that may be inputs, by default for all."""
         wanted = set(columns)
         names = [name for name in _INPUT_TYPES if name in wanted]
         return cls(
@@ -68,7 +70,10 @@ class Inputs:
         label = F.col(LABEL) if LABEL in transactions.columns else F.lit(None)
         rows = transactions.select("*", hour_slot().alias("hour_slot"))
         return rows.select(
-            *PAYMENT, OFFSET, label.cast("smallint").alias(LABEL), *self._arrays(rows, PAYMENT_INPUTS)
+            *PAYMENT,
+            OFFSET,
+            label.cast("smallint").alias(LABEL),
+            *self._arrays(rows, PAYMENT_INPUTS),
         )
 
     def add_identity(self, packed: DataFrame, identity: DataFrame) -> DataFrame:
@@ -100,7 +105,9 @@ class Inputs:
 
         def packed(names: Iterable[str], element: str) -> Column:
             values = (
-                cast_sql(quoted(name), "string", types[name]) if held_as[name] == "string" else quoted(name)
+                cast_sql(quoted(name), "string", types[name])
+                if held_as[name] == "string"
+                else quoted(name)
                 for name in names
                 if name in types
             )

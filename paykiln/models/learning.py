@@ -18,6 +18,7 @@ from paykiln.functions.measures import sums
 from paykiln.functions.sql_text import text_array
 from paykiln.models.inputs import CATEGORIES, LEVELS, Inputs
 from paykiln.models.scorecard import CATEGORY, FILLED, LEVEL, Scorecard, Term
+from paykiln.session import cached
 from paykiln.storage.scratch import materialize
 
 TARGET = "target"
@@ -71,14 +72,16 @@ class Learner:
         included = F.col(PERIOD).isin(list(periods))
         terms = ()
         if 0 < positives < rows:
-            terms = _strongest_terms(self._sums.where(included), rows, positives, settings.max_terms)
+            term_sums = self._sums.where(included)
+            terms = _strongest_terms(term_sums, rows, positives, settings.max_terms)
         if not terms:
             return Scorecard(math.log((positives + 0.5) / (rows - positives + 0.5)))
 
-        standardised = Scorecard(0.0, terms).contributions(self.inputs)
-        training = self.rows.where(included).select(TARGET, array_to_vector(standardised).alias("features"))
-        regression = LogisticRegression(labelCol=TARGET, regParam=settings.ridge, tol=1e-3, maxIter=MAX_PASSES)
-        model = regression.fit(training)
+        standardised = Scorecard(0.0, terms).contributions(self.inputs).cast("array<float>")
+        regression = LogisticRegression(regParam=settings.ridge, tol=1e-3, maxIter=MAX_PASSES)
+        with cached(self.rows.where(included).select(TARGET, standardised.alias("x"))) as training:
+            vectors = training.select(TARGET, array_to_vector("x")).toDF("label", "features")
+            model = regression.fit(vectors)
         weighted = (replace(t, weight=float(w)) for t, w in zip(terms, model.coefficients))
         return Scorecard(model.intercept, tuple(weighted))
 
@@ -95,7 +98,8 @@ class Learner:
 
 def _term_sums(examples: DataFrame, inputs: Inputs) -> DataFrame:
     def cells(array: str) -> DataFrame:
-        exploded = examples.select(TARGET, PERIOD, F.posexplode_outer(array).alias("place", "value"))
+        cell = F.posexplode_outer(array).alias("place", "value")
+        exploded = examples.select(TARGET, PERIOD, cell)
         return exploded.where(F.col("value").isNotNull())
 
     counts = (F.count("*").alias("rows"), F.sum(TARGET).alias("positives"))
@@ -120,7 +124,9 @@ def _term_sums(examples: DataFrame, inputs: Inputs) -> DataFrame:
     return per_column.unionByName(per_category, allowMissingColumns=True)
 
 
-def _strongest_terms(term_sums: DataFrame, size: int, positives: int, limit: int) -> tuple[Term, ...]:
+def _strongest_terms(
+    term_sums: DataFrame, size: int, positives: int, limit: int
+) -> tuple[Term, ...]:
     rate = positives / size
     rows, hits, category = F.col("rows"), F.col("positives"), F.col("category")
     is_whole_column = F.col("whole_column") == 1
@@ -141,12 +147,15 @@ def _strongest_terms(term_sums: DataFrame, size: int, positives: int, limit: int
         rows * (1 - rows / size),
         hits - rows * rate,
     )
-    level = candidate(F.lit(LEVEL), level_mean, level_variation, F.col("positive_total") - level_mean * hits)
+    level_covariation = F.col("positive_total") - level_mean * hits
+    level = candidate(F.lit(LEVEL), level_mean, level_variation, level_covariation)
     varying = F.array(
         F.when(rows < size, indicator), F.when(level_variation > 1e-9 * F.col("squares"), level)
     )
     strongest = (
-        term_sums.groupingSets([["column_name", "category"], ["column_name"]], "column_name", "category")
+        term_sums.groupingSets(
+            [["column_name", "category"], ["column_name"]], "column_name", "category"
+        )
         .agg(
             F.grouping("category").alias("whole_column"),
             *sums("rows", "positives", "total", "squares", "positive_total"),

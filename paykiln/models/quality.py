@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paykiln.functions.evaluation import pinned
+from paykiln.functions.measures import label_totals
 from paykiln.functions.sql_text import array_sql, text_array
 from paykiln.models.inputs import Inputs
 from paykiln.models.learning import TARGET
 from paykiln.models.scorecard import Scorecard, logistic, total
 from paykiln.operators.constants import constant_table
+from paykiln.operators.ordered import running_totals
 from paykiln.operators.separation import area_under_curve
 
+ALERT_BUDGETS = (0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
+
 _SMALLEST_PROBABILITY = 1e-15
 
 
@@ -24,7 +28,7 @@ def _log_loss(score: Column) -> Column:
 
 
 def score_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of scored rows: the exact ``auc``, the log loss, and mean score against true rate."""
+    """Per group of scored rows: the exact ``auc``, the log loss, the mean score and true rate."""
     counts = scored.groupBy(*by, "score").agg(
         F.count_if(F.col(TARGET) == 1).alias("positives"),
         F.count_if(F.col(TARGET) == 0).alias("negatives"),
@@ -42,6 +46,31 @@ def score_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def alert_budgets(scores: DataFrame, budgets: Sequence[float] = ALERT_BUDGETS) -> DataFrame:
+    """What investigating only the highest-scored share of some labelled payments would catch.
+
+    ``threshold`` is the lowest score that keeps the alerts within the ``budget``. Equal scores are
+    never told apart, and a budget too small for any alert has no row.
+    """
+    counts = scores.groupBy("score").agg(*label_totals())
+    totals = running_totals(
+        counts.withColumn("everything", F.lit(0)), ["everything"], ["score"], counts.columns[1:]
+    )
+    alerts, caught = (F.col(f"{n}_total") - F.col(f"{n}_before") for n in counts.columns[1:])
+    return (
+        totals.withColumn("budget", F.explode(F.lit(list(budgets))))
+        .where(alerts <= F.col("budget") * F.col("labelled_rows_total"))
+        .groupBy("budget")
+        .agg(
+            F.min("score").alias("threshold"),
+            F.max(alerts).alias("alerts"),
+            F.max(caught).alias("frauds_caught"),
+            (F.max(caught) / F.max(alerts)).alias("precision"),
+            F.try_divide(F.max(caught), F.max("fraud_rows_total")).alias("recall"),
+        )
+    )
+
+
 def column_importance(model: Scorecard, held_out: DataFrame, inputs: Inputs) -> DataFrame:
     """Rank input columns by how much the held-out log loss rises when the model loses each.
 
@@ -51,14 +80,15 @@ def column_importance(model: Scorecard, held_out: DataFrame, inputs: Inputs) ->
     # Terms are ordered by column, so the terms of one column are a slice of them.
     term_counts = Counter(term.column for term in model.terms)
     starts = accumulate(term_counts.values(), initial=1)
-    spans = array_sql(f"array({start}, {size})" for start, size in zip(starts, term_counts.values()))
+    spans = array_sql(f"array({start}, {n})" for start, n in zip(starts, term_counts.values()))
 
     def loss(log_odds: Column) -> Column:
         return _log_loss(logistic(log_odds))
 
     log_odds, contribution = F.col("log_odds"), F.col("contribution")
     per_column = F.transform(
-        F.expr(spans).cast("array<array<int>>"), lambda span: total(F.slice("parts", span[0], span[1]))
+        F.expr(spans).cast("array<array<int>>"),
+        lambda span: total(F.slice("parts", span[0], span[1])),
     )
     effects = (
         held_out.select(TARGET, pinned(model.contributions(inputs)).alias("parts"))

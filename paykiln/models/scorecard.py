@@ -50,7 +50,8 @@ class Term:
     scale: float
     weight: float = 1.0
 
-    def _sql(self, inputs: Inputs) -> str:
+    def literal_sql(self, inputs: Inputs) -> str:
+        """The term as a SQL constant that points into rows packed by ``inputs``."""
         is_text = self.column in inputs.categories
         place = (inputs.categories if is_text else inputs.levels).index(self.column)
         category = "NULL" if self.category is None else text_literal(self.category)
@@ -72,7 +73,8 @@ class Scorecard:
 
     def contributions(self, inputs: Inputs) -> Column:
         """What each term adds for a row packed by ``inputs``. None is ever null."""
-        terms = F.expr(array_sql(term._sql(inputs) for term in self.terms)).cast(f"array<{_TERM_TYPE}>")
+        listing = array_sql(term.literal_sql(inputs) for term in self.terms)
+        terms = F.expr(listing).cast(f"array<{_TERM_TYPE}>")
 
         def contribution(term: Column, row: Column) -> Column:
             level, text = (F.get(row[name], term["place"]) for name in (LEVELS, CATEGORIES))

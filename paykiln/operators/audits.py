@@ -22,7 +22,10 @@ def _keys_of_both(transactions: DataFrame, identity: DataFrame) -> DataFrame:
 
 def _rows_of_both() -> list[Column]:
     is_payment = F.col("is_payment")
-    return [F.count_if(is_payment).alias("txn_rows"), F.count_if(~is_payment).alias("identity_rows")]
+    return [
+        F.count_if(is_payment).alias("txn_rows"),
+        F.count_if(~is_payment).alias("identity_rows"),
+    ]
 
 
 def source_coverage(transactions: DataFrame, identity: DataFrame) -> DataFrame:
@@ -108,8 +111,9 @@ def reconcile(sources: Mapping[tuple[str, str], DataFrame], stored: DataFrame) -
         SPLIT, F.col("column_name").alias("stored_as"), F.col("value_count").alias("stored_values")
     )
     is_identity_key = (F.col(KIND) == IDENTITY) & (F.col("column_name") == KEY)
+    stored_as = F.when(is_identity_key, MATCHED).otherwise(F.col("column_name"))
     return (
-        before.withColumn("stored_as", F.when(is_identity_key, MATCHED).otherwise(F.col("column_name")))
+        before.withColumn("stored_as", stored_as)
         .join(after, [SPLIT, "stored_as"], "left")
         .drop("stored_as")
         .fillna(0)

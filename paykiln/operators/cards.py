@@ -60,7 +60,7 @@ def _median_amounts(payments: DataFrame) -> DataFrame:
 
 
 def recent_activity(transactions: DataFrame) -> DataFrame:
-    """For each transaction, its card's payments in the 24 hours before it and the time since the last.
+    """For each transaction, its card's payments in the past 24 hours and the time since the last.
 
     Only strictly earlier payments of the same split count. A transaction without card or offset
     gets nulls. The payments of one card and second are summed first, and the windows run over one

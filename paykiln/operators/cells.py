@@ -21,8 +21,8 @@ from paykiln.layout import KIND
 from paykiln.operators.constants import constant_table
 from paykiln.operators.stacking import union_all
 
-# Leaves room for carried columns under ``spark.sql.codegen.maxFields``, which is 100.
-SLICE_WIDTH = 96
+# Below ``spark.sql.codegen.maxFields``, and few enough for the JVM to compile the scan's loop.
+SLICE_WIDTH = 64
 
 NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -70,7 +70,10 @@ def numeric_cells(
     def pack(fields: Sequence[_Field]) -> list[str]:
         values = array_sql(f"CAST({quoted(field.name)} AS double)" for field in fields)
         exact = array_sql(quoted(field.name) for field in fields if field.held_as == "bigint")
-        return [f"CAST({values} AS array<double>) AS _values", f"CAST({exact} AS array<bigint>) AS _exact"]
+        return [
+            f"CAST({values} AS array<double>) AS _values",
+            f"CAST({exact} AS array<bigint>) AS _exact",
+        ]
 
     exact = "coalesce(get(_exact, _place), 0) AS exact"
     return _cells(tables, types, carry, columnar, pack, exact)

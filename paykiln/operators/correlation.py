@@ -111,10 +111,12 @@ def correlated_pairs(
         between_tasks = n * F.col(f"distance_{first}") * F.col(f"distance_{second}")
         return F.sum(F.col(first + second) + between_tasks)
 
-    correlation = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b")))
+    spread = F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b"))
+    correlation = F.try_divide(pooled("a", "b"), spread)
+    distances = {f"distance_{side}": from_overall_mean(f"mean_{side}") for side in "ab"}
     names = text_array(columns)
     return (
-        per_task.withColumns({f"distance_{side}": from_overall_mean(f"mean_{side}") for side in "ab"})
+        per_task.withColumns(distances)
         .groupBy("a", "b")
         .agg(F.sum(n).alias("shared_rows"), correlation.alias("correlation"))
         .where((F.col("shared_rows") >= min_rows) & ~F.isnan("correlation"))

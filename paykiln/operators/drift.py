@@ -1,4 +1,4 @@
-"""How columns shift from the labelled split to the later one. Inputs are tagged with their split."""
+"""How columns shift from the labelled split to the later one. Inputs are tagged by split."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +51,8 @@ def category_shift(tables: Tables) -> DataFrame:
     """
     cells = text_cells(tables, carry=[SPLIT])
     counts = cells.rows.groupBy("column_id", "value").agg(*_rows_per_split())
-    totals = counts.groupBy("column_id").agg(*(F.sum(name).alias(f"{name}_total") for name in SPLITS))
+    sizes = (F.sum(split).alias(f"{split}_total") for split in SPLITS)
+    totals = counts.groupBy("column_id").agg(*sizes)
     train, test = F.col(TRAIN), F.col(TEST)
     difference = F.try_divide(train, "train_total") - F.try_divide(test, "test_total")
     tallies = {
@@ -69,4 +70,5 @@ def category_shift(tables: Tables) -> DataFrame:
             (F.sum(F.abs(difference)) / 2).alias("mix_distance"),
         )
     )
-    return cells.named(shift).select(KIND, "column_name", *tallies, "mix_distance").fillna(0, list(tallies))
+    named = cells.named(shift).fillna(0, list(tallies))
+    return named.select(KIND, "column_name", *tallies, "mix_distance")

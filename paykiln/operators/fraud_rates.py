@@ -74,7 +74,8 @@ def screen_features(transactions: DataFrame, features: Mapping[str, Column]) ->
 
 def category_rates(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The fraud rate of each value of some columns, null included, and its lift over all rows."""
-    counts = _totals_per_feature(transactions, {name: F.col(name).cast("string") for name in columns})
+    features = {name: F.col(name).cast("string") for name in columns}
+    counts = _totals_per_feature(transactions, features)
     overall = (
         counts.groupBy("feature")
         .agg(*sums("labelled_rows", "fraud_rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paykiln.layout import KIND
 from paykiln.operators.cells import NUMERIC, Cells, Tables, numeric_cells, stored_types, text_cells
+from paykiln.operators.joins import look_up
 
 
 def cells_of_every_column(tables: Tables) -> tuple[Cells, Cells]:
@@ -37,7 +38,8 @@ def top_values(tables: Tables, limit: int = 5) -> DataFrame:
     cells = text_cells(tables)
     counts = value_counts(cells)
     # Spark keeps only each task's best values before it shuffles for a rank with a limit.
-    rank = F.row_number().over(Window.partitionBy("column_id").orderBy(F.desc("row_count"), "value"))
+    by_frequency = Window.partitionBy("column_id").orderBy(F.desc("row_count"), "value")
+    rank = F.row_number().over(by_frequency)
     best = counts.withColumn("value_rank", rank).where(F.col("value_rank") <= limit)
     totals = counts.groupBy("column_id").agg(F.sum("row_count").alias("value_count"))
     return cells.named(best.join(totals, "column_id"), "inner").select(
@@ -76,3 +78,20 @@ def dominant_values(tables: Tables, percent: int = 95) -> DataFrame:
     return cells.named(leaders, "inner").select(
         KIND, "column_name", "value_count", "top_value", "top_count", verdict.alias("verdict")
     )
+
+
+def spelling_variants(tables: Tables) -> DataFrame:
+    """The text values that differ from a more usual one only in case or outer spaces.
+
+    ``usual_text`` is the most frequent such spelling in the column, the smallest on ties.
+    """
+    cells = text_cells(tables)
+    counts = value_counts(cells).withColumn("folded", F.lower(F.trim("value")))
+    usual = counts.groupBy("column_id", "folded").agg(
+        F.min_by("value", F.struct(-F.col("row_count"), "value")).alias("usual_text"),
+        F.max("row_count").alias("usual_rows"),
+    )
+    variants = look_up(counts, usual, ["column_id", "folded"], "inner").where("value != usual_text")
+    return cells.named(variants.withColumnRenamed("value", "value_text"), "inner").select(
+        KIND, "column_name", "value_text", "row_count", "usual_text", "usual_rows"
+    )

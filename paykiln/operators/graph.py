@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paykiln.operators.joins import look_up
 from paykiln.operators.stacking import union_all
 from paykiln.storage.scratch import materialize
 
@@ -88,7 +87,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     levels = [frontier]
     while not frontier.isEmpty():
         hubs = links.join(frontier, "node").groupBy("hub").agg(F.min("source").alias("source"))
-        offers = look_up(links, hubs, ["hub"], "inner").select(
+        # With its size known, a small set of hubs goes to the links and spares them a shuffle.
+        offers = links.join(materialize(hubs, "hubs"), "hub").select(
             "node", F.lit(len(levels)).alias("hops"), "source"
         )
         # A neighbour of the frontier is either new or on one of the last two levels.

@@ -39,6 +39,8 @@ from paykiln.operators.constants import constant_table
 HYPHENATED = "id-[0-9]{2}"
 NUMBERED = "id_[0-9]{2}"
 
+NUMBERED_COUNT = len(NUMBERED_IDENTITY_TYPES)
+
 
 def repaired_name(name: str, pattern: str = HYPHENATED) -> str:
     """The name with underscores for hyphens if all of it matches ``pattern``, else unchanged."""
@@ -115,7 +117,7 @@ def judge_identity_names(headers: DataFrame) -> DataFrame:
 
     first_finding = (
         F.when(F.size(hyphenated) > 0, finding("hyphen", hyphenated))
-        .when(numbered != len(NUMBERED_IDENTITY_TYPES), finding("id_count"))
+        .when(numbered != NUMBERED_COUNT, finding("id_count"))
         .when(F.size(missing) > 0, finding("missing", missing))
         .when(F.size(unexpected) > 0, finding("unexpected", unexpected))
         .otherwise(finding("ok"))
@@ -145,7 +147,7 @@ def enforce_identity_headers(verdicts: DataFrame) -> None:
         return
     problems = {
         "hyphen": f"the name {refused.offender!r} still has its hyphen",
-        "id_count": f"it has {refused.id_names} numbered columns, not {len(NUMBERED_IDENTITY_TYPES)}",
+        "id_count": f"it has {refused.id_names} numbered columns, not {NUMBERED_COUNT}",
         "missing": f"the column {refused.offender!r} is missing",
         "unexpected": f"the name {refused.offender!r} is undeclared or repeated",
     }
@@ -162,7 +164,9 @@ def require_names(names: Sequence[str], expected: Sequence[str], source: str) ->
     """Raise :class:`GateError` unless these are exactly the expected names, in order."""
     for place, (found, wanted) in enumerate(zip_longest(names, expected), start=1):
         if found != wanted:
-            raise GateError(f"header of {source} refused: column {place} is {found!r}, not {wanted!r}")
+            raise GateError(
+                f"header of {source} refused: column {place} is {found!r}, not {wanted!r}"
+            )
 
 
 def header_checks(files: DataFrame) -> DataFrame:
@@ -182,7 +186,9 @@ def header_checks(files: DataFrame) -> DataFrame:
         "misplaced_names": (F.when(~is_identity, 0), F.size(F.array_remove(agreement, True))),
     }
     checks = (
-        F.struct(F.lit(rule).alias("check_name"), expected.alias("expected"), actual.alias("actual"))
+        F.struct(
+            F.lit(rule).alias("check_name"), expected.alias("expected"), actual.alias("actual")
+        )
         for rule, (expected, actual) in rules.items()
     )
     identity_names = F.when(is_identity, text_array(IDENTITY_TYPES))

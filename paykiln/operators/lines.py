@@ -97,15 +97,15 @@ def _misfits() -> Column:
         types = types.when(in_split, text_array(declared.values()))
         is_plain = is_plain.when(in_split, is_plain_line(line, declared.values()))
 
+    def fault(cell: Column) -> Column:
+        return field_fault(cell["value"], cell["declared_type"])
+
     def examine(fields: Column) -> Column:
         cells = F.arrays_zip(
             names.alias("column_name"), types.alias("declared_type"), fields.alias("value")
         ).cast("array<struct<column_name: string, declared_type: string, value: string>>")
-        judged = F.transform(
-            cells,
-            lambda cell: cell.withField("fault", field_fault(cell["value"], cell["declared_type"])),
-        )
-        misfits = F.filter(judged, lambda cell: cell["fault"].isNotNull())
+        faulty = F.filter(cells, lambda cell: fault(cell).isNotNull())
+        misfits = F.transform(faulty, lambda cell: cell.withField("fault", fault(cell)))
         return F.when(F.size(fields) == F.size(types), misfits)
 
     examined = let(split_fields(line), examine)

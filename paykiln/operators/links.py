@@ -25,7 +25,10 @@ def _payer() -> Column:
 
 def _payer_codes(payer: str, prefix: str = "") -> list[Column]:
     region = F.col(payer).bitwiseAND(2**32 - 1) - 2**31
-    return [F.shiftright(payer, 32).alias(prefix + CARD), region.cast("double").alias(prefix + REGION)]
+    return [
+        F.shiftright(payer, 32).alias(prefix + CARD),
+        region.cast("double").alias(prefix + REGION),
+    ]
 
 
 def device_links(transactions: DataFrame, identity: DataFrame) -> DataFrame:

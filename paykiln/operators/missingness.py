@@ -1,12 +1,14 @@
-"""Which columns are missing together."""
+"""Which columns are missing together, and when their share of nulls changed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paykiln.functions.relative_time import week_index
 from paykiln.functions.sql_text import quoted
-from paykiln.layout import KIND
-from paykiln.operators.cells import Tables
+from paykiln.layout import KIND, OFFSET, TRANSACTION
+from paykiln.operators.cells import Tables, presence_cells
 from paykiln.operators.constants import constant_table
+from paykiln.operators.joins import first_per_key
 from paykiln.operators.stacking import union_all
 
 _WORD_BITS = 32
@@ -58,3 +60,24 @@ def _null_signatures(table_name: str, table: DataFrame) -> DataFrame:
         f"{KIND} string, column_name string, place int",
     )
     return columns.join(signatures, "place", "left")
+
+
+def largest_null_shifts(transactions: DataFrame) -> DataFrame:
+    """For each column, the week in which its share of nulls moved most: a sign of a changed feed.
+
+    A week is compared with the last week before it that has rows; the earliest wins a tie.
+    """
+    timed = transactions.where(F.col(OFFSET).isNotNull()).withColumn("week_index", week_index())
+    cells = presence_cells({TRANSACTION: timed}, carry=["week_index"])
+    weeks = Window.partitionBy("column_id").orderBy("week_index")
+    shifts = (
+        cells.rows.groupBy("column_id", "week_index")
+        .agg((F.count_if(~F.col("value")) / F.count("*")).alias("null_share"))
+        .withColumn("previous_share", F.lag("null_share").over(weeks))
+        .dropna()
+    )
+    size = F.abs(F.col("null_share") - F.col("previous_share"))
+    largest = first_per_key(shifts, ["column_id"], size.desc(), "week_index")
+    return cells.named(largest, "inner").select(
+        "column_name", "week_index", "previous_share", "null_share"
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from paykiln.functions.logical_types import (
     ALL_NULL,
+    INTEGER_RANGES,
+    LADDER,
     LOOSE_TYPES,
     cast_sql,
     ladder_rung,
@@ -19,6 +21,7 @@ from paykiln.functions.logical_types import (
 from paykiln.functions.sql_text import quoted, text_array
 from paykiln.layout import KIND, SPLIT, TEST, TRAIN
 from paykiln.operators.cells import NUMERIC, Tables, numeric_cells, row_counts, stored_types
+from paykiln.operators.constants import constant_table
 from paykiln.operators.inference import text_profile
 from paykiln.operators.profile import cell_is_int64, numeric_profile
 
@@ -137,6 +140,39 @@ def all_null_columns(profile: DataFrame) -> DataFrame:
     return profile.where("value_count = 0").select(KIND, "column_name", "column_no")
 
 
+def type_headroom(profile: DataFrame, declared: Mapping[str, str], tight: float = 0.9) -> DataFrame:
+    """How much of its range each column that is declared as an integer has used up.
+
+    The ``verdict`` is ``too_narrow`` if a value does not fit, ``oversized`` if a narrower type
+    would do, ``tight`` if the used share reaches ``tight``, and otherwise ``fits``.
+    """
+    limits = constant_table(
+        profile.sparkSession,
+        [
+            (name, logical, LADDER.index(logical), *map(float, INTEGER_RANGES[logical]))
+            for name, logical in declared.items()
+            if logical in INTEGER_RANGES
+        ],
+        "column_name string, declared_type string, declared_rung int, low double, high double",
+    )
+    needed = ladder_rung(F.col("min_value"), F.col("max_value"), F.col("is_int64"))
+    used = F.greatest(F.try_divide("min_value", "low"), F.try_divide("max_value", "high"))
+    verdict = (
+        F.when(needed > F.col("declared_rung"), "too_narrow")
+        .when(needed < F.col("declared_rung"), "oversized")
+        .when(used >= tight, "tight")
+        .otherwise("fits")
+    )
+    return profile.join(limits, "column_name").select(
+        KIND,
+        "column_name",
+        "declared_type",
+        rung_name(needed).alias("needed_type"),
+        used.alias("range_used"),
+        verdict.alias("verdict"),
+    )
+
+
 def storage_savings(tables: Tables) -> DataFrame:
     """Bytes of the numeric columns before and after narrowing, per row and in total.
 

@@ -60,10 +60,13 @@ def null_counts(tables: Tables) -> DataFrame:
     )
 
 
-def filled_counts(tables: Tables, by: Sequence[str] = (), empty_text_is_value: bool = True) -> DataFrame:
+def filled_counts(
+    tables: Tables, by: Sequence[str] = (), empty_text_is_value: bool = True
+) -> DataFrame:
     """``value_count`` of every column, per value of the ``by`` columns."""
     cells = presence_cells(tables, by, empty_text_is_value)
-    counts = cells.rows.where("value").groupBy("column_id", *by).agg(F.count("*").alias("value_count"))
+    filled = cells.rows.where("value")
+    counts = filled.groupBy("column_id", *by).agg(F.count("*").alias("value_count"))
     return cells.named(counts).fillna(0, ["value_count"])
 
 

@@ -30,7 +30,7 @@ TASKS_PER_MERGE = 256
 def _merged_sketches(
     rows: DataFrame, group: str, item: Column, build: Column, merge: Column
 ) -> DataFrame:
-    """``row_count`` and ``sketch`` per group: ``build`` reads ``item``, ``merge`` reads ``sketch``."""
+    """``row_count`` and ``sketch`` per group; ``build`` reads ``item`` and ``merge`` ``sketch``."""
     merge_group = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
     return (
         rows.select(group, item.alias("item"), merge_group.alias("merge_group"))
@@ -61,7 +61,9 @@ def approximate_distinct_counts(tables: Tables) -> DataFrame:
     return numbers.union(text).fillna(0)
 
 
-def approximate_quantiles(tables: Tables, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def approximate_quantiles(
+    tables: Tables, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Percentiles of every numeric column that has values; each is one of the column's values."""
     cells = numeric_cells(tables)
     fractions = F.lit([percent / 100 for percent in percents])
@@ -73,7 +75,8 @@ def approximate_quantiles(tables: Tables, percents: Sequence[int] = (1, 25, 50,
         merge=F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE),
     )
     estimates = F.kll_sketch_get_quantile_double("sketch", fractions).alias("estimates")
-    summary = cells.named(sketches.select("column_id", F.col("row_count").alias("value_count"), estimates))
+    count = F.col("row_count").alias("value_count")
+    summary = cells.named(sketches.select("column_id", count, estimates))
     return summary.select("*", F.posexplode("estimates").alias("place", "estimate")).select(
         KIND,
         "column_name",

@@ -1,4 +1,7 @@
-"""Building blocks of the DuckDB statements. They favour plainness over speed."""
+"""Building blocks of the DuckDB statements. They favour plainness over speed.
+
+Statements that list columns find them in the cells, so they assume tables that have rows.
+"""
 
 from paykiln.functions.logical_types import SPARK_TYPES
 from paykiln.layout import IDENTITY_ATTRIBUTES, IDENTITY_TYPES, LABEL, TRANSACTION_TYPES

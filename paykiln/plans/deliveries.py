@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paykiln.jobs import deliveries, profiles
 from paykiln.layout import IDENTITY, TRANSACTION
 from paykiln.operators import headers
+from paykiln.operators.corrections import resent_transactions
 from paykiln.operators.inference import delivered_file_types
 from paykiln.operators.lines import check_lines, misfits_by_column, refused_files
 from paykiln.session import on_all_cores
@@ -54,6 +55,12 @@ def delivery_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return refused_files(files, check_lines(files, lines))
 
 
+def resent_transaction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source transactions that were delivered again, with any corrected amount or label."""
+    transactions = SourceTables(spark, data_dir).transactions()
+    return resent_transactions(transactions, check_lines(*_delivered(spark, data_dir)))
+
+
 def csv_line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the good lines, and list every other line with the reason it was set aside."""
     store = open_store(spark, output, "lines")
@@ -62,7 +69,7 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def identity_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The faultless identity files in one typed layout, whatever their column order and spelling."""
+    """The faultless identity files in one typed layout, whatever their order and spelling."""
     store = open_store(spark, output, "identity-files")
     deliveries.load_identity_files(store, *_delivered(spark, data_dir))
     return store.read(IDENTITY)

@@ -21,13 +21,14 @@ _DECLARED_FILES = ", ".join(
 )
 
 _HEADERS = rf"""
-known(file_name, dataset_split, source_kind, expected, expected_types) AS (VALUES {_DECLARED_FILES}),
+known(file_name, dataset_split, source_kind, expected, expected_types) AS (
+    VALUES {_DECLARED_FILES}),
 raw_headers AS (
     SELECT *, coalesce({_fields("header_text")}, []) AS raw_names
     FROM delivery_files LEFT JOIN known USING (file_name)),
 headers AS (
     SELECT *,
-        list_transform(raw_names, lambda n: regexp_replace(n, '^id-([0-9][0-9])$', 'id_\1')) AS fixed,
+        list_transform(raw_names, lambda n: regexp_replace(n, '^id-(\d\d)$', 'id_\1')) AS fixed,
         CASE source_kind
             WHEN 'transaction' THEN raw_names = expected
             WHEN 'identity' THEN list_sort(fixed) = list_sort(expected)
@@ -116,7 +117,8 @@ FROM checks"""
 
 IDENTITY_HEADER_GATE = f"""WITH {_HEADERS},
 staged AS (
-    SELECT file_id, expected, unnest(['raw', 'repaired']) AS stage, unnest([raw_names, fixed]) AS found
+    SELECT file_id, expected, unnest(['raw', 'repaired']) AS stage,
+           unnest([raw_names, fixed]) AS found
     FROM headers WHERE source_kind = 'identity'),
 findings AS (
     SELECT file_id, stage,
@@ -138,9 +140,9 @@ FROM findings"""
 TRANSACTION_HEADER_GATE = f"""WITH {_HEADERS}
 SELECT file_id, len(raw_names)::INT AS name_count,
     coalesce(array_to_string(
-        list_filter(expected, lambda n: NOT list_contains(raw_names, n)), ','), '') AS missing_names,
+        list_filter(expected, lambda n: n NOT IN raw_names), ','), '') AS missing_names,
     coalesce(array_to_string(
-        list_filter(raw_names, lambda n: NOT list_contains(expected, n)), ','), '') AS unexpected_names,
+        list_filter(raw_names, lambda n: n NOT IN expected), ','), '') AS unexpected_names,
     list_filter(range(1, len(raw_names) + len(expected) + 1),
         lambda i: raw_names[i] IS DISTINCT FROM expected[i])[1]::INT AS first_difference,
     raw_names = expected AS passed,
@@ -164,6 +166,31 @@ SELECT file_id, line_id, reason, bad_column, bad_value FROM checked WHERE reason
 QUALIFY line_id = min(line_id) OVER (PARTITION BY file_id)
 UNION ALL SELECT file_id, NULL, 'header', NULL, NULL FROM headers WHERE NOT sound"""
 
+RESENT_TRANSACTION_CHANGES = f"""WITH {CELLS}, {CHECKED_LINES},
+latest AS (
+    SELECT dataset_split, try_cast(spelling AS BIGINT) AS TransactionID,
+           arg_max(line_id, (arrived_at, line_id)) AS line_id
+    FROM good_fields WHERE source_kind = 'transaction' AND column_name = 'TransactionID'
+    GROUP BY 1, 2),
+known_fields AS (
+    SELECT dataset_split, TransactionID::BIGINT AS TransactionID, column_name,
+           nullif(spelling, '') AS was, try_cast(spelling AS DOUBLE) AS old_x
+    FROM (SELECT DISTINCT COLUMNS(*)::VARCHAR FROM txn)
+    UNPIVOT INCLUDE NULLS (
+        spelling FOR column_name IN (COLUMNS(* EXCLUDE (dataset_split, TransactionID)))))
+SELECT dataset_split, TransactionID, line_id,
+    coalesce(string_agg(column_name, ',' ORDER BY column_no) FILTER (CASE declared_type
+        WHEN 'VARCHAR' THEN was IS DISTINCT FROM nullif(spelling, '')
+        WHEN 'BOOLEAN' THEN try_cast(was AS BOOLEAN) IS DISTINCT FROM try_cast(spelling AS BOOLEAN)
+        ELSE old_x IS DISTINCT FROM x END), '') AS changed_columns,
+    max(old_x) FILTER (column_name = 'TransactionAmt') AS old_amount,
+    max(x) FILTER (column_name = 'TransactionAmt') AS new_amount,
+    (max(old_x) FILTER (column_name = 'isFraud'))::SMALLINT AS old_label,
+    (max(x) FILTER (column_name = 'isFraud'))::SMALLINT AS new_label
+FROM latest JOIN judged USING (line_id)
+JOIN known_fields USING (dataset_split, TransactionID, column_name)
+GROUP BY dataset_split, TransactionID, line_id"""
+
 CSV_LINE_QUARANTINE = f"""WITH {CHECKED_LINES}
 SELECT line_id, file_id, reason, bad_column, bad_value FROM checked WHERE reason IS NOT NULL"""
 

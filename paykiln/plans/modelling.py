@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paykiln.layout import LABEL, PAYMENT, TRAIN
 from paykiln.models import fraud
 from paykiln.models.hour_effect import adjusted_odds_ratios
+from paykiln.models.quality import alert_budgets
 from paykiln.models.split_shift import score_split_shift
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import open_store
@@ -17,7 +18,7 @@ def _train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def adjusted_hour_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour slot's effect on the odds of fraud, allowing for amount and presence of identity."""
+    """Each hour slot's effect on the odds of fraud, allowing for amount and identity."""
     return adjusted_odds_ratios(*_train(spark, data_dir))
 
 
@@ -26,6 +27,11 @@ def fraud_model_holdout(spark: SparkSession, data_dir: str, output: str | None =
     return fraud.validate_on_holdout(open_store(spark, output, "holdout"), *_train(spark, data_dir))
 
 
+def fraud_alert_budgets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The score threshold, precision and recall on held-out days for several volumes of alerts."""
+    return alert_budgets(fraud_model_holdout(spark, data_dir, output))
+
+
 def fraud_model_rolling_backtest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

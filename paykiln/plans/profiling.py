@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paykiln.jobs.schemas import CHOICES, store_narrowed
-from paykiln.layout import KEY, KIND, LABEL, MATCH_FLAG_TYPES, OPAQUE_TYPES, TRAIN, TRANSACTION
+from paykiln.layout import (
+    IDENTITY_TYPES,
+    KEY,
+    KIND,
+    LABEL,
+    MATCH_FLAG_TYPES,
+    OPAQUE_TYPES,
+    TRAIN,
+    TRANSACTION,
+    TRANSACTION_TYPES,
+)
 from paykiln.operators import drift, frequencies, missingness, narrowing, profile, sketches
 from paykiln.operators.cells import Tables
 from paykiln.operators.correlation import correlated_pairs
@@ -23,7 +33,8 @@ def _tagged_without(spark: SparkSession, data_dir: str, *columns: str) -> Tables
 
 
 def _match_flags(spark: SparkSession, data_dir: str) -> Tables:
-    return {TRANSACTION: SourceTables(spark, data_dir).pooled(TRANSACTION).select(*MATCH_FLAG_TYPES)}
+    transactions = SourceTables(spark, data_dir).pooled(TRANSACTION)
+    return {TRANSACTION: transactions.select(*MATCH_FLAG_TYPES)}
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +69,11 @@ def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.top_values(_pooled(spark, data_dir))
 
 
+def text_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text values that split one category by case or outer spaces, with the usual spelling."""
+    return frequencies.spelling_variants(_pooled(spark, data_dir))
+
+
 def near_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far one value dominates each numeric column."""
     return frequencies.dominant_values(_pooled(spark, data_dir))
@@ -68,6 +84,11 @@ def null_pattern_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness.null_pattern_groups(_pooled(spark, data_dir))
 
 
+def weekly_null_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week in which each transaction column's share of nulls moved most."""
+    return missingness.largest_null_shifts(SourceTables(spark, data_dir).pooled(TRANSACTION))
+
+
 def redundant_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of opaque ``V`` columns that carry nearly the same information."""
     transactions = SourceTables(spark, data_dir).export(TRAIN, TRANSACTION)
@@ -125,6 +146,12 @@ def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return narrowing.storage_savings(_pooled(spark, data_dir))
 
 
+def declared_type_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which declared integer types are nearly full, so that they can be widened in time."""
+    ranges = profile.numeric_profile(_pooled(spark, data_dir))
+    return narrowing.type_headroom(ranges, TRANSACTION_TYPES | IDENTITY_TYPES)
+
+
 def type_fit_across_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where types chosen from train alone would be too narrow for test."""
     return narrowing.type_fit_across_splits(_tagged_without(spark, data_dir, LABEL))
@@ -137,7 +164,9 @@ def narrow_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return narrowing.cast_columns(transactions, narrowing.chosen_schema(choices))
 
 
-def narrowed_table_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def narrowed_table_write(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the narrowed transactions, and return control totals of the table as read back."""
     transactions = SourceTables(spark, data_dir).pooled(TRANSACTION)
     choices = narrowing.discover_types({TRANSACTION: transactions})

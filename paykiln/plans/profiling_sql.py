@@ -1,5 +1,7 @@
 """What the exact queries in ``profiling`` return, in DuckDB's SQL."""
 
+from paykiln.functions.logical_types import INTEGER_RANGES
+from paykiln.layout import IDENTITY_TYPES, TRANSACTION_TYPES
 from paykiln.plans.common_sql import CELLS, INFERRED_TYPE, IS_BOOLEAN, SOURCES, narrowest
 
 NUMERIC_PROFILE = f"""WITH {CELLS}
@@ -31,6 +33,15 @@ SELECT source_kind, column_name,
        value_text, row_count, row_count / sum(row_count) OVER per_column AS value_share
 FROM counts WINDOW per_column AS (PARTITION BY source_kind, column_name) QUALIFY value_rank <= 5"""
 
+TEXT_SPELLING_VARIANTS = f"""WITH {CELLS}
+SELECT source_kind, column_name, spelling AS value_text, count(*) AS row_count,
+       first(spelling) OVER alike AS usual_text, first(count(*)) OVER alike AS usual_rows
+FROM texts GROUP BY source_kind, column_name, spelling
+WINDOW alike AS (
+    PARTITION BY source_kind, column_name, lower(trim(spelling, ' '))
+    ORDER BY count(*) DESC, spelling)
+QUALIFY value_text != usual_text"""
+
 NEAR_CONSTANT_COLUMNS = f"""WITH {CELLS},
 counts AS (
     SELECT source_kind, column_name, x, count(*) AS n FROM numbers WHERE x IS NOT NULL GROUP BY ALL)
@@ -57,6 +68,20 @@ SELECT source_kind, column_name, arg_min(column_name, column_no) OVER alike AS g
        (count(*) OVER alike)::INT AS group_size, null_count
 FROM patterns WINDOW alike AS (PARTITION BY source_kind, null_rows)"""
 
+WEEKLY_NULL_SHIFTS = f"""WITH {SOURCES},
+shares AS (
+    SELECT column_name, week_index,
+           lag(null_share) OVER (PARTITION BY column_name ORDER BY week_index) AS previous_share,
+           null_share
+    FROM (
+        SELECT floor(TransactionDT / 604800)::SMALLINT AS week_index,
+               (count(*) - count(COLUMNS(* EXCLUDE dataset_split))) / count(*)
+        FROM txn WHERE TransactionDT IS NOT NULL GROUP BY week_index)
+    UNPIVOT (null_share FOR column_name IN (COLUMNS(* EXCLUDE week_index))))
+SELECT * FROM shares WHERE previous_share IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY column_name ORDER BY abs(null_share - previous_share) DESC, week_index) = 1"""
+
 REDUNDANT_COLUMN_PAIRS = """WITH
 opaque AS MATERIALIZED (
     SELECT row_no, column_name[2:]::SMALLINT AS place, x
@@ -122,7 +147,8 @@ SELECT source_kind, column_name, count(*) FILTER (train > 0) AS train_values,
 FROM gaps GROUP BY source_kind, column_name"""
 
 PICK_TYPES = f"""WITH {CELLS}
-SELECT source_kind, column_name, column_no, {narrowest()} AS chosen_type FROM numbers GROUP BY ALL"""
+SELECT source_kind, column_name, column_no, {narrowest()} AS chosen_type
+FROM numbers GROUP BY ALL"""
 
 TYPE_HISTOGRAM = f"""WITH {CELLS},
 choices AS (
@@ -145,7 +171,8 @@ SELECT source_kind, chosen_type,
            || CASE WHEN count(*) > 6 THEN ' ...' ELSE '' END AS preview
 FROM ({PICK_TYPES}) GROUP BY source_kind, chosen_type"""
 
-ALL_NULL_COLUMNS = f"SELECT * EXCLUDE chosen_type FROM ({PICK_TYPES}) WHERE chosen_type = 'ALL_NULL'"
+ALL_NULL_COLUMNS = f"""
+SELECT * EXCLUDE chosen_type FROM ({PICK_TYPES}) WHERE chosen_type = 'ALL_NULL'"""
 
 STORAGE_SAVINGS = f"""WITH {SOURCES},
 sizes AS (
@@ -161,6 +188,21 @@ SELECT *, 100 * (bytes_before - bytes_after) / bytes_before AS saved_percent,
        row_count * bytes_before / 1e9 AS gb_before, row_count * bytes_after / 1e9 AS gb_after
 FROM sizes JOIN widths USING (source_kind)"""
 
+_DECLARED_RANGES = ", ".join(
+    str((name, logical, *INTEGER_RANGES[logical]))
+    for name, logical in (TRANSACTION_TYPES | IDENTITY_TYPES).items()
+    if logical in INTEGER_RANGES
+)
+
+DECLARED_TYPE_HEADROOM = f"""WITH {CELLS},
+ranges(column_name, declared_type, low, high) AS (VALUES {_DECLARED_RANGES})
+SELECT source_kind, column_name, declared_type, {narrowest()} AS needed_type,
+       max(x / CASE WHEN x < 0 THEN low ELSE high END) AS range_used,
+       CASE WHEN bool_or(x % 1 != 0 OR x NOT BETWEEN low AND high) THEN 'too_narrow'
+            WHEN needed_type != declared_type THEN 'oversized'
+            WHEN range_used >= 0.9 THEN 'tight' ELSE 'fits' END AS verdict
+FROM numbers JOIN ranges USING (column_name) GROUP BY source_kind, column_name, declared_type"""
+
 TYPE_FIT_ACROSS_SPLITS = f"""WITH {CELLS},
 sided AS (
     SELECT source_kind, column_name, x, CASE WHEN dataset_split = 'train' THEN x END AS train,
@@ -171,7 +213,8 @@ choices AS (
            {narrowest("test")} AS test_type, {narrowest()} AS joint_type
     FROM sided GROUP BY ALL)
 SELECT choices.*, count(test) FILTER (test IS DISTINCT FROM CASE train_type
-        WHEN 'UTINYINT' THEN try_cast(test AS UTINYINT) WHEN 'SMALLINT' THEN try_cast(test AS SMALLINT)
+        WHEN 'UTINYINT' THEN try_cast(test AS UTINYINT)
+        WHEN 'SMALLINT' THEN try_cast(test AS SMALLINT)
         WHEN 'INTEGER' THEN try_cast(test AS INTEGER) WHEN 'BIGINT' THEN try_cast(test AS BIGINT)
         WHEN 'DOUBLE' THEN test END) AS test_misfits
 FROM choices JOIN sided USING (source_kind, column_name) GROUP BY ALL"""
@@ -203,7 +246,8 @@ FROM measured GROUP BY column_name, source_no, stored_type"""
 
 LINEITEM_TYPE_NARROWING = f"""WITH
 all_columns AS (
-    SELECT column_name, column_type, row_number() OVER ()::INT AS column_no FROM (DESCRIBE lineitem)),
+    SELECT column_name, column_type, row_number() OVER ()::INT AS column_no
+    FROM (DESCRIBE lineitem)),
 numbers AS (
     SELECT * FROM (SELECT try_cast(COLUMNS(*)::VARCHAR AS DOUBLE) FROM lineitem)
     UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*))))

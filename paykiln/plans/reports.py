@@ -83,7 +83,10 @@ def time_holdout_split(spark: SparkSession, data_dir: str, output: str | None =
     transactions, holdout = _train(spark, data_dir), timeline.Holdout()
     store_folds(open_store(spark, output, "folds"), on_all_cores(transactions), holdout)
     return transactions.select(
-        KEY, F.col(LABEL).cast("smallint"), day_index().alias("day_index"), holdout.fold().alias("fold")
+        KEY,
+        F.col(LABEL).cast("smallint"),
+        day_index().alias("day_index"),
+        holdout.fold().alias("fold"),
     )
 
 

@@ -40,7 +40,8 @@ rates AS (
     FROM (SELECT isFraud, COLUMNS('^(ProductCD|card[46]|._emaildomain|M[1-9])$') FROM labelled)
     UNPIVOT INCLUDE NULLS (category FOR column_name IN (COLUMNS(* EXCLUDE isFraud)))
     GROUP BY column_name, category)
-SELECT *, fraud_rate / (SELECT nullif(avg((isFraud = 1)::INT), 0) FROM labelled) AS lift FROM rates"""
+SELECT *, fraud_rate / (SELECT nullif(avg((isFraud = 1)::INT), 0) FROM labelled) AS lift
+FROM rates"""
 
 FRAUD_RATE_BY_AMOUNT_DECILE = f"""WITH {_LABELLED},
 ranked AS (
@@ -65,17 +66,19 @@ spans AS (
            min({DAY}) AS first_day, max({DAY}) AS last_day, count(DISTINCT {DAY}) AS active_days
     FROM (VALUES ('train'), ('test')) splits(dataset_split) LEFT JOIN txn USING (dataset_split)
     GROUP BY dataset_split)
-SELECT *, first_day::INT - lag(last_day) OVER (ORDER BY dataset_split DESC) AS gap_days FROM spans"""
+SELECT *, first_day::INT - lag(last_day) OVER (ORDER BY dataset_split DESC) AS gap_days
+FROM spans"""
 
 DAILY_FRAUD_TREND = f"""WITH {SOURCES},
-timed AS (SELECT dataset_split, {DAY} AS day_index, TransactionID, TransactionAmt, isFraud FROM txn),
+timed AS (SELECT *, {DAY} AS day_index FROM txn),
 calendar AS (
     SELECT dataset_split, unnest(range(min(day_index), max(day_index) + 1))::SMALLINT AS day_index
     FROM timed GROUP BY dataset_split),
 daily AS (
     SELECT dataset_split, day_index, count(TransactionID) AS row_count,
            sum(TransactionAmt) AS amount_sum, {LABEL_TOTALS}, {FRAUD_RATE}
-    FROM calendar LEFT JOIN timed USING (dataset_split, day_index) GROUP BY dataset_split, day_index)
+    FROM calendar LEFT JOIN timed USING (dataset_split, day_index)
+    GROUP BY dataset_split, day_index)
 SELECT *, sum(fraud_rows) OVER seven / nullif(sum(labelled_rows) OVER seven, 0) AS fraud_rate_7d
 FROM daily WINDOW seven AS (PARTITION BY dataset_split ORDER BY day_index ROWS 6 PRECEDING)"""
 
@@ -97,7 +100,8 @@ FROM payments GROUP BY card1"""
 
 CARD_RECENT_ACTIVITY = f"""WITH {PAYMENTS},
 earlier AS (
-    SELECT own.dataset_split, own.TransactionID, own.card1 + own.TransactionDT IS NOT NULL AS usable,
+    SELECT own.dataset_split, own.TransactionID,
+           own.card1 + own.TransactionDT IS NOT NULL AS usable,
            own.TransactionDT - other.TransactionDT AS age, other.TransactionAmt
     FROM payments own LEFT JOIN payments other
         ON own.dataset_split = other.dataset_split AND own.card1 = other.card1

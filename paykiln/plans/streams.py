@@ -36,14 +36,19 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     return store.read(LEDGER).drop("last_line")
 
 
-def stream_repeat_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_repeat_filter(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store each arriving transaction once, however often and however late it is sent again."""
     store = open_store(spark, output, "payment-stream")
-    ingest.start_repeat_filter(store, SourceStreams(spark, data_dir).transactions()).awaitTermination()
+    transactions = SourceStreams(spark, data_dir).transactions()
+    ingest.start_repeat_filter(store, transactions).awaitTermination()
     return store.read(ingest.PAYMENTS).select(*PAYMENT, OFFSET, AMOUNT, CARD, LABEL)
 
 
-def stream_identity_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_identity_join(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Match transactions with identity records when either may arrive first."""
     store, streams = open_store(spark, output, "identity-stream"), SourceStreams(spark, data_dir)
     transactions = streams.transactions().select(*PAYMENT, OFFSET, AMOUNT)
@@ -62,15 +67,18 @@ def stream_hourly_fraud_counts(
     return store.read(monitors.HOURLY)
 
 
-def stream_type_widening(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_type_widening(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep every numeric column's range and narrowest type current as transactions arrive."""
     store = open_store(spark, output, "type-stream")
-    monitors.start_type_watch(store, SourceStreams(spark, data_dir).transactions()).awaitTermination()
+    transactions = SourceStreams(spark, data_dir).transactions()
+    monitors.start_type_watch(store, transactions).awaitTermination()
     return store.read(monitors.PROFILE)
 
 
 def stream_daily_gates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the label and coverage gates to each arriving day, so that a broken feed shows early."""
+    """Apply the label and coverage gates to each arriving day, to notice a broken feed early."""
     store = open_store(spark, output, "gate-stream")
     transactions = SourceStreams(spark, data_dir).transactions()
     identity = SourceTables(spark, data_dir).identity()
@@ -86,7 +94,9 @@ def stream_card_bursts(spark: SparkSession, data_dir: str, output: str | None =
     return bursts.current_bursts(store.current())
 
 
-def stream_fraud_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fraud_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score test transactions as they arrive, beside the same model's score for them at rest.
 
     The store's model is used; if it has none yet, one is learned from train first.
@@ -100,4 +110,5 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str, output: str | None
 
     at_rest = model.inputs.examples(tables.transactions(TEST), identity)
     batch_scores = at_rest.select(KEY, model.probability(model.inputs).alias("batch_score"))
-    return store.read(scoring.STREAM_SCORES).select(KEY, MATCHED, "score").join(batch_scores, KEY, "left")
+    streamed = store.read(scoring.STREAM_SCORES).select(KEY, MATCHED, "score")
+    return streamed.join(batch_scores, KEY, "left")

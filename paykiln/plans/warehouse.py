@@ -25,11 +25,12 @@ from paykiln.storage.store import Store, open_store
 
 
 def _warehouse_rows(tables: SourceTables) -> DataFrame:
-    return assemble.warehouse_rows_from_loose(on_all_cores(tables.transactions()), tables.identity())
+    transactions = on_all_cores(tables.transactions())
+    return assemble.warehouse_rows_from_loose(transactions, tables.identity())
 
 
 def _joined_keys(tables: SourceTables) -> DataFrame:
-    """Split, key, label and match flag of the warehouse rows, without planning the other columns."""
+    """Split, key, label and match flag of the warehouse rows, without planning the rest."""
     transactions = tables.transactions().select(*PAYMENT, LABEL)
     return joins.left_enrich(transactions, tables.identity().select(*PAYMENT), PAYMENT, MATCHED)
 
@@ -75,7 +76,7 @@ def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both splits' transactions stacked by column name, with nulls for the label that test lacks."""
+    """Both splits' transactions stacked by name, with nulls for the label that test lacks."""
     tables = SourceTables(spark, data_dir)
     return stacking.union_drifted(tables.export(split, TRANSACTION) for split in SPLITS)
 
@@ -182,5 +183,6 @@ def late_identity_merge(spark: SparkSession, data_dir: str, output: str | None =
     merge_late_identity(store, late_records(tables.delivery_files(), tables.delivery_lines()))
     merged = store.current()
     shown = (*PAYMENT, MATCHED, *IDENTITY_ATTRIBUTES)
-    rows = joins.look_up(merged.read(TABLE).select(*shown), applied_records(merged), PAYMENT, "left")
+    stored = merged.read(TABLE).select(*shown)
+    rows = joins.look_up(stored, applied_records(merged), PAYMENT, "left")
     return rows.select(*shown, "applied.line_id")

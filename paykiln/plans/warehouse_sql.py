@@ -53,7 +53,8 @@ counts AS (
         (SELECT count(*) FROM joined j WHERE part IN (j.dataset_split, 'all') AND has_identity)
             AS matched_rows
     FROM (VALUES ('train'), ('test'), ('all')) parts(part))
-SELECT dataset_split, txn_rows, identity_rows, identity_rows / nullif(txn_rows, 0) AS source_coverage,
+SELECT dataset_split, txn_rows, identity_rows,
+       identity_rows / nullif(txn_rows, 0) AS source_coverage,
        joined_rows, matched_rows, matched_rows / nullif(joined_rows, 0) AS match_coverage
 FROM counts"""
 
@@ -63,7 +64,8 @@ records AS (
     SELECT dataset_split, TransactionID, count(*) AS m, count(DISTINCT ident) AS versions
     FROM ident GROUP BY ALL),
 audit AS (
-    SELECT dataset_split, TransactionID, coalesce(n, 0) AS txn_rows, coalesce(m, 0) AS identity_rows,
+    SELECT dataset_split, TransactionID,
+           coalesce(n, 0) AS txn_rows, coalesce(m, 0) AS identity_rows,
            coalesce(versions, 0) AS identity_versions
     FROM payments FULL JOIN records USING (dataset_split, TransactionID))
 SELECT audit.*, other.n IS NOT NULL AS in_other_split
@@ -73,7 +75,8 @@ WHERE txn_rows != 1 OR identity_rows > 1 OR in_other_split"""
 
 WAREHOUSE_VERIFY = f"""WITH {WAREHOUSE},
 expectations(expectation, train, test) AS (
-    SELECT 'source', count(*) FILTER (dataset_split = 'train'), count(*) FILTER (dataset_split = 'test')
+    SELECT 'source', count(*) FILTER (dataset_split = 'train'),
+           count(*) FILTER (dataset_split = 'test')
     FROM txn
     UNION ALL SELECT 'preset', 590540, 506691),
 checks AS (
@@ -98,7 +101,7 @@ VERIFY_WAREHOUSE = f"SELECT * FROM ({WAREHOUSE_VERIFY}) WHERE expectation = 'sou
 
 WAREHOUSE_RECONCILIATION = f"""WITH {CELLS},
 in_source AS (
-    SELECT dataset_split, source_kind, column_name, count(*) FILTER (spelling != '') AS source_values
+    SELECT dataset_split, source_kind, column_name, count(nullif(spelling, '')) AS source_values
     FROM cells WHERE (dataset_split, column_name) != ('test', 'isFraud') GROUP BY ALL),
 in_store AS (
     SELECT * FROM (

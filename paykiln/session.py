@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # The JVM never compiles a longer method, so Spark should split such a stage up instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # These sparse tables grow tenfold or more when read. Judged by their size on disk, tables
+    # that are far too large would be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Splitting a hot join partition is worth the extra shuffle it can cause further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -42,6 +45,11 @@ def start_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(
     spark: SparkSession, settings: Mapping[str, str] = DEFAULT_SETTINGS
 ) -> list[str]:

@@ -66,4 +66,5 @@ class SourceStreams(SourceTables):
         """One table as a stream."""
         reader = self.spark.readStream.schema(super().read(name).schema)
         # A file source takes a folder or a pattern; as a pattern, the name also fits one file.
-        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(self._path(f"{{{name}}}"))
+        pattern = self._path("{" + name + "}")
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)

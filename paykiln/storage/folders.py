@@ -30,6 +30,10 @@ class Folder:
         """Bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(name)).getLength()
 
+    def modified_millis(self, name: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._path(name))

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paykiln.session import is_local
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -13,15 +15,16 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="paykiln-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that has never been used, inside the folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/paykiln/{purpose}-{uuid4().hex}"
+    """A new path in this application's part of the folder named by ``spark.checkpoint.dir``."""
+    application = f"paykiln-{spark.sparkContext.applicationId}"
+    return f"{_shared_root(spark).rstrip('/')}/{application}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -16,7 +16,7 @@ from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from itertools import count
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,6 +190,22 @@ class Store:
         finally:
             draft.discard()
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not refer to.
+
+        They belong to earlier versions or to unfinished drafts. Only the store's owner knows when
+        their readers and writers are gone, so removing them is left to a retention job.
+        """
+        latest = self._latest_manifest()
+        paths = chain(latest.documents.values(), *latest.paths.values())
+        used = {tuple(path.split("/")[:2]) for path in paths}
+        return sorted(
+            self._folder.locate(f"{table}/{draft}")
+            for table in self._folder.subfolders("")
+            for draft in self._folder.subfolders(table)
+            if draft.startswith(f"{_DRAFT}=") and (table, draft) not in used
+        )
+
     def _latest_manifest(self) -> Manifest:
         # Versions are numbered without gaps, so the last is found without listing them all.
         def is_unused(number: int) -> bool:

@@ -39,7 +39,8 @@ def start_burst_detection(
             draft.append(RUN_CHANGES, _changes(number_bursts(runs, max_gap)))
 
     usable = transactions.select(*PAYMENT, CARD, OFFSET, AMOUNT).dropna(subset=[CARD, OFFSET])
-    return publish_batches(first_arrivals(usable), store, apply_batch, trigger, state_per_payment=True)
+    payments = first_arrivals(usable)
+    return publish_batches(payments, store, apply_batch, trigger, state_per_payment=True)
 
 
 def current_bursts(version: Version, min_size: int = MIN_BURST_SIZE) -> DataFrame:

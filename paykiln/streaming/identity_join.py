@@ -21,7 +21,7 @@ JOIN_LOG = "join_log"
 def start_identity_join(
     store: Store, transactions: DataFrame, identity: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the left join of two split-tagged streams in a store; read it with :func:`joined_rows`."""
+    """Keep the left join of two split-tagged streams in a store, for :func:`joined_rows`."""
     payments = combine_copies(transactions, PAYMENT, "copies")
     records = combine_copies(identity, identity.columns, "records")
     # The matches of one key leave the join in one task, so they are dealt out before they multiply.
@@ -32,7 +32,11 @@ def start_identity_join(
         matched.withColumn(MATCHED, F.lit(True)), allowMissingColumns=True
     )
     return publish_batches(
-        log, store, lambda draft, batch: draft.append(JOIN_LOG, batch), trigger, state_per_payment=True
+        log,
+        store,
+        lambda draft, batch: draft.append(JOIN_LOG, batch),
+        trigger,
+        state_per_payment=True,
     )
 
 
@@ -40,5 +44,6 @@ def joined_rows(store: Store) -> DataFrame:
     """The left join of everything that has arrived so far."""
     log = store.read(JOIN_LOG)
     matched = log.where(F.col(MATCHED))
-    waiting = look_up(log.where(~F.col(MATCHED)), matched.select(*PAYMENT).distinct(), PAYMENT, "left_anti")
+    matched_keys = matched.select(*PAYMENT).distinct()
+    waiting = look_up(log.where(~F.col(MATCHED)), matched_keys, PAYMENT, "left_anti")
     return matched.unionByName(waiting)

@@ -15,7 +15,7 @@ PAYMENTS = "payments"
 def start_line_ingest(
     store: Store, files: DataFrame, lines: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Check a stream of CSV ``lines`` against ``files`` at rest, and load them like ``add_lines``."""
+    """Check a stream of CSV ``lines`` against ``files`` at rest, and load or quarantine each."""
     return publish_batches(
         lines, store, lambda draft, batch: add_lines(draft, files, on_all_cores(batch)), trigger
     )

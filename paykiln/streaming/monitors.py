@@ -50,7 +50,8 @@ def start_type_watch(
 
     def apply_batch(draft: Draft, summary: DataFrame) -> None:
         if draft.has(PROFILE):
-            before = draft.read(PROFILE).select("column_name", F.col("chosen_type").alias("old_type"))
+            old_type = F.col("chosen_type").alias("old_type")
+            before = draft.read(PROFILE).select("column_name", old_type)
         else:
             before = cells.columns.select("column_name", F.lit(ALL_NULL).alias("old_type"))
         profile = cells.named(summary).select(
@@ -60,7 +61,8 @@ def start_type_watch(
             "max_value",
             narrowest_type().alias("chosen_type"),
         )
-        widened = draft.replace(PROFILE, profile).join(before, "column_name").where("chosen_type != old_type")
+        stored = draft.replace(PROFILE, profile)
+        widened = stored.join(before, "column_name").where("chosen_type != old_type")
         batch_id = F.lit(draft.manifest.last_batch).cast("bigint").alias("batch_id")
         new_type = F.col("chosen_type").alias("new_type")
         draft.append(TYPE_CHANGES, widened.select(batch_id, "column_name", "old_type", new_type))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paykiln.session import temporary_defaults
+from paykiln.session import is_local, temporary_defaults
 from paykiln.storage.store import Draft, Store
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
@@ -55,7 +55,11 @@ def publish_batches(
         .option("checkpointLocation", f"{store.root}/_checkpoint")
         .trigger(**trigger)
     )
-    with temporary_defaults(store.spark, _STATE_ON_DISK if state_per_payment else {}):
+    settings = dict(_STATE_ON_DISK) if state_per_payment else {}
+    if is_local(store.spark):
+        # Every partition keeps state files of its own, and Spark's default is 200 partitions.
+        settings["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
+    with temporary_defaults(store.spark, settings):
         return writer.start()
 
 

@@ -39,7 +39,9 @@ def source_table(split: str, kind: str, rows: list[dict]) -> pa.Table:
         return pa.string() if declared in ("VARCHAR", "BOOLEAN") else pa.float64()
 
     types = declared_types(split, kind)
-    return pa.Table.from_pylist(rows, pa.schema({name: stored(name, types[name]) for name in types}))
+    return pa.Table.from_pylist(
+        rows, pa.schema({name: stored(name, types[name]) for name in types})
+    )
 
 
 def add_part(folder: Path, name: str, table: pa.Table) -> None:
@@ -63,7 +65,8 @@ def csv_line(names, row: dict) -> str:
     values = (row.get(name.replace("-", "_")) for name in names)
     texts = ("" if value is None else str(value) for value in values)
     return ",".join(
-        '"' + text.replace('"', '""') + '"' if "," in text or '"' in text else text for text in texts
+        '"' + text.replace('"', '""') + '"' if "," in text or '"' in text else text
+        for text in texts
     )
 
 
@@ -92,7 +95,9 @@ class Deliveries:
         self.files: list[tuple] = []
         self.lines: list[tuple] = []
 
-    def add_raw(self, name: str, header: str | None, lines=(), delivery: int = 1, hour: int = 0) -> int:
+    def add_raw(
+        self, name: str, header: str | None, lines=(), delivery: int = 1, hour: int = 0
+    ) -> int:
         file_id = len(self.files) + 1
         arrived_at = datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=hour)
         self.files.append((file_id, delivery, name, arrived_at, header))

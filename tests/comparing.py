@@ -54,7 +54,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def assert_rows(result: DataFrame, expected) -> None:
     """The result holds exactly these rows, in any order and up to floating-point noise."""
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (rows_of(result), expected))
+    actual, expected = (
+        sorted(map(tuple, rows), key=_order) for rows in (rows_of(result), expected)
+    )
     for found, wanted in zip(actual, expected):
         if found != wanted:
             pairs = zip(result.columns, found, wanted, strict=True)

@@ -12,7 +12,7 @@ from paykiln.layout import AMOUNT, CARD, KEY, LABEL, OFFSET, declared_types
 from tests.building import Deliveries, add_part, csv_line, raw_header, sound_export, write_sources
 
 ODD_TEXTS = [None, "", " ", "NA", "null", "a,b", 'say "hi"', '"', "back\\slash\\", "\ttab ", "#x"]
-ODD_TEXTS += ["café", "café", "Café", "～", "\U0001f4f1", "${x}", "it's"]
+ODD_TEXTS += ["caf\u00e9", "cafe\u0301", "Caf\u00e9", "\uff5e", "\U0001f4f1", "${x}", "it's"]
 
 
 def _transactions(rng: random.Random, split: str) -> list[dict]:
@@ -92,7 +92,7 @@ def odd_deliveries() -> Deliveries:
     fitting = [{"V1": text} for text in ("+007", "2.55e2", "255.", "-0", "0e99", "2500e-2")]
     fitting += [{"D1": "-32768"}, {AMOUNT: ".5"}, {"M1": "tRuE"}, {"V7": "1"}, {"V95": "32767.0"}]
     misfits = [{"V1": text} for text in ("256", "-1", "2.5", "1e-3", " 1", "1d", "0x1", ".", "1e")]
-    misfits += [{AMOUNT: text} for text in ("NaN", "Infinity", "1e999", "1,5", "٣", "1 ")]
+    misfits += [{AMOUNT: text} for text in ("NaN", "Infinity", "1e999", "1,5", "\u0663", "1\u2028")]
     misfits += [{"M1": "M0", "V2": "x"}, {"M2": "1"}, {OFFSET: 2**31}, {KEY: 2**63}, {"D1": "1e30"}]
     misshapen = ["", plain[:40], plain + ",", '"' + plain, 'x"y' + plain, '"a"b' + plain]
     quoted = ",".join(f'"{field}"' for field in plain.split(","))

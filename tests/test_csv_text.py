@@ -18,8 +18,12 @@ from tests.odd_tables import ODD_TEXTS
 LIMITS = [end + step for ends in INTEGER_RANGES.values() for end in ends for step in (-1, 0, 1)]
 SPELLINGS = [
     *("".join(chars) for size in range(5) for chars in product("019.-+e", repeat=size)),
-    *(f"{limit}{tail}" for limit in LIMITS for tail in ("", ".0", ".5", "0e-1", ".0000000000000001")),
-    *("T", "f", "TRUE", "fAlSe", "yes", "falſe", "NaN", "Infinity", "1d", "0x1F", "١"),
+    *(
+        f"{limit}{tail}"
+        for limit in LIMITS
+        for tail in ("", ".0", ".5", "0e-1", ".0000000000000001")
+    ),
+    *("T", "f", "TRUE", "fAlSe", "yes", "fal\u017fe", "NaN", "Infinity", "1d", "0x1F", "\u0661"),
     *("1\n", " 1", "1e308", "1e309", "1e-400", "0e400", "29999", "1999999999", "0" * 60 + "7"),
 ]
 
@@ -66,7 +70,9 @@ def test_faults_agree_with_exact_arithmetic_and_the_shortcut_hides_none(spark):
     table = constant_table(spark, [(text,) for text in SPELLINGS], "text string").repartition(2)
     text = F.col("text")
     for declared in SPARK_TYPES:
-        judged = table.select(text, field_fault(text, F.lit(declared)), is_plain_line(text, [declared]))
+        judged = table.select(
+            text, field_fault(text, F.lit(declared)), is_plain_line(text, [declared])
+        )
         for spelling, fault, is_plain in rows_of(judged):
             assert fault == expected_fault(spelling, declared), (spelling, declared)
             assert not (is_plain and fault), (spelling, declared)

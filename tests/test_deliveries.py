@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from paykiln.cli import main
 from paykiln.jobs import deliveries, late_identity, profiles
 from paykiln.jobs.warehouse import TABLE
 from paykiln.layout import IDENTITY_TYPES, KEY
 from paykiln.operators.narrowing import cast_columns
+from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import Store
 from tests.building import Deliveries, sound_export, source_table
 from tests.comparing import assert_rows, rows_of
@@ -25,7 +27,9 @@ def test_every_line_is_stored_exactly_once_however_the_loads_overlap(spark, stor
     assert set(rows_of(tables[2].select("line_id", "file_id", "line_text"))) < set(sent.lines)
     assert_rows(tables[0].select("V1").dropna(), [(n,) for n in (7, 255, 255, 0, 0, 25, 3, 3, 3)])
     unlabelled = tables[0].where("dataset_split = 'test' AND TransactionID = 3")
-    assert_rows(unlabelled.select("isFraud", "TransactionDT", "card2").distinct(), [(None, 18_403_224, 315)])
+    assert_rows(
+        unlabelled.select("isFraud", "TransactionDT", "card2").distinct(), [(None, 18_403_224, 315)]
+    )
 
 
 def test_one_bad_line_refuses_a_whole_identity_file(spark, store):
@@ -36,7 +40,10 @@ def test_one_bad_line_refuses_a_whole_identity_file(spark, store):
     sent.add("train", "transaction", ["cut"])
     deliveries.load_identity_files(store, *sent.frames(spark))
     assert_rows(store.read("identity").select("file_id", KEY), [(2, 3)])
-    assert_rows(store.read("refused_files"), [(1, 2, "value", "id_13", "256"), (3, None, "header", None, None)])
+    assert_rows(
+        store.read("refused_files"),
+        [(1, 2, "value", "id_13", "256"), (3, None, "header", None, None)],
+    )
 
 
 def test_a_delivery_replaces_only_its_own_rows_and_only_if_it_passes(spark, store):
@@ -53,7 +60,9 @@ def test_a_delivery_replaces_only_its_own_rows_and_only_if_it_passes(spark, stor
     assert_rows(verdicts, [(2, "ok"), (3, "row_count"), (4, "coverage")])
     stored = store.read("delivered_txn")
     assert len(stored.drop("delivery_id").columns) == 438
-    contents = stored.groupBy("delivery_id").agg(F.min(KEY), F.count("*"), F.count_if("has_identity"))
+    contents = stored.groupBy("delivery_id").agg(
+        F.min(KEY), F.count("*"), F.count_if("has_identity")
+    )
     assert_rows(contents, [(1, 10, 8, 2), (2, 200, 8, 2), (3, 30, 8, 2)])
 
 
@@ -73,6 +82,32 @@ def test_a_profile_counts_no_delivered_line_twice(spark, store):
     )
 
 
+def test_delivered_folders_become_tables_with_every_line_in_order(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"})
+    # Made-up contents, with blank, repeated and broken lines.
+    contents = {
+        (7, "train_transaction.csv"): ["a,b", "", "a,b", '"open', *map(str, range(3000))],
+        (7, "test_identity.csv"): ["only a header"],
+        (12, "train_transaction.csv"): [],
+        (12, "train_identity.csv"): ["a", "caf\u00e9"],
+    }
+    for (delivery, name), text in contents.items():
+        folder = tmp_path / "inbox" / str(delivery)
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(line + "\n" for line in text), encoding="utf-8")
+
+    assert main(["receive", str(tmp_path / "inbox"), str(tmp_path / "data")]) == 0
+    tables = SourceTables(spark, str(tmp_path / "data"))
+    lines = sorted(rows_of(tables.delivery_lines()))
+    received = {
+        (delivery, name): [header] * (header is not None)
+        + [text for _, own_file, text in lines if own_file == file]
+        for file, delivery, name, _, header in rows_of(tables.delivery_files())
+    }
+    assert received == contents
+    assert len({line_id for line_id, _, _ in lines}) == len(lines)
+
+
 def small_warehouse(spark, root) -> Store:
     """Keys 1, 1 and 2 in one file and key 3 in another, all with ``id_02`` set."""
     store = Store(spark, str(root))
@@ -80,13 +115,19 @@ def small_warehouse(spark, root) -> Store:
         for keys in ([1, 1, 2], [3]):
             rows = source_table("train", "identity", [{KEY: key, "id_02": 9} for key in keys])
             typed = cast_columns(spark.createDataFrame(rows), IDENTITY_TYPES).coalesce(1)
-            extra = ("'train' AS dataset_split", "TransactionID = 2 AS has_identity", "1.5D AS amount")
+            extra = (
+                "'train' AS dataset_split",
+                "TransactionID = 2 AS has_identity",
+                "1.5D AS amount",
+            )
             draft.append(TABLE, typed.selectExpr("*", *extra))
         draft.publish()
     return store
 
 
-def test_late_identity_gives_one_table_in_any_order_and_rewrites_only_touched_files(spark, tmp_path):
+def test_late_identity_gives_one_table_in_any_order_and_rewrites_only_touched_files(
+    spark, tmp_path
+):
     sent = Deliveries()
     sent.add("train", "identity", [{KEY: 1, "id_01": 10}, {KEY: 1, "id_01": 11}, {}], hour=2)
     sent.add("train", "identity", [{KEY: 1, "id_01": 12}, {KEY: 2}, {KEY: 8}], delivery=2, hour=1)

@@ -11,7 +11,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, settings, monk
     settings(MANY_SMALL_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     monkeypatch.setattr(graph, "BATCHES_PER_BLOCK", 2)
     rng = random.Random(2)
-    edges = [(node, node + 1) for node in range(600)] + [(-(2**62), -node) for node in range(1, 400)]
+    edges = [(node, node + 1) for node in range(600)]
+    edges += [(-(2**62), -node) for node in range(1, 400)]
     edges += [(rng.randrange(1000, 1400), rng.randrange(1400, 1800)) for _ in range(300)]
     rng.shuffle(edges)
 
@@ -37,7 +38,9 @@ def test_a_graph_without_edges_has_no_components(spark):
 def test_the_nearest_source_wins_and_the_smallest_breaks_ties(spark):
     chain = [(node + step, f"link {node}") for node in range(10) for step in (0, 1)]
     hub = [(node, "hub") for node in (9, *range(100, 140))]
-    links = spark.createDataFrame([*chain, *hub, (50, "apart"), (51, "apart")], "node long, hub string")
+    links = spark.createDataFrame(
+        [*chain, *hub, (50, "apart"), (51, "apart")], "node long, hub string"
+    )
     reached = graph.nearest_sources(links, spark.createDataFrame([(10,), (0,)], "node long"))
     expected = [(node, *min((node, 0), (10 - node, 10))) for node in range(11)]
     assert_rows(reached, expected + [(node, 2, 10) for node in range(100, 140)])

@@ -28,7 +28,7 @@ def test_repair_gives_the_declared_names_in_order():
 
 
 @pytest.mark.parametrize(
-    "name", ["id-1", "id-001", "xid-01", "ID-01", "id-01 ", "id-01\n", "id-٠١", ""]
+    "name", ["id-1", "id-001", "xid-01", "ID-01", "id-01 ", "id-01\n", "id-\u0660\u0661", ""]
 )
 def test_near_misses_are_left_alone(name):
     assert repaired_name(name) == name
@@ -76,7 +76,9 @@ def test_the_gate_on_delivered_files_can_be_enforced(spark):
 
 
 def test_stacking_loses_no_value_to_spelling_or_order(spark):
-    table = spark.createDataFrame(source_table("test", "identity", [{"TransactionID": 1, "id_02": 5}]))
+    table = spark.createDataFrame(
+        source_table("test", "identity", [{"TransactionID": 1, "id_02": 5}])
+    )
     respelled = table.toDF(*HYPHENATED).select(HYPHENATED[::-1])
     stacked = stack_identity({"train": table, "test": respelled})
     assert stacked.columns == [*DECLARED, "dataset_split"]

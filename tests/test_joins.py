@@ -50,7 +50,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x"
+    )
     joined = look_up(rows, rows.groupBy("key").count(), ["key"], "inner")
     assert "skew=true" in final_plan(joined)
 
@@ -65,13 +67,17 @@ def test_copies_are_dropped_before_the_shuffle(spark):
 def test_running_totals_are_exact_across_range_borders(spark, settings):
     settings(MANY_SMALL_PARTITIONS)
     rng = random.Random(3)
-    counts = [(rng.choice(["hot", "hot", None, str(n % 40)]), n, rng.randrange(5)) for n in range(600)]
+    counts = [
+        (rng.choice(["hot", "hot", None, str(n % 40)]), n, rng.randrange(5)) for n in range(600)
+    ]
     seen, expected = Counter(), []
     for group, value, weight in counts:
         expected.append((group, value, weight, seen[group]))
         seen[group] += weight
     table = spark.createDataFrame(rng.sample(counts, len(counts)), "g string, v long, w long")
-    assert_rows(running_totals(table, ["g"], ["v"], ["w"]), [(*row, seen[row[0]]) for row in expected])
+    assert_rows(
+        running_totals(table, ["g"], ["v"], ["w"]), [(*row, seen[row[0]]) for row in expected]
+    )
 
 
 def test_drifted_tables_stack_by_name(spark):

@@ -6,11 +6,12 @@ import pytest
 
 from paykiln.models import fraud
 from paykiln.models.learning import Settings
+from paykiln.models.quality import alert_budgets
 from paykiln.models.scorecard import Scorecard
 from paykiln.plans import modelling, streams
 from paykiln.sources.tables import SourceTables
 from tests.building import write_sources
-from tests.comparing import connect, rows_of
+from tests.comparing import assert_rows, connect, rows_of
 from tests.odd_tables import ODD_TEXTS
 
 
@@ -33,7 +34,9 @@ def made_up_sources() -> dict[str, list[dict]]:
                 {
                     "TransactionID": key,
                     "isFraud": None if key % 50 == 0 else int(rng.logistic() < log_odds),
-                    "TransactionDT": int((first_day + rng.random() * 182) * 86_400) if key % 97 else None,
+                    "TransactionDT": int((first_day + rng.random() * 182) * 86_400)
+                    if key % 97
+                    else None,
                     "C1": counter if key % 41 else None,
                     "C2": int(rng.integers(-32_768, 32_768)),
                     "D1": int(rng.integers(100 if split == "train" else 400)),
@@ -72,7 +75,9 @@ def test_a_folds_own_and_later_labels_never_affect_its_scores(spark, store, made
         for row in flipped["train_transaction"]
     ]
     other, scores = (
-        modelling.fraud_model_rolling_backtest(spark, data, store.root).toPandas().set_index("TransactionID")
+        modelling.fraud_model_rolling_backtest(spark, data, store.root)
+        .toPandas()
+        .set_index("TransactionID")
         for data in (write_sources(tmp_path / "flipped", **flipped), made_up_dir)
     )
     change = (scores.score - other.score).abs().groupby(scores.fold).max()
@@ -87,7 +92,8 @@ def test_every_payment_gets_the_same_score_at_rest_and_in_a_resumed_stream(
 ):
     scores = modelling.fraud_batch_scoring(spark, made_up_dir, store.root).toPandas()
     labelled, test = scores.dropna(), scores[scores.dataset_split == "test"]
-    assert len(scores) == 2 * 1505 and scores.score.between(0, 1).all() and test.isFraud.isna().all()
+    assert len(scores) == 2 * 1505 and scores.score.between(0, 1).all()
+    assert test.isFraud.isna().all()
     assert area_under_curve(labelled.isFraud, labelled.score) > 0.8
     assert labelled.score.mean() == pytest.approx(labelled.isFraud.mean(), rel=0.05)
     assert "isFraud" not in store.read("scores").columns
@@ -101,13 +107,16 @@ def test_every_payment_gets_the_same_score_at_rest_and_in_a_resumed_stream(
 
     at_rest = dict(zip(test.TransactionID, test.score))
     known = {record["TransactionID"] for record in sources["test_identity"]}
-    assert sorted(streamed) == [(key, key in known, score, score) for key, score in sorted(at_rest.items())]
+    assert sorted(streamed) == [
+        (key, key in known, score, score) for key, score in sorted(at_rest.items())
+    ]
 
 
 def test_without_both_labels_a_model_gives_a_base_rate(spark, tmp_path):
     rows = [{"TransactionID": key, "isFraud": 0} for key in range(4)]
     data = write_sources(tmp_path, train_transaction=rows, test_transaction=rows[:1])
-    assert modelling.fraud_batch_scoring(spark, data).toPandas().score.tolist() == pytest.approx([0.1] * 5)
+    scores = modelling.fraud_batch_scoring(spark, data).toPandas()
+    assert scores.score.tolist() == pytest.approx([0.1] * 5)
 
 
 def test_the_true_causes_of_fraud_rank_first(spark, made_up_dir):
@@ -120,7 +129,8 @@ def test_the_true_causes_of_fraud_rank_first(spark, made_up_dir):
 def test_tuning_keeps_the_setting_with_the_lowest_loss(spark, store, made_up_dir):
     tables = SourceTables(spark, made_up_dir)
     grid = [Settings(max_terms=1), Settings(max_terms=4), Settings(ridge=100.0)]
-    report = fraud.tune(store, tables.transactions("train"), tables.identity("train"), grid).toPandas()
+    sources = tables.transactions("train"), tables.identity("train")
+    report = fraud.tune(store, *sources, grid).toPandas()
     best = report[report.is_best]
     assert best.max_terms.tolist() == [4] and best.log_loss.item() == report.log_loss.min()
     assert len(Scorecard.load(store.current()).terms) == 4
@@ -156,4 +166,14 @@ def test_hour_effects_are_the_minimum_of_the_penalised_loss(spark, data_root, od
 
 def test_hour_effects_need_both_labels(spark, tmp_path):
     row = {"TransactionID": 1, "isFraud": 1, "TransactionDT": 0, "TransactionAmt": 1}
-    assert modelling.adjusted_hour_effect(spark, write_sources(tmp_path, train_transaction=[row])).isEmpty()
+    data = write_sources(tmp_path, train_transaction=[row])
+    assert modelling.adjusted_hour_effect(spark, data).isEmpty()
+
+
+def test_alerts_stay_within_their_budget_and_never_split_a_tie(spark):
+    rows = [(0.9, 1), (0.9, 0), (0.7, 1), (0.5, 1), (0.5, 0), (0.5, 0), *[(0.1, 0)] * 3, (0.0, 1)]
+    scores = spark.createDataFrame(rows, "score double, isFraud short")
+    assert_rows(
+        alert_budgets(scores, [0.1, 0.2, 0.5, 1.0]),
+        [(0.2, 0.9, 2, 1, 0.5, 0.25), (0.5, 0.7, 3, 2, 2 / 3, 0.5), (1.0, 0.0, 10, 4, 0.4, 1.0)],
+    )

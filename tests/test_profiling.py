@@ -63,7 +63,9 @@ def test_large_integers_stay_apart_and_zeros_do_not(spark):
     rows = [(2**62 + n, zero) for n, zero in enumerate([0.0, -0.0, None])]
     tables = {"t": spark.createDataFrame(rows, "large long, zero double")}
     assert_rows(frequencies.distinct_counts(tables), [("t", "large", 3), ("t", "zero", 1)])
-    assert_rows(sketches.approximate_distinct_counts(tables), [("t", "large", 3, 3), ("t", "zero", 2, 1)])
+    assert_rows(
+        sketches.approximate_distinct_counts(tables), [("t", "large", 3, 3), ("t", "zero", 2, 1)]
+    )
 
 
 def test_narrowing_a_foreign_table_changes_no_value(spark, store, data_root):
@@ -71,7 +73,9 @@ def test_narrowing_a_foreign_table_changes_no_value(spark, store, data_root):
     profiling.lineitem_type_narrowing(spark, str(data), store.root)
     narrowed = store.read(NARROWED)
     assert dict(narrowed.dtypes)["l_quantity"] == "smallint"
-    assert sorted(rows_of(narrowed)) == sorted(rows_of(spark.read.parquet(str(data / "lineitem.parquet"))))
+    assert sorted(rows_of(narrowed)) == sorted(
+        rows_of(spark.read.parquet(str(data / "lineitem.parquet")))
+    )
 
 
 def test_narrowing_the_transactions_changes_no_number(spark, odd_dir):
@@ -83,7 +87,9 @@ def test_narrowing_the_transactions_changes_no_number(spark, odd_dir):
     assert_rows(narrowed.selectExpr(*as_doubles), source.select(", ".join(as_doubles)).fetchall())
 
 
-def test_correlations_survive_large_offsets_and_pairs_that_are_constant_where_shared(spark, settings):
+def test_correlations_survive_large_offsets_and_pairs_that_are_constant_where_shared(
+    spark, settings
+):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "64"})
     rng = np.random.default_rng(5)
     base, odd_row = rng.normal(size=900), np.arange(900) % 2 == 1
@@ -103,7 +109,9 @@ def test_correlations_survive_large_offsets_and_pairs_that_are_constant_where_sh
         if shared.sum() >= 100 and np.ptp(x[shared]) > 0 and np.ptp(y[shared]) > 0:
             expected[first, second, shared.sum()] = np.corrcoef(x[shared], y[shared])[0, 1]
     table = pa.table({name: pa.array(values, from_pandas=True) for name, values in columns.items()})
-    pairs = correlated_pairs(spark.createDataFrame(table).repartition(5), list(columns), min_strength=0)
+    pairs = correlated_pairs(
+        spark.createDataFrame(table).repartition(5), list(columns), min_strength=0
+    )
     assert {row[:3]: row[3] for row in rows_of(pairs)} == pytest.approx(expected, abs=1e-7)
 
 
@@ -112,7 +120,11 @@ def large_table(spark):
     """Enough values to make every sketch compress."""
     rng = np.random.default_rng(7)
     size = 300_000
-    values = {"unique": rng.permutation(size), "tailed": rng.zipf(1.3, size), "smooth": rng.normal(size=size)}
+    values = {
+        "unique": rng.permutation(size),
+        "tailed": rng.zipf(1.3, size),
+        "smooth": rng.normal(size=size),
+    }
     return values, spark.createDataFrame(pa.table(values)).repartition(6)
 
 
@@ -125,11 +137,13 @@ def test_distinct_estimates_are_within_five_percent(large_table):
 
 def test_quantiles_are_own_values_within_a_thousandth_of_their_rank(spark, large_table):
     values, table = large_table
-    ordered = {name: np.sort(column.astype(float)) for name, column in values.items()} | {"id": [0, 1, 2]}
+    ordered = {name: np.sort(column.astype(float)) for name, column in values.items()}
+    ordered["id"] = [0, 1, 2]
     rows = rows_of(sketches.approximate_quantiles({"large": table, "small": spark.range(3)}))
     assert len(rows) == 20
     for _, name, percent, count, estimate in rows:
-        first, last = bisect_left(ordered[name], estimate) + 1, bisect_right(ordered[name], estimate)
+        first = bisect_left(ordered[name], estimate) + 1
+        last = bisect_right(ordered[name], estimate)
         slack = count / 1000 + 1
         assert first <= last and first - slack <= count * percent / 100 <= last + slack
 
@@ -137,7 +151,9 @@ def test_quantiles_are_own_values_within_a_thousandth_of_their_rank(spark, large
 def test_frequent_values_are_found_among_many_rare_ones(large_table):
     values, table = large_table
     counts = dict(zip(*np.unique(values["tailed"], return_counts=True)))
-    found = sketches.frequent_values(table.selectExpr("0 AS part", "tailed"), "part", "tailed", 0.004)
+    found = sketches.frequent_values(
+        table.selectExpr("0 AS part", "tailed"), "part", "tailed", 0.004
+    )
     estimates = {value: estimate for _, value, _, estimate in rows_of(found)}
     assert {value for value, count in counts.items() if count >= 1500} <= set(estimates)
     for value, estimate in estimates.items():

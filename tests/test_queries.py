@@ -12,7 +12,9 @@ from tests.comparing import assert_matches_sql
 
 def statement_of(query) -> str | None:
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
 
 
 EXACT_QUERIES = {name: query for name, query in catalogue().items() if statement_of(query)}
@@ -27,7 +29,9 @@ def comparisons(request, spark, data_root, odd_dir):
         query = EXACT_QUERIES[name]
         assert_matches_sql(query(spark, folders[tables]), statement_of(query), folders[tables])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -45,13 +45,13 @@ def test_tables_and_documents_appear_together(spark, store):
     with store.draft() as draft:
         draft.append("a", spark.range(1))
         draft.append("empty", spark.range(0))
-        draft.put_document("note", {"text": "café"})
+        draft.put_document("note", {"text": "caf\u00e9"})
         with pytest.raises(FileNotFoundError):
             store.read("a")
         draft.publish()
     version = store.current()
     assert (version.read("a").count(), version.read("empty").count()) == (1, 0)
-    assert version.document("note") == {"text": "café"}
+    assert version.document("note") == {"text": "caf\u00e9"}
 
 
 def test_stored_bytes_are_those_of_the_data_files(spark, store):
@@ -60,6 +60,14 @@ def test_stored_bytes_are_those_of_the_data_files(spark, store):
     assert store.current().stored_bytes("numbers") == sum(sizes)
 
 
+def test_only_folders_that_the_latest_version_does_not_need_are_listed_as_unused(spark, store):
+    store.replace("numbers", spark.range(1))
+    superseded = {str(path.parent) for path in data_files(store)}
+    store.replace("other", spark.range(1))
+    store.replace("numbers", spark.range(2))
+    assert set(store.unused_folders()) == superseded
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     with store.draft() as slow:
         slow.replace("numbers", spark.range(1))
@@ -72,14 +80,16 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 def test_only_the_partitions_that_occur_are_replaced(spark, store):
     for rows in ([], [("old", 1), ("old", 2)], [("new", 2), ("new", 3)], []):
         with store.draft() as draft:
-            draft.replace_partitions("t", "part", spark.createDataFrame(rows, "text string, part long"))
+            draft.replace_partitions(
+                "t", "part", spark.createDataFrame(rows, "text string, part long")
+            )
             draft.publish()
     assert store.read("t").dtypes == [("text", "string"), ("part", "bigint")]
     assert_rows(store.read("t"), [("old", 1), ("new", 2), ("new", 3)])
 
 
 def cluster_session(checkpoint_dir: str | None) -> SimpleNamespace:
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
 
 

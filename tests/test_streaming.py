@@ -72,7 +72,9 @@ def test_arrival_order_and_stops_do_not_change_the_result(
 
 def test_a_transaction_is_shown_unmatched_until_its_record_arrives(spark, store, tmp_path):
     def after(**rows):
-        joined = streams.stream_identity_join(spark, write_sources(tmp_path / "data", **rows), store.root)
+        joined = streams.stream_identity_join(
+            spark, write_sources(tmp_path / "data", **rows), store.root
+        )
         return joined.select("TransactionID", "has_identity", "DeviceType")
 
     payment = {"TransactionID": 1}
@@ -82,7 +84,10 @@ def test_a_transaction_is_shown_unmatched_until_its_record_arrives(spark, store,
 
 def test_a_late_payment_joins_two_stored_bursts(spark, store, tmp_path):
     def after(*offsets: int):
-        rows = [{"TransactionID": t, "TransactionDT": t, "card1": 7, "TransactionAmt": 1} for t in offsets]
+        rows = [
+            {"TransactionID": t, "TransactionDT": t, "card1": 7, "TransactionAmt": 1}
+            for t in offsets
+        ]
         data = write_sources(tmp_path / "data", train_transaction=rows)
         return streams.stream_card_bursts(spark, data, store.root).drop("dataset_split", "card1")
 
@@ -93,7 +98,9 @@ def test_a_late_payment_joins_two_stored_bursts(spark, store, tmp_path):
 
 def test_each_widening_of_a_type_is_reported_once(spark, store, tmp_path):
     for value in (5, 300, 6):
-        data = write_sources(tmp_path / "data", test_transaction=[{"TransactionID": 1, "C1": value}])
+        data = write_sources(
+            tmp_path / "data", test_transaction=[{"TransactionID": 1, "C1": value}]
+        )
         streams.stream_type_widening(spark, data, store.root)
     changes = store.read("type_changes").where("column_name = 'C1'")
     assert_rows(changes, [(0, "C1", "ALL_NULL", "UTINYINT"), (1, "C1", "UTINYINT", "SMALLINT")])

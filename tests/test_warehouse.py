@@ -56,7 +56,8 @@ def test_a_discovered_schema_reads_the_files_it_came_from(spark, store, tmp_path
     assert main(["discover", folder, "identity", store.root]) == 0
     schema = store.current().document(SCHEMA)
     assert json.loads(capsys.readouterr().out) == schema
-    assert [schema[name] for name in ("TransactionID", "id_01", "id_35")] == ["UTINYINT", "SMALLINT", "BOOLEAN"]
+    expected = {"TransactionID": "UTINYINT", "id_01": "SMALLINT", "id_35": "BOOLEAN"}
+    assert expected.items() <= schema.items()
     table = read_typed_csv(spark, f"{folder}/test_identity.csv", schema, exact_header=False)
     assert_rows(table.select("TransactionID", "id_01"), [(1, -10)])
 
