@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Splitting a hot join partition is worth the extra shuffle it can cause further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, the last stage of a cached plan is neither coalesced nor split.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 CONCURRENT_JOBS = 4
@@ -37,6 +39,8 @@ def start_session(
             "spark.ui.enabled": "false",
             # Recording a Python call site per expression is costly for wide projections.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A wide projection takes seconds to compile, so it should stay in the cache.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

@@ -6,6 +6,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 _SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -72,3 +73,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
         types = [_SPARK_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())
+
+
+def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
+    """The area under the ROC curve, from the rank sum of the positives."""
+    ranks = scores.rank()[labels == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(labels) - len(ranks))

@@ -1,7 +1,6 @@
 """Models on made-up payments with a known cause of fraud, and on the given tables."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from paykiln.models import fraud
@@ -11,16 +10,10 @@ from paykiln.models.scorecard import Scorecard
 from paykiln.plans import modelling, streams
 from paykiln.sources.tables import SourceTables
 from tests.building import write_sources
-from tests.comparing import assert_rows, connect, rows_of
+from tests.comparing import area_under_curve, assert_rows, connect, rows_of
 from tests.odd_tables import ODD_TEXTS
 
 
-def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
-    """By comparing every positive with every negative."""
-    differences = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
-    return (np.sign(differences).mean() + 1) / 2
-
-
 def made_up_sources() -> dict[str, list[dict]]:
     """Fraud follows ``C1``, one mail domain and one device class; in test, ``D1`` has grown."""
     rng, tables = np.random.default_rng(4), {}
