@@ -4,23 +4,18 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
 
 from paykiln.errors import GateError
 from paykiln.jobs.schemas import SCHEMA, discover_export_schema
-from paykiln.jobs.warehouse import (
-    TABLE,
-    TableSummary,
-    build_warehouse,
-    source_expectation,
-    summarize,
-)
-from paykiln.layout import COVERAGE_BAND, KINDS
-from paykiln.operators.gates import FULL_EXPORT, Expectation, verify_warehouse
+from paykiln.jobs.warehouse import TABLE, TableSummary, build_warehouse, summarize
+from paykiln.layout import COVERAGE_BAND, FULL_EXPORT_ROWS, KINDS
+from paykiln.operators.gates import Expectation, verify_warehouse
 from paykiln.plans import catalogue
 from paykiln.session import start_session
-from paykiln.sources.delivery_folders import read_delivery_folders
+from paykiln.sources.delivery_folders import receive_deliveries
 from paykiln.storage.store import Store
 
 
@@ -29,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except GateError as refusal:
+    except (GateError, FileNotFoundError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -38,9 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paykiln", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True)
 
-    def add(command) -> argparse.ArgumentParser:
+    def add(command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -61,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
 
     receive = add(_receive)
     receive.add_argument("root", help="folder with one numbered subfolder per delivery")
-    receive.add_argument("data_dir", help="data folder that has no delivery tables yet")
+    receive.add_argument("data_dir", help="folder with the Parquet source tables")
 
     add(_unused).add_argument("target", help="root of a store")
 
@@ -78,7 +76,13 @@ def _parser() -> argparse.ArgumentParser:
 def _add_gate_options(parser: argparse.ArgumentParser, required: bool) -> None:
     rows = parser.add_mutually_exclusive_group(required=required)
     rows.add_argument("--rows", nargs=2, type=int, metavar=("TRAIN", "TEST"), help="expected rows")
-    rows.add_argument("--full-export", action="store_true", help="expect the full export's rows")
+    rows.add_argument(
+        "--full-export",
+        dest="rows",
+        action="store_const",
+        const=list(FULL_EXPORT_ROWS.values()),
+        help="expect the full export's rows",
+    )
     parser.add_argument(
         "--coverage",
         nargs=2,
@@ -89,11 +93,9 @@ def _add_gate_options(parser: argparse.ArgumentParser, required: bool) -> None:
     )
 
 
-def _stated_expectation(options: argparse.Namespace) -> Expectation | None:
-    band = tuple(options.coverage)
-    if options.full_export:
-        return replace(FULL_EXPORT, coverage_band=band)
-    return Expectation(*options.rows, band) if options.rows else None
+def _session(options: argparse.Namespace) -> SparkSession:
+    settings = (setting.partition("=") for setting in options.conf)
+    return start_session(options.master, {name: value for name, _, value in settings})
 
 
 def _report(summary: TableSummary) -> None:
@@ -102,11 +104,9 @@ def _report(summary: TableSummary) -> None:
 
 def _build(options: argparse.Namespace) -> None:
     """build, verify and publish the warehouse; by default the files' own row counts are expected"""
-    spark = start_session(options.master)
-    expectation = _stated_expectation(options) or source_expectation(
-        spark, options.folder, tuple(options.coverage)
+    outcome = build_warehouse(
+        _session(options), options.folder, options.target, options.rows, tuple(options.coverage)
     )
-    outcome = build_warehouse(spark, options.folder, options.target, expectation)
     _report(outcome.summary)
     if not outcome.verified:
         raise GateError(outcome.refusal)
@@ -114,28 +114,26 @@ def _build(options: argparse.Namespace) -> None:
 
 def _verify(options: argparse.Namespace) -> None:
     """check the published warehouse without changing it"""
-    version = Store(start_session(options.master), options.target).current()
+    version = Store(_session(options), options.target).current()
     _report(summarize(version))
-    verify_warehouse(version.read(TABLE), _stated_expectation(options))
+    verify_warehouse(version.read(TABLE), Expectation(*options.rows, tuple(options.coverage)))
 
 
 def _discover(options: argparse.Namespace) -> None:
     """derive the narrowest schema of one kind of file, store it and print it"""
-    store = Store(start_session(options.master), options.target)
+    store = Store(_session(options), options.target)
     discover_export_schema(store.spark, options.folder, options.kind, store)
     print(json.dumps(store.current().document(SCHEMA), indent=1))
 
 
 def _receive(options: argparse.Namespace) -> None:
-    """write folders of delivered CSV files as the two delivery tables"""
-    files, lines = read_delivery_folders(start_session(options.master), options.root)
-    lines.write.parquet(f"{options.data_dir}/delivery_lines.parquet")
-    files.write.parquet(f"{options.data_dir}/delivery_files.parquet")
+    """add new folders of delivered CSV files to the two delivery tables"""
+    receive_deliveries(_session(options), options.root, options.data_dir)
 
 
 def _unused(options: argparse.Namespace) -> None:
     """list the folders of a store that its latest version does not need"""
-    for path in Store(start_session(options.master), options.target).unused_folders():
+    for path in Store(_session(options), options.target).unused_folders():
         print(path)
 
 
@@ -151,7 +149,7 @@ def _run(options: argparse.Namespace) -> None:
     if options.store and "output" not in inspect.signature(query).parameters:
         sys.exit(f"{options.query} keeps no store")
     store = {"output": options.store} if options.store else {}
-    result = query(start_session(options.master), options.data_dir, **store)
+    result = query(_session(options), options.data_dir, **store)
     if options.result:
         result.write.parquet(options.result)
     else:

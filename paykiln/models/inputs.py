@@ -35,7 +35,8 @@ PAYMENT_INPUTS = {
     "hour_slot": "VARCHAR",
 }
 IDENTITY_INPUTS = {
-    MATCHED: "BOOLEAN", **{name: IDENTITY_TYPES[name] for name in IDENTITY_ATTRIBUTES}
+    MATCHED: "BOOLEAN",
+    **{name: IDENTITY_TYPES[name] for name in IDENTITY_ATTRIBUTES},
 }
 _INPUT_TYPES = PAYMENT_INPUTS | IDENTITY_INPUTS
 

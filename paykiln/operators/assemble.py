@@ -45,14 +45,18 @@ def stack_identity(splits: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def warehouse_rows(
-    transactions: DataFrame, identity: DataFrame, scope: Sequence[str] = ()
+    transactions: DataFrame,
+    identity: DataFrame,
+    scope: Sequence[str] = (),
+    identity_is_small: bool = False,
 ) -> DataFrame:
     """Join typed, split-tagged transactions to their identity records.
 
     Records match within their split and any ``scope`` columns. Every transaction is kept, once
     per matching record, and nothing is deduplicated: the gates are there to notice that.
     """
-    joined = left_enrich(align_label(transactions), identity, [*scope, *PAYMENT], MATCHED)
+    facts, keys = align_label(transactions), [*scope, *PAYMENT]
+    joined = left_enrich(facts, identity, keys, MATCHED, side_is_small=identity_is_small)
     return with_relative_time(joined)
 
 

@@ -10,14 +10,20 @@ from paykiln.functions.relative_time import DAY_SECONDS, day_index, periods
 from paykiln.layout import AMOUNT, CARD, DEVICE_MODEL, LABEL, OFFSET, PAYMENT, SPLIT, SPLITS
 from paykiln.operators.ordered import running_totals
 from paykiln.operators.stacking import union_all
+from paykiln.storage.scratch import materialize
 
 CARD_IN_SPLIT = (SPLIT, CARD)
 
 
+def _single_payments(transactions: DataFrame, *more_columns: str) -> DataFrame:
+    """One row per payment, written down so that its several uses do not each deduplicate again."""
+    needed = transactions.select(*PAYMENT, CARD, OFFSET, AMOUNT, *more_columns)
+    return materialize(needed.dropDuplicates(list(PAYMENT)), "payments")
+
+
 def card_summary(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """Volume, amounts, devices and known fraud per card code; a null code is a card of its own."""
-    # Copies agree in every column, and as a plain distinct the shuffle is shared by all uses.
-    payments = transactions.select(*PAYMENT, CARD, OFFSET, AMOUNT, LABEL).distinct()
+    payments = _single_payments(transactions, LABEL)
     volume = (
         payments.groupBy(CARD)
         .agg(
@@ -66,23 +72,23 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
     gets nulls. The payments of one card and second are summed first, and the windows run over one
     card and day, so none holds more than two days' worth of seconds.
     """
-    payments = transactions.select(*PAYMENT, CARD, OFFSET, AMOUNT).distinct()
-    seconds = (
-        payments.dropna(subset=[CARD, OFFSET])
-        .groupBy(*CARD_IN_SPLIT, OFFSET)
-        .agg(F.count("*").alias("payments"), F.sum(AMOUNT).alias("amount"))
-        .withColumn("day", periods(OFFSET, DAY_SECONDS))
-    )
-    return payments.join(_history_per_second(seconds), [*CARD_IN_SPLIT, OFFSET], "left").select(
-        *PAYMENT, "seconds_since_last", "count_24h", "amount_24h"
+    payments = _single_payments(transactions)
+    placed = payments.dropna(subset=[CARD, OFFSET]).withColumn("day", periods(OFFSET, DAY_SECONDS))
+    history = _history_per_second(placed).join(_day_starts(placed), [*CARD_IN_SPLIT, "day"])
+    since_last = F.col(OFFSET).cast("bigint") - F.coalesce("last_today", "last_before_today")
+    return payments.join(history, [*CARD_IN_SPLIT, OFFSET], "left").select(
+        *PAYMENT, since_last.alias("seconds_since_last"), "count_24h", "amount_24h"
     )
 
 
-def _history_per_second(seconds: DataFrame) -> DataFrame:
+def _history_per_second(payments: DataFrame) -> DataFrame:
     """The last 24 hours are today before this time of day, plus yesterday from it on.
 
     Both parts are running sums, so the work is linear and no sum is subtracted from another.
     """
+    seconds = payments.groupBy(*CARD_IN_SPLIT, "day", OFFSET).agg(
+        F.count("*").alias("payments"), F.sum(AMOUNT).alias("amount")
+    )
     today = F.col("age") == 0
     with_yesterday = seconds.withColumn("age", F.explode(F.lit([0, 1]))).withColumns(
         {"day": F.col("day") + F.col("age"), "time_of_day": F.pmod(OFFSET, F.lit(DAY_SECONDS))}
@@ -96,7 +102,7 @@ def _history_per_second(seconds: DataFrame) -> DataFrame:
         old = F.sum(F.when(~today, F.col(name))).over(not_earlier)
         return F.coalesce(old + new, old, new)
 
-    history = with_yesterday.select(
+    return with_yesterday.select(
         *CARD_IN_SPLIT,
         OFFSET,
         "day",
@@ -106,16 +112,15 @@ def _history_per_second(seconds: DataFrame) -> DataFrame:
         last_24_hours("amount").alias("amount_24h"),
     ).where(today)
 
+
+def _day_starts(payments: DataFrame) -> DataFrame:
+    """For each day on which a card is used, the offset of its last payment on an earlier day."""
     active_days = Window.partitionBy(*CARD_IN_SPLIT).orderBy("day")
-    day_starts = (
-        seconds.groupBy(*CARD_IN_SPLIT, "day")
+    return (
+        payments.groupBy(*CARD_IN_SPLIT, "day")
         .agg(F.max(OFFSET).alias("last"))
         .select(*CARD_IN_SPLIT, "day", F.lag("last").over(active_days).alias("last_before_today"))
     )
-    since_last = F.col(OFFSET).cast("bigint") - F.coalesce("last_today", "last_before_today")
-    return history.join(day_starts, [*CARD_IN_SPLIT, "day"]).withColumn(
-        "seconds_since_last", since_last
-    )
 
 
 def short_runs(payments: DataFrame, max_gap: int) -> DataFrame:

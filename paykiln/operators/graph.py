@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paykiln.operators.joins import look_up
 from paykiln.operators.stacking import union_all
 from paykiln.storage.scratch import materialize
 
@@ -26,6 +27,7 @@ def _leaders_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_rank = np.argsort(np.r_[rank_a, rank_b][first], kind="stable")
         nodes, (left, right) = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+        # Nodes are now numbered by rank. Hook each tree under a lower one, then flatten the trees.
         leader = np.arange(len(nodes))
         while (leader[left] != leader[right]).any():
             lower, higher = np.sort([leader[left], leader[right]], axis=0)
@@ -36,6 +38,7 @@ def _leaders_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their leaders, where ``merges`` gives them one."""
     moved = rows.join(merges.withColumnRenamed("node", column), column, "left")
     return moved.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
@@ -49,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor however its edges are partitioned, so even a long chain takes logarithmically many
     passes (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via local contractions").
     """
-    edges = edges.select("a", "b").where("a != b")
+    edges = materialize(edges.select("a", "b").where("a != b"), "edges")
     history = []
     for step in count():
         ranks = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
@@ -70,8 +73,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later passes are smaller, so resolving from the last to the first joins each table once.
     resolved = history.pop()
     for merges in reversed(history):
-        resolved = _follow(merges.toDF("member", "via"), "via", resolved).select("member", "via")
-        resolved = resolved.toDF("node", "leader")
+        followed = _follow(merges.toDF("member", "via"), "via", resolved)
+        resolved = followed.select("member", "via").toDF("node", "leader")
     return resolved.toDF("node", "component")
 
 
@@ -81,6 +84,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     ``links`` ties each ``node`` to a ``hub``, and one hop joins two nodes that share a hub. The
     search goes through the hubs, so the nodes of a large hub are never paired with each other.
     """
+    shared_hubs = links.groupBy("hub").count().where("count > 1")
+    links = materialize(look_up(links, shared_hubs, ["hub"], "left_semi"), "shared-links")
     frontier = materialize(
         sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")), "frontier"
     )

@@ -169,8 +169,13 @@ def require_names(names: Sequence[str], expected: Sequence[str], source: str) ->
             )
 
 
-def header_checks(files: DataFrame) -> DataFrame:
-    """Every rule for every known file's header, with what it expects and what it found.
+def _with_line_counts(per_file: DataFrame, lines: DataFrame) -> DataFrame:
+    counts = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
+    return per_file.join(counts, "file_id", "left").fillna(0, ["line_count"])
+
+
+def header_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every rule for every known file's header: expected, actual, and the lines at stake.
 
     Unlike the gates, which stop at the first fault, this shows all that a sender has to fix.
     Identity names are repaired first and may come in any order.
@@ -192,7 +197,7 @@ def header_checks(files: DataFrame) -> DataFrame:
         for rule, (expected, actual) in rules.items()
     )
     identity_names = F.when(is_identity, text_array(IDENTITY_TYPES))
-    return (
+    report = (
         describe_files(files)
         .where(F.col(KIND).isNotNull())
         .withColumn("names", F.when(is_identity, F.transform(names, repaired)).otherwise(names))
@@ -201,6 +206,7 @@ def header_checks(files: DataFrame) -> DataFrame:
         .where(F.col("expected").isNotNull())
         .withColumn("passed", F.col("actual") == F.col("expected"))
     )
+    return _with_line_counts(report, lines)
 
 
 def transaction_header_gate(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -208,7 +214,7 @@ def transaction_header_gate(files: DataFrame, lines: DataFrame) -> DataFrame:
     names, expected = F.col("names"), F.col("expected")
     unexpected = F.filter(names, lambda name: ~F.array_contains(expected, name))
     agreement = F.zip_with(names, expected, lambda found, wanted: found.eqNullSafe(wanted))
-    return (
+    report = (
         describe_files(files)
         .where(F.col(KIND) == TRANSACTION)
         .withColumn("expected", declared_transaction_names())
@@ -220,6 +226,5 @@ def transaction_header_gate(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.nullifzero(F.array_position(agreement, False)).cast("int").alias("first_difference"),
             (names == expected).alias("passed"),
         )
-        .join(lines.groupBy("file_id").agg(F.count("*").alias("line_count")), "file_id", "left")
-        .fillna(0, ["line_count"])
     )
+    return _with_line_counts(report, lines)

@@ -57,6 +57,7 @@ def left_enrich(
     keys: Sequence[str],
     flag: str,
     rows_per_task: int = ROWS_PER_TASK,
+    side_is_small: bool = False,
 ) -> DataFrame:
     """Left-join ``side`` to ``facts`` without dropping or merging any repeated row.
 
@@ -65,14 +66,16 @@ def left_enrich(
 
     Adaptive execution splits keys that are hot in ``facts``, but cannot split the right side of
     an outer join. So one pass over the side's keys looks for hot ones, and those are salted.
+    A caller that has measured ``side`` can pass ``side_is_small`` to have it broadcast instead.
     """
     attributes = [name for name in side.columns if name not in keys]
     marked = side.select("*", F.lit(True).alias("_matched"))
-    lanes = _lanes_of_hot_keys(side, keys, rows_per_task)
-    if lanes is None:
-        joined = facts.join(marked, list(keys), "left")
-    else:
+    if side_is_small:
+        joined = facts.join(F.broadcast(marked), list(keys), "left")
+    elif (lanes := _lanes_of_hot_keys(side, keys, rows_per_task)) is not None:
         joined = _salted_left_join(facts, marked, list(keys), lanes)
+    else:
+        joined = facts.join(marked, list(keys), "left")
     return joined.selectExpr(
         *map(quoted, facts.columns),
         f"_matched IS NOT NULL AS {quoted(flag)}",

@@ -25,7 +25,8 @@ def header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header rule for every delivered file, with the expected and the actual count."""
-    return headers.header_checks(SourceTables(spark, data_dir).delivery_files())
+    tables = SourceTables(spark, data_dir)
+    return headers.header_checks(tables.delivery_files(), tables.delivery_lines())
 
 
 def identity_header_gate(spark: SparkSession, data_dir: str) -> DataFrame:

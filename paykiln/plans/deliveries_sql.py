@@ -112,7 +112,8 @@ checks(file_id, check_name, expected, actual) AS (
         len(list_filter(list_zip(found, wanted), lambda p: p[1] IS DISTINCT FROM p[2]))
     FROM named WHERE source_kind = 'transaction')
 SELECT file_id, check_name, expected::INT AS expected, actual::INT AS actual,
-       expected = actual AS passed
+       expected = actual AS passed,
+       (SELECT count(*) FROM delivery_lines l WHERE l.file_id = checks.file_id) AS line_count
 FROM checks"""
 
 IDENTITY_HEADER_GATE = f"""WITH {_HEADERS},

@@ -102,7 +102,7 @@ def stream_fraud_scoring(
     The store's model is used; if it has none yet, one is learned from train first.
     """
     tables, store = SourceTables(spark, data_dir), open_store(spark, output, "score-stream")
-    if MODEL not in store.current().manifest.documents:
+    if not store.current().has(MODEL):
         train_model(store, tables.transactions(TRAIN), tables.identity(TRAIN))
     model, identity = Scorecard.load(store.current()), tables.identity(TEST)
     arriving = SourceStreams(spark, data_dir).transactions(TEST)

@@ -34,6 +34,21 @@ def read_delivery_folders(spark: SparkSession, root: str) -> tuple[DataFrame, Da
     return listing.join(headers, "file_id", "left").drop("path"), lines
 
 
+def receive_deliveries(spark: SparkSession, root: str, data_dir: str) -> None:
+    """Append the delivered files below ``root`` to the delivery tables of a data folder.
+
+    Each table gets only the files that it lacks, so this can be run again after a stop.
+    """
+    data = Folder(spark, data_dir)
+    names = ("delivery_files.parquet", "delivery_lines.parquet")
+    for name, rows in zip(names, read_delivery_folders(spark, root)):
+        if data.exists(name):
+            stored = spark.read.schema("file_id bigint").parquet(data.locate(name))
+            known = materialize(stored.distinct(), "received-files")
+            rows = rows.join(known, "file_id", "left_anti").select(rows.columns)
+        rows.write.mode("append").parquet(data.locate(name))
+
+
 def _list_files(spark: SparkSession, folder: Folder) -> tuple[DataFrame, list[str]]:
     rows = []
     for delivery in folder.subfolders(""):

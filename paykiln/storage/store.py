@@ -53,13 +53,13 @@ class Version:
         self.manifest = manifest
         self._folder = folder
 
-    def has(self, table: str) -> bool:
-        """Whether the table has been written, even if without rows."""
-        return table in self.manifest.paths
+    def has(self, name: str) -> bool:
+        """Whether a table, even one without rows, or a document of this name has been written."""
+        return name in self.manifest.paths or name in self.manifest.documents
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table."""
-        if not self.has(table):
+        if table not in self.manifest.paths:
             raise FileNotFoundError(f"no table {table!r} is published in {self._folder.root}")
         return self._scan(table, self.manifest.paths[table])
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paykiln.session import is_local, temporary_defaults
+from paykiln.storage.folders import Folder
 from paykiln.storage.store import Draft, Store
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
@@ -15,6 +16,8 @@ Trigger = Mapping[str, object]
 # Work off what has arrived, then stop. ``{"processingTime": "1 minute"}`` keeps a job running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_CHECKPOINT = "_checkpoint"
+
 # State with an entry per payment is kept on disk, and each batch saves only what it changed.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,6 +41,10 @@ def publish_batches(
     again, and that number tells whether it is already in the store. The query's checkpoint lives in
     the store, so starting the same job on the same store resumes it.
     """
+    folder = Folder(store.spark, store.root)
+    if store.current().manifest.last_batch >= 0 and not folder.exists(_CHECKPOINT):
+        # Batches would be numbered from 0 again, and be skipped as already published.
+        raise FileNotFoundError(f"{folder.locate(_CHECKPOINT)} is gone; start on a new store")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with store.draft() as draft, _adaptive_execution(batch.sparkSession):
@@ -52,7 +59,7 @@ def publish_batches(
     writer = (
         stream.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_checkpoint")
+        .option("checkpointLocation", folder.locate(_CHECKPOINT))
         .trigger(**trigger)
     )
     settings = dict(_STATE_ON_DISK) if state_per_payment else {}

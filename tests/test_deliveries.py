@@ -95,8 +95,9 @@ def test_delivered_folders_become_tables_with_every_line_in_order(spark, setting
         folder = tmp_path / "inbox" / str(delivery)
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("".join(line + "\n" for line in text), encoding="utf-8")
+        if name.endswith("identity.csv"):
+            assert main(["receive", str(tmp_path / "inbox"), str(tmp_path / "data")]) == 0
 
-    assert main(["receive", str(tmp_path / "inbox"), str(tmp_path / "data")]) == 0
     tables = SourceTables(spark, str(tmp_path / "data"))
     lines = sorted(rows_of(tables.delivery_lines()))
     received = {

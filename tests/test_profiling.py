@@ -13,7 +13,9 @@ from paykiln.operators import frequencies, narrowing, profile, sketches
 from paykiln.operators.correlation import correlated_pairs
 from paykiln.operators.missingness import null_pattern_groups
 from paykiln.plans import profiling, reports
-from tests.comparing import assert_rows, connect, rows_of
+from paykiln.plans.common_sql import CELLS, SOURCES
+from paykiln.plans.profiling_sql import COLUMN_DISTINCT_COUNTS
+from tests.comparing import assert_matches_sql, assert_rows, connect, rows_of
 
 LADDER_CASES = [
     ([0.0, 255.0], "UTINYINT"),
@@ -135,6 +137,12 @@ def test_distinct_estimates_are_within_five_percent(large_table):
         assert estimate == pytest.approx(len(set(values[name])), rel=0.05)
 
 
+def assert_near_percentile(ordered, percent: int, estimate: float) -> None:
+    first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+    slack = len(ordered) / 1000 + 1
+    assert first <= last and first - slack <= len(ordered) * percent / 100 <= last + slack
+
+
 def test_quantiles_are_own_values_within_a_thousandth_of_their_rank(spark, large_table):
     values, table = large_table
     ordered = {name: np.sort(column.astype(float)) for name, column in values.items()}
@@ -142,10 +150,8 @@ def test_quantiles_are_own_values_within_a_thousandth_of_their_rank(spark, large
     rows = rows_of(sketches.approximate_quantiles({"large": table, "small": spark.range(3)}))
     assert len(rows) == 20
     for _, name, percent, count, estimate in rows:
-        first = bisect_left(ordered[name], estimate) + 1
-        last = bisect_right(ordered[name], estimate)
-        slack = count / 1000 + 1
-        assert first <= last and first - slack <= count * percent / 100 <= last + slack
+        assert count == len(ordered[name])
+        assert_near_percentile(ordered[name], percent, estimate)
 
 
 def test_frequent_values_are_found_among_many_rare_ones(large_table):
@@ -160,6 +166,34 @@ def test_frequent_values_are_found_among_many_rare_ones(large_table):
         assert counts[value] >= 900 and abs(estimate - counts[value]) <= 300
 
 
+@pytest.mark.parametrize("tables", ["given", "odd"])
+def test_every_columns_estimates_are_within_their_bounds(spark, data_root, odd_dir, tables):
+    data = odd_dir if tables == "odd" else str(data_root / "sf0.01")
+    listing = f"""WITH {CELLS}
+        SELECT (source_kind, column_name), coalesce(list(x ORDER BY x) FILTER (x IS NOT NULL), [])
+        FROM numbers GROUP BY source_kind, column_name"""
+    numbers = dict(connect(data).sql(listing).fetchall())
+    distinct = {row[:2]: row[2] for row in connect(data).sql(COLUMN_DISTINCT_COUNTS).fetchall()}
+
+    estimates = rows_of(profiling.approx_column_cardinality(spark, data))
+    assert {row[:2]: row[3] for row in estimates} == pytest.approx(distinct, rel=0.05)
+
+    quantiles = rows_of(profiling.approx_column_quantiles(spark, data))
+    assert len(quantiles) == 5 * sum(map(bool, numbers.values()))
+    for kind, name, percent, count, estimate in quantiles:
+        assert count == len(numbers[kind, name])
+        assert_near_percentile(numbers[kind, name], percent, estimate)
+
+
+def test_frequent_cards_are_listed_per_split_and_never_null(spark, odd_dir):
+    exact = f"""WITH {SOURCES}
+        SELECT dataset_split, card1,
+               (sum(count(*)) OVER (PARTITION BY dataset_split))::BIGINT AS total_rows,
+               count(*) AS row_estimate
+        FROM txn WHERE card1 IS NOT NULL GROUP BY 1, 2 QUALIFY row_estimate >= 0.004 * total_rows"""
+    assert_matches_sql(reports.approx_frequent_cards(spark, odd_dir), exact, odd_dir)
+
+
 @pytest.mark.parametrize("tables", ["given", "odd"])
 def test_active_payers_are_within_five_percent(spark, data_root, odd_dir, tables):
     data = odd_dir if tables == "odd" else str(data_root / "sf0.01")

@@ -106,6 +106,14 @@ def test_each_widening_of_a_type_is_reported_once(spark, store, tmp_path):
     assert_rows(changes, [(0, "C1", "ALL_NULL", "UTINYINT"), (1, "C1", "UTINYINT", "SMALLINT")])
 
 
+def test_a_store_with_batches_but_no_checkpoint_is_not_resumed(spark, store, odd_dir):
+    with store.draft() as draft:
+        draft.manifest.last_batch = 0
+        draft.publish()
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        streams.stream_hourly_fraud_counts(spark, odd_dir, store.root)
+
+
 def test_copies_of_a_hot_key_shrink_to_a_few_rows_without_a_shuffle(spark):
     rows = spark.range(90_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
     combined = rows_of(combine_copies(rows, ["key"], "copies"))

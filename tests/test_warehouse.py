@@ -6,12 +6,13 @@ import pytest
 
 from paykiln.cli import main
 from paykiln.errors import GateError
+from paykiln.jobs import warehouse
 from paykiln.jobs.schemas import SCHEMA
 from paykiln.layout import IDENTITY_ATTRIBUTES, declared_types
 from paykiln.operators.gates import Expectation, check_warehouse, verify_warehouse
 from paykiln.sources.csv_files import read_typed_csv
 from tests.building import sound_export, write_export
-from tests.comparing import assert_rows
+from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, final_plan
 
 
 def test_a_build_is_published_replaced_and_kept_when_the_next_is_refused(store, tmp_path, capsys):
@@ -51,6 +52,13 @@ def test_a_bad_header_stops_the_build_before_anything_is_written(store, tmp_path
     assert not store.current().has("txn")
 
 
+def test_a_missing_file_or_table_is_reported_by_name(store, tmp_path, capsys):
+    assert main(["build", str(tmp_path), store.root]) == 1
+    assert "train_transaction.csv is missing" in capsys.readouterr().err
+    assert main(["verify", store.root, "--full-export"]) == 1
+    assert "no table 'txn'" in capsys.readouterr().err
+
+
 def test_a_discovered_schema_reads_the_files_it_came_from(spark, store, tmp_path, capsys):
     folder = write_export(tmp_path / "export", **sound_export())
     assert main(["discover", folder, "identity", store.root]) == 0
@@ -98,3 +106,17 @@ def test_an_empty_table_passes_nothing_even_if_nothing_was_expected(spark):
     report = check_warehouse(built_rows(spark).limit(0), {"empty": Expectation(0, 0)})
     expected = [(n, 0.0 if n < 5 else None, False, n == 1) for n in range(1, 6)]
     assert_rows(report.select("check_no", "actual", "passed", "first_failure"), expected)
+
+
+def test_identity_is_broadcast_only_while_its_files_are_small(
+    spark, settings, monkeypatch, tmp_path
+):
+    settings(MANY_SMALL_PARTITIONS)
+    folder = write_export(tmp_path, **sound_export())
+
+    def plan() -> str:
+        return final_plan(warehouse.export_rows(spark, folder, ["test"]).select("has_identity"))
+
+    assert "Broadcast" in plan()
+    monkeypatch.setattr(warehouse, "BROADCAST_IDENTITY_BYTES", 100)
+    assert "Broadcast" not in plan()
