@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paykiln.functions.sql_text import quoted
 from paykiln.jobs.warehouse import TABLE
 from paykiln.layout import IDENTITY, IDENTITY_ATTRIBUTES, MATCHED, PAYMENT, SPLIT
-from paykiln.operators.joins import first_per_key, look_up
+from paykiln.operators.joins import first_per_key, left_enrich
 from paykiln.operators.lines import check_lines, typed_rows
 from paykiln.storage.scratch import materialize
 from paykiln.storage.store import Draft, Store, Version
@@ -41,19 +41,20 @@ def merge_late_identity(store: Store, records: DataFrame) -> None:
     keys = list(PAYMENT)
     records = materialize(records, "late-identity")
     with store.draft() as draft:
-        stored_keys = draft.read(TABLE).select(*keys, "_metadata.file_name")
         best = first_per_key(records, keys, *map(F.desc, _PRECEDENCE))
-        placed = materialize(look_up(stored_keys, best, keys, "inner").distinct(), "late-identity")
+        files = F.collect_set("_metadata.file_name").alias("files")
+        stored_in = draft.read(TABLE).groupBy(*keys).agg(files)
+        placed = materialize(best.join(stored_in, keys), "late-identity")
         _set_aside(draft, records.join(placed, keys, "left_anti"))
 
         if draft.has(APPLIED):
             is_newer = F.col("applied").isNull() | (F.struct(*_PRECEDENCE) > F.col("applied"))
             compared = placed.join(applied_records(draft), keys, "left")
             placed = compared.where(is_newer).drop("applied")
-        winners = draft.append(APPLIED, first_per_key(placed.drop("file_name"), keys))
+        winners = draft.append(APPLIED, placed.drop("files"))
 
         # One name per data file: no more than Spark itself holds in order to plan the scan.
-        touched = {row.file_name for row in placed.select("file_name").distinct().collect()}
+        touched = {name for (name,) in placed.select(F.explode("files")).distinct().collect()}
         if touched:
             rewritten = _overwritten(draft.read_files(TABLE, touched), winners)
             draft.replace_files(TABLE, touched, rewritten)
@@ -70,10 +71,10 @@ def _set_aside(draft: Draft, unmatched: DataFrame) -> None:
 def _overwritten(rows: DataFrame, winners: DataFrame) -> DataFrame:
     def merged(name: str) -> str:
         if name == MATCHED:
-            return f"{name} OR late IS NOT NULL AS {name}"
+            return f"{name} OR is_late AS {name}"
         if name in IDENTITY_ATTRIBUTES:
-            return f"IF(late IS NULL, {name}, late.{name}) AS {name}"
+            return f"IF(is_late, late.{name}, {name}) AS {name}"
         return quoted(name)
 
     late = winners.select(*PAYMENT, F.struct(*IDENTITY_ATTRIBUTES).alias("late"))
-    return rows.join(late, list(PAYMENT), "left").selectExpr(*map(merged, rows.columns))
+    return left_enrich(rows, late, PAYMENT, "is_late").selectExpr(*map(merged, rows.columns))

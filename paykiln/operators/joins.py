@@ -1,6 +1,5 @@
 """Joins and deduplication that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from paykiln.functions.sql_text import quoted
 from paykiln.operators.constants import constant_table
 
-# A key with more side rows than this is spread over several tasks.
-ROWS_PER_TASK = 500_000
+# A key with more rows than this on either side of a join is spread over several lanes.
+ROWS_PER_LANE = 20_000
+MAX_LANES = 50_000
 
-# Only this many keys are spread; any other key holds under a thousandth of the side rows.
+# Only this many keys are spread. Any other has under a thousandth of the rows, and joins as usual.
 MAX_SPREAD_KEYS = 1_000
 
 
@@ -56,7 +56,7 @@ def left_enrich(
     side: DataFrame,
     keys: Sequence[str],
     flag: str,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_lane: int = ROWS_PER_LANE,
     side_is_small: bool = False,
 ) -> DataFrame:
     """Left-join ``side`` to ``facts`` without dropping or merging any repeated row.
@@ -64,15 +64,17 @@ def left_enrich(
     The result has the columns of ``facts``, then ``flag``, then the other columns of ``side``.
     ``flag`` says that a side row matched, even one that holds nothing but its key.
 
-    Adaptive execution splits keys that are hot in ``facts``, but cannot split the right side of
-    an outer join. So one pass over the side's keys looks for hot ones, and those are salted.
+    One pass over the keys looks for hot ones, and those are salted. Adaptive execution is not
+    enough here: it cannot split the right side of an outer join, and it goes by compressed size,
+    in which a million copies of one row look small.
+
     A caller that has measured ``side`` can pass ``side_is_small`` to have it broadcast instead.
     """
     attributes = [name for name in side.columns if name not in keys]
     marked = side.select("*", F.lit(True).alias("_matched"))
     if side_is_small:
         joined = facts.join(F.broadcast(marked), list(keys), "left")
-    elif (lanes := _lanes_of_hot_keys(side, keys, rows_per_task)) is not None:
+    elif (lanes := _lanes_of_hot_keys(facts, side, keys, rows_per_lane)) is not None:
         joined = _salted_left_join(facts, marked, list(keys), lanes)
     else:
         joined = facts.join(marked, list(keys), "left")
@@ -83,39 +85,49 @@ def left_enrich(
     )
 
 
-def _lanes_of_hot_keys(side: DataFrame, keys: Sequence[str], per_task: int) -> DataFrame | None:
-    counts = side.groupBy(*keys).agg(F.count("*").alias("_lanes"))
-    hottest = counts.where(F.col("_lanes") > per_task).orderBy(F.desc("_lanes"))
-    hot = [(*key, math.ceil(count / per_task)) for *key, count in hottest.take(MAX_SPREAD_KEYS)]
-    return constant_table(side.sparkSession, hot, counts.schema.toDDL()) if hot else None
+def _lanes_of_hot_keys(
+    facts: DataFrame, side: DataFrame, keys: Sequence[str], rows_per_lane: int
+) -> DataFrame | None:
+    """How many lanes each hot key needs for its facts and its side rows; None without any."""
+
+    def lanes_for(rows: Column) -> Column:
+        return F.least(F.floor(F.count_if(rows) / rows_per_lane) + 1, F.lit(MAX_LANES))
+
+    is_fact = F.col("_is_fact")
+    hottest = (
+        facts.select(*keys, F.lit(True).alias("_is_fact"))
+        .union(side.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(lanes_for(is_fact).alias("_fact_lanes"), lanes_for(~is_fact).alias("_side_lanes"))
+        .where("_fact_lanes > 1 OR _side_lanes > 1")
+        .orderBy(F.desc(F.col("_fact_lanes") + F.col("_side_lanes")))
+    )
+    hot = hottest.take(MAX_SPREAD_KEYS)
+    return constant_table(facts.sparkSession, hot, hottest.schema.toDDL()) if hot else None
 
 
 def _salted_left_join(
     facts: DataFrame, side: DataFrame, keys: list[str], lanes: DataFrame
 ) -> DataFrame:
-    """Deal a hot key's side rows out to lanes, and send its facts down every lane.
+    """Put each row into one lane of its own side and into every lane of the other.
 
-    Equal rows are counted and dealt out by number, so a row's lane follows from the data alone
-    and a task that is run again sends it to the same place.
+    A fact and a side row then meet exactly once. A row's own lane follows from its partition, not
+    from chance or row order, so a task that is run again sends it to the same place.
     """
-    lanes = F.broadcast(lanes)
-    ordinary = side.join(lanes, keys, "left_anti").withColumn("_lane", F.lit(0))
-    copies, turn, width = F.col("_copies"), F.col("_turn"), F.col("_lanes")
-    columns = [quoted(name) for name in side.columns]
-    dealt = (
-        side.join(lanes, keys)
-        .groupBy(*columns, "_lanes")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(copies, width) - 1)))
-        .withColumn("_lane", F.pmod(F.hash(*columns) + turn, width))
-        .withColumn("_copies", F.ceil((copies - turn) / width))
-        .drop("_turn", "_lanes")
-    )
-    return (
-        facts.join(lanes, keys, "left")
-        .withColumn("_lane", F.explode(F.sequence(F.lit(0), F.coalesce(width - 1, F.lit(0)))))
-        .join(dealt.unionByName(ordinary, allowMissingColumns=True), [*keys, "_lane"], "left")
-        # A hot key has matches, so a lane that happens to be empty must not add an unmatched row.
-        .where(F.col("_matched").isNotNull() | width.isNull())
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce(copies, F.lit(1)))))
-    )
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_lanes, other_lanes = (F.coalesce(f"_{name}_lanes", F.lit(1)) for name in (own, other))
+        return (
+            rows.withColumn("_partition", F.spark_partition_id())
+            .join(F.broadcast(lanes), keys, "left")
+            .select(
+                "*",
+                (F.col("_partition") % own_lanes).alias(f"_{own}_lane"),
+                F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(f"_{other}_lane"),
+            )
+        )
+
+    right = salted(side, "side", "fact").drop("_partition", "_fact_lanes", "_side_lanes")
+    joined = salted(facts, "fact", "side").join(right, [*keys, "_fact_lane", "_side_lane"], "left")
+    # A key with several side lanes has matches, so an empty lane must not add an unmatched row.
+    return joined.where("_matched OR coalesce(_side_lanes, 1) = 1")

@@ -78,9 +78,14 @@ def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.daily_trend(SourceTables(spark, data_dir).transactions())
 
 
-def time_holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def time_holdout_split(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    holdout: timeline.Holdout = timeline.Holdout(),
+) -> DataFrame:
     """Store a fitting set and a later validation set, and return every training row's fold."""
-    transactions, holdout = _train(spark, data_dir), timeline.Holdout()
+    transactions = _train(spark, data_dir)
     store_folds(open_store(spark, output, "folds"), on_all_cores(transactions), holdout)
     return transactions.select(
         KEY,

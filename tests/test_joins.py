@@ -12,9 +12,11 @@ from paykiln.operators.stacking import union_drifted
 from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, final_plan
 
 
-@pytest.mark.parametrize("rows_per_task", [1000, 7, 1])
-def test_left_enrich_equals_a_nested_loop_whether_or_not_keys_are_salted(spark, rows_per_task):
-    facts = [(f"fact {n}", key) for n, key in enumerate([1, 1, 2, 3, 4, 5, None])]
+@pytest.mark.parametrize("rows_per_lane", [1000, 7, 1])
+def test_left_enrich_equals_a_nested_loop_whether_or_not_keys_are_salted(spark, rows_per_lane):
+    facts = [
+        (f"fact {n}", key) for n, key in enumerate([1, 1, 2, 3, 4, 5, None] + [1, 3, 5, None] * 9)
+    ]
     side = [(1, 0)] * 30 + [(1, n) for n in range(11)] + [(2, None), (3, 1), (3, 2), (9, 1)]
     side += [(None, 1)] * 20
     joined = left_enrich(
@@ -22,7 +24,7 @@ def test_left_enrich_equals_a_nested_loop_whether_or_not_keys_are_salted(spark,
         spark.createDataFrame(side, "key long, detail long"),
         ["key"],
         "matched",
-        rows_per_task,
+        rows_per_lane,
     )
     expected = []
     for name, key in facts:
@@ -32,12 +34,14 @@ def test_left_enrich_equals_a_nested_loop_whether_or_not_keys_are_salted(spark,
     assert_rows(joined, expected)
 
 
-def test_equal_side_rows_of_a_hot_key_are_spread_over_tasks(spark, settings):
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark, settings, hot_side):
     settings(MANY_SMALL_PARTITIONS)
-    side = spark.range(30_000).selectExpr("IF(id < 10000, 0, id) AS id", "1 AS detail")
-    joined = left_enrich(spark.range(30_000), side, ["id"], "matched", rows_per_task=100)
+    tables = [spark.range(30_000, numPartitions=40)] * 2
+    tables[hot_side] = tables[hot_side].selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    joined = left_enrich(*tables, ["id"], "matched", rows_per_lane=100)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 39_999
+    assert sum(sizes) == (39_999 if hot_side else 30_000)
     assert max(sizes) < 7_000
 
 
