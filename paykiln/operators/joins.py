@@ -117,8 +117,10 @@ def _salted_left_join(
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_lanes, other_lanes = (F.coalesce(f"_{name}_lanes", F.lit(1)) for name in (own, other))
+        # Inside a struct, a wide row is copied from step to step as one block.
         return (
-            rows.withColumn("_partition", F.spark_partition_id())
+            rows.select(*keys, F.struct("*").alias(f"_{own}"))
+            .withColumn("_partition", F.spark_partition_id())
             .join(F.broadcast(lanes), keys, "left")
             .select(
                 "*",
@@ -130,4 +132,6 @@ def _salted_left_join(
     right = salted(side, "side", "fact").drop("_partition", "_fact_lanes", "_side_lanes")
     joined = salted(facts, "fact", "side").join(right, [*keys, "_fact_lane", "_side_lane"], "left")
     # A key with several side lanes has matches, so an empty lane must not add an unmatched row.
-    return joined.where("_matched OR coalesce(_side_lanes, 1) = 1")
+    return joined.where("_side IS NOT NULL OR coalesce(_side_lanes, 1) = 1").selectExpr(
+        "_fact.*", *(f"_side.{quoted(name)}" for name in side.columns if name not in keys)
+    )
