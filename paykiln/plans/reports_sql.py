@@ -111,6 +111,14 @@ SELECT dataset_split, TransactionID, min(age) AS seconds_since_last,
        sum(TransactionAmt) FILTER (age <= 86400) AS amount_24h
 FROM earlier GROUP BY dataset_split, TransactionID, usable"""
 
+# What ``approx_frequent_cards`` estimates, and returns exactly while there are few card codes.
+EXACT_FREQUENT_CARDS = f"""WITH {SOURCES}
+SELECT dataset_split, card1,
+       (sum(count(*)) OVER (PARTITION BY dataset_split))::BIGINT AS total_rows,
+       count(*) AS row_estimate
+FROM txn WHERE card1 IS NOT NULL GROUP BY dataset_split, card1
+QUALIFY row_estimate >= 0.004 * total_rows"""
+
 _LINKS = f"""{SOURCES},
 links AS (
     SELECT DISTINCT [card1, addr1] AS payer, [DeviceInfo, id_19::VARCHAR, id_20::VARCHAR] AS device

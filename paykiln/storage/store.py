@@ -17,6 +17,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import chain, count
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,8 @@ class Version:
 
     def read_files(self, table: str, file_names: Collection[str]) -> DataFrame:
         """The rows in some of a table's files, named as in ``_metadata.file_name``."""
-        files = self._files(table)
-        return self._scan(table, [files[name] for name in file_names])
+        wanted = [path for path in self._files(table) if basename(path) in file_names]
+        return self._scan(table, wanted)
 
     def document(self, name: str) -> Any:
         """A small JSON value that was stored beside the tables, such as a schema or a model."""
@@ -76,10 +77,9 @@ class Version:
         """Total size of a table's data files."""
         return sum(map(self._folder.size, self.manifest.paths[table]))
 
-    def _files(self, table: str) -> dict[str, str]:
+    def _files(self, table: str) -> list[str]:
         marker = f"{table}/{_DRAFT}="
-        paths = [marker + uri.rpartition(marker)[2] for uri in self.read(table).inputFiles()]
-        return {path.rpartition("/")[2]: path for path in paths}
+        return [marker + uri.rpartition(marker)[2] for uri in self.read(table).inputFiles()]
 
     def _scan(self, table: str, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self.manifest.schemas[table]))
@@ -99,28 +99,28 @@ class Draft(Version):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self.manifest.paths[table] = [self._write(table, rows)]
+        self.manifest.paths[table] = self._write(table, rows)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return only those as read back."""
-        path = self._write(table, rows)
-        self.manifest.paths.setdefault(table, []).append(path)
-        return self._scan(table, [path])
+        written = self._write(table, rows)
+        self.manifest.paths.setdefault(table, []).extend(written)
+        return self._scan(table, written)
 
     def replace_files(self, table: str, file_names: Collection[str], rows: DataFrame) -> None:
         """Put ``rows`` in place of some of a table's files, without copying the others."""
-        kept = [path for name, path in self._files(table).items() if name not in file_names]
-        self.manifest.paths[table] = [*kept, self._write(table, rows)]
+        kept = [path for path in self._files(table) if basename(path) not in file_names]
+        self.manifest.paths[table] = kept + self._write(table, rows)
 
     def replace_partitions(self, table: str, column: str, rows: DataFrame) -> None:
         """Replace the table's rows for each value of ``column`` that occurs in ``rows``."""
         self.manifest.partitioned_by[table] = column
-        written = self._write(table, rows, column)
-        partitions = {path.rpartition("/")[2]: path for path in self.manifest.paths.get(table, [])}
-        for name in self._folder.subfolders(written):
-            partitions[name] = f"{written}/{name}"
-        self.manifest.paths[table] = list(partitions.values())
+        written = self._write(table, rows)
+        renewed = set(map(basename, written))
+        before = self.manifest.paths.get(table, [])
+        kept = [path for path in before if renewed.isdisjoint(path.split("/"))]
+        self.manifest.paths[table] = kept + written
 
     def put_document(self, name: str, value: Any) -> None:
         """Store a small JSON value beside the tables."""
@@ -148,11 +148,14 @@ class Draft(Version):
         self._unpublished.append(folder)
         return folder
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = self._new_folder(table)
-        rows.write.parquet(folder.path, partitionBy=partition_by)
+    def _write(self, table: str, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder, and return its path or those of its partitions."""
+        folder, column = self._new_folder(table), self.manifest.partitioned_by.get(table)
+        rows.write.parquet(folder.path, partitionBy=column)
         self.manifest.schemas[table] = rows.schema.jsonValue()
-        return folder.name
+        if column is None:
+            return [folder.name]
+        return [f"{folder.name}/{name}" for name in self._folder.subfolders(folder.name)]
 
 
 class Store:

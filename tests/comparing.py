@@ -18,12 +18,17 @@ MANY_SMALL_PARTITIONS = {
 }
 
 
+def explained(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode=mode)
+    return text.getvalue()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after the result has been computed, with all adaptive choices made."""
     result.collect()
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return explained(result)
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:

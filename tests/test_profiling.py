@@ -13,8 +13,9 @@ from paykiln.operators import frequencies, narrowing, profile, sketches
 from paykiln.operators.correlation import correlated_pairs
 from paykiln.operators.missingness import null_pattern_groups
 from paykiln.plans import profiling, reports
-from paykiln.plans.common_sql import CELLS, SOURCES
+from paykiln.plans.common_sql import CELLS
 from paykiln.plans.profiling_sql import COLUMN_DISTINCT_COUNTS
+from paykiln.plans.reports_sql import EXACT_FREQUENT_CARDS
 from tests.comparing import assert_matches_sql, assert_rows, connect, rows_of
 
 LADDER_CASES = [
@@ -186,12 +187,7 @@ def test_every_columns_estimates_are_within_their_bounds(spark, data_root, odd_d
 
 
 def test_frequent_cards_are_listed_per_split_and_never_null(spark, odd_dir):
-    exact = f"""WITH {SOURCES}
-        SELECT dataset_split, card1,
-               (sum(count(*)) OVER (PARTITION BY dataset_split))::BIGINT AS total_rows,
-               count(*) AS row_estimate
-        FROM txn WHERE card1 IS NOT NULL GROUP BY 1, 2 QUALIFY row_estimate >= 0.004 * total_rows"""
-    assert_matches_sql(reports.approx_frequent_cards(spark, odd_dir), exact, odd_dir)
+    assert_matches_sql(reports.approx_frequent_cards(spark, odd_dir), EXACT_FREQUENT_CARDS, odd_dir)
 
 
 @pytest.mark.parametrize("tables", ["given", "odd"])

@@ -87,6 +87,12 @@ def test_only_the_partitions_that_occur_are_replaced(spark, store):
     assert store.read("t").dtypes == [("text", "string"), ("part", "bigint")]
     assert_rows(store.read("t"), [("old", 1), ("new", 2), ("new", 3)])
 
+    store.replace("t", store.read("t"))
+    with store.draft() as draft:
+        draft.replace_partitions("t", "part", spark.sql("SELECT 'newest' AS text, 3L AS part"))
+        draft.publish()
+    assert_rows(store.read("t"), [("old", 1), ("new", 2), ("newest", 3)])
+
 
 def cluster_session(checkpoint_dir: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
