@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paykiln.operators.joins import look_up
+from paykiln.operators.joins import look_up, look_up_in_lanes
 from paykiln.operators.stacking import union_all
 from paykiln.storage.scratch import materialize
 
@@ -37,9 +37,14 @@ def _leaders_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where ``merges`` gives them one."""
-    moved = rows.join(merges.withColumnRenamed("node", column), column, "left")
+def _follow(pairs: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in one of two columns by their leaders, where ``merges`` gives them one.
+
+    The other column spreads the rows of a node that much of the graph hangs on.
+    """
+    (other,) = set(pairs.columns) - {column}
+    leaders = merges.withColumnRenamed("node", column)
+    moved = look_up_in_lanes(pairs, leaders, [column], "left", spread_by=other)
     return moved.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paykiln.functions.sql_text import quoted
 from paykiln.operators.constants import constant_table
+from paykiln.session import shuffle_partitions
 
 # A key with more rows than this on either side of a join is spread over several lanes.
 ROWS_PER_LANE = 20_000
@@ -26,6 +27,25 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str)
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def lane_of(rows: DataFrame, spread_by: Column | str) -> Column:
+    """One of as many lanes as there are shuffle partitions, by the hash of a column."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+
+
+def look_up_in_lanes(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, spread_by: Column | str
+) -> DataFrame:
+    """Join rows to a table with one row per key, however many of them share a key.
+
+    The rows of a key are dealt into lanes by ``spread_by``, which should vary among them, and the
+    key's summary is copied to just the lanes in use. Nothing depends on a size or a threshold.
+    ``rows`` is read twice, the first time for its keys only.
+    """
+    laned = rows.withColumn("_lane", lane_of(rows, spread_by))
+    answers = laned.select(*keys, "_lane").distinct().join(summary, list(keys))
+    return laned.join(answers, [*keys, "_lane"], how).drop("_lane")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """One whole row per key: the first in ``order``, or any if no order is given.
 

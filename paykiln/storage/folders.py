@@ -17,6 +17,10 @@ class Folder:
         """The full path of an entry, as Spark's readers and writers take it."""
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, as readers other than Spark's need it."""
+        return self._files.makeQualified(self._path("")).toUri().toASCIIString().rstrip("/")
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._path(name))
