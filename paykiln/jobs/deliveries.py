@@ -44,10 +44,10 @@ def add_lines(draft: Draft, files: DataFrame, lines: DataFrame) -> None:
 
 
 def load_lines(store: Store, files: DataFrame, lines: DataFrame) -> None:
-    """Load the lines that the store's ledger has not seen yet; one bad line blocks no other."""
+    """Load the lines that the store does not hold yet; one bad line blocks no other."""
     with store.draft() as draft:
         if draft.has(LEDGER):
-            lines = unseen_lines(lines, draft.read(LEDGER))
+            lines = unseen_lines(lines, *map(draft.read, (*KINDS, QUARANTINE)))
         add_lines(draft, files, lines)
         draft.publish()
 

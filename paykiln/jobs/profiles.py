@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from paykiln.functions.sql_text import text_array
 from paykiln.layout import TRANSACTION, TRANSACTION_TYPES
 from paykiln.operators.inference import profile_text_cells
-from paykiln.operators.lines import check_lines, declared_fields, good_lines, unseen_lines
+from paykiln.operators.lines import (
+    check_lines,
+    declared_fields,
+    files_of_kind,
+    good_lines,
+    unseen_lines,
+)
 from paykiln.operators.narrowing import narrowest_type
 from paykiln.operators.profile import PROFILE_MEASURES, merge_aggregates, numeric_profile
 from paykiln.storage.store import Store, Version
@@ -25,7 +31,11 @@ def store_base_profile(store: Store, transactions: DataFrame) -> None:
 
 
 def update_profile(store: Store, files: DataFrame, lines: DataFrame) -> None:
-    """Add the good transaction lines that no earlier update has counted."""
+    """Add the good transaction lines that no earlier update has counted.
+
+    A line whose file is not known yet cannot be judged, and waits for a later update.
+    """
+    files = files_of_kind(files, TRANSACTION)
     with store.draft() as draft:
         if draft.has(PROGRESS):
             lines = unseen_lines(lines, draft.read(PROGRESS))
@@ -36,7 +46,7 @@ def update_profile(store: Store, files: DataFrame, lines: DataFrame) -> None:
         )
         name = text_array(TRANSACTION_TYPES)[F.col("place")].alias("column_name")
         draft.append(UPDATES, profile_text_cells(cells, ["place"]).select(name, *PROFILE_MEASURES))
-        draft.append(PROGRESS, lines.groupBy("file_id").agg(F.max("line_id").alias("last_line")))
+        draft.append(PROGRESS, lines.join(files, "file_id", "left_semi").select("line_id"))
         draft.publish()
 
 

@@ -30,7 +30,9 @@ from paykiln.layout import (
     file_name,
 )
 from paykiln.operators.headers import declared_transaction_names, describe_files, repaired
-from paykiln.operators.joins import look_up
+from paykiln.operators.joins import within_range_of
+from paykiln.operators.stacking import union_all
+from paykiln.storage.scratch import materialize
 
 REASONS = ("header", "shape", "value")
 _LEDGER_COUNTS = ("line_count", "loaded_lines", *(f"{reason}_faults" for reason in REASONS))
@@ -212,31 +214,28 @@ def misfits_by_column(checked: DataFrame) -> DataFrame:
 
 
 def file_ledger(checked: DataFrame) -> DataFrame:
-    """Per file: its lines by outcome, the first that was refused, and the last that was seen."""
+    """Per file: its lines by outcome, and the first that was refused."""
     reason = F.col("reason")
     return checked.groupBy("file_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(reason.isNull()).alias("loaded_lines"),
         *(F.count_if(reason == name).alias(f"{name}_faults") for name in REASONS),
         F.min(F.when(reason.isNotNull(), F.col("line_id"))).alias("first_bad_line"),
-        F.max("line_id").alias("last_line"),
     )
 
 
 def total_ledger(entries: DataFrame) -> DataFrame:
     """Combine the :func:`file_ledger` entries of several loads into one row per file."""
     return entries.groupBy("file_id").agg(
-        *sums(*_LEDGER_COUNTS),
-        F.min("first_bad_line").alias("first_bad_line"),
-        F.max("last_line").alias("last_line"),
+        *sums(*_LEDGER_COUNTS), F.min("first_bad_line").alias("first_bad_line")
     )
 
 
-def unseen_lines(lines: DataFrame, progress: DataFrame) -> DataFrame:
-    """The lines after the ``last_line`` that ``progress`` records for their file, if any."""
-    seen = progress.groupBy("file_id").agg(F.max("last_line").alias("last_line"))
-    return (
-        look_up(lines, seen, ["file_id"], "left")
-        .where("last_line IS NULL OR line_id > last_line")
-        .drop("last_line")
-    )
+def unseen_lines(lines: DataFrame, *seen: DataFrame) -> DataFrame:
+    """The lines whose ``line_id`` is in none of the tables, in whatever order lines have come.
+
+    Only ids are compared. Their number is then known, so a few new ones can go to the texts.
+    """
+    known = union_all(table.select("line_id") for table in seen)
+    new = materialize(lines.select("line_id").join(known, "line_id", "left_anti"), "new-lines")
+    return within_range_of(lines, new, "line_id").join(new, "line_id", "left_semi")

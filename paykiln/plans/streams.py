@@ -33,7 +33,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     files = SourceTables(spark, data_dir).delivery_files()
     lines = SourceStreams(spark, data_dir).delivery_lines()
     ingest.start_line_ingest(store, files, lines).awaitTermination()
-    return store.read(LEDGER).drop("last_line")
+    return store.read(LEDGER)
 
 
 def stream_repeat_filter(

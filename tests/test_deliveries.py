@@ -17,7 +17,8 @@ from tests.odd_tables import odd_deliveries
 def test_every_line_is_stored_exactly_once_however_the_loads_overlap(spark, store):
     sent = odd_deliveries()
     files, lines = sent.frames(spark)
-    for part in (lines.where("line_id < 70"), lines, lines):
+    thirds = [lines.where(F.pmod(F.hash("line_id"), F.lit(3)) == part) for part in range(3)]
+    for part in (*thirds[:2], lines.where("line_id < 70"), thirds[2], lines):
         deliveries.load_lines(store, files, part)
 
     tables = [store.read(name) for name in ("transaction", "identity", "quarantine")]
@@ -82,6 +83,20 @@ def test_a_profile_counts_no_delivered_line_twice(spark, store):
     )
 
 
+def test_a_profile_is_the_same_after_shuffled_parts_and_late_file_rows(spark, store):
+    profiles.store_base_profile(store, spark.createDataFrame([(0.0,)], "C1 double"))
+    sent = Deliveries()
+    for split in ("train", "test"):
+        sent.add(split, "transaction", [{"C1": value} for value in range(1, 31)])
+    files, lines = sent.frames(spark)
+    for part in (2, 0, 1):
+        profiles.update_profile(store, files.where("file_id = 1"), lines.where(f"line_id % 3 = {part}"))
+    assert_rows(profiles.type_changes(store.current()).select("new_count"), [(30,)])
+    for _ in range(2):
+        profiles.update_profile(store, files, lines)
+    assert_rows(profiles.type_changes(store.current()).select("new_count"), [(60,)])
+
+
 def test_delivered_folders_become_tables_with_every_line_in_order(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"})
     # Made-up contents, with blank, repeated and broken lines.
