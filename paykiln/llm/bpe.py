@@ -32,7 +32,7 @@ from paykiln.llm.arrays import (
 )
 from paykiln.llm.columns import map_column, whole_text
 from paykiln.llm.planes import compress_planes, expand_planes
-from paykiln.llm.vocabulary import WordTable, open_vocabulary, ship_vocabulary, words_of
+from paykiln.llm.vocabulary import WordTable, ship_vocabulary, words_of
 from paykiln.storage.scratch import materialize
 
 # Text per block. The larger a block, the fewer of its words are distinct.
@@ -147,7 +147,18 @@ def _ids_by_position(answers: Sequence[dict] | None) -> pa.Array:
     return pa.concat_arrays(ids).take(np.argsort(positions))
 
 
-def _spell_out(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joined_to_pieces(lists: pa.Array, table: pa.Array) -> pa.Array:
+    """The texts that lists of ids spell, by a join with a table of pieces in the order of ids."""
+    ids, id_offsets = flat_lists(lists)
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
+    data, byte_offsets = flat_bytes(table.take(pc.if_else(known, ids, None)).fill_null(b""))
+    texts = binary_array(data, byte_offsets[id_offsets]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _spell_out(
+    decode_by: Broadcast | None, stream: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in _rows(stream):
         word_ids = _ids_by_position(block["answers"])
         coded = {
@@ -157,16 +168,20 @@ def _spell_out(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in by_bytes([pa.record_batch(coded)], _STEP_BYTES):
             positions, word_offsets = flat_lists(docs["positions"])
             ids, id_offsets = flat_lists(word_ids.take(positions))
-            yield pa.record_batch(
-                {"doc_id": docs["doc_id"], "ids": list_array(ids, id_offsets[word_offsets])}
-            )
+            columns = {"doc_id": docs["doc_id"], "ids": list_array(ids, id_offsets[word_offsets])}
+            if decode_by:
+                columns["decoded"] = _joined_to_pieces(columns["ids"], decode_by.value.pieces)
+            yield pa.record_batch(columns)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, round_trip: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as a byte-level ``tokenizers`` file encodes its text.
 
     No special tokens are added, but their strings in a text become their ids. The blocks are
-    written to the shared work folder when this is called, so the text is read only once.
+    written to the shared work folder when this is called, so the text is read only once. With
+    ``round_trip`` the rows come as from :func:`decode`, without a second Python process per task.
 
     A null or empty text has no ids, and a text of any length stays whole. ``doc_id`` is only
     carried along, so it may be null or repeated. Other columns are ignored, and an empty table
@@ -196,7 +211,8 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
         .agg(F.collect_list(F.struct("gaps", "id_counts", "ids")).alias("answers"))
     )
     answered = blocks.drop("word_lengths", "words").join(answers, "block", "left")
-    return answered.mapInArrow(_spell_out, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
+    return answered.mapInArrow(partial(_spell_out, vocabulary if round_trip else None), schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -208,17 +224,11 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and unknown ids have no piece, null ``ids`` spell the empty text, and bytes that are not
     UTF-8 become U+FFFD. Other columns are kept; one named ``decoded`` is replaced.
     """
-    vocabulary = open_vocabulary(tokenizer_path, byte_level=True)
-    table = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces)
+    vocabulary = ship_vocabulary(encoded.sparkSession, tokenizer_path, byte_level=True)
 
     def join_pieces(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in by_bytes(stream, _STEP_BYTES):
-            ids, id_offsets = flat_lists(lists)
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table.value)))
-            pieces = table.value.take(pc.if_else(known, ids, None)).fill_null(b"")
-            data, byte_offsets = flat_bytes(pieces)
-            texts = binary_array(data, byte_offsets[id_offsets]).to_pylist()
-            yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+            yield _joined_to_pieces(lists, vocabulary.value.pieces)
 
     ids = F.coalesce(F.col("ids"), F.array()).cast("array<int>")
     return encoded.withColumn("decoded", map_column(ids, join_pieces, "string"))

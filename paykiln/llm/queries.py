@@ -55,8 +55,7 @@ def pseudonym_secret(spark: SparkSession) -> str:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Each document's ``ids`` and their number, with digests of them and of their decoded text."""
-    path = tokenizer_file(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, path), path).select(
+    return bpe.encode(docs, tokenizer_file(BYTE_TOKENIZER), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
