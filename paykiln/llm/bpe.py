@@ -12,6 +12,7 @@ many times the size of the input; this way all steps together take about its siz
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paykiln.llm.arrays import (
+    BATCH_BYTES,
     binary_array,
     by_bytes,
     flat_bytes,
@@ -36,7 +38,7 @@ from paykiln.llm.vocabulary import WordTable, ship_vocabulary, words_of
 from paykiln.storage.scratch import materialize
 
 # Text per block. The larger a block, the fewer of its words are distinct.
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 40 * 2**20
 
 # The table has a part per block up to this many, which keeps each request worth compressing.
 MAX_PARTS = 4096
@@ -73,20 +75,28 @@ def _rows(stream: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(place, 1).to_pylist()[0]
 
 
+def _coded(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, pa.DictionaryArray]:
+    """Ids, lengths and words of some documents, copied so that their text can be let go of."""
+    words, offsets = flat_lists(batch["words"])
+    return pa.concat_arrays([batch["doc_id"]]), np.diff(offsets), words.dictionary_encode()
+
+
 def _make_blocks(block_bytes: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(stream, block_bytes):
-        words, offsets = flat_lists(batch["words"])
-        coded = words.dictionary_encode()
+    step = min(block_bytes, BATCH_BYTES)
+    for batches in batched(map(_coded, by_bytes(stream, step)), block_bytes // step):
+        doc_ids, lengths, words = zip(*batches, strict=True)
+        doc_ids, coded = pa.concat_arrays(doc_ids), pa.concat_arrays(words)
         codes = coded.indices.to_numpy()
-        # Frequent words come first, because small positions compress well.
-        by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+        # Small positions for frequent words compress well, and so do words in alphabetical order.
+        listing = pa.table({"count": np.bincount(codes), "word": coded.dictionary})
+        order = pc.sort_indices(listing, [("count", "descending"), ("word", "ascending")])
         block = {
-            "text_lengths": compress_planes(np.diff(offsets)),
-            "texts": compress_planes(np.argsort(by_frequency).astype(np.uint32)[codes]),
-            **_pack_words(coded.dictionary.take(by_frequency)),
+            "text_lengths": compress_planes(np.concatenate(lengths)),
+            "texts": compress_planes(np.argsort(order.to_numpy()).astype(np.uint32)[codes]),
+            **_pack_words(coded.dictionary.take(order)),
         }
-        doc_ids = list_array(batch["doc_id"], np.array([0, len(batch)]))
-        yield pa.RecordBatch.from_pylist([block]).add_column(0, "doc_ids", doc_ids)
+        one_row = list_array(doc_ids, np.array([0, len(doc_ids)]))
+        yield pa.RecordBatch.from_pylist([block]).add_column(0, "doc_ids", one_row)
 
 
 def _request_words(parts: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,16 +1,19 @@
 """Tokenizer files, and the rule by which a text can be encoded word by word.
 
-A *safe boundary* lies between a character that is not white space and one that is. The tokenizers
-accepted here never merge or look across it, so the ids of a text are the ids of its *words*, the
-stretches between such boundaries, one after another. Words repeat, so most need no encoding.
+A *safe boundary* lies before white space that follows anything else, and before a punctuation mark
+that follows an ASCII letter. The tokenizers accepted here never merge or look across it, so the ids
+of a text are the ids of its *words*, the stretches between such boundaries, one after another.
+Words repeat, so most need no encoding.
 """
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from paykiln.llm.arrays import (
     ASCII_SPACE,
     binary_array,
     by_bytes,
+    byte_class,
     flat_bytes,
     in_class,
     list_array,
@@ -42,13 +46,17 @@ TABLE_BYTES = 48 * 2**20
 # Words are encoded in runs of this many, because every sequence has a fixed cost.
 _WORDS_PER_SEQUENCE = 256
 
+_MARKS = ".,;:!?"
+_MARK_BYTES, _LETTER_BYTES = byte_class(_MARKS.encode()), byte_class(ascii_letters.encode())
+_WORD = rf"(?U)\s*+\S(?:[^\s{_MARKS}]++|(?<![A-Za-z])[{_MARKS}])*+|\s++"
+
 # The white space beyond ASCII, which ends with U+3000, as the numbers that its UTF-8 spells.
 _WIDE_SPACES = [
     int.from_bytes(chr(point).encode()) for point in range(0x80, 0x3001) if chr(point).isspace()
 ]
 
 # Has the contexts in which other kinds of tokenizer do look across white space.
-_PROBE = "It's  12 345.\n\n\tOf the\r\n (end)!\n\xa0 \N{COMBINING ACUTE ACCENT} \xe9 "
+_PROBE = "It's  12 345, e.g.: so.\n\n\tOf the\r\n (end)!\n\xa0 \N{COMBINING ACUTE ACCENT} \xe9 "
 
 
 def tokenizer_file(name: str) -> str:
@@ -58,11 +66,11 @@ def tokenizer_file(name: str) -> str:
 
 def words_of(text: Column) -> Column:
     """A text cut at every safe boundary, as an array."""
-    return F.regexp_extract_all(text, F.lit(r"(?U)\s*+\S++|\s++"), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """Which positions of UTF-8 data, its end included, are safe boundaries before ASCII space."""
+    """Which positions of UTF-8 data, its end included, are safe boundaries before an ASCII byte."""
     space = in_class(data, ASCII_SPACE)
     safe = np.zeros(len(data) + 1, bool)
     np.greater(space[1:], space[:-1], out=safe[1:-1])
@@ -71,6 +79,7 @@ def _safe_boundaries(data: np.ndarray) -> np.ndarray:
     two_bytes = last[0] | last[1] << 8
     after_space = np.isin([two_bytes, two_bytes | last[2] << 16], _WIDE_SPACES).any(axis=0)
     safe[after_wide[after_space]] = False
+    safe[1:-1] |= in_class(data, _LETTER_BYTES)[:-1] & in_class(data, _MARK_BYTES)[1:]
     return safe
 
 
@@ -124,7 +133,8 @@ class Vocabulary:
     def respects_boundaries(self) -> bool:
         """Whether its added tokens, and its ids for a probing text, allow encoding by words."""
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.rstrip or token.content.split() != [token.content] for token in added):
+        breaks = re.compile(rf"[\s{_MARKS}]").search
+        if any(token.rstrip or token.single_word or breaks(token.content) for token in added):
             return False
         probe = pa.array([_PROBE])
         return np.array_equal(self._ids(probe), self._ids(cut_into_words(probe)[0]))

@@ -21,6 +21,7 @@ ODD_TEXTS = [
     "\u6f22\u5b57\u304b\u306a\u3002 \U0001f469\u200d\U0001f4bb \U0001e4d0\U0001e4d1 \0 nul\ufffd",
     "x" * 30_000,
     "123 ... !!!",
+    "e.g., it's!'s 1.5,x\xe9. ?a;" + "1." * 20_000,
 ]
 
 _FRAGMENTS = [*" \n\t\r'.aAsZ1\xe9\xa0\x85\u2003\u3000\u0301\u6f22", "  ", "'ll", "<|endoftext|>"]
