@@ -217,7 +217,7 @@ KINDS = (
         r"|\+1 ?[2-9]\d\d ?[2-9]\d\d[ -]?\d{4}",
         _north_american_phone,
     ),
-    Kind("phone", r"\+[1-9](?:[ -]?\(?\d\)?){6,13}[ -]?\d", _international_phone),
+    Kind("phone", r"\+[1-9](?:[ -]?\(?\d\)?){6,13}[ -]?\d(?![./-]\d)", _international_phone),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("ip", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
     Kind("date", _YEAR + r"(?:-\d\d-|/\d\d/)\d\d", partial(_date, "ymd")),
