@@ -25,7 +25,7 @@ from paykiln.layout import (
 )
 from paykiln.operators.joins import first_per_key
 
-LEVELS = "levels"
+BINS = "bins"
 CATEGORIES = "categories"
 
 # The key and the offset only place a row: their later values lie outside all training data. The
@@ -41,19 +41,25 @@ IDENTITY_INPUTS = {
 _INPUT_TYPES = PAYMENT_INPUTS | IDENTITY_INPUTS
 
 
-def _level(number: Column) -> Column:
-    """The number with its long tails compressed and its sign kept."""
-    return (F.signum(number) * F.log1p(F.abs(number))).cast("float")
+def is_category(column: str) -> bool:
+    """Whether an input's values have no order."""
+    return _INPUT_TYPES[column] == "VARCHAR"
+
+
+def _bin(number: Column) -> Column:
+    """Zero has a bin of its own, and on either side the bins widen by a factor of 1.65 each."""
+    magnitude = F.least(F.ceil(2 * F.log1p(F.abs(number))), F.lit(127))
+    return (F.signum(number) * magnitude).cast("tinyint")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Which column stands at each place of the arrays ``levels`` and ``categories``.
+    """Which column stands at each place of the arrays ``bins`` and ``categories``.
 
     Identity inputs come last, so the arrays of a payment without a record are simply shorter.
     """
 
-    levels: tuple[str, ...]
+    numbers: tuple[str, ...]
     categories: tuple[str, ...]
 
     @classmethod
@@ -62,10 +68,15 @@ class Inputs:
         wanted = set(columns)
         names = [name for name in _INPUT_TYPES if name in wanted]
         return cls(
-            tuple(name for name in names if _INPUT_TYPES[name] != "VARCHAR"),
-            tuple(name for name in names if _INPUT_TYPES[name] == "VARCHAR"),
+            tuple(name for name in names if not is_category(name)),
+            tuple(name for name in names if is_category(name)),
         )
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The names behind both arrays, one after the other."""
+        return self.numbers + self.categories
+
     def pack(self, transactions: DataFrame) -> DataFrame:
         """Split, key, offset, label and packed inputs of each row of a table or a stream."""
         label = F.col(LABEL) if LABEL in transactions.columns else F.lit(None)
@@ -88,7 +99,7 @@ class Inputs:
         record = F.struct(*self._arrays(chosen, IDENTITY_INPUTS)).alias("record")
         extended = {
             name: F.concat(name, F.coalesce(f"record.{name}", F.array()))
-            for name in (LEVELS, CATEGORIES)
+            for name in (BINS, CATEGORIES)
         }
         return (
             packed.join(chosen.select(*PAYMENT, record), list(PAYMENT), "left")
@@ -116,6 +127,6 @@ class Inputs:
             return F.expr(array).cast(f"array<{element}>")
 
         return [
-            F.transform(packed(self.levels, "double"), _level).alias(LEVELS),
+            F.transform(packed(self.numbers, "double"), _bin).alias(BINS),
             packed(self.categories, "string").alias(CATEGORIES),
         ]

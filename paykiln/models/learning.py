@@ -1,49 +1,62 @@
-"""Learning scorecards: screen every column in one pass, then fit the strongest terms with MLlib.
+"""Learning scorecards: weigh the evidence of every column's bins, then weigh the columns with MLlib.
 
-Screening keeps the iterative part small, since hundreds of columns and any number of categories
-become at most ``max_terms`` inputs. Its statistics are sums per period, so models for different
-sets of periods share the pass, and each still sees nothing of the periods that it leaves out.
+One pass counts the classes in each bin. That gives every column a curve of any shape, so a cause
+that is U-shaped counts like one that rises. The regression then has one input per column, however
+many rows and categories there are, and no column is screened out. The counts are kept per period,
+so models of different periods share the pass, and each sees nothing of those it leaves out.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paykiln.functions.measures import sums
-from paykiln.functions.sql_text import text_array
-from paykiln.models.inputs import CATEGORIES, LEVELS, Inputs
-from paykiln.models.scorecard import CATEGORY, FILLED, LEVEL, Scorecard, Term
-from paykiln.session import cached
+from paykiln.layout import PAYMENT
+from paykiln.models.inputs import BINS, CATEGORIES, Inputs, is_category
+from paykiln.models.scorecard import Scorecard, Term, hashed_bin
 from paykiln.storage.scratch import materialize
 
 TARGET = "target"
 PERIOD = "period"
 
-# A term must rest on this many rows, and correlate with the target by this many standard errors.
-MIN_TERM_ROWS = 20
-MIN_TERM_STRENGTH = 3.0
+# A category with less than this share of the rows is hashed into one of a column's shared bins.
+OWN_BIN_SHARE = 0.005
+SHARED_BINS = 32
 
-# On standardised terms, further iterations no longer change the held-out quality.
-MAX_PASSES = 15
+# No column is ever switched off. A weight above 1 would undo the smoothing and fit noise.
+_WEIGHT_BOUNDS = (0.01, 1.0)
+
+# A fit has converged once its last twenty passes have lowered the loss by less than this share.
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How many terms a model may have, and the strength of the ridge penalty on their weights."""
+    """How a model is fitted.
+
+    ``smoothing`` scales the pull of each bin towards the overall rate, and ``ridge`` is the penalty
+    on the weights of the columns. A fit that has not converged after ``max_passes`` is an error.
+    The curves come from all rows, and the weights from a hashed sample of about ``max_rows``.
+    """
 
-    max_terms: int = 256
-    ridge: float = 0.01
+    smoothing: float = 2.0
+    ridge: float = 0.03
+    max_passes: int = 500
+    max_rows: int = 10_000_000
 
 
 class Learner:
     """Packed examples with a 0 or 1 ``target`` and a ``period``, for use in a ``with`` block.
 
-    The examples are cached as ``rows`` for the length of the block.
+    The examples, a byte per number, are cached as ``rows`` for the length of the block.
     """
 
     def __init__(self, inputs: Inputs, examples: DataFrame, target: Column, period: Column) -> None:
@@ -52,7 +65,7 @@ class Learner:
 
     def __enter__(self) -> "Learner":
         self._sizes = self.rows.persist().groupBy(PERIOD).agg(F.count("*"), F.sum(TARGET)).collect()
-        self._sums = materialize(_term_sums(self.rows, self.inputs), "term-sums")
+        self._counts = materialize(_class_counts(self.rows, self.inputs), "class-counts")
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -60,30 +73,28 @@ class Learner:
 
     def ignore_one_sided_columns(self) -> None:
         """Keep every column out of the models that has values in only one of the two classes."""
-        totals = self._sums.groupBy("column_name").agg(*sums("rows", "positives"))
-        two_sided = totals.where("positives > 0 AND positives < rows").collect()
-        names = text_array(row.column_name for row in two_sided)
-        self._sums = self._sums.where(F.array_contains(names, F.col("column_name")))
+        totals = self._counts.groupBy("place").agg(*sums("rows", "positives"))
+        one_sided = totals.where("positives = 0 OR positives = rows").collect()
+        self._counts = self._counts.where(~F.col("place").isin([row.place for row in one_sided]))
 
     def fit(self, periods: Sequence[int], settings: Settings = Settings()) -> Scorecard:
-        """A model of the given periods. With nothing to learn from, it gives their base rate."""
+        """A model of the given periods. Unless they hold both classes, it is just their base rate."""
         rows = sum(size for period, size, _ in self._sizes if period in periods)
         positives = sum(hits for period, _, hits in self._sizes if period in periods)
-        included = F.col(PERIOD).isin(list(periods))
-        terms = ()
-        if 0 < positives < rows:
-            term_sums = self._sums.where(included)
-            terms = _strongest_terms(term_sums, rows, positives, settings.max_terms)
-        if not terms:
+        if not 0 < positives < rows:
             return Scorecard(math.log((positives + 0.5) / (rows - positives + 0.5)))
 
-        standardised = Scorecard(0.0, terms).contributions(self.inputs).cast("array<float>")
-        regression = LogisticRegression(regParam=settings.ridge, tol=1e-3, maxIter=MAX_PASSES)
-        with cached(self.rows.where(included).select(TARGET, standardised.alias("x"))) as training:
-            vectors = training.select(TARGET, array_to_vector("x")).toDF("label", "features")
-            model = regression.fit(vectors)
-        weighted = (replace(t, weight=float(w)) for t, w in zip(terms, model.coefficients))
-        return Scorecard(model.intercept, tuple(weighted))
+        included = F.col(PERIOD).isin(list(periods))
+        tallies = _tallies(self._counts.where(included), rows)
+        terms = tuple(
+            _evidence(name, tallies[place], rows, positives, settings.smoothing)
+            for place, name in enumerate(self.inputs.columns)
+        )
+        is_drawn = F.pmod(F.xxhash64(*PAYMENT), F.lit(rows)) < settings.max_rows
+        evidence = array_to_vector(Scorecard(0.0, terms).contributions(self.inputs))
+        vectors = self.rows.where(included & is_drawn).select(TARGET, evidence)
+        intercept, weights = _weigh(vectors.toDF("label", "features"), len(terms), settings)
+        return Scorecard(intercept, tuple(map(Term.times, terms, weights)))
 
     def scored(self, models: Mapping[int, Scorecard], *columns: Column | str) -> DataFrame:
         """The rows of some periods, each with the ``score`` of its period's model."""
@@ -96,78 +107,80 @@ class Learner:
         )
 
 
-def _term_sums(examples: DataFrame, inputs: Inputs) -> DataFrame:
-    def cells(array: str) -> DataFrame:
-        cell = F.posexplode_outer(array).alias("place", "value")
-        exploded = examples.select(TARGET, PERIOD, cell)
-        return exploded.where(F.col("value").isNotNull())
-
-    counts = (F.count("*").alias("rows"), F.sum(TARGET).alias("positives"))
-    level = F.col("value").cast("double")
-    per_column = (
-        cells(LEVELS)
-        .groupBy("place", PERIOD)
-        .agg(
-            *counts,
-            F.sum(level).alias("total"),
-            F.sum(level * level).alias("squares"),
-            F.sum(level * F.col(TARGET)).alias("positive_total"),
-        )
-        .withColumn("column_name", F.get(text_array(inputs.levels), "place"))
-    )
-    per_category = (
-        cells(CATEGORIES)
-        .groupBy("place", PERIOD, F.col("value").alias("category"))
-        .agg(*counts)
-        .withColumn("column_name", F.get(text_array(inputs.categories), "place"))
-    )
-    return per_column.unionByName(per_category, allowMissingColumns=True)
-
-
-def _strongest_terms(
-    term_sums: DataFrame, size: int, positives: int, limit: int
-) -> tuple[Term, ...]:
-    rate = positives / size
-    rows, hits, category = F.col("rows"), F.col("positives"), F.col("category")
-    is_whole_column = F.col("whole_column") == 1
-    level_mean = F.col("total") / rows
-    level_variation = F.col("squares") - F.col("total") * level_mean
-
-    def candidate(form: Column, mean: Column, variation: Column, covariation: Column) -> Column:
-        return F.struct(
-            form.alias("form"),
-            mean.alias("mean"),
-            F.sqrt(variation / size).alias("scale"),
-            (F.abs(covariation) / F.sqrt(variation * rate * (1 - rate))).alias("strength"),
+def _class_counts(examples: DataFrame, inputs: Inputs) -> DataFrame:
+    """``rows`` and ``positives`` per period and non-null ``bin`` or ``category`` of each input."""
+
+    def counts(array: str, first_place: int, name: str) -> DataFrame:
+        return (
+            examples.select(TARGET, PERIOD, F.posexplode_outer(array).alias("place", name))
+            .where(F.col(name).isNotNull())
+            .groupBy((F.col("place") + first_place).alias("place"), PERIOD, name)
+            .agg(F.count("*").alias("rows"), F.sum(TARGET).alias("positives"))
         )
 
-    indicator = candidate(
-        F.when(is_whole_column, FILLED).otherwise(CATEGORY),
-        rows / size,
-        rows * (1 - rows / size),
-        hits - rows * rate,
-    )
-    level_covariation = F.col("positive_total") - level_mean * hits
-    level = candidate(F.lit(LEVEL), level_mean, level_variation, level_covariation)
-    varying = F.array(
-        F.when(rows < size, indicator), F.when(level_variation > 1e-9 * F.col("squares"), level)
+    texts = counts(CATEGORIES, len(inputs.numbers), "category")
+    return counts(BINS, 0, "bin").unionByName(texts, allowMissingColumns=True)
+
+
+def _tallies(counts: DataFrame, size: int) -> dict[int, dict[int | str, tuple[int, int]]]:
+    """Rows and positives by place and then by bin or frequent category: a few hundred per input."""
+    category = F.col("category")
+    is_frequent = F.col("rows") >= OWN_BIN_SHARE * size
+    own = F.when(is_frequent, category).alias("category")
+    bin_ = F.coalesce("bin", F.when(~is_frequent, hashed_bin(category, F.lit(SHARED_BINS))))
+    folded = (
+        counts.groupBy("place", "bin", "category")
+        .agg(*sums("rows", "positives"))
+        .groupBy("place", bin_.alias("bin"), own)
+        .agg(*sums("rows", "positives"))
     )
-    strongest = (
-        term_sums.groupingSets(
-            [["column_name", "category"], ["column_name"]], "column_name", "category"
-        )
-        .agg(
-            F.grouping("category").alias("whole_column"),
-            *sums("rows", "positives", "total", "squares", "positive_total"),
-        )
-        .where((is_whole_column | category.isNotNull()) & (rows >= MIN_TERM_ROWS))
-        .select("column_name", "category", F.inline(varying))
-        .where(F.col("strength") >= MIN_TERM_STRENGTH)
-        # Columns that are missing together give equal terms, of which one is enough.
-        .groupBy("form", "category", "mean", "scale", "strength")
-        .agg(F.min("column_name").alias("column"))
-        .orderBy(F.desc("strength"), "column", "category")
-        .take(limit)
+    tallies = defaultdict(dict)
+    for row in folded.collect():
+        tallies[row.place][row.category if row.bin is None else row.bin] = row.rows, row.positives
+    return tallies
+
+
+def _evidence(
+    column: str, tally: Mapping[int | str, tuple[int, int]], size: int, hits: int, smoothing: float
+) -> Term:
+    """A column's log-odds per bin, pulled towards the overall rate as far as chance explains them.
+
+    The pull is that of an empirical Bayes prior, whose spread is estimated from how much the
+    column's chi-square exceeds what noise would give.
+    """
+    cells = sorted(tally, key=repr)
+    counted = np.array([tally[cell] for cell in cells], float).reshape(-1, 2)
+    rows, positives = np.vstack([counted, (size, hits) - counted.sum(axis=0)]).T
+    rate, freedom = hits / size, np.count_nonzero(rows) - 1
+    if not freedom:
+        return Term(column)
+
+    chi_square = ((positives - rows * rate) ** 2 / np.maximum(rows, 1)).sum() / (rate * (1 - rate))
+    excess = max(chi_square - freedom - math.sqrt(2 * freedom), 0.5)
+    prior_rows = smoothing * (size - (rows**2).sum() / size) / excess
+    rates = (positives + prior_rows * rate) / (rows + prior_rows)
+    log_odds = np.log(rates / (1 - rates))
+    centre = log_odds @ rows / size
+
+    points = dict(zip([*cells, None], (log_odds - centre).tolist(), strict=True))
+    unseen = math.log(rate / (1 - rate)) - float(centre)
+    categories = {cell: points[cell] for cell in cells if isinstance(cell, str)}
+    bins = range(SHARED_BINS) if is_category(column) else range(min(cells), max(cells) + 1)
+    per_bin = tuple(points.get(bin_, unseen) for bin_ in bins)
+    return Term(column, points[None], bins.start, per_bin, categories)
+
+
+def _weigh(vectors: DataFrame, width: int, settings: Settings) -> tuple[float, list[float]]:
+    """The intercept, and how much of each column's evidence counts beside that of the others."""
+    lowest, highest = (DenseMatrix(1, width, np.full(width, bound)) for bound in _WEIGHT_BOUNDS)
+    regression = LogisticRegression(
+        regParam=settings.ridge,
+        tol=_TOLERANCE,
+        maxIter=settings.max_passes,
+        lowerBoundsOnCoefficients=lowest,
+        upperBoundsOnCoefficients=highest,
     )
-    terms = (Term(row.column, row.form, row.category, row.mean, row.scale) for row in strongest)
-    return tuple(sorted(terms, key=lambda term: (term.column, term.form, term.category or "")))
+    model = regression.fit(vectors)
+    if model.summary.totalIterations >= settings.max_passes:
+        raise ArithmeticError(f"the regression did not converge in {settings.max_passes} passes")
+    return model.intercept, model.coefficients.toArray().tolist()

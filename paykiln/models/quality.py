@@ -1,15 +1,12 @@
 """How good scores are, and what each column adds to them."""
 
-from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paykiln.functions.evaluation import pinned
 from paykiln.functions.measures import label_totals
-from paykiln.functions.sql_text import array_sql, text_array
 from paykiln.models.inputs import Inputs
 from paykiln.models.learning import TARGET
 from paykiln.models.scorecard import Scorecard, logistic, total
@@ -75,47 +72,32 @@ def column_importance(model: Scorecard, held_out: DataFrame, inputs: Inputs) ->
     """Rank input columns by how much the held-out log loss rises when the model loses each.
 
     A column is taken away by giving every row its training average. The model is additive, so one
-    pass does that for all columns. Columns that share their information share the credit.
+    pass measures all columns. Columns that share their information share the credit, and equal ones
+    are ranked by ``log_odds_spread``. Without a model or held-out rows, the figures are null.
     """
-    # Terms are ordered by column, so the terms of one column are a slice of them.
-    term_counts = Counter(term.column for term in model.terms)
-    starts = accumulate(term_counts.values(), initial=1)
-    spans = array_sql(f"array({start}, {n})" for start, n in zip(starts, term_counts.values()))
 
     def loss(log_odds: Column) -> Column:
         return _log_loss(logistic(log_odds))
 
     log_odds, contribution = F.col("log_odds"), F.col("contribution")
-    per_column = F.transform(
-        F.expr(spans).cast("array<array<int>>"),
-        lambda span: total(F.slice("parts", span[0], span[1])),
-    )
     effects = (
-        held_out.select(TARGET, pinned(model.contributions(inputs)).alias("parts"))
-        .withColumns({"log_odds": model.intercept + total(F.col("parts")), "parts": per_column})
+        held_out.where(F.lit(bool(model.terms)))
+        .select(TARGET, pinned(model.contributions(inputs)).alias("parts"))
+        .withColumn("log_odds", model.intercept + total(F.col("parts")))
         .select("*", F.posexplode_outer("parts").alias("place", "contribution"))
         .groupBy("place")
         .agg(
             F.avg(loss(log_odds - contribution) - loss(log_odds)).alias("loss_increase"),
             F.stddev_pop(contribution).alias("log_odds_spread"),
         )
-        .withColumn("column_name", F.get(text_array(term_counts), "place"))
-    )
-    columns = constant_table(
-        held_out.sparkSession,
-        [(name, term_counts[name]) for name in (*inputs.levels, *inputs.categories)],
-        "column_name string, model_terms int",
     )
-    ranking = Window.orderBy(F.desc("loss_increase"), "column_name")
-    return (
-        columns.join(effects, "column_name", "left")
-        .fillna(0.0)
-        .select(
-            F.row_number().over(ranking).alias("importance_rank"),
-            "column_name",
-            "model_terms",
-            "loss_increase",
-            "log_odds_spread",
-            (F.col("loss_increase") > 0).alias("keep"),
-        )
+    listed = list(enumerate(inputs.columns))
+    columns = constant_table(held_out.sparkSession, listed, "place int, column_name string")
+    ranking = Window.orderBy(F.desc("loss_increase"), F.desc("log_odds_spread"), "place")
+    return columns.join(effects, "place", "left").select(
+        F.row_number().over(ranking).alias("importance_rank"),
+        "column_name",
+        "loss_increase",
+        "log_odds_spread",
+        (F.col("loss_increase") > 0).alias("keep"),
     )

@@ -1,28 +1,24 @@
-"""A logistic model together with its input preparation, held as plain data.
+"""An additive model together with its input preparation, held as plain data.
 
-A scorecard is saved as JSON that an analyst can read. It scores as a column expression, so tables
-and streams get identical scores, and only the columns that it uses have to be read.
+A scorecard is saved as JSON that an analyst can read: for every column, the points that each of its
+bins or categories adds to the log-odds. It scores as a column expression, so tables and streams get
+identical scores.
 """
 
-from dataclasses import asdict, dataclass
+import json
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paykiln.functions.evaluation import let
-from paykiln.functions.sql_text import array_sql, text_literal
-from paykiln.models.inputs import CATEGORIES, LEVELS, Inputs
+from paykiln.models.inputs import BINS, CATEGORIES, Inputs
 from paykiln.storage.store import Draft, Version
 
 MODEL = "model"
 
-LEVEL = "level"
-FILLED = "filled"
-CATEGORY = "category"
-
-_TERM_TYPE = (
-    "struct<place: int, is_level: boolean, is_text: boolean, category: string, "
-    "mean: double, factor: double>"
+_TERMS_TYPE = (
+    "array<struct<missing: double, first_bin: int, points: array<double>,"
+    " categories: map<string, double>>>"
 )
 
 
@@ -36,32 +32,49 @@ def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def hashed_bin(category: Column, bins: Column) -> Column:
+    """The bin that a category shares with others if it is too rare to stand alone."""
+    return F.pmod(F.hash(category), bins)
+
+
 @dataclass(frozen=True)
 class Term:
-    """One input of a model: a column's ``level``, its being ``filled``, or one ``category`` of it.
+    """What one column adds: ``missing`` for a null, and otherwise the ``points`` of its bin.
 
-    It adds ``weight * (input - mean) / scale`` to the log-odds; a missing level adds nothing.
+    Numbers fall into the bins from ``first_bin`` on, of which the outer two are open-ended. Frequent
+    texts are listed in ``categories``, and all others, seen or not, are hashed into the bins.
     """
 
     column: str
-    form: str
-    category: str | None
-    mean: float
-    scale: float
-    weight: float = 1.0
+    missing: float = 0.0
+    first_bin: int = 0
+    points: tuple[float, ...] = (0.0,)
+    categories: dict[str, float] = field(default_factory=dict)
+
+    def times(self, weight: float) -> "Term":
+        """The term with all of its points scaled."""
+        return replace(
+            self,
+            missing=weight * self.missing,
+            points=tuple(weight * points for points in self.points),
+            categories={text: weight * points for text, points in self.categories.items()},
+        )
+
 
-    def literal_sql(self, inputs: Inputs) -> str:
-        """The term as a SQL constant that points into rows packed by ``inputs``."""
-        is_text = self.column in inputs.categories
-        place = (inputs.categories if is_text else inputs.levels).index(self.column)
-        category = "NULL" if self.category is None else text_literal(self.category)
-        numbers = f"{self.mean!r}D, {self.weight / self.scale!r}D"
-        return f"struct({place}, {self.form == LEVEL}, {is_text}, {category}, {numbers})"
+def _points_of_number(bin_: Column, term: Column) -> Column:
+    place = F.least(F.greatest(bin_ - term["first_bin"], F.lit(0)), F.size(term["points"]) - 1)
+    return F.when(bin_.isNull(), term["missing"]).otherwise(term["points"][place])
+
+
+def _points_of_text(text: Column, term: Column) -> Column:
+    shared = term["points"][hashed_bin(text, F.size(term["points"]))]
+    own = F.try_element_at(term["categories"], text)
+    return F.when(text.isNull(), term["missing"]).otherwise(F.coalesce(own, shared))
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds as an intercept plus terms, each of which averaged 0 in training."""
+    """Log-odds as an intercept plus a term per column, each of which averaged 0 in training."""
 
     intercept: float
     terms: tuple[Term, ...] = ()
@@ -72,23 +85,16 @@ class Scorecard:
         return Inputs.of(term.column for term in self.terms)
 
     def contributions(self, inputs: Inputs) -> Column:
-        """What each term adds for a row packed by ``inputs``. None is ever null."""
-        listing = array_sql(term.literal_sql(inputs) for term in self.terms)
-        terms = F.expr(listing).cast(f"array<{_TERM_TYPE}>")
-
-        def contribution(term: Column, row: Column) -> Column:
-            level, text = (F.get(row[name], term["place"]) for name in (LEVELS, CATEGORIES))
-            applies = (
-                F.when(~term["is_text"], level.isNotNull())
-                .when(term["category"].isNull(), text.isNotNull())
-                .otherwise(text.eqNullSafe(term["category"]))
-            )
-            value = F.when(term["is_level"], level).otherwise(applies.cast("double"))
-            return F.coalesce((value - term["mean"]) * term["factor"], F.lit(0.0))
-
-        return let(
-            F.struct(LEVELS, CATEGORIES),
-            lambda row: F.transform(terms, lambda term: contribution(term, row)),
+        """What each of ``inputs.columns`` adds for a row packed by ``inputs``. None is ever null."""
+        terms = {term.column: term for term in self.terms}
+
+        def constant(names: tuple[str, ...]) -> Column:
+            listed = [asdict(terms.get(name, Term(name))) for name in names]
+            return F.from_json(F.lit(json.dumps(listed)), _TERMS_TYPE)
+
+        return F.concat(
+            F.zip_with(BINS, constant(inputs.numbers), _points_of_number),
+            F.zip_with(CATEGORIES, constant(inputs.categories), _points_of_text),
         )
 
     def probability(self, inputs: Inputs) -> Column:
@@ -103,4 +109,5 @@ class Scorecard:
     def load(cls, version: Version, name: str = MODEL) -> "Scorecard":
         """Read a model back from a store."""
         saved = version.document(name)
-        return cls(saved["intercept"], tuple(Term(**term) for term in saved["terms"]))
+        terms = (Term(**term | {"points": tuple(term["points"])}) for term in saved["terms"])
+        return cls(saved["intercept"], tuple(terms))

@@ -119,14 +119,40 @@ def test_the_true_causes_of_fraud_rank_first(spark, made_up_dir):
     assert set(best.column_name) == {"C1", "P_emaildomain", "DeviceType"} and best.keep.all()
 
 
+def test_a_cause_without_any_trend_ranks_first(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rows = [
+        {"TransactionID": key, "TransactionDT": key * 2600, "D4": days, "C1": noise}
+        | {"isFraud": int(abs(days) > 80)}
+        for key, (days, noise) in enumerate(rng.integers(-100, 101, (6000, 2)).tolist())
+    ]
+    data = write_sources(tmp_path, train_transaction=rows)
+    best = modelling.fraud_feature_importance(spark, data).orderBy("importance_rank").first()
+    assert best.column_name == "D4" and best.keep and best.loss_increase > 0.1
+
+
+def test_an_importance_that_could_not_be_measured_is_null(spark, tmp_path):
+    rows = [{"TransactionID": day, "TransactionDT": day * 86_400, "isFraud": 0} for day in (1, 160)]
+    data = write_sources(tmp_path, train_transaction=rows)
+    ranking = modelling.fraud_feature_importance(spark, data)
+    assert_rows(ranking.select("loss_increase", "keep"), [(None, None)] * 433)
+
+
 def test_tuning_keeps_the_setting_with_the_lowest_loss(spark, store, made_up_dir):
     tables = SourceTables(spark, made_up_dir)
-    grid = [Settings(max_terms=1), Settings(max_terms=4), Settings(ridge=100.0)]
+    grid = [Settings(smoothing=1e4), Settings(), Settings(ridge=100.0)]
     sources = tables.transactions("train"), tables.identity("train")
     report = fraud.tune(store, *sources, grid).toPandas()
     best = report[report.is_best]
-    assert best.max_terms.tolist() == [4] and best.log_loss.item() == report.log_loss.min()
-    assert len(Scorecard.load(store.current()).terms) == 4
+    assert best.trial.tolist() == [1] and best.log_loss.item() == report.log_loss.min()
+    assert len(Scorecard.load(store.current()).terms) == 433
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, store, made_up_dir):
+    tables = SourceTables(spark, made_up_dir)
+    sources = tables.transactions("train"), tables.identity("train")
+    with pytest.raises(ArithmeticError, match="did not converge in 2 passes"):
+        fraud.tune(store, *sources, [Settings(max_passes=2)])
 
 
 def test_shift_is_detected_without_the_column_that_gives_the_split_away(spark, made_up_dir):
