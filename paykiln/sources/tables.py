@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paykiln.layout import IDENTITY, KINDS, SPLITS, TRAIN, TRANSACTION, table_name
 from paykiln.operators.stacking import stack_splits
-from paykiln.session import apply_defaults
 
 # Upper bound on the input of one micro-batch, so that a backlog is worked off in steps.
 BYTES_PER_BATCH = 64 * 2**30
@@ -14,7 +13,6 @@ class SourceTables:
     """A folder in which every table is a file or a folder named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        apply_defaults(spark)
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
 
