@@ -47,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("folder", help="folder with the four CSV files")
     build.add_argument("target", help="root of the warehouse")
     _add_gate_options(build, required=False)
+    for kind in KINDS:
+        build.add_argument(
+            f"--{kind}-schema", dest=kind, metavar="STORE", help="build under a discovered schema"
+        )
 
     verify = add(_verify)
     verify.add_argument("target", help="root of the warehouse")
@@ -61,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     receive.add_argument("root", help="folder with one numbered subfolder per delivery")
     receive.add_argument("data_dir", help="folder with the Parquet source tables")
 
+    sql = add(_sql)
+    sql.add_argument("target", help="root of a store")
+    sql.add_argument("statement", help="a query that names tables of the store, such as txn")
+
     add(_unused).add_argument("target", help="root of a store")
 
     add(_list)
@@ -104,9 +112,10 @@ def _report(summary: TableSummary) -> None:
 
 def _build(options: argparse.Namespace) -> None:
     """build, verify and publish the warehouse; by default the files' own row counts are expected"""
-    outcome = build_warehouse(
-        _session(options), options.folder, options.target, options.rows, tuple(options.coverage)
-    )
+    spark, band = _session(options), tuple(options.coverage)
+    roots = {kind: root for kind in KINDS if (root := getattr(options, kind))}
+    schemas = {kind: Store(spark, root).current().document(SCHEMA) for kind, root in roots.items()}
+    outcome = build_warehouse(spark, options.folder, options.target, options.rows, band, schemas)
     _report(outcome.summary)
     if not outcome.verified:
         raise GateError(outcome.refusal)
@@ -131,6 +140,13 @@ def _receive(options: argparse.Namespace) -> None:
     receive_deliveries(_session(options), options.root, options.data_dir)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """show the result of an SQL query over the published tables of a store"""
+    spark = _session(options)
+    Store(spark, options.target).current().create_views()
+    spark.sql(options.statement).show()
+
+
 def _unused(options: argparse.Namespace) -> None:
     """list the folders of a store that its latest version does not need"""
     for path in Store(_session(options), options.target).unused_folders():

@@ -18,7 +18,8 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paykiln.functions.logical_types import INTEGER_RANGES, translated
+from paykiln.functions.evaluation import let
+from paykiln.functions.logical_types import ALL_NULL, INTEGER_RANGES, translated
 
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^,"]*+)'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
@@ -32,6 +33,7 @@ _PLAIN_VALUES = {
     "BIGINT": r"-?+\d{1,18}+(?:\.0)?+",
     "DOUBLE": r"-?+\d{1,18}+(?:\.\d++)?+",
     "BOOLEAN": r"[TF]",
+    ALL_NULL: r"(?!)",
 }
 
 # Inferred types as bit sets: the bitwise or of two of them is the type that covers both.
@@ -57,6 +59,13 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def field_at(line: Column, place: int) -> Column:
+    """One unquoted field that holds no comma or quote. The first needs no splitting of the rest."""
+    if place == 0:
+        return F.btrim(F.substring_index(line, ",", 1), F.lit('"'))
+    return F.get(split_fields(line), place)
+
+
 def is_plain_line(line: Column, types: Iterable[str]) -> Column:
     """Whether a line has one field per type, each in a spelling that certainly fits.
 
@@ -100,6 +109,7 @@ def field_fault(text: Column, declared_type: Column) -> Column:
     high = translated(declared_type, {name: ends[1] for name, ends in INTEGER_RANGES.items()})
     return (
         F.when((text == "") | (declared_type == "VARCHAR"), None)
+        .when(declared_type == ALL_NULL, "range")
         .when(declared_type == "BOOLEAN", F.when(~matches(text, _BOOLEAN), "syntax"))
         .when(matches(text, _PLAIN_VALUES["UTINYINT"]), None)
         .when(~is_number(text), "syntax")
@@ -110,6 +120,23 @@ def field_fault(text: Column, declared_type: Column) -> Column:
     )
 
 
+def line_misfits(line: Column, names: Column, types: Column) -> Column:
+    """The fields that do not fit their type, from left to right; null if the line is misshapen."""
+
+    def fault(cell: Column) -> Column:
+        return field_fault(cell["value"], cell["declared_type"])
+
+    def examine(fields: Column) -> Column:
+        cells = F.arrays_zip(
+            names.alias("column_name"), types.alias("declared_type"), fields.alias("value")
+        ).cast("array<struct<column_name: string, declared_type: string, value: string>>")
+        faulty = F.filter(cells, lambda cell: fault(cell).isNotNull())
+        misfits = F.transform(faulty, lambda cell: cell.withField("fault", fault(cell)))
+        return F.when(F.size(fields) == F.size(types), misfits)
+
+    return let(split_fields(line), examine)
+
+
 def type_bits(text: Column) -> Column:
     """The loosest type that a non-empty field needs, in a form that ``bit_or`` can combine."""
     return (

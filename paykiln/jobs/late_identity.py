@@ -1,35 +1,22 @@
-"""Attaching identity records that arrive after the build to the stored transactions.
-
-For each payment the record with the latest ``arrived_at`` wins, then the greatest ``line_id``. The
-store remembers which records it applied, so merging in any order, or twice, gives the same table.
-"""
+"""Attaching identity records that arrive after the build to the stored transactions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paykiln.functions.sql_text import quoted
-from paykiln.jobs.warehouse import TABLE
+from paykiln.jobs.merges import PRECEDENCE, merge_latest
 from paykiln.layout import IDENTITY, IDENTITY_ATTRIBUTES, MATCHED, PAYMENT, SPLIT
-from paykiln.operators.joins import first_per_key, left_enrich
-from paykiln.operators.lines import check_lines, typed_rows
+from paykiln.operators.lines import check_lines, files_of_kind, typed_rows
 from paykiln.storage.scratch import materialize
-from paykiln.storage.store import Draft, Store, Version
+from paykiln.storage.store import Store
 
 APPLIED = "applied_identity"
 SET_ASIDE = "unmatched_identity"
 
-_PRECEDENCE = ("arrived_at", "line_id")
-
 
 def late_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The good lines of the delivered identity files, typed, with what decides their precedence."""
-    return typed_rows(check_lines(files, lines), IDENTITY, SPLIT, *_PRECEDENCE)
-
-
-def applied_records(version: Version) -> DataFrame:
-    """``arrived_at`` and ``line_id`` of the record now in force for each merged payment."""
-    latest = F.max(F.struct(*_PRECEDENCE)).alias("applied")
-    return version.read(APPLIED).groupBy(*PAYMENT).agg(latest)
+    checked = check_lines(files_of_kind(files, IDENTITY), lines)
+    return typed_rows(checked, IDENTITY, SPLIT, *PRECEDENCE)
 
 
 def merge_late_identity(store: Store, records: DataFrame) -> None:
@@ -38,43 +25,14 @@ def merge_late_identity(store: Store, records: DataFrame) -> None:
     Only the files of ``txn`` that hold such a row are rewritten. Records without a stored
     transaction change nothing and are kept in ``unmatched_identity``.
     """
-    keys = list(PAYMENT)
-    records = materialize(records, "late-identity")
     with store.draft() as draft:
-        best = first_per_key(records, keys, *map(F.desc, _PRECEDENCE))
-        files = F.collect_set("_metadata.file_name").alias("files")
-        stored_in = draft.read(TABLE).groupBy(*keys).agg(files)
-        placed = materialize(best.join(stored_in, keys), "late-identity")
-        _set_aside(draft, records.join(placed, keys, "left_anti"))
-
-        if draft.has(APPLIED):
-            is_newer = F.col("applied").isNull() | (F.struct(*_PRECEDENCE) > F.col("applied"))
-            compared = placed.join(applied_records(draft), keys, "left")
-            placed = compared.where(is_newer).drop("applied")
-        winners = draft.append(APPLIED, placed.drop("files"))
-
-        # One name per data file: no more than Spark itself holds in order to plan the scan.
-        touched = {name for (name,) in placed.select(F.explode("files")).distinct().collect()}
-        if touched:
-            rewritten = _overwritten(draft.read_files(TABLE, touched), winners)
-            draft.replace_files(TABLE, touched, rewritten)
+        unmatched = merge_latest(draft, materialize(records, "late-identity"), APPLIED, _new_values)
+        if draft.has(SET_ASIDE):
+            known = draft.read(SET_ASIDE).select("line_id")
+            unmatched = unmatched.join(known, "line_id", "left_anti").select(unmatched.columns)
+        draft.append(SET_ASIDE, unmatched)
         draft.publish()
 
 
-def _set_aside(draft: Draft, unmatched: DataFrame) -> None:
-    if draft.has(SET_ASIDE):
-        known = draft.read(SET_ASIDE).select("line_id")
-        unmatched = unmatched.join(known, "line_id", "left_anti").select(unmatched.columns)
-    draft.append(SET_ASIDE, unmatched)
-
-
-def _overwritten(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    def merged(name: str) -> str:
-        if name == MATCHED:
-            return f"{name} OR is_late AS {name}"
-        if name in IDENTITY_ATTRIBUTES:
-            return f"IF(is_late, late.{name}, {name}) AS {name}"
-        return quoted(name)
-
-    late = winners.select(*PAYMENT, F.struct(*IDENTITY_ATTRIBUTES).alias("late"))
-    return left_enrich(rows, late, PAYMENT, "is_late").selectExpr(*map(merged, rows.columns))
+def _new_values(winners: DataFrame) -> DataFrame:
+    return winners.select(*PAYMENT, F.lit(True).alias(MATCHED), *IDENTITY_ATTRIBUTES)

@@ -4,17 +4,70 @@ A warehouse row has 438 columns: the 393 transaction columns other than the labe
 split, ``has_identity``, the 40 identity attributes, ``hour_slot`` and ``day_index``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paykiln.functions.relative_time import day_index, hour_slot
-from paykiln.functions.sql_text import quoted
-from paykiln.layout import IDENTITY_TYPES, LABEL, MATCHED, PAYMENT, SPLIT, TRANSACTION_TYPES
+from paykiln.functions.sql_text import array_sql, quoted
+from paykiln.layout import (
+    IDENTITY_ATTRIBUTES,
+    IDENTITY_TYPES,
+    KEY,
+    LABEL,
+    MATCH_FLAG_TYPES,
+    MATCHED,
+    NUMBERED_IDENTITY_TYPES,
+    OPAQUE_TYPES,
+    PAYMENT,
+    SPLIT,
+    SPLITS,
+    TEST,
+    TRANSACTION,
+    TRANSACTION_TYPES,
+    declared_types,
+)
 from paykiln.operators.headers import repair_columns, require_identity_names
-from paykiln.operators.joins import left_enrich
+from paykiln.operators.joins import JoinPlan, key_counts, lanes_of_hot_keys, left_enrich
+from paykiln.operators.key_ranges import KeyRanges
 from paykiln.operators.narrowing import cast_columns
 from paykiln.operators.stacking import stack_splits
+from paykiln.session import cached
+
+WAREHOUSE_COLUMNS = (
+    *declared_types(TEST, TRANSACTION),
+    *(LABEL, SPLIT, MATCHED),
+    *IDENTITY_ATTRIBUTES,
+    *("hour_slot", "day_index"),
+)
+
+# Rows per range of keys, and so per stored file. While cores are idle, ranges are made smaller.
+ROWS_PER_RANGE = 500_000
+MIN_ROWS_PER_RANGE = 2_000
+
+
+@dataclass(frozen=True)
+class KeyCensus:
+    """The transaction rows of each split, and how to join them and lay them out."""
+
+    rows_per_split: dict[str, int]
+    plan: JoinPlan
+
+
+def count_keys(transactions: DataFrame, identity: DataFrame | None = None) -> KeyCensus:
+    """Count the rows, find the hot keys and choose the ranges, from one pass over the keys."""
+    facts, side = (
+        table.select(SPLIT, F.col(KEY).try_cast("bigint"))
+        for table in (transactions, transactions.limit(0) if identity is None else identity)
+    )
+    with cached(key_counts(facts, side, PAYMENT)) as counts:
+        rows = dict.fromkeys(SPLITS, 0) | dict(counts.groupBy(SPLIT).sum("fact_rows").collect())
+        total, cores = sum(rows.values()), counts.sparkSession.sparkContext.defaultParallelism
+        ranges = max(total // ROWS_PER_RANGE + 1, min(total // MIN_ROWS_PER_RANGE, cores))
+        plan = JoinPlan(lanes_of_hot_keys(counts, PAYMENT), KeyRanges.of(counts, PAYMENT, ranges))
+    return KeyCensus(rows, plan)
 
 
 def align_label(transactions: DataFrame) -> DataFrame:
@@ -48,7 +101,7 @@ def warehouse_rows(
     transactions: DataFrame,
     identity: DataFrame,
     scope: Sequence[str] = (),
-    identity_is_small: bool = False,
+    plan: JoinPlan | None = None,
 ) -> DataFrame:
     """Join typed, split-tagged transactions to their identity records.
 
@@ -56,10 +109,36 @@ def warehouse_rows(
     per matching record, and nothing is deduplicated: the gates are there to notice that.
     """
     facts, keys = align_label(transactions), [*scope, *PAYMENT]
-    joined = left_enrich(facts, identity, keys, MATCHED, side_is_small=identity_is_small)
-    return with_relative_time(joined)
+    return with_relative_time(left_enrich(facts, identity, keys, MATCHED, plan=plan))
 
 
 def warehouse_rows_from_loose(transactions: DataFrame, identity: DataFrame) -> DataFrame:
-    """:func:`warehouse_rows` for tables whose values fit the declared types but are held wider."""
-    return cast_columns(warehouse_rows(transactions, identity), TRANSACTION_TYPES | IDENTITY_TYPES)
+    """Warehouse rows by split and key range, from tables that hold their values in wider types."""
+    rows = warehouse_rows(transactions, identity, plan=count_keys(transactions, identity).plan)
+    return cast_columns(rows, TRANSACTION_TYPES | IDENTITY_TYPES)
+
+
+def _of_type(types: Mapping[str, str], *wanted: str) -> list[str]:
+    return [name for name in types if types[name] in wanted]
+
+
+def pack_families(rows: DataFrame) -> DataFrame:
+    """Warehouse rows with each numbered family of columns as one array, for people to read.
+
+    An array stands where its first column stood.
+    """
+    numbers = "UTINYINT", "SMALLINT", "INTEGER", "DOUBLE"
+    families: dict[str, tuple[str, Iterable[str]]] = {
+        "c_values": ("smallint", [f"C{number}" for number in range(1, 15)]),
+        "d_values": ("double", [f"D{number}" for number in range(1, 16)]),
+        "m_flags": ("boolean", _of_type(MATCH_FLAG_TYPES, "BOOLEAN")),
+        "v_values": ("double", OPAQUE_TYPES),
+        "id_numbers": ("double", _of_type(NUMBERED_IDENTITY_TYPES, *numbers)),
+        "id_texts": ("string", _of_type(NUMBERED_IDENTITY_TYPES, "VARCHAR")),
+        "id_flags": ("boolean", _of_type(NUMBERED_IDENTITY_TYPES, "BOOLEAN")),
+    }
+    shown = {name: quoted(name) for name in rows.columns}
+    for family, (element, names) in families.items():
+        array = array_sql(f"CAST({name} AS {element})" for name in names)
+        shown |= dict.fromkeys(names, f"{array} AS {family}")
+    return rows.selectExpr(*dict.fromkeys(shown.values()))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from paykiln.layout import IDENTITY, KEY, KIND, LABEL, MATCHED, PAYMENT, SPLIT, SPLITS
 from paykiln.operators.profile import filled_counts
 from paykiln.operators.stacking import totals_by_split
+from paykiln.storage.scratch import materialize
 
 
-def _keys_of_both(transactions: DataFrame, identity: DataFrame) -> DataFrame:
-    return transactions.select(*PAYMENT, F.lit(True).alias("is_payment")).union(
-        identity.select(*PAYMENT, F.lit(False))
-    )
+def _keys_of_both(transactions: DataFrame, identity: DataFrame, *carry: str) -> DataFrame:
+    payments = transactions.select(*PAYMENT, *carry, F.lit(True).alias("is_payment"))
+    records = identity.select(*PAYMENT, F.lit(False).alias("is_payment"))
+    return payments.unionByName(records, allowMissingColumns=True)
 
 
 def _rows_of_both() -> list[Column]:
@@ -36,9 +37,33 @@ def source_coverage(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     )
 
 
+def _join_sizes(payments: Column, records: Column) -> tuple[Column, Column]:
+    """The rows and the matched rows that the left join makes of a key with so many of each."""
+    return payments * F.greatest(records, F.lit(1)), payments * records
+
+
+def built_row_counts(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+    """``row_count``, ``labelled_rows`` and ``matched_rows`` that a build would have per split."""
+    rows, matched = _join_sizes(F.col("txn_rows"), F.col("identity_rows"))
+    labelled, _ = _join_sizes(F.col("labels"), F.col("identity_rows"))
+    return (
+        _keys_of_both(transactions, identity, LABEL)
+        .groupBy(*PAYMENT)
+        .agg(*_rows_of_both(), F.count(LABEL).alias("labels"))
+        .where("txn_rows > 0")
+        .groupBy(SPLIT)
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(labelled).alias("labelled_rows"),
+            F.sum(matched).alias("matched_rows"),
+        )
+    )
+
+
 def identity_coverage(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """The coverage that the row counts suggest beside the one the join gives, per split and all."""
     payments, records = F.col("txn_rows"), F.col("identity_rows")
+    joined, matched = _join_sizes(payments, records)
     per_split = (
         _keys_of_both(transactions, identity)
         .groupBy(*PAYMENT)
@@ -47,8 +72,8 @@ def identity_coverage(transactions: DataFrame, identity: DataFrame) -> DataFrame
         .agg(
             F.sum(payments).alias("txn_rows"),
             F.sum(records).alias("identity_rows"),
-            F.sum(payments * F.greatest(records, F.lit(1))).alias("joined_rows"),
-            F.sum(payments * records).alias("matched_rows"),
+            F.sum(joined).alias("joined_rows"),
+            F.sum(matched).alias("matched_rows"),
         )
     )
     return totals_by_split(per_split).select(
@@ -63,12 +88,11 @@ def identity_coverage(transactions: DataFrame, identity: DataFrame) -> DataFrame
 
 
 def suspicious_keys(transactions: DataFrame, identity: DataFrame) -> DataFrame:
-    """Keys that repeat, lack a transaction, or also name a transaction of the other split."""
-    versions = identity.groupBy(*identity.columns).agg(F.count("*").alias("records"))
-    entries = transactions.select(*PAYMENT, F.lit(0).alias("records")).union(
-        versions.select(*PAYMENT, "records")
-    )
-    is_payment = F.col("records") == 0
+    """Keys that repeat, lack a transaction, or also name a transaction of the other split.
+
+    Keys are counted first. Whole identity rows are compared only for the keys that have several.
+    """
+    is_payment = F.col("is_payment")
 
     def findings(split: str) -> Column:
         own = F.col(SPLIT) == split
@@ -76,17 +100,27 @@ def suspicious_keys(transactions: DataFrame, identity: DataFrame) -> DataFrame:
             F.lit(split).alias(SPLIT),
             F.col(KEY),
             F.count_if(own & is_payment).alias("txn_rows"),
-            F.sum(F.when(own, F.col("records")).otherwise(0)).alias("identity_rows"),
-            F.count_if(own & ~is_payment).alias("identity_versions"),
+            F.count_if(own & ~is_payment).alias("identity_rows"),
             F.bool_or(~own & is_payment).alias("in_other_split"),
         )
 
-    return (
-        entries.groupBy(KEY)
+    suspects = materialize(
+        _keys_of_both(transactions, identity)
+        .groupBy(KEY)
         .agg(F.array(*map(findings, SPLITS)).alias("findings"))
         .select(F.inline("findings"))
         .where("txn_rows + identity_rows > 0")
-        .where("txn_rows != 1 OR identity_rows > 1 OR in_other_split")
+        .where("txn_rows != 1 OR identity_rows > 1 OR in_other_split"),
+        "suspicious-keys",
+    )
+    repeated = identity.join(suspects.where("identity_rows > 1"), list(PAYMENT), "left_semi")
+    versions = repeated.distinct().groupBy(*PAYMENT).count()
+    return suspects.join(versions, list(PAYMENT), "left").select(
+        *PAYMENT,
+        "txn_rows",
+        "identity_rows",
+        F.coalesce("count", "identity_rows").alias("identity_versions"),
+        "in_other_split",
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paykiln.layout import KIND
 from paykiln.operators.cells import NUMERIC, Cells, Tables, numeric_cells, stored_types, text_cells
-from paykiln.operators.joins import look_up
+from paykiln.operators.joins import look_up_in_lanes
+from paykiln.storage.scratch import materialize
 
 
 def cells_of_every_column(tables: Tables) -> tuple[Cells, Cells]:
@@ -86,12 +87,14 @@ def spelling_variants(tables: Tables) -> DataFrame:
     ``usual_text`` is the most frequent such spelling in the column, the smallest on ties.
     """
     cells = text_cells(tables)
-    counts = value_counts(cells).withColumn("folded", F.lower(F.trim("value")))
+    folded = F.lower(F.trim("value"))
+    counts = materialize(value_counts(cells).withColumn("folded", folded), "spellings")
     usual = counts.groupBy("column_id", "folded").agg(
         F.min_by("value", F.struct(-F.col("row_count"), "value")).alias("usual_text"),
         F.max("row_count").alias("usual_rows"),
     )
-    variants = look_up(counts, usual, ["column_id", "folded"], "inner").where("value != usual_text")
+    compared = look_up_in_lanes(counts, usual, ["column_id", "folded"], "inner", spread_by="value")
+    variants = compared.where("value != usual_text")
     return cells.named(variants.withColumnRenamed("value", "value_text"), "inner").select(
         KIND, "column_name", "value_text", "row_count", "usual_text", "usual_rows"
     )

@@ -5,19 +5,20 @@ shared work folder, so plans stay short and a lost executor costs at most one pa
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paykiln.operators.joins import look_up, look_up_in_lanes
+from paykiln.operators.joins import look_up_in_lanes
 from paykiln.operators.stacking import union_all
-from paykiln.storage.scratch import materialize
+from paykiln.storage.scratch import materialize, passing_states
 
 # A task looks at this many Arrow batches of edges at a time: a million edges by default.
 BATCHES_PER_BLOCK = 100
+EDGES_PER_TASK = 1_000_000
 
 
 def _leaders_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,6 +38,20 @@ def _leaders_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
 
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``leader`` of lowest rank that some task can reach from it."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    return (
+        edges.select("a", "b", rank("a"), rank("b"))
+        .mapInArrow(_leaders_in_blocks, "node bigint, leader bigint")
+        .groupBy("node")
+        .agg(F.min_by("leader", rank("leader")).alias("leader"))
+    )
+
+
 def _follow(pairs: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in one of two columns by their leaders, where ``merges`` gives them one.
 
@@ -57,23 +72,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor however its edges are partitioned, so even a long chain takes logarithmically many
     passes (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via local contractions").
     """
-    edges = materialize(edges.select("a", "b").where("a != b"), "edges")
     history = []
-    for step in count():
-        ranks = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
-        merges = materialize(
-            edges.select("a", "b", *ranks)
-            .mapInArrow(_leaders_in_blocks, "node bigint, leader bigint")
-            .groupBy("node")
-            .agg(F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader")),
-            "merges",
-        )
-        history.append(merges)
-        remaining = _follow(_follow(edges, "a", merges), "b", merges).where("a != b")
-        undirected = remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(undirected.distinct(), "edges")
-        if edges.isEmpty():
-            break
+    with passing_states("edges") as advance:
+        edges = advance(edges.select("a", "b").where("a != b"))
+        while (size := edges.count()) or not history:
+            # The more edges a task sees, the more it merges, so a shrunken graph gets fewer tasks.
+            merges = _merges(edges.coalesce(size // EDGES_PER_TASK + 1), seed=len(history))
+            history.append(materialize(merges, "merges"))
+            half_moved = _follow(edges, "a", history[-1]).distinct()
+            remaining = _follow(half_moved, "b", history[-1]).where("a != b")
+            undirected = remaining.select(F.least("a", "b"), F.greatest("a", "b"))
+            edges = advance(undirected.toDF("a", "b").distinct())
 
     # Later passes are smaller, so resolving from the last to the first joins each table once.
     resolved = history.pop()
@@ -87,27 +96,28 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``hops`` to the nearest ``source``, the smallest on ties, for every reachable ``node``.
 
     ``links`` ties each ``node`` to a ``hub``, and one hop joins two nodes that share a hub. The
-    search goes through the hubs, so the nodes of a large hub are never paired with each other.
+    search goes through the hubs, so the nodes of a large hub are never paired with each other. A
+    hub is crossed once, so every hop reads fewer links than the one before.
     """
-    shared_hubs = links.groupBy("hub").count().where("count > 1")
-    links = materialize(look_up(links, shared_hubs, ["hub"], "left_semi"), "shared-links")
     frontier = materialize(
         sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")), "frontier"
     )
     levels = [frontier]
-    while not frontier.isEmpty():
-        hubs = links.join(frontier, "node").groupBy("hub").agg(F.min("source").alias("source"))
-        # With its size known, a small set of hubs goes to the links and spares them a shuffle.
-        offers = links.join(materialize(hubs, "hubs"), "hub").select(
-            "node", F.lit(len(levels)).alias("hops"), "source"
-        )
-        # A neighbour of the frontier is either new or on one of the last two levels.
-        frontier = materialize(
-            union_all([offers, *levels[-2:]])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == len(levels)),
-            "frontier",
-        )
-        levels.append(frontier)
+    with passing_states("links") as advance:
+        shared_hubs = links.groupBy("hub").count().where("count > 1")
+        links = advance(look_up_in_lanes(links, shared_hubs, ["hub"], "left_semi", "node"))
+        while not frontier.isEmpty():
+            entered = look_up_in_lanes(links, frontier, ["node"], "inner", spread_by="hub")
+            hubs = entered.groupBy("hub").agg(F.min("source").alias("source"))
+            marked = advance(look_up_in_lanes(links, hubs, ["hub"], "left", spread_by="node"))
+            links = marked.where("source IS NULL").drop("source")
+            # Earlier levels have no links left, so a node on these hubs is new or on the frontier.
+            frontier = materialize(
+                marked.where("source IS NOT NULL")
+                .groupBy("node")
+                .agg(F.lit(len(levels)).alias("hops"), F.min("source").alias("source"))
+                .join(frontier, "node", "left_anti"),
+                "frontier",
+            )
+            levels.append(frontier)
     return union_all(levels)

@@ -1,12 +1,14 @@
 """Joins and deduplication that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paykiln.functions.sql_text import quoted
 from paykiln.operators.constants import constant_table
+from paykiln.operators.key_ranges import KeyRanges
 from paykiln.session import shuffle_partitions
 
 # A key with more rows than this on either side of a join is spread over several lanes.
@@ -17,16 +19,6 @@ MAX_LANES = 50_000
 MAX_SPREAD_KEYS = 1_000
 
 
-def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows to a table that was aggregated on the join keys.
-
-    Adaptive execution splits a hot join partition only if both sides come straight from a
-    shuffle, and an aggregate that is already partitioned by the keys does not. Shuffling the
-    small side once more buys that split for the large side.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
-
-
 def lane_of(rows: DataFrame, spread_by: Column | str) -> Column:
     """One of as many lanes as there are shuffle partitions, by the hash of a column."""
     return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
@@ -71,13 +63,50 @@ def within_range_of(rows: DataFrame, probe: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(F.lit(low), F.lit(high)))
 
 
+@dataclass(frozen=True)
+class JoinPlan:
+    """What a pass over the keys of a join found: the hot ones, and any ranges to deal them into."""
+
+    lanes: DataFrame | None
+    ranges: KeyRanges | None = None
+
+
+def key_counts(facts: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``fact_rows`` and ``side_rows`` of every key."""
+    is_fact = F.col("_is_fact")
+    return (
+        facts.select(*keys, F.lit(True).alias("_is_fact"))
+        .union(side.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(F.count_if(is_fact).alias("fact_rows"), F.count_if(~is_fact).alias("side_rows"))
+    )
+
+
+def lanes_of_hot_keys(
+    counts: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame | None:
+    """How many lanes each hot key needs for its facts and its side rows; None without any."""
+
+    def lanes_for(side: str) -> Column:
+        lanes = F.floor(F.col(f"{side}_rows") / rows_per_lane) + 1
+        return F.least(lanes, F.lit(MAX_LANES)).alias(f"_{side}_lanes")
+
+    hottest = (
+        counts.select(*keys, lanes_for("fact"), lanes_for("side"))
+        .where("_fact_lanes > 1 OR _side_lanes > 1")
+        .orderBy(F.desc(F.col("_fact_lanes") + F.col("_side_lanes")))
+    )
+    hot = hottest.take(MAX_SPREAD_KEYS)
+    return constant_table(counts.sparkSession, hot, hottest.schema.toDDL()) if hot else None
+
+
 def left_enrich(
     facts: DataFrame,
     side: DataFrame,
     keys: Sequence[str],
     flag: str,
     rows_per_lane: int = ROWS_PER_LANE,
-    side_is_small: bool = False,
+    plan: JoinPlan | None = None,
 ) -> DataFrame:
     """Left-join ``side`` to ``facts`` without dropping or merging any repeated row.
 
@@ -88,16 +117,16 @@ def left_enrich(
     enough here: it cannot split the right side of an outer join, and it goes by compressed size,
     in which a million copies of one row look small.
 
-    A caller that has measured ``side`` can pass ``side_is_small`` to have it broadcast instead.
+    A caller that has made that pass can hand over its ``plan``. If that has ranges, each partition
+    of the result is one range of keys in order, at no more than the join's own shuffle.
     """
+    plan = plan or JoinPlan(lanes_of_hot_keys(key_counts(facts, side, keys), keys, rows_per_lane))
     attributes = [name for name in side.columns if name not in keys]
     marked = side.select("*", F.lit(True).alias("_matched"))
-    if side_is_small:
-        joined = facts.join(F.broadcast(marked), list(keys), "left")
-    elif (lanes := _lanes_of_hot_keys(facts, side, keys, rows_per_lane)) is not None:
-        joined = _salted_left_join(facts, marked, list(keys), lanes)
+    if plan.lanes is None:
+        joined = _left_join(facts, marked, list(keys), plan.ranges)
     else:
-        joined = facts.join(marked, list(keys), "left")
+        joined = _salted_left_join(facts, marked, list(keys), plan)
     return joined.selectExpr(
         *map(quoted, facts.columns),
         f"_matched IS NOT NULL AS {quoted(flag)}",
@@ -105,29 +134,35 @@ def left_enrich(
     )
 
 
-def _lanes_of_hot_keys(
-    facts: DataFrame, side: DataFrame, keys: Sequence[str], rows_per_lane: int
-) -> DataFrame | None:
-    """How many lanes each hot key needs for its facts and its side rows; None without any."""
-
-    def lanes_for(rows: Column) -> Column:
-        return F.least(F.floor(F.count_if(rows) / rows_per_lane) + 1, F.lit(MAX_LANES))
+def _left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    ranges: KeyRanges | None,
+    lanes: Sequence[str] = (),
+) -> DataFrame:
+    """Join on keys and lanes, within ranges if there are any.
 
-    is_fact = F.col("_is_fact")
-    hottest = (
-        facts.select(*keys, F.lit(True).alias("_is_fact"))
-        .union(side.select(*keys, F.lit(False)))
-        .groupBy(*keys)
-        .agg(lanes_for(is_fact).alias("_fact_lanes"), lanes_for(~is_fact).alias("_side_lanes"))
-        .where("_fact_lanes > 1 OR _side_lanes > 1")
-        .orderBy(F.desc(F.col("_fact_lanes") + F.col("_side_lanes")))
+    Every key has its lane 0 in its range. The further lanes of hot keys are dealt over as many
+    partitions again, behind the ranges.
+    """
+    if ranges is None:
+        return left.join(right, [*keys, *lanes], "left")
+    partitions, number = len(ranges), ranges.number()
+    if lanes:
+        overflow = partitions + F.pmod(F.hash(number, *lanes), F.lit(partitions))
+        number = F.when(F.greatest(*lanes) > 0, overflow).otherwise(number)
+        partitions *= 2
+    left, right = (
+        rows.withColumn("_range", number).repartitionById(partitions, "_range")
+        for rows in (left, right)
     )
-    hot = hottest.take(MAX_SPREAD_KEYS)
-    return constant_table(facts.sparkSession, hot, hottest.schema.toDDL()) if hot else None
+    ordered = ["_range", *keys, *lanes]
+    return left.join(right, ordered, "left").sortWithinPartitions(*ordered)
 
 
 def _salted_left_join(
-    facts: DataFrame, side: DataFrame, keys: list[str], lanes: DataFrame
+    facts: DataFrame, side: DataFrame, keys: list[str], plan: JoinPlan
 ) -> DataFrame:
     """Put each row into one lane of its own side and into every lane of the other.
 
@@ -141,7 +176,7 @@ def _salted_left_join(
         return (
             rows.select(*keys, F.struct("*").alias(f"_{own}"))
             .withColumn("_partition", F.spark_partition_id())
-            .join(F.broadcast(lanes), keys, "left")
+            .join(F.broadcast(plan.lanes), keys, "left")
             .select(
                 "*",
                 (F.col("_partition") % own_lanes).alias(f"_{own}_lane"),
@@ -150,7 +185,8 @@ def _salted_left_join(
         )
 
     right = salted(side, "side", "fact").drop("_partition", "_fact_lanes", "_side_lanes")
-    joined = salted(facts, "fact", "side").join(right, [*keys, "_fact_lane", "_side_lane"], "left")
+    left = salted(facts, "fact", "side")
+    joined = _left_join(left, right, keys, plan.ranges, ["_fact_lane", "_side_lane"])
     # A key with several side lanes has matches, so an empty lane must not add an unmatched row.
     return joined.where("_side IS NOT NULL OR coalesce(_side_lanes, 1) = 1").selectExpr(
         "_fact.*", *(f"_side.{quoted(name)}" for name in side.columns if name not in keys)

@@ -5,20 +5,20 @@
 a few bytes of facts about its file, so a large file is spread over tasks like any other rows.
 """
 
-from collections.abc import Iterable
-from itertools import starmap
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paykiln.functions.csv_text import as_int64, field_fault, is_plain_line, split_fields
+from paykiln.functions.csv_text import as_int64, field_at, is_plain_line, line_misfits, split_fields
 from paykiln.functions.evaluation import let, pinned
-from paykiln.functions.logical_types import SHORT_INTEGERS, cast_sql
+from paykiln.functions.logical_types import ALL_NULL, SHORT_INTEGERS, cast_sql
 from paykiln.functions.measures import sums
 from paykiln.functions.sql_text import array_sql, quoted, text_array
 from paykiln.layout import (
     IDENTITY,
     IDENTITY_TYPES,
+    KEY,
     KIND,
     LABEL,
     SPLIT,
@@ -99,18 +99,7 @@ def _misfits() -> Column:
         types = types.when(in_split, text_array(declared.values()))
         is_plain = is_plain.when(in_split, is_plain_line(line, declared.values()))
 
-    def fault(cell: Column) -> Column:
-        return field_fault(cell["value"], cell["declared_type"])
-
-    def examine(fields: Column) -> Column:
-        cells = F.arrays_zip(
-            names.alias("column_name"), types.alias("declared_type"), fields.alias("value")
-        ).cast("array<struct<column_name: string, declared_type: string, value: string>>")
-        faulty = F.filter(cells, lambda cell: fault(cell).isNotNull())
-        misfits = F.transform(faulty, lambda cell: cell.withField("fault", fault(cell)))
-        return F.when(F.size(fields) == F.size(types), misfits)
-
-    examined = let(split_fields(line), examine)
+    examined = line_misfits(line, names, types)
     return F.when(F.col("sound"), F.when(is_plain, F.array()).otherwise(examined))
 
 
@@ -139,35 +128,57 @@ def declared_fields(kind: str) -> Column:
 
 def line_key() -> Column:
     """The numeric key of a good line of either kind, without converting its other fields."""
-    first_field = F.btrim(F.substring_index("line_text", ",", 1), F.lit('"'))
+    first_field = field_at(F.col("line_text"), 0)
     text = F.when(F.col(KIND) == IDENTITY, declared_fields(IDENTITY)[0]).otherwise(first_field)
     key = let(text, lambda digits: F.when(digits != "", as_int64(digits)))
     return F.when(F.col("reason").isNull(), key)
 
 
-def typed_rows(checked: DataFrame, kind: str, *carry: str) -> DataFrame:
-    """The good lines of one kind under their declared types, after the ``carry`` columns."""
-    types = declared_types(TRAIN, kind)
+def keyed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The good lines that have a key, with that key but otherwise unconverted."""
+    keyed = check_lines(files, lines).withColumn(KEY, line_key())
+    return keyed.where(F.col(KEY).isNotNull()).drop("sound", "misfits")
+
+
+def typed_fields(
+    rows: DataFrame,
+    fields: Column,
+    names: Sequence[str],
+    types: Mapping[str, str],
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The ``carry`` columns, and those of ``types`` out of an array of texts that fit them.
+
+    ``names`` tells which column stands at each place of the array.
+    """
     # Most fields are parsed in one loop, which leaves little code to generate per column.
-    as_double = [declared in (*SHORT_INTEGERS, "DOUBLE") for declared in types.values()]
+    as_double = [types.get(name) in (*SHORT_INTEGERS, "DOUBLE") for name in names]
     doubles = F.zip_with(
-        "fields",
+        "_fields",
         F.expr(array_sql(map(str, as_double))),
         lambda text, wanted: F.when(wanted & (text != ""), text.cast("double")),
     )
 
-    def column(place: int, name: str) -> str:
-        array, held_as = ("doubles", "double") if as_double[place] else ("fields", "string")
-        return f"{cast_sql(f'get({array}, {place})', held_as, types[name])} AS {quoted(name)}"
+    def value(name: str) -> str:
+        if types[name] == ALL_NULL:
+            return "CAST(NULL AS smallint)"
+        place = names.index(name)
+        array, held_as = ("_doubles", "double") if as_double[place] else ("_fields", "string")
+        return cast_sql(f"get({array}, {place})", held_as, types[name])
 
     return (
-        good_lines(checked, kind)
-        .select(*carry, pinned(declared_fields(kind)).alias("fields"))
-        .withColumn("doubles", doubles)
-        .selectExpr(*carry, *starmap(column, enumerate(types)))
+        rows.select(*carry, pinned(fields).alias("_fields"))
+        .withColumn("_doubles", doubles)
+        .selectExpr(*carry, *(f"{value(name)} AS {quoted(name)}" for name in types))
     )
 
 
+def typed_rows(checked: DataFrame, kind: str, *carry: str) -> DataFrame:
+    """The good lines of one kind under their declared types, after the ``carry`` columns."""
+    types = declared_types(TRAIN, kind)
+    return typed_fields(good_lines(checked, kind), declared_fields(kind), list(types), types, carry)
+
+
 def refused_lines(checked: DataFrame) -> DataFrame:
     """The other lines with their text, the reason, and the leftmost field that misfits."""
     leftmost = F.get("misfits", 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paykiln.layout import CARD, DEVICE_MODEL, LABEL, PAYMENT, REGION
 from paykiln.operators.graph import connected_components, nearest_sources
-from paykiln.operators.joins import look_up
+from paykiln.operators.joins import look_up_in_lanes
 from paykiln.operators.stacking import union_all
 from paykiln.storage.scratch import materialize
 
@@ -52,7 +52,8 @@ def payer_groups(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     links = device_links(transactions, identity)
     # Tying each payer of a device to the smallest one connects them with one edge per link.
     anchors = links.groupBy("device").agg(F.min("payer").alias("anchor"))
-    edges = look_up(links, anchors, ["device"], "inner").select("payer", "anchor").toDF("a", "b")
+    tied = look_up_in_lanes(links, anchors, ["device"], "inner", spread_by="payer")
+    edges = tied.select("payer", "anchor").toDF("a", "b")
     components = connected_components(edges).withColumnRenamed("node", "payer")
 
     facts = [
@@ -79,7 +80,7 @@ def payer_groups(transactions: DataFrame, identity: DataFrame) -> DataFrame:
         F.sum("devices").alias("device_count"),
         F.count("fraud").alias("fraud_payers"),
     )
-    return look_up(payers, groups, ["component"], "inner").select(
+    return look_up_in_lanes(payers, groups, ["component"], "inner", spread_by="payer").select(
         *_payer_codes("payer"),
         *_payer_codes("smallest", "group_"),
         "payer_count",

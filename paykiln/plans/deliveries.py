@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paykiln.jobs import deliveries, profiles
-from paykiln.layout import IDENTITY, TRANSACTION
+from paykiln.jobs import deliveries, history, profiles
+from paykiln.layout import AMOUNT, IDENTITY, LABEL, OFFSET, PAYMENT, TRANSACTION
 from paykiln.operators import headers
 from paykiln.operators.corrections import resent_transactions
 from paykiln.operators.inference import delivered_file_types
@@ -94,3 +94,15 @@ def profile_update_from_deliveries(
         profiles.store_base_profile(store, SourceTables(spark, data_dir).pooled(TRANSACTION))
     profiles.update_profile(store, *_delivered(spark, data_dir))
     return profiles.type_changes(store.current())
+
+
+def transaction_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep every version of each transaction, and list them with the period in which each held."""
+    store = open_store(spark, output, "history")
+    if not store.current().has(history.VERSIONS):
+        history.start_history(store, SourceTables(spark, data_dir).transactions())
+    history.extend_history(store, *_delivered(spark, data_dir))
+    period = "version_no", "line_id", "valid_from", "valid_to"
+    return store.read(history.VERSIONS).select(*PAYMENT, *period, OFFSET, AMOUNT, LABEL)

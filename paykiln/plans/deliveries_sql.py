@@ -1,8 +1,23 @@
 """What the queries in ``deliveries`` return, in DuckDB's SQL."""
 
 from paykiln.functions.logical_types import SPARK_TYPES
-from paykiln.layout import IDENTITY_TYPES, KINDS, SPLITS, declared_types, file_name
-from paykiln.plans.common_sql import CELLS, INFERRED_TYPE, IS_BOOLEAN, IS_NUMBER, narrowest
+from paykiln.layout import (
+    IDENTITY_TYPES,
+    KINDS,
+    SPLITS,
+    TRANSACTION_TYPES,
+    declared_types,
+    file_name,
+)
+from paykiln.plans.common_sql import (
+    CELLS,
+    INFERRED_TYPE,
+    IS_BOOLEAN,
+    IS_NUMBER,
+    SOURCES,
+    declared,
+    narrowest,
+)
 
 _FIELD = """("(?:[^"]|"")*"|[^,"]*)"""
 
@@ -88,9 +103,21 @@ _IDENTITY_COLUMNS = ", ".join(
 
 GOOD_IDENTITY_LINES = f"""{CHECKED_LINES},
 identity_lines AS (
-    SELECT line_id, file_id, dataset_split, arrived_at, {_IDENTITY_COLUMNS}
+    SELECT line_id, file_id, delivery_id, dataset_split, arrived_at, {_IDENTITY_COLUMNS}
     FROM good_fields WHERE source_kind = 'identity' GROUP BY ALL)"""
 
+_TRANSACTION_COLUMNS = ", ".join(
+    f"try_cast(nullif(fields[{place}], '') AS {SPARK_TYPES[logical]}) AS {name}"
+    for place, (name, logical) in enumerate(TRANSACTION_TYPES.items(), start=1)
+)
+
+GOOD_LINES = f"""{GOOD_IDENTITY_LINES},
+transaction_lines AS (
+    SELECT line_id, delivery_id, dataset_split, arrived_at, {_TRANSACTION_COLUMNS}
+    FROM (SELECT *, if(dataset_split = 'train', parts, parts[:1] || [''] || parts[2:]) AS fields
+          FROM checked JOIN split_lines USING (line_id)
+          WHERE reason IS NULL AND source_kind = 'transaction'))"""
+
 HEADER_REPAIR = f"""WITH {_HEADERS}
 SELECT file_id, column_no, raw_name, column_name AS repaired_name,
        raw_name IS DISTINCT FROM column_name AS renamed
@@ -196,7 +223,7 @@ CSV_LINE_QUARANTINE = f"""WITH {CHECKED_LINES}
 SELECT line_id, file_id, reason, bad_column, bad_value FROM checked WHERE reason IS NOT NULL"""
 
 IDENTITY_CSV_SCAN = f"""WITH {GOOD_IDENTITY_LINES}
-SELECT * EXCLUDE arrived_at FROM identity_lines
+SELECT * EXCLUDE (delivery_id, arrived_at) FROM identity_lines
 WHERE file_id NOT IN (SELECT file_id FROM checked WHERE reason IS NOT NULL)"""
 
 DELIVERY_BUILD_VERDICTS = f"""WITH {CHECKED_LINES},
@@ -243,3 +270,19 @@ SELECT column_name, count(old_x) AS old_count, count(x) - count(old_x) AS new_co
        min(x) AS min_value, max(x) AS max_value, {narrowest("old_x")} AS old_type,
        {narrowest()} AS new_type, old_type != new_type AS changed
 FROM old_and_new GROUP BY column_name"""
+
+TRANSACTION_VERSION_HISTORY = f"""WITH {SOURCES}, {GOOD_LINES},
+states AS (
+    SELECT DISTINCT dataset_split, {declared(*TRANSACTION_TYPES)} FROM txn
+    UNION ALL BY NAME
+    SELECT * FROM transaction_lines WHERE TransactionID IS NOT NULL
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY dataset_split, TransactionID, arrived_at)),
+changes AS (
+    SELECT * FROM (SELECT *, row({", ".join(TRANSACTION_TYPES)}) AS state FROM states)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (
+        PARTITION BY dataset_split, TransactionID ORDER BY arrived_at NULLS FIRST))
+SELECT dataset_split, TransactionID, (row_number() OVER in_order)::INT AS version_no, line_id,
+       arrived_at AS valid_from, lead(arrived_at) OVER in_order AS valid_to,
+       TransactionDT, TransactionAmt, isFraud
+FROM changes
+WINDOW in_order AS (PARTITION BY dataset_split, TransactionID ORDER BY arrived_at NULLS FIRST)"""

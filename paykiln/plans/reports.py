@@ -16,7 +16,7 @@ from paykiln.layout import (
     TRAIN,
     TRANSACTION,
 )
-from paykiln.operators import cards, fraud_rates, links, sketches, timeline
+from paykiln.operators import cards, fraud_rates, known_fraud, links, sketches, timeline
 from paykiln.session import on_all_cores
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import open_store
@@ -127,3 +127,8 @@ def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared devices lie between each payer and the nearest one with known fraud."""
     tables = SourceTables(spark, data_dir)
     return links.distance_to_fraud(tables.transactions(), tables.identity())
+
+
+def known_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud rates of each payment's card, region and mail domain, as known when it was made."""
+    return known_fraud.known_fraud_rates(SourceTables(spark, data_dir).transactions())

@@ -153,3 +153,18 @@ reach(payer, hops, origin) USING KEY (payer) AS (
 SELECT payer[1]::BIGINT AS card1, payer[2] AS addr1, hops, origin[1]::BIGINT AS source_card1,
        origin[2] AS source_addr1
 FROM payers LEFT JOIN reach USING (payer)"""
+
+_KNOWN_FIGURES = ", ".join(
+    f"""CASE WHEN {column} IS NOT NULL AND day IS NOT NULL THEN (
+        SELECT {figure} FROM dated earlier
+        WHERE earlier.{column} = dated.{column} AND earlier.day <= dated.day - 31)
+    END AS {trait}_{suffix}"""
+    for trait, column in (("card", "card1"), ("region", "addr1"), ("domain", "P_emaildomain"))
+    for suffix, figure in (("known", "count(isFraud)"), ("rate", "avg((isFraud = 1)::INT)"))
+)
+
+KNOWN_FRAUD_HISTORY = f"""WITH {SOURCES},
+dated AS (
+    SELECT DISTINCT dataset_split, TransactionID, card1, addr1, P_emaildomain, isFraud, {DAY} AS day
+    FROM txn)
+SELECT dataset_split, TransactionID, {_KNOWN_FIGURES} FROM dated"""

@@ -54,7 +54,7 @@ def stream_identity_join(
     transactions = streams.transactions().select(*PAYMENT, OFFSET, AMOUNT)
     identity = streams.identity().select(*PAYMENT, DEVICE_CLASS, DEVICE_MODEL, "id_31")
     identity_join.start_identity_join(store, transactions, identity).awaitTermination()
-    return identity_join.joined_rows(store)
+    return store.read(identity_join.JOINED)
 
 
 def stream_hourly_fraud_counts(

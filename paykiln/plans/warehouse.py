@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paykiln.functions import relative_time
-from paykiln.jobs.late_identity import applied_records, late_records, merge_late_identity
+from paykiln.jobs import late_identity, late_transactions, views
+from paykiln.jobs.merges import with_applied_line
 from paykiln.jobs.warehouse import TABLE, summarize
 from paykiln.layout import (
     IDENTITY,
     IDENTITY_ATTRIBUTES,
     KINDS,
-    LABEL,
     MATCHED,
     OFFSET,
     PAYMENT,
@@ -24,25 +24,29 @@ from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import Store, open_store
 
 
-def _warehouse_rows(tables: SourceTables) -> DataFrame:
-    transactions = on_all_cores(tables.transactions())
-    return assemble.warehouse_rows_from_loose(transactions, tables.identity())
-
-
-def _joined_keys(tables: SourceTables) -> DataFrame:
-    """Split, key, label and match flag of the warehouse rows, without planning the rest."""
-    transactions = tables.transactions().select(*PAYMENT, LABEL)
-    return joins.left_enrich(transactions, tables.identity().select(*PAYMENT), PAYMENT, MATCHED)
+def _built_row_counts(tables: SourceTables) -> DataFrame:
+    return audits.built_row_counts(tables.transactions(), tables.identity())
 
 
 def _stored_warehouse(tables: SourceTables, output: str | None) -> Store:
     store = open_store(tables.spark, output, "warehouse")
+    rows = assemble.warehouse_rows_from_loose(tables.transactions(), tables.identity())
     with store.draft(from_scratch=True) as draft:
-        draft.replace(TABLE, _warehouse_rows(tables))
+        draft.replace(TABLE, rows)
         draft.publish()
     return store
 
 
+def _opened_warehouse(tables: SourceTables, output: str | None) -> Store:
+    """The store as it is if it has a warehouse, and otherwise after building one."""
+    store = open_store(tables.spark, output, "warehouse")
+    return store if store.current().has(TABLE) else _stored_warehouse(tables, store.root)
+
+
+def _delivered(tables: SourceTables) -> tuple[DataFrame, DataFrame]:
+    return tables.delivery_files(), on_all_cores(tables.delivery_lines())
+
+
 def _source_expectation(tables: SourceTables) -> gates.Expectation:
     return gates.Expectation(*(tables.export(split, TRANSACTION).count() for split in SPLITS))
 
@@ -60,7 +64,9 @@ def tag_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an identity record matched, for every row of the identity join."""
-    return _joined_keys(SourceTables(spark, data_dir)).drop(LABEL)
+    tables = SourceTables(spark, data_dir)
+    keys = (table.select(*PAYMENT) for table in (tables.transactions(), tables.identity()))
+    return joins.left_enrich(*keys, PAYMENT, MATCHED)
 
 
 def left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,22 +118,23 @@ def table_summary(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse rows per split."""
-    rows = _joined_keys(SourceTables(spark, data_dir))
-    return rows.groupBy(SPLIT).agg(F.count("*").alias("row_count"))
+    return _built_row_counts(SourceTables(spark, data_dir)).select(SPLIT, "row_count")
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse rows in total, with a known label, and with an unknown one."""
-    return _joined_keys(SourceTables(spark, data_dir)).agg(
-        F.count("*").alias("row_count"),
-        F.count(LABEL).alias("labelled_rows"),
-        F.count_if(F.col(LABEL).isNull()).alias("unlabelled_rows"),
+    rows, labelled = gates.total("row_count"), gates.total("labelled_rows")
+    return _built_row_counts(SourceTables(spark, data_dir)).agg(
+        rows.alias("row_count"),
+        labelled.alias("labelled_rows"),
+        (rows - labelled).alias("unlabelled_rows"),
     )
 
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of warehouse rows that have an identity record."""
-    return _joined_keys(SourceTables(spark, data_dir)).agg(gates.match_coverage().alias("coverage"))
+    counts = _built_row_counts(SourceTables(spark, data_dir))
+    return counts.agg(gates.match_coverage().alias("coverage"))
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +166,7 @@ def warehouse_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the rows of a build against the source tables' counts and those of the full export."""
     tables = SourceTables(spark, data_dir)
     expectations = {"source": _source_expectation(tables), "preset": gates.FULL_EXPORT}
-    return gates.check_warehouse(_joined_keys(tables), expectations)
+    return gates.check_counts(_built_row_counts(tables), expectations)
 
 
 def warehouse_reconciliation(
@@ -177,12 +184,46 @@ def late_identity_merge(spark: SparkSession, data_dir: str, output: str | None =
     Returns every stored row's identity columns, with the ``line_id`` of the record that won.
     """
     tables = SourceTables(spark, data_dir)
-    store = open_store(spark, output, "warehouse")
-    if not store.current().has(TABLE):
-        _stored_warehouse(tables, store.root)
-    merge_late_identity(store, late_records(tables.delivery_files(), tables.delivery_lines()))
+    store = _opened_warehouse(tables, output)
+    late_identity.merge_late_identity(store, late_identity.late_records(*_delivered(tables)))
+    merged = store.current()
+    rows = merged.read(TABLE).select(*PAYMENT, MATCHED, *IDENTITY_ATTRIBUTES)
+    return with_applied_line(rows, merged, late_identity.APPLIED)
+
+
+def transaction_correction_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Apply re-sent transactions to the stored table, building it first if need be.
+
+    Returns every stored row, its column families as arrays, with the ``line_id`` that won.
+    """
+    tables = SourceTables(spark, data_dir)
+    store = _opened_warehouse(tables, output)
+    late_transactions.merge_corrections(store, *_delivered(tables))
     merged = store.current()
-    shown = (*PAYMENT, MATCHED, *IDENTITY_ATTRIBUTES)
-    stored = merged.read(TABLE).select(*shown)
-    rows = joins.look_up(stored, applied_records(merged), PAYMENT, "left")
-    return rows.select(*shown, "applied.line_id")
+    rows = assemble.pack_families(merged.read(TABLE))
+    return with_applied_line(rows, merged, late_transactions.CORRECTIONS)
+
+
+def new_transaction_append(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Add the delivered transactions that the stored table lacks, building it first if need be.
+
+    Returns every stored row, its column families as arrays, with the lines an added one came from.
+    """
+    tables = SourceTables(spark, data_dir)
+    store = _opened_warehouse(tables, output)
+    late_transactions.append_new_transactions(store, *_delivered(tables))
+    extended = store.current()
+    rows = assemble.pack_families(extended.read(TABLE))
+    origins = extended.read(late_transactions.ORIGINS)
+    return joins.left_enrich(rows, origins, PAYMENT, "is_added").drop("is_added")
+
+
+def warehouse_sql_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Offer ``txn``, ``t`` and ``ident`` to the session's SQL, and describe what each holds."""
+    tables = SourceTables(spark, data_dir)
+    views.open_views(_opened_warehouse(tables, output), tables)
+    return views.describe_views(spark)

@@ -1,8 +1,8 @@
 """What the queries in ``warehouse`` return, in DuckDB's SQL."""
 
-from paykiln.layout import IDENTITY_ATTRIBUTES
+from paykiln.layout import IDENTITY_ATTRIBUTES, NUMBERED_IDENTITY_TYPES
 from paykiln.plans.common_sql import CELLS, DAY, HOUR, SOURCES, WAREHOUSE
-from paykiln.plans.deliveries_sql import GOOD_IDENTITY_LINES
+from paykiln.plans.deliveries_sql import GOOD_IDENTITY_LINES, GOOD_LINES
 
 ALIGN_LABEL = f"""WITH {SOURCES}
 SELECT * EXCLUDE (isFraud, dataset_split), isFraud::SMALLINT AS isFraud FROM txn"""
@@ -128,3 +128,68 @@ winners AS (
 SELECT dataset_split, TransactionID, has_identity OR line_id IS NOT NULL AS has_identity,
        {_MERGED_COLUMNS}, line_id
 FROM warehouse LEFT JOIN winners USING (dataset_split, TransactionID)"""
+
+
+def _listed(prefix: str, *numbers: int) -> str:
+    return f"[{', '.join(f'{prefix}{number}' for number in numbers)}]"
+
+
+def _listed_identity(*types: str) -> str:
+    return f"[{', '.join(name for name, own in NUMBERED_IDENTITY_TYPES.items() if own in types)}]"
+
+
+_PACKED_COLUMNS = f"""
+    TransactionID, TransactionDT, TransactionAmt, ProductCD, card1, card2, card3, card4, card5,
+    card6, addr1, addr2, dist1, dist2, P_emaildomain, R_emaildomain,
+    {_listed("C", *range(1, 15))} AS c_values, {_listed("D", *range(1, 16))} AS d_values,
+    {_listed("M", 1, 2, 3, *range(5, 10))} AS m_flags, M4,
+    {_listed("V", *range(1, 340))} AS v_values, isFraud, dataset_split, has_identity,
+    {_listed_identity("UTINYINT", "SMALLINT", "INTEGER", "DOUBLE")} AS id_numbers,
+    {_listed_identity("VARCHAR")} AS id_texts, {_listed_identity("BOOLEAN")} AS id_flags,
+    DeviceType, DeviceInfo, {HOUR} AS hour_slot, {DAY} AS day_index"""
+
+_RECORD_COLUMNS = ", ".join(IDENTITY_ATTRIBUTES)
+
+TRANSACTION_CORRECTION_MERGE = f"""WITH {WAREHOUSE}, {GOOD_LINES},
+winners AS (
+    SELECT * FROM transaction_lines
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset_split, TransactionID ORDER BY arrived_at DESC, line_id DESC) = 1)
+SELECT {_PACKED_COLUMNS}, line_id FROM (
+    SELECT * FROM warehouse ANTI JOIN winners USING (dataset_split, TransactionID)
+    UNION ALL BY NAME
+    SELECT winners.*, has_identity, {_RECORD_COLUMNS}
+    FROM winners JOIN warehouse USING (dataset_split, TransactionID))"""
+
+NEW_TRANSACTION_APPEND = f"""WITH {WAREHOUSE}, {GOOD_LINES},
+firsts AS (
+    SELECT * FROM transaction_lines ANTI JOIN txn USING (dataset_split, TransactionID)
+    WHERE TransactionID IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset_split, TransactionID ORDER BY arrived_at, line_id) = 1),
+records AS (
+    SELECT delivery_id, dataset_split, TransactionID, line_id AS identity_line_id, {_RECORD_COLUMNS}
+    FROM identity_lines
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY delivery_id, dataset_split, TransactionID))
+SELECT {_PACKED_COLUMNS}, line_id, identity_line_id FROM (
+    SELECT * FROM warehouse
+    UNION ALL BY NAME
+    SELECT *, identity_line_id IS NOT NULL AS has_identity
+    FROM firsts LEFT JOIN records USING (delivery_id, dataset_split, TransactionID))"""
+
+_VIEWS = {
+    "t": f"WITH {SOURCES} SELECT * EXCLUDE dataset_split FROM txn",
+    "ident": UNION_SPLITS,
+    "txn": TABLE_REPLACE,
+}
+
+WAREHOUSE_SQL_VIEWS = " UNION ALL ".join(
+    f"""SELECT '{view}' AS view_name, column_name, column_no,
+        replace(replace(lower(column_type), 'integer', 'int'), 'varchar', 'string') AS sql_type,
+        row_count, value_count
+    FROM (SELECT *, row_number() OVER ()::INT AS column_no FROM (DESCRIBE {rows}))
+    JOIN (FROM (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM ({rows}))
+          UNPIVOT (value_count FOR column_name IN (COLUMNS(* EXCLUDE row_count))))
+    USING (column_name)"""
+    for view, rows in _VIEWS.items()
+)

@@ -1,11 +1,13 @@
 """The shared work folder, where intermediate tables outlive the loss of any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paykiln.session import is_local
+from paykiln.storage.folders import Folder, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -21,10 +23,20 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in this application's part of the folder named by ``spark.checkpoint.dir``."""
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder in this application's part of the one named by ``spark.checkpoint.dir``."""
     application = f"paykiln-{spark.sparkContext.applicationId}"
-    return f"{_shared_root(spark).rstrip('/')}/{application}/{purpose}-{uuid4().hex}"
+    return Folder(spark, _shared_root(spark)).new_subfolder(f"{application}/{purpose}-")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """The path of a new :func:`scratch_folder`."""
+    return scratch_folder(spark, purpose).path
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,7 +45,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts their lineage, fixes anything that depends on partitioning, and gives later joins a
     true size to plan with.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def passing_states(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for the state of a loop, which takes the disk of two states at most.
+
+    Each state is removed once the next is written, and the last at the end of the ``with`` block.
+    """
+    folders: list[OwnFolder] = []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(rows.sparkSession, purpose))
+        state = _written(rows, folders[-1].path)
+        while len(folders) > 1:
+            folders.pop(0).remove()
+        return state
+
+    try:
+        yield advance
+    finally:
+        for folder in folders:
+            folder.remove()

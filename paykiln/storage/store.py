@@ -17,7 +17,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import chain, count
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,9 @@ from paykiln.errors import PublishConflict
 from paykiln.storage.folders import Folder, OwnFolder
 from paykiln.storage.scratch import scratch_path
 
+# A folder or file below this size is merged with others when its table is compacted.
+SMALL_BYTES = 64 * 2**20
+
 _DRAFT = "draft"
 
 
@@ -69,6 +72,11 @@ class Version:
         wanted = [path for path in self._files(table) if basename(path) in file_names]
         return self._scan(table, wanted)
 
+    def create_views(self) -> None:
+        """Offer every table to the session's SQL under its name, in place of an earlier version."""
+        for table in self.manifest.paths:
+            self.read(table).createOrReplaceTempView(table)
+
     def document(self, name: str) -> Any:
         """A small JSON value that was stored beside the tables, such as a schema or a model."""
         return json.loads(self._folder.read_text(self.manifest.documents[name]))
@@ -104,14 +112,29 @@ class Draft(Version):
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return only those as read back."""
+        self._require_same_columns(table, rows)
         written = self._write(table, rows)
         self.manifest.paths.setdefault(table, []).extend(written)
         return self._scan(table, written)
 
     def replace_files(self, table: str, file_names: Collection[str], rows: DataFrame) -> None:
         """Put ``rows`` in place of some of a table's files, without copying the others."""
-        kept = [path for path in self._files(table) if basename(path) not in file_names]
-        self.manifest.paths[table] = kept + self._write(table, rows)
+        self._require_same_columns(table, rows)
+        files = self._files(table)
+        gone = {path for path in files if basename(path) in file_names}
+        # Only a folder that loses a file has to be listed file by file from now on.
+        opened = set(map(dirname, gone)).intersection(self.manifest.paths[table])
+        kept = set(self.manifest.paths[table]) | {path for path in files if dirname(path) in opened}
+        self.manifest.paths[table] = sorted(kept - gone - opened) + self._write(table, rows)
+
+    def compact(self, table: str, small_bytes: int = SMALL_BYTES) -> None:
+        """Merge the small folders and files that many appends leave behind into one folder."""
+        sizes = {path: self._folder.size(path) for path in self.manifest.paths[table]}
+        small = [path for path in sizes if sizes[path] < small_bytes]
+        if len(small) > 1:
+            files = sum(sizes[path] for path in small) // small_bytes + 1
+            merged = self._write(table, self._scan(table, small).coalesce(files))
+            self.manifest.paths[table] = sorted(sizes.keys() - small) + merged
 
     def replace_partitions(self, table: str, column: str, rows: DataFrame) -> None:
         """Replace the table's rows for each value of ``column`` that occurs in ``rows``."""
@@ -137,11 +160,23 @@ class Draft(Version):
         self._unpublished.clear()
         self._folder.create_text(name, json.dumps(asdict(self.manifest)))
 
+    def keep_unpublished(self) -> None:
+        """Leave what this draft wrote in place to be examined. No reader of the store sees it."""
+        self._unpublished.clear()
+
     def discard(self) -> None:
         """Remove what this draft wrote, unless it has been published."""
         while self._unpublished:
             self._unpublished.pop().remove()
 
+    def _require_same_columns(self, table: str, rows: DataFrame) -> None:
+        """All files of a table are read under one schema, so new ones must match the old."""
+        if table in self.manifest.schemas:
+            stored = StructType.fromJson(self.manifest.schemas[table])
+            types = {(column.name, column.dataType.simpleString()) for column in stored}
+            if differing := sorted({name for name, _ in types ^ set(rows.dtypes)}):
+                raise ValueError(f"the new rows of {table!r} differ in {', '.join(differing)}")
+
     def _new_folder(self, name: str) -> OwnFolder:
         # The letter keeps Spark's partition discovery from taking the identifier for a number.
         folder = self._folder.new_subfolder(f"{name}/{_DRAFT}=v{self.manifest.number}-")

@@ -1,8 +1,8 @@
 """Bursts of closely spaced payments on one card code, kept current as transactions arrive.
 
 A late payment can extend a burst or join two, at any time. A session window without a watermark
-would emit every session again for each batch, so the runs of payments live in the store instead,
-as a log of changes: a batch withdraws the runs that it touches and adds what they have become.
+would emit every session again for each batch, so the runs of payments live in the store instead:
+a batch replaces the runs that it touches by what they have become, in just the files that hold any.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +13,11 @@ from paykiln.layout import AMOUNT, CARD, OFFSET, PAYMENT
 from paykiln.operators.cards import CARD_IN_SPLIT, join_runs, number_bursts, short_runs
 from paykiln.session import cached
 from paykiln.storage.store import Draft, Store, Version
+from paykiln.storage.updates import replace_rows
 from paykiln.streaming.copies import first_arrivals
 from paykiln.streaming.publishing import UNTIL_CAUGHT_UP, Trigger, publish_batches
 
-RUN_CHANGES = "run_changes"
+RUNS = "runs"
 
 MAX_GAP_SECONDS = 600
 MIN_BURST_SIZE = 3
@@ -33,10 +34,13 @@ def start_burst_detection(
     def apply_batch(draft: Draft, payments: DataFrame) -> None:
         with cached(short_runs(payments, max_gap)) as new:
             runs = new.withColumn("is_new", F.lit(True))
-            if draft.has(RUN_CHANGES):
-                stored = _stored_runs_near(draft, new, max_gap)
-                runs = runs.unionByName(stored.withColumn("is_new", F.lit(False)))
-            draft.append(RUN_CHANGES, _changes(number_bursts(runs, max_gap)))
+            if not draft.has(RUNS):
+                draft.replace(RUNS, join_runs(number_bursts(runs, max_gap)))
+                return
+            stored = _stored_runs_near(draft, new, max_gap).withColumn("is_new", F.lit(False))
+            with cached(_touched(number_bursts(runs.unionByName(stored), max_gap))) as touched:
+                stale = touched.where("NOT is_new").select(*CARD_IN_SPLIT, "first_offset")
+                replace_rows(draft, RUNS, stale, join_runs(touched), ranged_by="first_offset")
 
     usable = transactions.select(*PAYMENT, CARD, OFFSET, AMOUNT).dropna(subset=[CARD, OFFSET])
     payments = first_arrivals(usable)
@@ -44,19 +48,12 @@ def start_burst_detection(
 
 
 def current_bursts(version: Version, min_size: int = MIN_BURST_SIZE) -> DataFrame:
-    """The runs of at least ``min_size`` payments that no later batch has withdrawn."""
-    return (
-        version.read(RUN_CHANGES)
-        .where(F.col("txn_count") >= min_size)
-        .groupBy(*CARD_IN_SPLIT, "first_offset", "last_offset", "txn_count")
-        .agg(F.max("amount_sum").alias("amount_sum"), F.bool_or("withdrawn").alias("withdrawn"))
-        .where(~F.col("withdrawn"))
-        .drop("withdrawn")
-    )
+    """The stored runs of at least ``min_size`` payments. Shorter ones are kept as they may grow."""
+    return version.read(RUNS).where(F.col("txn_count") >= min_size)
 
 
 def _stored_runs_near(version: Version, new: DataFrame, max_gap: int) -> DataFrame:
-    """The stored runs within reach of new ones. The batch's time span prunes the log's files."""
+    """The stored runs within reach of new ones. The batch's time span prunes the table's files."""
     reach = (
         (F.min("first_offset") - max_gap).alias("earliest"),
         (F.max("last_offset") + max_gap).alias("latest"),
@@ -64,7 +61,7 @@ def _stored_runs_near(version: Version, new: DataFrame, max_gap: int) -> DataFra
     first, last = F.col("first_offset"), F.col("last_offset")
     earliest, latest = new.agg(*reach).first()
     return (
-        current_bursts(version, min_size=1)
+        version.read(RUNS)
         .where((last >= F.lit(earliest)) & (first <= F.lit(latest)))
         .join(new.groupBy(*CARD_IN_SPLIT).agg(*reach), list(CARD_IN_SPLIT))
         .where((last >= F.col("earliest")) & (first <= F.col("latest")))
@@ -72,11 +69,7 @@ def _stored_runs_near(version: Version, new: DataFrame, max_gap: int) -> DataFra
     )
 
 
-def _changes(numbered: DataFrame) -> DataFrame:
+def _touched(numbered: DataFrame) -> DataFrame:
+    """The runs of those bursts that have a new one."""
     has_new_run = F.bool_or("is_new").over(Window.partitionBy(*CARD_IN_SPLIT, "burst"))
-    touched = numbered.withColumn("touched", has_new_run).where("touched")
-    added = join_runs(touched)
-    replaced = touched.where(~F.col("is_new")).select(added.columns)
-    return added.withColumn("withdrawn", F.lit(False)).union(
-        replaced.withColumn("withdrawn", F.lit(True))
-    )
+    return numbered.withColumn("touched", has_new_run).where("touched")

@@ -1,49 +1,54 @@
 """Matching transactions with identity records when both are streams and either may come first.
 
 An outer join of two streams has to give up waiting at some point, and identity records carry no
-time to decide that by. So every transaction is stored as unmatched on arrival, an inner join that
-never gives up adds the matches, and a reader hides the unmatched rows that matches have replaced.
+time to decide that by. So every transaction is offered as unmatched on arrival, an inner join that
+never gives up adds the matches, and each batch replaces the unmatched rows that it has matches for.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paykiln.layout import MATCHED, PAYMENT
-from paykiln.operators.joins import look_up
-from paykiln.storage.store import Store
+from paykiln.layout import KEY, MATCHED, PAYMENT
+from paykiln.operators.joins import left_enrich
+from paykiln.session import cached
+from paykiln.storage.store import Draft, Store
+from paykiln.storage.updates import files_holding
 from paykiln.streaming.copies import combine_copies, restore_copies
 from paykiln.streaming.publishing import UNTIL_CAUGHT_UP, Trigger, publish_batches
 
-JOIN_LOG = "join_log"
+JOINED = "joined"
 
 
 def start_identity_join(
     store: Store, transactions: DataFrame, identity: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the left join of two split-tagged streams in a store, for :func:`joined_rows`."""
+    """Keep the left join of two split-tagged streams in a store, as the table ``joined``."""
     payments = combine_copies(transactions, PAYMENT, "copies")
     records = combine_copies(identity, identity.columns, "records")
     # The matches of one key leave the join in one task, so they are dealt out before they multiply.
     tasks = store.spark.sparkContext.defaultParallelism
     matches = payments.join(records, list(PAYMENT)).repartition(tasks)
     matched = restore_copies(restore_copies(matches, "copies"), "records")
-    log = transactions.withColumn(MATCHED, F.lit(False)).unionByName(
+    offers = transactions.withColumn(MATCHED, F.lit(False)).unionByName(
         matched.withColumn(MATCHED, F.lit(True)), allowMissingColumns=True
     )
-    return publish_batches(
-        log,
-        store,
-        lambda draft, batch: draft.append(JOIN_LOG, batch),
-        trigger,
-        state_per_payment=True,
-    )
+    return publish_batches(offers, store, _apply_batch, trigger, state_per_payment=True)
+
+
+def _apply_batch(draft: Draft, offers: DataFrame) -> None:
+    """Add a batch, and rewrite just the files in which rows were waiting for its matches."""
+    with cached(offers):
+        matched_keys = offers.where(F.col(MATCHED)).select(*PAYMENT).distinct()
 
+        def current(rows: DataFrame) -> DataFrame:
+            flagged = left_enrich(rows, matched_keys, PAYMENT, "has_match")
+            return flagged.where(F.col(MATCHED) | ~F.col("has_match")).drop("has_match")
 
-def joined_rows(store: Store) -> DataFrame:
-    """The left join of everything that has arrived so far."""
-    log = store.read(JOIN_LOG)
-    matched = log.where(F.col(MATCHED))
-    matched_keys = matched.select(*PAYMENT).distinct()
-    waiting = look_up(log.where(~F.col(MATCHED)), matched_keys, PAYMENT, "left_anti")
-    return matched.unionByName(waiting)
+        if draft.has(JOINED):
+            waiting = draft.read(JOINED).where(~F.col(MATCHED))
+            stale = files_holding(waiting, matched_keys, ranged_by=KEY)
+            rows = draft.read_files(JOINED, stale).unionByName(offers)
+            draft.replace_files(JOINED, stale, current(rows))
+        else:
+            draft.replace(JOINED, current(offers))

@@ -16,6 +16,9 @@ Trigger = Mapping[str, object]
 # Work off what has arrived, then stop. ``{"processingTime": "1 minute"}`` keeps a job running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# Every batch adds a folder to its tables, so their small folders are merged this often.
+BATCHES_PER_COMPACTION = 50
+
 _CHECKPOINT = "_checkpoint"
 
 # State with an entry per payment is kept on disk, and each batch saves only what it changed.
@@ -54,6 +57,9 @@ def publish_batches(
                 return
             draft.manifest.last_batch = batch_id
             apply_batch(draft, batch)
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in draft.manifest.paths:
+                    draft.compact(table)
             draft.publish()
 
     writer = (

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-_SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string"}
+_SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 # Settings under which a small input is joined and aggregated the way a large one would be.
 MANY_SMALL_PARTITIONS = {
@@ -41,7 +41,8 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
+    exact = [value for value in row if not isinstance(value, float | None)]
+    exact = [str(value) if isinstance(value, list) else value for value in exact]
     nulls = [value is None for value in row]
     return nulls, exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
@@ -71,11 +72,17 @@ def assert_rows(result: DataFrame, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def _spark_name(kind: str) -> str:
+    if kind.endswith("[]"):
+        return f"array<{_spark_name(kind[:-2])}>"
+    return _SPARK_NAMES.get(kind, kind.lower())
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
     """The result has the columns, types and rows that DuckDB gives for the statement."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        types = [_SPARK_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        types = [_spark_name(str(kind)) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())
 

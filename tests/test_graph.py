@@ -2,14 +2,18 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 from paykiln.operators import graph
+from paykiln.storage.scratch import scratch_path
 from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, rows_of
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark, settings, monkeypatch):
     settings(MANY_SMALL_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     monkeypatch.setattr(graph, "BATCHES_PER_BLOCK", 2)
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 32)
     rng = random.Random(2)
     edges = [(node, node + 1) for node in range(600)]
     edges += [(-(2**62), -node) for node in range(1, 400)]
@@ -44,3 +48,12 @@ def test_the_nearest_source_wins_and_the_smallest_breaks_ties(spark):
     reached = graph.nearest_sources(links, spark.createDataFrame([(10,), (0,)], "node long"))
     expected = [(node, *min((node, 0), (10 - node, 10))) for node in range(11)]
     assert_rows(reached, expected + [(node, 2, 10) for node in range(100, 140)])
+
+
+def test_a_search_removes_the_links_of_its_spent_passes(spark):
+    work = Path(urlparse(scratch_path(spark, "probe")).path).parent
+    before = set(work.glob("links-*"))
+    links = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "node long, hub string")
+    reached = graph.nearest_sources(links, spark.createDataFrame([(1,)], "node long"))
+    assert set(work.glob("links-*")) == before
+    assert_rows(reached, [(1, 0, 1), (2, 1, 1), (3, 2, 1)])

@@ -6,7 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from paykiln.operators.joins import first_per_key, left_enrich, look_up
+from paykiln.operators.joins import (
+    JoinPlan,
+    first_per_key,
+    key_counts,
+    lanes_of_hot_keys,
+    left_enrich,
+    look_up_in_lanes,
+)
+from paykiln.operators.key_ranges import KeyRanges
 from paykiln.operators.ordered import running_totals
 from paykiln.operators.stacking import union_drifted
 from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, final_plan
@@ -45,20 +53,26 @@ def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark, settings, hot_side
     assert max(sizes) < 7_000
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings):
+def test_a_hot_key_is_spread_when_joined_to_its_own_aggregate(spark, settings):
     settings(MANY_SMALL_PARTITIONS)
-    settings(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    rows = spark.range(60_000, numPartitions=8).selectExpr(
-        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x"
-    )
-    joined = look_up(rows, rows.groupBy("key").count(), ["key"], "inner")
-    assert "skew=true" in final_plan(joined)
+    rows = spark.range(60_000, numPartitions=1).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    joined = look_up_in_lanes(rows, rows.groupBy("key").count(), ["key"], "inner", spread_by="id")
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("count = 20000").toPandas().task
+    assert len(tasks) == 20_000 and tasks.value_counts().max() < 10_000
+
+
+def test_a_planned_join_leaves_ranges_of_keys_and_puts_hot_lanes_behind_them(spark, settings):
+    settings(MANY_SMALL_PARTITIONS)
+    facts = spark.range(9000, numPartitions=30).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    side = spark.range(0, 9000, 2)
+    counts = key_counts(facts, side, ["id"])
+    plan = JoinPlan(lanes_of_hot_keys(counts, ["id"], 100), KeyRanges.of(counts, ["id"], 4))
+    joined = left_enrich(facts, side, ["id"], "matched", plan=plan)
+    rows = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 9000 and (rows.matched == (rows.id % 2 == 0)).all()
+    assert rows[rows.task < 4].id.is_monotonic_increasing and set(rows[rows.task >= 4].id) == {0}
+    assert rows.task.value_counts().max() < 2000
+    assert "ENSURE_REQUIREMENTS" not in final_plan(joined)
 
 
 def test_copies_are_dropped_before_the_shuffle(spark):

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from paykiln.layout import OPAQUE_TYPES
+from paykiln.operators.inference import profile_text_cells
 from paykiln.plans import deliveries, profiling, reports, warehouse
-from tests.comparing import MANY_SMALL_PARTITIONS, explained
+from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, explained
 
 
 def columns_read(plan: str) -> Counter:
@@ -44,3 +45,32 @@ def test_a_profile_reads_each_numeric_column_once_and_no_text(spark, odd_dir):
 def test_no_step_needs_a_whole_table_in_one_place(spark, settings, odd_dir, query):
     settings(MANY_SMALL_PARTITIONS)
     assert not re.search("Cartesian|Broadcast|SinglePartition", explained(query(spark, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        warehouse.split_counts,
+        warehouse.label_counts,
+        warehouse.match_coverage,
+        warehouse.warehouse_verify,
+    ],
+)
+def test_the_rows_of_a_build_are_counted_without_a_join(spark, odd_dir, query):
+    assert "Join" not in explained(query(spark, odd_dir))
+
+
+def test_type_inference_shuffles_short_texts_only(spark):
+    cells = spark.range(100_000, 110_000).selectExpr("0 AS place", "CAST(id AS string) AS value")
+    profile = profile_text_cells(cells.union(spark.sql("SELECT 0, '-1.5'")), ["place"])
+    shuffled_by = re.findall(r"hashpartitioning\((.*?)\)", explained(profile))
+    assert set(re.findall(r"(\w+)#", " ".join(shuffled_by))) == {"place", "short"}
+    measures = profile.select("value_count", "min_value", "max_value", "is_whole")
+    assert_rows(measures, [(10_001, -1.5, 109_999.0, False)])
+
+
+def test_opening_a_table_changes_no_setting(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    reports.fraud_rate_by_hour(session, odd_dir)
+    assert session.conf.getAll == before

@@ -26,8 +26,9 @@ def comparisons(request, spark, data_root, odd_dir):
     folders = {"given": str(data_root / "sf0.001"), "odd": odd_dir}
 
     def compare(name: str, tables: str) -> None:
-        query = EXACT_QUERIES[name]
-        assert_matches_sql(query(spark, folders[tables]), statement_of(query), folders[tables])
+        # A session of its own keeps each comparison's views apart from the others'.
+        query, folder = EXACT_QUERIES[name], folders[tables]
+        assert_matches_sql(query(spark.newSession(), folder), statement_of(query), folder)
 
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from paykiln.plans import streams, streams_sql
 from paykiln.storage.store import Draft
+from paykiln.streaming import publishing
 from paykiln.streaming.copies import combine_copies
 from tests.building import add_part, write_sources
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -72,10 +73,8 @@ def test_arrival_order_and_stops_do_not_change_the_result(
 
 def test_a_transaction_is_shown_unmatched_until_its_record_arrives(spark, store, tmp_path):
     def after(**rows):
-        joined = streams.stream_identity_join(
-            spark, write_sources(tmp_path / "data", **rows), store.root
-        )
-        return joined.select("TransactionID", "has_identity", "DeviceType")
+        streams.stream_identity_join(spark, write_sources(tmp_path / "data", **rows), store.root)
+        return store.read("joined").select("TransactionID", "has_identity", "DeviceType")
 
     payment = {"TransactionID": 1}
     assert_rows(after(train_transaction=[payment], test_identity=[payment]), [(1, False, None)])
@@ -96,7 +95,10 @@ def test_a_late_payment_joins_two_stored_bursts(spark, store, tmp_path):
     assert_rows(after(1200), [(0, 1802, 7, 7.0)])
 
 
-def test_each_widening_of_a_type_is_reported_once(spark, store, tmp_path):
+def test_each_widening_of_a_type_is_reported_once_and_small_folders_are_merged(
+    spark, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(publishing, "BATCHES_PER_COMPACTION", 3)
     for value in (5, 300, 6):
         data = write_sources(
             tmp_path / "data", test_transaction=[{"TransactionID": 1, "C1": value}]
@@ -104,6 +106,7 @@ def test_each_widening_of_a_type_is_reported_once(spark, store, tmp_path):
         streams.stream_type_widening(spark, data, store.root)
     changes = store.read("type_changes").where("column_name = 'C1'")
     assert_rows(changes, [(0, "C1", "ALL_NULL", "UTINYINT"), (1, "C1", "UTINYINT", "SMALLINT")])
+    assert len(changes.inputFiles()) == 1
 
 
 def test_a_store_with_batches_but_no_checkpoint_is_not_resumed(spark, store, odd_dir):

@@ -9,10 +9,16 @@ from paykiln.errors import GateError
 from paykiln.jobs import warehouse
 from paykiln.jobs.schemas import SCHEMA
 from paykiln.layout import IDENTITY_ATTRIBUTES, declared_types
-from paykiln.operators.gates import Expectation, check_warehouse, verify_warehouse
+from paykiln.operators.gates import (
+    Expectation,
+    check_warehouse,
+    delivery_verdicts,
+    verify_warehouse,
+)
+from paykiln.operators.lines import check_lines
 from paykiln.sources.csv_files import read_typed_csv
-from tests.building import sound_export, write_export
-from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, final_plan
+from tests.building import Deliveries, sound_export, write_export
+from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, explained
 
 
 def test_a_build_is_published_replaced_and_kept_when_the_next_is_refused(store, tmp_path, capsys):
@@ -108,15 +114,53 @@ def test_an_empty_table_passes_nothing_even_if_nothing_was_expected(spark):
     assert_rows(report.select("check_no", "actual", "passed", "first_failure"), expected)
 
 
-def test_identity_is_broadcast_only_while_its_files_are_small(
-    spark, settings, monkeypatch, tmp_path
-):
+def test_the_lines_of_a_build_are_shuffled_once_and_nothing_is_broadcast(spark, settings, tmp_path):
     settings(MANY_SMALL_PARTITIONS)
-    folder = write_export(tmp_path, **sound_export())
+    plan = explained(warehouse.Export(spark, write_export(tmp_path, **sound_export())).rows())
+    assert plan.count("Exchange") == 2 and "Broadcast" not in plan
+
+
+def test_a_refused_build_can_be_read_back_but_is_not_published(spark, store, tmp_path):
+    folder = write_export(tmp_path / "export", **sound_export() | {"test_identity": []})
+    outcome = warehouse.build_warehouse(spark, folder, store.root)
+    assert not outcome.verified and not store.current().has("txn")
+    refused = outcome.written.read("txn")
+    assert refused.count() == 8 and all(".parquet" in name for name in refused.inputFiles())
+    assert len(store.unused_folders()) == 1
+
+
+@pytest.mark.parametrize("line", ["", {"TransactionID": 9, "TransactionAmt": "12f"}])
+def test_the_build_and_the_delivery_check_refuse_the_same_lines(spark, store, tmp_path, line):
+    # The line is corrupted on purpose.
+    export, sent = sound_export(), Deliveries()
+    sent.add_folder(1, **export | {"test_transaction": [*export["test_transaction"], line]})
+    for file_id, _, name, _, header in sent.files:
+        texts = [header, *(text for _, own_file, text in sent.lines if own_file == file_id)]
+        (tmp_path / name).write_text("".join(text + "\n" for text in texts))
+    files, lines = sent.frames(spark)
+    assert delivery_verdicts(files, check_lines(files, lines)).first().verdict == "line"
+    with pytest.raises(Exception, match="test_transaction.csv: (a line|column TransactionAmt)"):
+        warehouse.build_warehouse(spark, str(tmp_path), store.root)
+    assert not store.current().has("txn")
 
-    def plan() -> str:
-        return final_plan(warehouse.export_rows(spark, folder, ["test"]).select("has_identity"))
 
-    assert "Broadcast" in plan()
-    monkeypatch.setattr(warehouse, "BROADCAST_IDENTITY_BYTES", 100)
-    assert "Broadcast" not in plan()
+def test_a_build_under_a_discovered_schema_is_queried_by_name(spark, store, tmp_path, capsys):
+    export = sound_export()
+    export["test_transaction"][0]["V1"] = 70_000
+    folder, schema = write_export(tmp_path / "export", **export), str(tmp_path / "schema")
+    assert main(["discover", folder, "transaction", schema]) == 0
+    assert main(["build", folder, store.root, "--transaction-schema", schema]) == 0
+    capsys.readouterr()
+    shown = "max(V1), typeof(max(V1)), typeof(max(TransactionID)), count_if(has_identity)"
+    assert main(["sql", store.root, f"SELECT {shown} FROM txn"]) == 0
+    assert "|70000|int|smallint|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_column_that_a_schema_leaves_out_must_be_empty(spark, tmp_path):
+    export = warehouse.Export(spark, write_export(tmp_path, **sound_export()))
+    schema = {"TransactionID": "BIGINT", "id_01": "DOUBLE", "DeviceInfo": "VARCHAR"}
+    with pytest.raises(Exception, match="column id_35 holds a value"):
+        export.rows({"identity": schema}).count()
+    rows = export.rows({"identity": schema | {"id_35": "VARCHAR"}})
+    assert rows.columns[-5:] == ["id_01", "id_35", "DeviceInfo", "hour_slot", "day_index"]
+    assert_rows(rows.select("id_01", "id_35").dropna(), [(-5.0, "T")])
