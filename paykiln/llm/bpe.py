@@ -213,8 +213,9 @@ def encode(
     answers = (
         blocks.select("block", "word_lengths", "words")
         .mapInArrow(partial(_request_words, parts), _REQUESTS)
-        # Requests are small for the work they cause, so Spark should not merge them by size.
-        .repartition(parts, "part")
+        # Requests are small for the work they cause, so each part gets a task of its own.
+        .withColumn("part", F.col("part").cast("int"))
+        .repartitionById(parts, "part")
         .groupBy("part")
         .applyInArrow(encode_part, _ANSWERS)
         .groupBy("block")
