@@ -68,13 +68,15 @@ def test_the_language(body, expected):
 
 
 def test_constants_and_dead_branches_are_folded_away():
-    body = "<{{ (tag ~ 1 + '') | upper }}{% if n % 2 %}odd{% else %}{{ m.role }}{% endif %}>{{ m.role }}"
+    body = "<{{ (tag ~ 1 + '') | upper }}{% if n % 2 %}odd{% else %}{{ m.role }}{% endif %}>"
     scope = Scope({"tag": "v", "n": 3}, facts={"m.role": None})
-    assert fold(parse(looped(body)).body, scope) == (Emit(Constant("<V1odd>")), Emit(Name("m.role")))
+    folded = fold(parse(looped(body + "{{ m.role }}")).body, scope)
+    assert folded == (Emit(Constant("<V1odd>")), Emit(Name("m.role")))
 
 
 def test_generation_markers_enclose_what_they_write_once():
-    body = "<{% generation %}{% generation %}{{ m.content }}{% endgeneration %}!{% endgeneration %}>"
+    inner = "{% generation %}{{ m.content }}{% endgeneration %}"
+    body = "<{% generation %}" + inner + "!{% endgeneration %}>"
     assert rendered(compile_template(looped(body)), [("a", "x"), ("b", "y")])[1] == ["x!", "y!"]
 
 
@@ -137,7 +139,8 @@ def test_the_parts_of_a_long_conversation_make_up_the_whole(spark, settings):
     numbered = ChatFormat(f"start {looped(body)} end", ())
     turns = [("user", f"<{turn}>") for turn in range(500)]
     table = conversations(spark, [(1, 3 * place - 90, *turn) for place, turn in enumerate(turns)])
-    parts = sorted(rows_of(format_conversations(table, numbered, segment_turns=100, part_chars=200)))
+    formatted = format_conversations(table, numbered, segment_turns=100, part_chars=200)
+    parts = sorted(rows_of(formatted))
     assert len(parts) > 30 and max(len(text) for *_, text in parts) < 230
     masked = [text[span["start"] : span["stop"]] for *_, spans, text in parts for span in spans]
     assert ("".join(text for *_, text in parts), masked) == rendered(numbered.compile(), turns)

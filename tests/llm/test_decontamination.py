@@ -69,7 +69,8 @@ def test_planted_and_odd_rows_give_the_findings_of_a_scan(spark, sizes):
     for number in range(100, 160):
         words = rng.choice(long).split()
         quoted = words[rng.randrange(4) :][: rng.randrange(8, 25)]
-        rows.append((number, f"{prose(rng, number % 5)} {', '.join(quoted).upper()} " * (number % 3)))
+        text = f"{prose(rng, number % 5)} {', '.join(quoted).upper()} "
+        rows.append((number, text * (number % 3)))
     found = find_contamination(documents(spark, rows), benchmark_of(spark, items), **sizes)
     expected = [(doc_id, *scanned(text, items), "extra") for doc_id, text in rows]
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "kept"), expected)

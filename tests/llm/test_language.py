@@ -16,7 +16,7 @@ from tests.comparing import assert_rows
 from tests.llm.texts import documents, odd_rows, prose
 
 # Invented languages.
-SYLLABLES = {"aa": "th er on an re he", "bb": "sch ung ei \xfc ver ich", "cc": "\u043d\u0430 \u043e"}
+SYLLABLES = {"aa": "th er on an re he", "bb": "sch ung ei \xfc ver", "cc": "\u043d\u0430 \u043e"}
 
 
 def labelled_rows() -> list[tuple]:

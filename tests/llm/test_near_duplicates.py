@@ -82,10 +82,9 @@ def test_the_limit_itself_links_and_ids_may_repeat_or_be_null(spark):
     sizes = [("a", 102), ("a", 87), ("b", 102), ("b", 86)]
     rows = [(number, numbered_words(*size)) for number, size in enumerate(sizes)]
     rows += [rows[0], (None, rows[0][1]), (9, "one text"), (9, "another text")]
-    assert_rows(
-        near_duplicate_components(documents(spark, rows), THREE_WORDS),
-        [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True), (9, 1, 9, True)],
-    )
+    expected = [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True)]
+    found = near_duplicate_components(documents(spark, rows), THREE_WORDS)
+    assert_rows(found, [*expected, (9, 1, 9, True)])
 
 
 def test_a_crowd_of_near_copies_is_connected_without_pairing_its_members(spark, monkeypatch):

@@ -52,7 +52,7 @@ def test_measures_equal_plain_counts(texts):
 
 
 def test_each_rule_catches_its_own_kind_of_junk():
-    words = [f"{word}{letter}" for word in ("tere", "onan", "inhe") for letter in "abcdefghijklmnop"]
+    words = [word + letter for word in ("tere", "onan", "inhe") for letter in "abcdefghijklmnop"]
     clean = " ".join(words)
     # Deliberately spoiled texts, made up for the test.
     texts = {
@@ -95,7 +95,8 @@ def test_the_sample_finds_the_cheap_selective_rule(spark):
     rng = random.Random(10)
     docs = documents(spark, [(n, prose(rng, 400 if n % 2 else 5)) for n in range(1000)])
     costly = Rule("costly", lambda m: (m.n_repeat_words + m.n_letters + m.n_dup_lines) % 4 == 0)
-    steps = plan_cascade(docs, [costly, Rule("cheap", lambda m: m.word_chars < 99)], sample_rows=400)
+    cheap = Rule("cheap", lambda m: m.word_chars < 99)
+    steps = plan_cascade(docs, [costly, cheap], sample_rows=400)
     assert steps[0].rule.name == "cheap" and 0 < steps[0].cost < steps[1].cost
     assert steps[0].selectivity == pytest.approx(0.5, abs=0.1)
 

@@ -64,7 +64,8 @@ def test_a_range_is_read_from_its_own_chunks_and_damage_is_noticed(
     spark, tmp_path, byte_path, library_ids
 ):
     text = prose(random.Random(3), 2000)
-    write_tokens(documents(spark, [(1, text)]), byte_path, str(tmp_path), TokenLayout(chunk_ids=500))
+    layout = TokenLayout(chunk_ids=500)
+    write_tokens(documents(spark, [(1, text)]), byte_path, str(tmp_path), layout)
     (path,) = tmp_path.glob("tokens/*.tok")
     # The first chunk is corrupted on purpose.
     damaged = bytearray(path.read_bytes())

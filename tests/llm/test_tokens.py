@@ -96,7 +96,8 @@ def test_any_ids_are_decoded_like_the_library(spark, byte_path):
     rng, library = random.Random(2), Tokenizer.from_file(byte_path)
     lists = [[rng.randrange(rng.choice([256, 50_257])) for _ in range(n)] for n in range(60)]
     lists += [[50_256, 60_000, 11]]
-    table = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    rows = [(ids,) for ids in [*lists, None, [None, -1, 64]]]
+    table = spark.createDataFrame(rows, "ids array<int>")
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "a"]
     assert [text for _, text in rows_of(bpe.decode(table, byte_path))] == expected
 
