@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from paykiln.functions.evaluation import let
 from paykiln.functions.logical_types import ALL_NULL, INTEGER_RANGES, translated
 
+# The format's quoting as options of Spark's parser and writer. Left at its default, the second
+# would make NUL characters in quoted text count as escapes.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^,"]*+)'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _BOOLEAN = r"(?i:true|false|t|f)"
@@ -28,10 +32,10 @@ _BOOLEAN = r"(?i:true|false|t|f)"
 # Everyday spellings that fit their type for certain. Other spellings may fit as well.
 _PLAIN_VALUES = {
     "UTINYINT": r"(?:1?\d{1,2}|2[0-4]\d|25[0-5])(?:\.0)?+",
-    "SMALLINT": r"-?+[12]?\d{1,4}+(?:\.0)?+",
+    "SMALLINT": r"-?+(?:[12]?\d{1,4}+|3[01]\d{3}|32[0-6]\d\d|327[0-5]\d|3276[0-7])(?:\.0)?+",
     "INTEGER": r"-?+1?\d{1,9}+(?:\.0)?+",
     "BIGINT": r"-?+\d{1,18}+(?:\.0)?+",
-    "DOUBLE": r"-?+\d{1,18}+(?:\.\d++)?+",
+    "DOUBLE": r"-?+\d{1,18}+(?:\.\d++)?+(?:E-?+\d\d?+)?+",
     "BOOLEAN": r"[TF]",
     ALL_NULL: r"(?!)",
 }

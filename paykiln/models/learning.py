@@ -1,4 +1,4 @@
-"""Learning scorecards: weigh the evidence of every column's bins, then weigh the columns with MLlib.
+"""Learning scorecards: weigh the evidence of every column's bins, and then the columns, by MLlib.
 
 One pass counts the classes in each bin. That gives every column a curve of any shape, so a cause
 that is U-shaped counts like one that rises. The regression then has one input per column, however
@@ -78,7 +78,7 @@ class Learner:
         self._counts = self._counts.where(~F.col("place").isin([row.place for row in one_sided]))
 
     def fit(self, periods: Sequence[int], settings: Settings = Settings()) -> Scorecard:
-        """A model of the given periods. Unless they hold both classes, it is just their base rate."""
+        """A model of the given periods. Unless they hold both classes, it gives their base rate."""
         rows = sum(size for period, size, _ in self._sizes if period in periods)
         positives = sum(hits for period, _, hits in self._sizes if period in periods)
         if not 0 < positives < rows:

@@ -41,8 +41,8 @@ def hashed_bin(category: Column, bins: Column) -> Column:
 class Term:
     """What one column adds: ``missing`` for a null, and otherwise the ``points`` of its bin.
 
-    Numbers fall into the bins from ``first_bin`` on, of which the outer two are open-ended. Frequent
-    texts are listed in ``categories``, and all others, seen or not, are hashed into the bins.
+    Numbers fall into the bins from ``first_bin`` on, of which the outer two are open-ended.
+    Frequent texts are listed in ``categories``; all others, seen or not, are hashed into the bins.
     """
 
     column: str
@@ -85,7 +85,7 @@ class Scorecard:
         return Inputs.of(term.column for term in self.terms)
 
     def contributions(self, inputs: Inputs) -> Column:
-        """What each of ``inputs.columns`` adds for a row packed by ``inputs``. None is ever null."""
+        """What each of ``inputs.columns`` adds for a row packed by ``inputs``; never null."""
         terms = {term.column: term for term in self.terms}
 
         def constant(names: tuple[str, ...]) -> Column:

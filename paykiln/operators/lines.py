@@ -10,7 +10,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paykiln.functions.csv_text import as_int64, field_at, is_plain_line, line_misfits, split_fields
+from paykiln.functions.csv_text import (
+    QUOTING,
+    as_int64,
+    field_at,
+    is_plain_line,
+    line_misfits,
+    split_fields,
+)
 from paykiln.functions.evaluation import let, pinned
 from paykiln.functions.logical_types import ALL_NULL, SHORT_INTEGERS, cast_sql
 from paykiln.functions.measures import sums
@@ -37,6 +44,12 @@ from paykiln.storage.scratch import materialize
 REASONS = ("header", "shape", "value")
 _LEDGER_COUNTS = ("line_count", "loaded_lines", *(f"{reason}_faults" for reason in REASONS))
 
+# Spark's parser takes neither ``315.0`` for an integer nor ``T`` for a boolean.
+_PARSED_AS_DOUBLE = (*SHORT_INTEGERS, "DOUBLE")
+
+# It also stops at this character. No line holds a line feed, so that stands in while it parses.
+_PARSER_LINE_END = "\uffff"
+
 
 def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
     """The delivered files whose name says that they are of one kind."""
@@ -140,43 +153,56 @@ def keyed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return keyed.where(F.col(KEY).isNotNull()).drop("sound", "misfits")
 
 
-def typed_fields(
+def declared_transaction_line() -> Column:
+    """A good transaction line with all declared fields; an unlabelled split gets an empty label."""
+    line = F.col("line_text")
+    unlabelled = F.overlay(line, F.lit(","), F.instr(line, ","), 0)
+    return F.when(F.col(SPLIT) == TRAIN, line).otherwise(unlabelled)
+
+
+def typed_lines(
     rows: DataFrame,
-    fields: Column,
+    line: Column,
     names: Sequence[str],
     types: Mapping[str, str],
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``carry`` columns, and those of ``types`` out of an array of texts that fit them.
+    """The ``carry`` columns, and those of ``types`` out of lines that are known to fit them.
 
-    ``names`` tells which column stands at each place of the array.
+    ``names`` tells which column each field is. Spark's parser is too forgiving to judge a line, but
+    it is exact on a good one, and twice as fast as splitting and casting.
     """
-    # Most fields are parsed in one loop, which leaves little code to generate per column.
-    as_double = [types.get(name) in (*SHORT_INTEGERS, "DOUBLE") for name in names]
-    doubles = F.zip_with(
-        "_fields",
-        F.expr(array_sql(map(str, as_double))),
-        lambda text, wanted: F.when(wanted & (text != ""), text.cast("double")),
-    )
+    held_as = ["double" if types.get(name) in _PARSED_AS_DOUBLE else "string" for name in names]
+    schema = ", ".join(f"f{place} {field_type}" for place, field_type in enumerate(held_as))
 
     def value(name: str) -> str:
+        place = names.index(name)
         if types[name] == ALL_NULL:
             return "CAST(NULL AS smallint)"
-        place = names.index(name)
-        array, held_as = ("_doubles", "double") if as_double[place] else ("_fields", "string")
-        return cast_sql(f"get({array}, {place})", held_as, types[name])
+        if types[name] == "VARCHAR":
+            return f"replace(_parsed.f{place}, chr(10), '{_PARSER_LINE_END}')"
+        return cast_sql(f"_parsed.f{place}", held_as[place], types[name])
 
+    parseable = F.replace(line, F.lit(_PARSER_LINE_END), F.lit("\n"))
     return (
-        rows.select(*carry, pinned(fields).alias("_fields"))
-        .withColumn("_doubles", doubles)
+        rows.select(*carry, pinned(parseable).alias("_line"))
+        .withColumn("_parsed", F.from_csv("_line", schema, QUOTING))
         .selectExpr(*carry, *(f"{value(name)} AS {quoted(name)}" for name in types))
     )
 
 
 def typed_rows(checked: DataFrame, kind: str, *carry: str) -> DataFrame:
     """The good lines of one kind under their declared types, after the ``carry`` columns."""
-    types = declared_types(TRAIN, kind)
-    return typed_fields(good_lines(checked, kind), declared_fields(kind), list(types), types, carry)
+    types, good = declared_types(TRAIN, kind), good_lines(checked, kind)
+    if kind == TRANSACTION:
+        return typed_lines(good, declared_transaction_line(), list(types), types, carry)
+    # Every identity file may have its own order, so these fields are put in order first.
+    columns = (
+        f"{cast_sql(f'get(fields, {place})', 'string', types[name])} AS {quoted(name)}"
+        for place, name in enumerate(types)
+    )
+    ordered = good.select(*carry, pinned(declared_fields(kind)).alias("fields"))
+    return ordered.selectExpr(*carry, *columns)
 
 
 def refused_lines(checked: DataFrame) -> DataFrame:

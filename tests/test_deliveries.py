@@ -90,7 +90,8 @@ def test_a_profile_is_the_same_after_shuffled_parts_and_late_file_rows(spark, st
         sent.add(split, "transaction", [{"C1": value} for value in range(1, 31)])
     files, lines = sent.frames(spark)
     for part in (2, 0, 1):
-        profiles.update_profile(store, files.where("file_id = 1"), lines.where(f"line_id % 3 = {part}"))
+        arrived = files.where("file_id = 1"), lines.where(f"line_id % 3 = {part}")
+        profiles.update_profile(store, *arrived)
     assert_rows(profiles.type_changes(store.current()).select("new_count"), [(30,)])
     for _ in range(2):
         profiles.update_profile(store, files, lines)

@@ -74,7 +74,11 @@ def test_a_new_transaction_is_added_once_with_the_record_of_its_own_delivery(spa
     assert table.count() == 11 and before < set(table.inputFiles())
     assert_rows(
         table.where(F.col(KEY) > 3).select(SPLIT, KEY, AMOUNT, "has_identity", "id_01"),
-        [("train", 8, 2.0, True, 2), ("train", 9, None, False, None), ("test", 8, None, False, None)],
+        [
+            ("train", 8, 2.0, True, 2),
+            ("train", 9, None, False, None),
+            ("test", 8, None, False, None),
+        ],
     )
     origins = [("train", 8, 5, 8), ("train", 9, 2, None), ("test", 8, 10, None)]
     assert_rows(built.read(late_transactions.ORIGINS), origins)
