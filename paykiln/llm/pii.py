@@ -31,11 +31,15 @@ _SECRET_LABEL = (
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern without groups, and a function of key and match that is null for an invalid one."""
+    """A pattern without groups, and a function of key and match that is null for an invalid one.
+
+    A match lies within one line, and holds a match of the far simpler pattern ``hint``.
+    """
 
     name: str
     pattern: str
     pseudonym: Callable[[Column, Column], Column]
+    hint: str = r"[0-9@=:]"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -208,7 +212,7 @@ KINDS = (
         _SECRET_LABEL + r"[\w+/!#$%&*@^~.-]{6,}+",
         partial(_scrambled_after, _SECRET_LABEL, "secret"),
     ),
-    Kind("secret", r"A[KS]IA[0-9A-Z]{16}", partial(_scrambled_after, "A[KS]IA", "secret")),
+    Kind("secret", r"A[KS]IA[0-9A-Z]{16}", partial(_scrambled_after, "A[KS]IA", "secret"), "IA"),
     Kind("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Kind(
@@ -253,7 +257,9 @@ def _pseudonymized(text: Column, secret: str, kinds: Sequence[Kind]) -> Column:
             valid["kind"].alias("replaced"),
         )
 
-    return let(F.transform(_matches(F.coalesce(text, F.lit("")), pattern), judged), rewritten)
+    hints = "|".join(dict.fromkeys(kind.hint for kind in kinds))
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(hints))
+    return let(F.transform(_matches(F.array_join(lines, "\n"), pattern), judged), rewritten)
 
 
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
