@@ -115,8 +115,12 @@ def test_without_both_labels_a_model_gives_a_base_rate(spark, tmp_path):
 def test_the_true_causes_of_fraud_rank_first(spark, made_up_dir):
     ranking = modelling.fraud_feature_importance(spark, made_up_dir).toPandas()
     assert sorted(ranking.importance_rank) == list(range(1, 434))
-    best = ranking[ranking.importance_rank <= 3]
-    assert set(best.column_name) == {"C1", "P_emaildomain", "DeviceType"} and best.keep.all()
+    # Only payments from a mobile device have a record, so those two columns say the same.
+    best = ranking[ranking.importance_rank <= 4]
+    assert set(best.column_name) == {"C1", "P_emaildomain", "DeviceType", "has_identity"}
+    assert best.keep.all()
+    noise = ranking[ranking.column_name.isin(["C2", "D1", "hour_slot"])]
+    assert (noise.log_odds_spread > 0).all() and (noise.loss_increase != 0).all()
 
 
 def test_a_cause_without_any_trend_ranks_first(spark, tmp_path):
