@@ -1,7 +1,6 @@
 """The steps of the warehouse build, its gates, and audits of its result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paykiln.functions import relative_time
 from paykiln.jobs import late_identity, late_transactions, views
