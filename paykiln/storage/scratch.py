@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +24,13 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in this application's part of the one named by ``spark.checkpoint.dir``."""
-    application = f"paykiln-{spark.sparkContext.applicationId}"
-    return Folder(spark, _shared_root(spark)).new_subfolder(f"{application}/{purpose}-")
+def _own_root(spark: SparkSession) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/paykiln-{spark.sparkContext.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """The path of a new :func:`scratch_folder`."""
-    return scratch_folder(spark, purpose).path
+    """A new path in this application's part of the folder named by ``spark.checkpoint.dir``."""
+    return f"{_own_root(spark)}/{purpose}-{uuid4().hex}"
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -57,7 +56,8 @@ def passing_states(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     folders: list[OwnFolder] = []
 
     def advance(rows: DataFrame) -> DataFrame:
-        folders.append(scratch_folder(rows.sparkSession, purpose))
+        spark = rows.sparkSession
+        folders.append(Folder(spark, _own_root(spark)).new_subfolder(f"{purpose}-"))
         state = _written(rows, folders[-1].path)
         while len(folders) > 1:
             folders.pop(0).remove()

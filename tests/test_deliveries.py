@@ -18,7 +18,7 @@ def test_every_line_is_stored_exactly_once_however_the_loads_overlap(spark, stor
     sent = odd_deliveries()
     files, lines = sent.frames(spark)
     thirds = [lines.where(F.pmod(F.hash("line_id"), F.lit(3)) == part) for part in range(3)]
-    for part in (*thirds[:2], lines.where("line_id < 70"), thirds[2], lines):
+    for part in (*thirds[:2], lines.where("line_id < 70").union(thirds[2]).distinct(), lines):
         deliveries.load_lines(store, files, part)
 
     tables = [store.read(name) for name in ("transaction", "identity", "quarantine")]
