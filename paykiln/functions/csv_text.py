@@ -76,7 +76,10 @@ def is_plain_line(line: Column, types: Iterable[str]) -> Column:
     One match clears nearly every sound line, so only the rest is examined field by field. The most
     common fields, empty ones and single digits, are tried first.
     """
-    runs = []
+    types, runs = list(types), []
+    if set(types) == {"VARCHAR"}:
+        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        return ~line.contains('"') & (commas == len(types) - 1)
     for name, run in groupby(types):
         value = _PLAIN_VALUES.get(name)
         field = f',|{value},|"(?:{value})?",' if value else f"{_FIELD},"

@@ -4,9 +4,8 @@ A thousand aggregates in one query are slow to plan and too large to compile. He
 are packed into an array and exploded inside the stage that aggregates them, so cells are never
 stored or shuffled.
 
-Columnar tables are read in slices. Every column is still read once, but each scan is narrow
-enough for Spark's vectorised, compiled path. Pass ``columnar=False`` for an input that costs the
-same whichever columns are read, such as CSV; it is then read in one piece.
+Tables are read in slices. Every column is still read once, but each scan is narrow enough for
+Spark's vectorised, compiled path. CSV files cannot be read in slices, and have ``csv_cells``.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -56,10 +55,7 @@ class Cells:
 
 
 def numeric_cells(
-    tables: Tables,
-    carry: Sequence[str] = (),
-    columnar: bool = True,
-    types: Collection[str] = NUMERIC,
+    tables: Tables, carry: Sequence[str] = (), types: Collection[str] = NUMERIC
 ) -> Cells:
     """The non-null cells of numeric columns, with the ``carry`` columns of their rows.
 
@@ -76,14 +72,11 @@ def numeric_cells(
         ]
 
     exact = "coalesce(get(_exact, _place), 0) AS exact"
-    return _cells(tables, types, carry, columnar, pack, exact)
+    return _cells(tables, types, carry, pack, exact)
 
 
 def text_cells(
-    tables: Tables,
-    carry: Sequence[str] = (),
-    columnar: bool = True,
-    types: Collection[str] = ("string",),
+    tables: Tables, carry: Sequence[str] = (), types: Collection[str] = ("string",)
 ) -> Cells:
     """The non-null cells of text columns, empty text included, as ``value``."""
 
@@ -91,7 +84,7 @@ def text_cells(
         values = array_sql(f"CAST({quoted(field.name)} AS string)" for field in fields)
         return [f"CAST({values} AS array<string>) AS _values"]
 
-    return _cells(tables, types, carry, columnar, pack)
+    return _cells(tables, types, carry, pack)
 
 
 def presence_cells(
@@ -107,7 +100,7 @@ def presence_cells(
     def pack(fields: Sequence[_Field]) -> list[str]:
         return [f"CAST({array_sql(map(filled, fields))} AS array<boolean>) AS _values"]
 
-    return _cells(tables, stored_types(tables), carry, True, pack)
+    return _cells(tables, stored_types(tables), carry, pack)
 
 
 def stored_types(tables: Tables) -> set[str]:
@@ -127,7 +120,6 @@ def _cells(
     tables: Tables,
     types: Collection[str],
     carry: Sequence[str],
-    columnar: bool,
     pack: Callable[[Sequence[_Field]], list[str]],
     *derived: str,
 ) -> Cells:
@@ -140,11 +132,10 @@ def _cells(
         ]
         # 64-bit columns lead, so that their exact values line up with the start of their slice.
         fields.sort(key=lambda field: field.held_as != "bigint")
-        size = max(len(fields), 1)
-        width = SLICE_WIDTH if columnar else size
-        for start in range(0, size, width):
+        for start in range(0, max(len(fields), 1), SLICE_WIDTH):
             first_id = f"{len(catalogue) + start} AS _first_id"
-            slices.append(table.selectExpr(*carry, first_id, *pack(fields[start : start + width])))
+            packed = pack(fields[start : start + SLICE_WIDTH])
+            slices.append(table.selectExpr(*carry, first_id, *packed))
         catalogue += [(table_name, *field) for field in fields]
 
     rows = (

@@ -20,10 +20,17 @@ from paykiln.functions.logical_types import (
 )
 from paykiln.functions.sql_text import quoted, text_array
 from paykiln.layout import KIND, SPLIT, TEST, TRAIN
-from paykiln.operators.cells import NUMERIC, Tables, numeric_cells, row_counts, stored_types
+from paykiln.operators.cells import (
+    NUMERIC,
+    Tables,
+    numeric_cells,
+    row_counts,
+    stored_types,
+    text_cells,
+)
 from paykiln.operators.constants import constant_table
 from paykiln.operators.inference import text_profile
-from paykiln.operators.profile import cell_is_int64, numeric_profile
+from paykiln.operators.profile import PROFILE_MEASURES, cell_is_int64, numeric_profile
 
 # Bytes per value. Every other numeric column, an empty one included, counts as wide.
 WIDE_BYTES = 8
@@ -42,37 +49,33 @@ def pick_types(profile: DataFrame) -> DataFrame:
     return profile.withColumn("chosen_type", narrowest_type())
 
 
-def discover_types(
-    tables: Tables, columnar: bool = True, empty_column_types: Mapping[str, str] | None = None
+def discover_types(tables: Tables) -> DataFrame:
+    """:func:`choose_types` for every numeric and text column. Text is typed by what it holds."""
+    profile = text_profile(text_cells(tables))
+    if stored_types(tables).intersection(NUMERIC):
+        loose = translated(F.col("stored_type"), LOOSE_TYPES)
+        profile = profile.unionByName(numeric_profile(tables).withColumn("inferred_type", loose))
+    return choose_types(profile)
+
+
+def choose_types(
+    profile: DataFrame, empty_column_types: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """``inferred_type``, ``chosen_type`` and ``kept`` for every numeric and text column.
+    """Replace the measures of a profile with an ``inferred_type`` by ``chosen_type`` and ``kept``.
 
-    Text is typed by what it holds. A text column without values says nothing about its type; it
-    is VARCHAR unless ``empty_column_types`` knows better. Empty numeric columns are not kept.
+    A text column without values says nothing about its type; it is VARCHAR unless
+    ``empty_column_types`` knows better. Empty numeric columns are not kept.
     """
-    profile = text_profile(tables, columnar)
     if empty_column_types:
         known = F.map_from_arrays(
             text_array(empty_column_types.keys()), text_array(empty_column_types.values())
         )
         assumed = F.when(F.col("value_count") == 0, F.try_element_at(known, "column_name"))
         profile = profile.withColumn("inferred_type", F.coalesce(assumed, "inferred_type"))
-    if stored_types(tables).intersection(NUMERIC):
-        loose = translated(F.col("stored_type"), LOOSE_TYPES)
-        numbers = numeric_profile(tables, columnar).withColumn("inferred_type", loose)
-        profile = profile.unionByName(numbers)
-
     inferred = F.col("inferred_type")
     chosen = F.when(inferred.isin("BIGINT", "DOUBLE"), narrowest_type()).otherwise(inferred)
-    return profile.select(
-        KIND,
-        "column_name",
-        "column_no",
-        "stored_type",
-        "inferred_type",
-        chosen.alias("chosen_type"),
-        (chosen != ALL_NULL).alias("kept"),
-    )
+    choices = profile.withColumns({"chosen_type": chosen, "kept": chosen != ALL_NULL})
+    return choices.drop(*PROFILE_MEASURES)
 
 
 def chosen_schema(choices: DataFrame) -> dict[str, str]:

@@ -40,9 +40,9 @@ def merge_aggregates() -> list[Column]:
     ]
 
 
-def numeric_profile(tables: Tables, columnar: bool = True) -> DataFrame:
+def numeric_profile(tables: Tables) -> DataFrame:
     """Count, range and wholeness of every numeric column; all but the count null without values."""
-    profile = numeric_cells(tables, columnar=columnar).per_column(*profile_aggregates())
+    profile = numeric_cells(tables).per_column(*profile_aggregates())
     return profile.fillna(0, ["value_count"])
 
 

@@ -11,11 +11,13 @@ import pytest
 from paykiln.jobs.schemas import NARROWED
 from paykiln.operators import frequencies, narrowing, profile, sketches
 from paykiln.operators.correlation import correlated_pairs
+from paykiln.operators.inference import text_profile
 from paykiln.operators.missingness import null_pattern_groups
 from paykiln.plans import profiling, reports
 from paykiln.plans.common_sql import CELLS
 from paykiln.plans.profiling_sql import COLUMN_DISTINCT_COUNTS
 from paykiln.plans.reports_sql import EXACT_FREQUENT_CARDS
+from paykiln.sources.csv_files import CsvFile, csv_cells
 from tests.comparing import assert_matches_sql, assert_rows, connect, rows_of
 
 LADDER_CASES = [
@@ -45,13 +47,20 @@ LADDER_CASES = [
 ]
 
 
-@pytest.mark.parametrize("columnar", [True, False])
-def test_each_column_gets_the_first_type_that_holds_it(spark, columnar):
+def test_each_column_gets_the_first_type_that_holds_it(spark):
     table = pa.table({f"case.{n}": values for n, (values, _) in enumerate(LADDER_CASES)})
-    choices = narrowing.discover_types({"cases": spark.createDataFrame(table)}, columnar)
+    choices = narrowing.discover_types({"cases": spark.createDataFrame(table)})
     assert list(narrowing.chosen_schema(choices).values()) == [chosen for _, chosen in LADDER_CASES]
 
 
+def test_the_fields_of_a_csv_file_get_the_same_types_as_text_columns(spark, tmp_path):
+    cases = [case for case in LADDER_CASES if isinstance(case[0][0], str)]
+    columns = ([f"case.{n}", *(text or "" for text in texts)] for n, (texts, _) in enumerate(cases))
+    (tmp_path / "cases.csv").write_text("".join(",".join(row) + "\n" for row in zip(*columns)))
+    choices = narrowing.choose_types(text_profile(csv_cells([CsvFile(spark, str(tmp_path))])))
+    assert list(narrowing.chosen_schema(choices).values()) == [chosen for _, chosen in cases]
+
+
 def test_a_table_without_rows_still_has_a_row_per_column(spark):
     tables = {"t": spark.createDataFrame([], "a double, b string")}
     chosen = narrowing.chosen_schema(narrowing.discover_types(tables))
