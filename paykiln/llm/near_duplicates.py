@@ -160,6 +160,7 @@ def _block_pairs(members: DataFrame, block_entries: int) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         pairs = pairs.join(counts.toDF(side, "blocks"), side)
         pairs = pairs.withColumn(f"{side}_block", numbers).drop("blocks")
+    pairs = pairs.where("left != right OR left_block <= right_block")
     for side in ("left", "right"):
         keys = [side, f"{side}_block"]
         pairs = pairs.join(blocks.toDF(*keys, f"{side}_members"), keys)
