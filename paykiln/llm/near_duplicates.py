@@ -37,7 +37,7 @@ from paykiln.llm.minhash import (
 from paykiln.operators.graph import connected_components
 from paykiln.operators.joins import first_per_key, look_up_in_lanes
 from paykiln.session import temporary_defaults
-from paykiln.storage.scratch import materialize
+from paykiln.storage.scratch import materialize, passing_states
 
 # Shingles and signature entries per block, on average. A task compares two blocks at a time.
 BLOCK_ENTRIES = 2**18
@@ -182,20 +182,21 @@ def _link_blocks(
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
-def _links(
+def _linked_sets(
     texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_entries: int
 ) -> DataFrame:
-    """Confirmed links between distinct sets, enough of them to span every component."""
-    prefixes = materialize(_prefixes(sketches, similarity), "prefixes")
-    # Full sets are as large as the texts, so they are made only for documents that have a prefix.
-    sets = _sketch(texts.join(prefixes, "doc_id", "left_semi"), similarity, with_shingles=True)
-    sets = materialize(sets.join(prefixes, "doc_id").join(_anchors(prefixes), "doc_id"), "sets")
-    members = materialize(_grouped(sets, similarity), "members")
-    to_anchors = members.where("group.linked").select("doc_id", "group.anchor").toDF("a", "b")
-    between_blocks = _block_pairs(members, block_entries).mapInArrow(
-        partial(_link_blocks, similarity), "a bigint, b bigint"
-    )
-    return to_anchors.union(between_blocks)
+    """The ``component`` of each distinct set that has a link, with its smallest id as ``node``."""
+    with passing_states("candidates") as advance:
+        prefixes = advance(_prefixes(sketches, similarity))
+        # Full sets are as large as the texts, so only documents that have a prefix get one.
+        sets = _sketch(texts.join(prefixes, "doc_id", "left_semi"), similarity, with_shingles=True)
+        sets = advance(sets.join(prefixes, "doc_id").join(_anchors(prefixes), "doc_id"))
+        members = advance(_grouped(sets, similarity))
+        to_anchors = members.where("group.linked").select("doc_id", "group.anchor").toDF("a", "b")
+        between_blocks = _block_pairs(members, block_entries).mapInArrow(
+            partial(_link_blocks, similarity), "a bigint, b bigint"
+        )
+        return connected_components(to_anchors.union(between_blocks))
 
 
 def near_duplicate_components(
@@ -217,7 +218,7 @@ def near_duplicate_components(
     )
     with temporary_defaults(docs.sparkSession, _FREE_SHUFFLE_FILES):
         sketches = materialize(_sketch(texts, similarity, with_shingles=False), "sketches")
-        nodes = connected_components(_links(texts, sketches, similarity, block_entries))
+        nodes = _linked_sets(texts, sketches, similarity, block_entries)
 
     names = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
     named = look_up_in_lanes(nodes, names, ["component"], "inner", spread_by="node")
