@@ -8,6 +8,7 @@ their names, and an empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paykiln.llm.columns import apply_text_defaults
 from paykiln.llm.decontamination import drop_contaminated
 from paykiln.llm.language import keep_known_languages, learn_profiles
 from paykiln.llm.near_duplicates import drop_near_duplicates
@@ -23,6 +24,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null, empty and letterless texts go, and all go if no document has a ``lang``. A document
     without a label is judged like any other, and so is each copy of a repeated row.
     """
+    apply_text_defaults(spark)
     docs = on_all_cores(docs)
     return keep_known_languages(docs, learn_profiles(docs))
 
@@ -32,6 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     One copy of a repeated row stays. Rows without words or without an id stay too.
     """
+    apply_text_defaults(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts quote nothing and stay. Each copy of a repeated row is judged alike.
     """
+    apply_text_defaults(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -50,6 +54,7 @@ def pseudonymize_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, with digests of them and of their decoded text. Null is empty."""
+    apply_text_defaults(spark)
     return round_trip(docs)
 
 

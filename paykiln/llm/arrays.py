@@ -124,6 +124,12 @@ def by_bytes(stream: Iterable[Rows], limit: int = BATCH_BYTES) -> Iterator[Rows]
     yield from held
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """UTF-8 with A to Z lower-cased and everything else left alone."""
     return np.frombuffer(data.tobytes().lower(), np.uint8)

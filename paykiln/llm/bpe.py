@@ -30,6 +30,7 @@ from paykiln.llm.arrays import (
     flat_lists,
     list_array,
     offsets_of,
+    release_memory,
     run_starts,
 )
 from paykiln.llm.columns import map_column, whole_text
@@ -81,22 +82,28 @@ def _coded(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, pa.DictionaryAr
     return pa.concat_arrays([batch["doc_id"]]), np.diff(offsets), words.dictionary_encode()
 
 
+def _block(batches: Sequence[tuple[pa.Array, np.ndarray, pa.DictionaryArray]]) -> pa.RecordBatch:
+    doc_ids, lengths, words = zip(*batches, strict=True)
+    doc_ids, coded = pa.concat_arrays(doc_ids), pa.concat_arrays(words)
+    counts = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(counts, coded.indices.to_numpy(), 1)
+    # Small positions for frequent words compress well, and so do words in alphabetical order.
+    listing = pa.table({"count": counts, "word": coded.dictionary})
+    order = pc.sort_indices(listing, [("count", "descending"), ("word", "ascending")])
+    positions = pa.array(np.argsort(order.to_numpy()), pa.uint32()).take(coded.indices)
+    block = {
+        "text_lengths": compress_planes(np.concatenate(lengths)),
+        "texts": compress_planes(positions.to_numpy()),
+        **_pack_words(coded.dictionary.take(order)),
+    }
+    one_row = list_array(doc_ids, np.array([0, len(doc_ids)]))
+    return pa.RecordBatch.from_pylist([block]).add_column(0, "doc_ids", one_row)
+
+
 def _make_blocks(block_bytes: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     step = min(block_bytes, BATCH_BYTES)
-    for batches in batched(map(_coded, by_bytes(stream, step)), block_bytes // step):
-        doc_ids, lengths, words = zip(*batches, strict=True)
-        doc_ids, coded = pa.concat_arrays(doc_ids), pa.concat_arrays(words)
-        codes = coded.indices.to_numpy()
-        # Small positions for frequent words compress well, and so do words in alphabetical order.
-        listing = pa.table({"count": np.bincount(codes), "word": coded.dictionary})
-        order = pc.sort_indices(listing, [("count", "descending"), ("word", "ascending")])
-        block = {
-            "text_lengths": compress_planes(np.concatenate(lengths)),
-            "texts": compress_planes(np.argsort(order.to_numpy()).astype(np.uint32)[codes]),
-            **_pack_words(coded.dictionary.take(order)),
-        }
-        one_row = list_array(doc_ids, np.array([0, len(doc_ids)]))
-        yield pa.RecordBatch.from_pylist([block]).add_column(0, "doc_ids", one_row)
+    yield from map(_block, batched(map(_coded, by_bytes(stream, step)), block_bytes // step))
+    release_memory()
 
 
 def _request_words(parts: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,6 +189,7 @@ def _spell_out(
             if decode_by:
                 columns["decoded"] = _joined_to_pieces(columns["ids"], decode_by.value.pieces)
             yield pa.record_batch(columns)
+    release_memory()
 
 
 def encode(

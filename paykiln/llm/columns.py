@@ -10,6 +10,17 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paykiln.session import apply_defaults
+
+# Spark sends Python up to 64 MB at a time, and holds each batch several times over outside its
+# heap. The operators work on far smaller batches anyway.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def apply_text_defaults(spark: SparkSession) -> None:
+    """Spare executors some hundred megabytes, unless the session has chosen a batch size itself."""
+    apply_defaults(spark, TEXT_SETTINGS)
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, with null read as empty."""

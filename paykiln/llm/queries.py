@@ -1,7 +1,8 @@
 """Each text operator applied to the whole tables of a data folder.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang) and ``benchmark.parquet`` (item_id,
-text). Tokenizer files are taken from the folder that TOKENIZER_DIR names.
+text). Tokenizer files are taken from the folder that TOKENIZER_DIR names. Queries that send texts
+to Python lower the session's Arrow batch size if it is unset; see ``apply_text_defaults``.
 """
 
 import logging
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paykiln.llm import bpe, quality
-from paykiln.llm.columns import whole_text
+from paykiln.llm.columns import apply_text_defaults, whole_text
 from paykiln.llm.decontamination import find_contamination
 from paykiln.llm.language import identify_language, learn_profiles
 from paykiln.llm.minhash import Similarity
@@ -40,6 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_text_defaults(spark)
     return on_all_cores(read_table(spark, data_dir, "documents"))
 
 
@@ -147,6 +149,7 @@ def token_store_contents(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write all documents as a token store, and give each one's place and checksum as read back."""
+    apply_text_defaults(spark)
     root = output or scratch_path(spark, "token-store")
     write_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), root)
     return read_tokens(spark, root, with_ids=False)
