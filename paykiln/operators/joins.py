@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paykiln.functions.evaluation import pinned
 from paykiln.functions.sql_text import quoted
 from paykiln.operators.constants import constant_table
 from paykiln.operators.key_ranges import KeyRanges
@@ -153,8 +154,9 @@ def _left_join(
         overflow = partitions + F.pmod(F.hash(number, *lanes), F.lit(partitions))
         number = F.when(F.greatest(*lanes) > 0, overflow).otherwise(number)
         partitions *= 2
+    # Unless it is pinned, Spark may infer a filter from the number that names the other side's key.
     left, right = (
-        rows.withColumn("_range", number).repartitionById(partitions, "_range")
+        rows.withColumn("_range", pinned(number)).repartitionById(partitions, "_range")
         for rows in (left, right)
     )
     ordered = ["_range", *keys, *lanes]
