@@ -47,6 +47,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def materialize_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """A :func:`materialize` whose rows stay where they are when they are joined on ``key``.
+
+    The other side should come from ``repartition(buckets, key)``. A task writes a file for each
+    bucket that it has rows of, so this suits few and large rows. Spark learns of buckets only
+    through its catalog, where the table is listed just until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"paykiln_{uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(
+        name, format="parquet", path=scratch_path(spark, purpose)
+    )
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def passing_states(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`materialize` for the state of a loop, which takes the disk of two states at most.

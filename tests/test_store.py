@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paykiln.errors import PublishConflict
-from paykiln.storage.scratch import scratch_path
-from tests.comparing import assert_rows
+from paykiln.storage.scratch import materialize_in_buckets, scratch_path
+from tests.comparing import assert_rows, explained
 
 
 def data_files(store) -> set[Path]:
@@ -94,6 +94,16 @@ def test_only_the_partitions_that_occur_are_replaced(spark, store):
     assert_rows(store.read("t"), [("old", 1), ("new", 2), ("newest", 3)])
 
 
+def test_rows_in_buckets_join_without_a_shuffle_and_leave_the_catalog_as_it_was(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    listed = spark.sql("SHOW TABLES").collect()
+    stored = materialize_in_buckets(spark.range(20), "numbers", "id", 5)
+    joined = stored.join(spark.range(15, 30).repartition(5, "id"), "id")
+    assert explained(joined).count("Exchange") == 1
+    assert_rows(joined, [(number,) for number in range(15, 20)])
+    assert spark.sql("SHOW TABLES").collect() == listed
+
+
 def cluster_session(checkpoint_dir: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
