@@ -6,13 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paykiln.llm.arrays import BATCH_BYTES, by_bytes, row_sums
-from paykiln.llm.columns import map_column, whole_text
-from paykiln.llm.vocabulary import WordTable, cut_into_words, ship_vocabulary
+from paykiln.llm.columns import map_column, ship, whole_text
+from paykiln.llm.piece_models import cut_at_spaces, open_piece_model
+from paykiln.llm.vocabulary import WordTable, cut_into_words, open_vocabulary
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Add ``n_tokens``: the length of each whole text's encoding, without added special tokens.
 
+    The tokenizer is a SentencePiece file if its name ends in ``.model``, else a ``tokenizers`` one.
     Spark's batches are cut anew by bytes, and every text is split at safe boundaries, so the
     tokenizer gets small batches of equal size however long a text is. A piece that the task has
     counted before is not encoded again. Nothing is shuffled.
@@ -20,12 +22,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = BATCH_
     A null or empty text has no tokens. Every row is counted on its own, repeated or not, and
     other columns are kept; one named ``n_tokens`` is replaced. An empty table stays empty.
     """
-    vocabulary = ship_vocabulary(docs.sparkSession, tokenizer_path)
+    if str(tokenizer_path).endswith(".model"):
+        tokenizer, cut = open_piece_model(tokenizer_path), cut_at_spaces
+    else:
+        tokenizer, cut = open_vocabulary(tokenizer_path), cut_into_words
+    vocabulary = ship(docs.sparkSession, tokenizer)
 
     def token_counts(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lengths = WordTable(vocabulary.value.lengths)
         for texts in by_bytes(stream, batch_bytes):
-            words, offsets = cut_into_words(texts)
+            words, offsets = cut(texts)
             yield pa.array(row_sums(lengths.look_up(words).to_numpy(), offsets))
 
     return docs.withColumn("n_tokens", map_column(whole_text(), token_counts, "bigint"))

@@ -56,7 +56,7 @@ _WIDE_SPACES = [
 ]
 
 # Has the contexts in which other kinds of tokenizer do look across white space.
-_PROBE = "It's  12 345, e.g.: so.\n\n\tOf the\r\n (end)!\n\xa0 \N{COMBINING ACUTE ACCENT} \xe9 "
+PROBE = "It's  12 345, e.g.: so.\n\n\tOf the\r\n (end)!\n\xa0 \N{COMBINING ACUTE ACCENT} \xe9 "
 
 
 def tokenizer_file(name: str) -> str:
@@ -136,7 +136,7 @@ class Vocabulary:
         breaks = re.compile(rf"[\s{_MARKS}]").search
         if any(token.rstrip or token.single_word or breaks(token.content) for token in added):
             return False
-        probe = pa.array([_PROBE])
+        probe = pa.array([PROBE])
         return np.array_equal(self._ids(probe), self._ids(cut_into_words(probe)[0]))
 
     def lengths(self, words: pa.Array) -> pa.Array:
@@ -167,11 +167,16 @@ class Vocabulary:
         return list_array(ids, np.searchsorted(offsets_of(piece_lengths[ids]), offsets))
 
 
-def open_vocabulary(path: str, byte_level: bool = False) -> Vocabulary:
-    """Read a ``tokenizers`` file, and refuse one that cannot be applied word by word."""
+def read_tokenizer(path: str) -> bytes:
+    """The bytes of a tokenizer file that is small enough to broadcast."""
     if os.path.getsize(path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is larger than {MAX_FILE_BYTES} bytes")
-    definition = Path(path).read_text(encoding="utf-8")
+    return Path(path).read_bytes()
+
+
+def open_vocabulary(path: str, byte_level: bool = False) -> Vocabulary:
+    """Read a ``tokenizers`` file, and refuse one that cannot be applied word by word."""
+    definition = read_tokenizer(path).decode()
     parts, vocabulary = json.loads(definition), Vocabulary(definition)
     if byte_level and (parts["normalizer"] or (parts["decoder"] or {}).get("type") != "ByteLevel"):
         raise ValueError(f"{path} is not a lossless byte-level tokenizer")
