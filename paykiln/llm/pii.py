@@ -28,6 +28,21 @@ _SECRET_LABEL = (
     r"(?i:password|passwd|secret|token|api[_-]?key)[\x22']? {0,2}(?:= {0,2}[\x22']?|: ?[\x22'])"
 )
 
+# What the access tokens of some widely used services begin with.
+_ISSUER = r"(?:gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k_(?:live|test)_)"
+
+# Eight groups, or at least three around a double colon. Fewer are more often names in a program.
+_GROUP = r"\p{XDigit}{1,4}+"
+_IPV6 = (
+    rf"(?<!:){_GROUP}(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{1,5}}:(?::{_GROUP}){{1,5}}"
+    rf"|:(?::{_GROUP}){{2,6}})(?![:.]\p{{XDigit}})"
+)
+# Six pairs. With hyphens one must hold a letter, or it could be any list of small numbers.
+_MAC = (
+    r"(?<!\p{XDigit}[:-])\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}"
+    r"|(?!(?<=\d\d)(?:-\d\d){5})(?:-\p{XDigit}{2}){5})(?![:-]\p{XDigit})"
+)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -39,7 +54,7 @@ class Kind:
     name: str
     pattern: str
     pseudonym: Callable[[Column, Column], Column]
-    hint: str = r"[0-9@=:]"
+    hint: str = r"[0-9@=:_-]"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -60,8 +75,11 @@ def _refill(text: Column, pattern: str, values: Column) -> Column:
     return F.array_join(filled, "")
 
 
-def _scrambled(key: Column, tweak: str, text: Column) -> Column:
-    """Digits become digits and ASCII letters become letters. Case is kept but changes nothing."""
+def _scrambled(key: Column, tweak: str, text: Column, letters: int = 26) -> Column:
+    """Digits become digits, and ASCII letters stay among the first ``letters`` of the alphabet.
+
+    Case is kept but changes nothing.
+    """
 
     def scramble(codes: Column) -> Column:
         firsts = F.transform(
@@ -70,7 +88,7 @@ def _scrambled(key: Column, tweak: str, text: Column) -> Column:
             .when(code >= ord("A"), ord("A"))
             .otherwise(ord("0")),
         )
-        radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
+        radices = F.transform(codes, lambda code: F.when(code >= ord("A"), letters).otherwise(10))
         places = permute(key, tweak, F.zip_with(codes, firsts, lambda a, b: a - b), radices)
         return F.zip_with(places, firsts, lambda place, first: F.char(place + first))
 
@@ -84,6 +102,10 @@ def _scrambled_after(head: str, tweak: str, key: Column, value: Column) -> Colum
     return F.concat(F.regexp_extract(value, f"^(?:{head})", 0), _scrambled(key, tweak, rest))
 
 
+def _hexadecimal(tweak: str, key: Column, value: Column) -> Column:
+    return _scrambled(key, tweak, value, letters=6)
+
+
 def _email(key: Column, value: Column) -> Column:
     """Mailbox and host are permuted apart, so addresses of one host stay linked."""
     host = F.regexp_extract(value, r"@(.*)\.", 1)
@@ -213,6 +235,9 @@ KINDS = (
         partial(_scrambled_after, _SECRET_LABEL, "secret"),
     ),
     Kind("secret", r"A[KS]IA[0-9A-Z]{16}", partial(_scrambled_after, "A[KS]IA", "secret"), "IA"),
+    Kind("secret", _ISSUER + r"[\w-]{20,}+", partial(_scrambled_after, _ISSUER, "secret")),
+    Kind("ip", _IPV6, partial(_hexadecimal, "ip")),
+    Kind("mac", _MAC, partial(_hexadecimal, "mac")),
     Kind("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Kind(
