@@ -4,7 +4,8 @@
    its texts as positions in that list.
 2. The lists are dealt by word into the *parts* of the distinct-word table. A word has one part, so
    it is encoded once for the whole corpus, and a frequent word arrives there once per block.
-3. The ids are joined back to the blocks by position.
+3. The ids are joined back to the blocks by position. The blocks are stored in buckets, so only
+   words and their ids are shuffled, and never the texts.
 
 Positions, words and ids travel as compressed planes. A row per occurrence of a word would shuffle
 many times the size of the input; this way all steps together take about its size.
@@ -36,7 +37,8 @@ from paykiln.llm.arrays import (
 from paykiln.llm.columns import map_column, whole_text
 from paykiln.llm.planes import compress_planes, expand_planes
 from paykiln.llm.vocabulary import WordTable, ship_vocabulary, words_of
-from paykiln.storage.scratch import materialize
+from paykiln.session import shuffle_partitions
+from paykiln.storage.scratch import materialize_in_buckets
 
 # Text per block. The larger a block, the fewer of its words are distinct.
 BLOCK_BYTES = 40 * 2**20
@@ -44,6 +46,9 @@ BLOCK_BYTES = 40 * 2**20
 # The table has a part per block up to this many, which keeps each request worth compressing.
 MAX_PARTS = 4096
 
+# The blocks lie in a bucket per shuffle partition, up to the most that Spark allows by default.
+MAX_BUCKETS = 100_000
+
 # A part holds this much of words and ids, some five million words, before it starts afresh.
 PART_BYTES = 256 * 2**20
 
@@ -207,12 +212,10 @@ def encode(
     """
     vocabulary = ship_vocabulary(docs.sparkSession, tokenizer_path, byte_level=True)
     split = docs.select(F.col("doc_id").cast("bigint"), words_of(whole_text()).alias("words"))
-    blocks = materialize(
-        split.mapInArrow(partial(_make_blocks, block_bytes), _BLOCKS).withColumn(
-            "block", F.monotonically_increasing_id()
-        ),
-        "word-blocks",
-    )
+    coded = split.mapInArrow(partial(_make_blocks, block_bytes), _BLOCKS)
+    numbered = coded.withColumn("block", F.monotonically_increasing_id())
+    buckets = min(shuffle_partitions(docs.sparkSession), MAX_BUCKETS)
+    blocks = materialize_in_buckets(numbered, "word-blocks", "block", buckets)
 
     def encode_part(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode_distinct(vocabulary, requests)
@@ -226,6 +229,7 @@ def encode(
         .repartitionById(parts, "part")
         .groupBy("part")
         .applyInArrow(encode_part, _ANSWERS)
+        .repartition(buckets, "block")
         .groupBy("block")
         .agg(F.collect_list(F.struct("gaps", "id_counts", "ids")).alias("answers"))
     )

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from hashlib import sha256
 from pathlib import Path
 
@@ -92,6 +93,16 @@ def test_each_distinct_word_is_encoded_once_for_all_blocks(spark, byte_path, mon
     assert encoded_words.value == len({word for _, text in rows for word in text.split()})
 
 
+def test_only_words_and_their_ids_are_shuffled(spark, settings, byte_path, library_ids):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(3)
+    rows = [(number, prose(rng, 200)) for number in range(30)]
+    encoded = bpe.encode(documents(spark, rows), byte_path, block_bytes=2000)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", explained(encoded, "formatted"))
+    assert len(shuffled) == 2 and not any("texts" in columns for columns in shuffled)
+    assert_rows(encoded, [(doc_id, library_ids(text)) for doc_id, text in rows])
+
+
 def test_any_ids_are_decoded_like_the_library(spark, byte_path):
     rng, library = random.Random(2), Tokenizer.from_file(byte_path)
     lists = [[rng.randrange(rng.choice([256, 50_257])) for _ in range(n)] for n in range(60)]
