@@ -40,8 +40,8 @@ from paykiln.llm.vocabulary import WordTable, ship_vocabulary, words_of
 from paykiln.session import shuffle_partitions
 from paykiln.storage.scratch import materialize_in_buckets
 
-# Text per block. The larger a block, the fewer of its words are distinct.
-BLOCK_BYTES = 40 * 2**20
+# Text per block. A larger block has a smaller share of distinct words, but takes more memory.
+BLOCK_BYTES = 20 * 2**20
 
 # The table has a part per block up to this many, which keeps each request worth compressing.
 MAX_PARTS = 4096
