@@ -2,11 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
+from pyspark.sql import functions as F
 
 from paykiln.models import fraud
-from paykiln.models.learning import Settings
+from paykiln.models.learning import Learner, Settings
 from paykiln.models.quality import alert_budgets
-from paykiln.models.scorecard import Scorecard
+from paykiln.models.regression import fit_weights
+from paykiln.models.scorecard import Scorecard, Term, hashed_bin
 from paykiln.plans import modelling, streams
 from paykiln.sources.tables import SourceTables
 from tests.building import write_sources
@@ -200,3 +205,75 @@ def test_alerts_stay_within_their_budget_and_never_split_a_tie(spark):
         alert_budgets(scores, [0.1, 0.2, 0.5, 1.0]),
         [(0.2, 0.9, 2, 1, 0.5, 0.25), (0.5, 0.7, 3, 2, 2 / 3, 0.5), (1.0, 0.0, 10, 4, 0.4, 1.0)],
     )
+
+
+@pytest.mark.parametrize("tasks", [1, 20])
+def test_the_weights_are_those_that_mllib_converges_to(spark, tasks):
+    rng = np.random.default_rng(6)
+    inputs = rng.normal(size=(400, 3)) * [1, 2, 0.5]
+    targets = (rng.logistic(size=400) < inputs @ [3, 0.3, -2] - 1).astype(int)
+    rows = spark.createDataFrame(
+        list(zip(targets.tolist(), inputs.tolist())), "label int, inputs array<double>"
+    )
+
+    def expand(batches):
+        for batch in batches:
+            yield batch["label"].to_numpy(), np.array(batch["inputs"].to_pylist())
+
+    intercept, weights = fit_weights(rows.repartition(tasks), expand, 3, (0.01, 1), 0, 0.03, 10)
+    expected = LogisticRegression(
+        regParam=0.03,
+        tol=1e-12,
+        lowerBoundsOnCoefficients=DenseMatrix(1, 3, [0.01] * 3),
+        upperBoundsOnCoefficients=DenseMatrix(1, 3, [1.0] * 3),
+    ).fit(rows.select("label", array_to_vector("inputs").alias("features")).coalesce(1))
+    assert [intercept, *weights] == pytest.approx(
+        [expected.intercept, *expected.coefficients], abs=2e-4
+    )
+    assert (weights[0], weights[2]) == (1, 0.01)
+
+
+def test_a_scorecard_gives_the_points_of_each_bin_and_category(spark, tmp_path):
+    values = [(-900, "A"), (0, "rare"), (0.5, None), (1, ""), (None, "A")]
+    rows = [
+        {"TransactionID": key, "TransactionAmt": amount, "ProductCD": product}
+        for key, (amount, product) in enumerate(values)
+    ]
+    data = write_sources(tmp_path, test_transaction=rows, test_identity=[{"TransactionID": 1}])
+    terms = (
+        Term("TransactionAmt", 9.0, -1, (1.0, 2.0, 3.0, 4.0)),
+        Term("has_identity", -1.0, 0, (5.0,)),
+        Term("ProductCD", 8.0, 0, (10.0, 11.0, 12.0), {"A": 7.0}),
+    )
+    model, tables = Scorecard(0.0, terms), SourceTables(spark, data)
+    examples = model.inputs.examples(tables.transactions("test"), tables.identity("test"))
+    (rare,) = spark.range(1).select(10 + hashed_bin(F.lit("rare"), F.lit(3))).first()
+    points = dict(examples.select("TransactionID", model.contributions(model.inputs)).collect())
+    assert points == {0: [1, -1, 7], 1: [2, 5, rare], 2: [3, -1, 8], 3: [4, -1, 8], 4: [9, -1, 7]}
+
+
+@pytest.fixture
+def cached_at_each_fit(spark, monkeypatch, tmp_path):
+    """Run a query on a few payments, and list what it holds in Spark's cache as each fit starts."""
+    rows = [{"TransactionID": day, "TransactionDT": day * 86_400, "isFraud": 0} for day in (1, 160)]
+    data, fit = write_sources(tmp_path / "few", train_transaction=rows), Learner.fit
+
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def run(query) -> list[set[int]]:
+        before, seen = cached(), []
+
+        def watched(*arguments):
+            seen.append(cached() - before)
+            return fit(*arguments)
+
+        monkeypatch.setattr(Learner, "fit", watched)
+        query(spark, data)
+        return seen
+
+    return run
+
+
+def test_tuning_holds_no_examples_in_memory(cached_at_each_fit):
+    assert cached_at_each_fit(modelling.fraud_model_tuning) == [set()] * 5
