@@ -277,3 +277,7 @@ def cached_at_each_fit(spark, monkeypatch, tmp_path):
 
 def test_tuning_holds_no_examples_in_memory(cached_at_each_fit):
     assert cached_at_each_fit(modelling.fraud_model_tuning) == [set()] * 5
+
+
+def test_telling_the_splits_apart_holds_no_examples_in_memory(cached_at_each_fit):
+    assert cached_at_each_fit(modelling.split_shift_classifier) == [set()] * 3
