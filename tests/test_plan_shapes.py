@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 
 from paykiln.layout import OPAQUE_TYPES
+from paykiln.models.inputs import Inputs
 from paykiln.operators.inference import profile_text_cells
 from paykiln.plans import deliveries, profiling, reports, warehouse
+from paykiln.sources.tables import SourceTables
 from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, explained
 
 
@@ -74,3 +76,9 @@ def test_opening_a_table_changes_no_setting(spark, odd_dir):
     before = session.conf.getAll
     reports.fraud_rate_by_hour(session, odd_dir)
     assert session.conf.getAll == before
+
+
+def test_packed_identity_records_are_never_broadcast(spark, odd_dir):
+    tables = SourceTables(spark, odd_dir)
+    examples = Inputs.of().examples(tables.transactions("test"), tables.identity("test"))
+    assert "Broadcast" not in explained(examples)
