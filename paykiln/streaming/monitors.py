@@ -17,6 +17,7 @@ from paykiln.operators.joins import count_copies, within_range_of
 from paykiln.operators.narrowing import narrowest_type
 from paykiln.operators.profile import profile_aggregates
 from paykiln.operators.timeline import hourly_figures
+from paykiln.storage.scratch import passing_states
 from paykiln.storage.store import Draft, Store
 from paykiln.streaming.publishing import UNTIL_CAUGHT_UP, Trigger, publish_batches
 
@@ -54,14 +55,16 @@ def start_type_watch(
             before = draft.read(PROFILE).select("column_name", old_type)
         else:
             before = cells.columns.select("column_name", F.lit(ALL_NULL).alias("old_type"))
-        profile = cells.named(summary).select(
-            "column_name",
-            F.coalesce("value_count", F.lit(0)).alias("value_count"),
-            "min_value",
-            "max_value",
-            narrowest_type().alias("chosen_type"),
-        )
-        stored = draft.replace(PROFILE, profile)
+        # A join may leave partitions of the batch unread, and those would not save their state.
+        with passing_states("profile") as written:
+            profile = cells.named(written(summary)).select(
+                "column_name",
+                F.coalesce("value_count", F.lit(0)).alias("value_count"),
+                "min_value",
+                "max_value",
+                narrowest_type().alias("chosen_type"),
+            )
+            stored = draft.replace(PROFILE, profile)
         widened = stored.join(before, "column_name").where("chosen_type != old_type")
         batch_id = F.lit(draft.manifest.last_batch).cast("bigint").alias("batch_id")
         new_type = F.col("chosen_type").alias("new_type")

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paykiln.plans import streams, streams_sql
+from paykiln.sources.tables import SourceStreams
 from paykiln.storage.store import Draft
-from paykiln.streaming import publishing
+from paykiln.streaming import monitors, publishing
 from paykiln.streaming.copies import combine_copies
 from tests.building import add_part, write_sources
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import MANY_SMALL_PARTITIONS, assert_matches_sql, assert_rows, rows_of
 
 TRANSACTIONS = ("train_transaction", "test_transaction")
 IDENTITY = ("train_identity", "test_identity")
@@ -123,3 +124,15 @@ def test_copies_of_a_hot_key_shrink_to_a_few_rows_without_a_shuffle(spark):
     hot = [copies for key, copies in combined if key is None]
     assert (sum(hot), len(combined) - len(hot)) == (30_000, 60_000)
     assert len(hot) <= 10
+
+
+def test_the_type_watch_saves_its_state_when_partitions_outnumber_columns(
+    spark, store, settings, tmp_path
+):
+    settings(MANY_SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": "8"})
+    for value in (5, 300):
+        rows = [{"TransactionID": 1, "C1": value}]
+        arriving = SourceStreams(spark, write_sources(tmp_path / "data", test_transaction=rows))
+        counters = arriving.transactions("test").select("C1")
+        monitors.start_type_watch(store, counters).awaitTermination()
+    assert_rows(store.read(monitors.PROFILE), [("C1", 2, 5.0, 300.0, "SMALLINT")])
