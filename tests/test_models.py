@@ -281,3 +281,7 @@ def test_tuning_holds_no_examples_in_memory(cached_at_each_fit):
 
 def test_telling_the_splits_apart_holds_no_examples_in_memory(cached_at_each_fit):
     assert cached_at_each_fit(modelling.split_shift_classifier) == [set()] * 3
+
+
+def test_a_backtest_holds_no_examples_in_memory(cached_at_each_fit):
+    assert cached_at_each_fit(modelling.fraud_model_rolling_backtest) == [set()] * 3
