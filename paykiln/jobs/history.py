@@ -10,12 +10,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paykiln.functions.evaluation import pinned
+from paykiln.functions.logical_types import SPARK_TYPES
 from paykiln.layout import KEY, PAYMENT, SPLIT, TRANSACTION, TRANSACTION_TYPES
 from paykiln.operators.assemble import count_keys
 from paykiln.operators.joins import first_per_key
 from paykiln.operators.key_ranges import KeyRanges
 from paykiln.operators.lines import files_of_kind, keyed_lines, typed_rows, unseen_lines
 from paykiln.operators.narrowing import cast_columns
+from paykiln.operators.packing import Packing
 from paykiln.storage.store import Store, Version
 from paykiln.storage.updates import files_holding
 
@@ -23,21 +26,29 @@ VERSIONS = "transaction_versions"
 STATES = "delivered_states"
 
 _VALUES = [name for name in TRANSACTION_TYPES if name != KEY]
+_STATE = Packing(((name, SPARK_TYPES[TRANSACTION_TYPES[name]]) for name in _VALUES), "state")
+_VERSION = ("version_no", "line_id", "valid_from", "valid_to")
+
+# Rows are dealt into ranges once. Windows by these columns then need no shuffle of their own.
+_IN_RANGE = ("_range", *PAYMENT)
 
 
 def start_history(store: Store, transactions: DataFrame) -> None:
     """Start over with one open version for each payment of the split-tagged source rows."""
-    payments = first_per_key(_packed(cast_columns(transactions, TRANSACTION_TYPES)), PAYMENT)
-    versions = payments.selectExpr(
-        *PAYMENT,
+    plan = count_keys(transactions).plan
+    rows = _packed(cast_columns(transactions, TRANSACTION_TYPES))
+    if plan.lanes is not None:
+        # The copies of a hot key must not all meet in its range.
+        rows = first_per_key(rows, PAYMENT)
+    versions = first_per_key(_dealt(rows, plan.ranges), _IN_RANGE).selectExpr(
+        "*",
         "1 AS version_no",
         "CAST(NULL AS bigint) AS line_id",
         "CAST(NULL AS timestamp) AS valid_from",
         "CAST(NULL AS timestamp) AS valid_to",
-        "state",
     )
     with store.draft(from_scratch=True) as draft:
-        draft.replace(VERSIONS, _laid_out(versions, count_keys(transactions).plan.ranges))
+        draft.replace(VERSIONS, _laid_out(versions))
         draft.publish()
 
 
@@ -52,12 +63,9 @@ def extend_history(store: Store, files: DataFrame, lines: DataFrame) -> None:
         touched = files_holding(draft.read(VERSIONS), affected, ranged_by=KEY)
         stored = draft.read_files(VERSIONS, touched)
 
-        sources = stored.where("line_id IS NULL").join(affected, keys, "left_semi")
-        redone = _versions(sources, draft.read(STATES).join(affected, keys, "left_semi"))
-        others = _packed(stored, "version_no", "line_id", "valid_from", "valid_to")
-        rows = redone.unionByName(others.join(affected, keys, "left_anti"))
         ranges = count_keys(stored.select(*keys).union(affected)).plan.ranges
-        draft.replace_files(VERSIONS, touched, _laid_out(rows, ranges))
+        redone = _versions(stored, draft.read(STATES).join(affected, keys, "left_semi"), ranges)
+        draft.replace_files(VERSIONS, touched, _laid_out(redone))
         draft.publish()
 
 
@@ -69,31 +77,42 @@ def as_known_at(version: Version, moment: datetime) -> DataFrame:
 
 
 def _packed(rows: DataFrame, *carry: str) -> DataFrame:
-    return rows.selectExpr(*PAYMENT, *carry, f"struct({', '.join(_VALUES)}) AS state")
+    return rows.selectExpr(*PAYMENT, *carry, *_STATE.packed())
+
+
+def _dealt(packed: DataFrame, ranges: KeyRanges) -> DataFrame:
+    numbered = packed.withColumn("_range", pinned(ranges.number()))
+    return numbered.repartitionById(len(ranges), "_range")
+
 
+def _laid_out(dealt: DataFrame) -> DataFrame:
+    ordered = dealt.sortWithinPartitions(*_IN_RANGE)
+    return ordered.selectExpr(*PAYMENT, *_VERSION, *_STATE.unpacked(_VALUES))
 
-def _laid_out(packed: DataFrame, ranges: KeyRanges) -> DataFrame:
-    ordered = packed.repartitionById(len(ranges), ranges.number()).sortWithinPartitions(*PAYMENT)
-    return ordered.select("*", "state.*").drop("state")
 
+def _versions(stored: DataFrame, lines: DataFrame, ranges: KeyRanges) -> DataFrame:
+    """Stored versions, with those of some payments redone from the source row and all their lines.
 
-def _versions(sources: DataFrame, lines: DataFrame) -> DataFrame:
-    """A payment has one state per arrival, so its window is no longer than the list of files."""
+    The versions of any other payment are states that all differ, and so come out as they were.
+    A payment has one state per arrival, so its window is no longer than the list of files.
+    """
     latest = first_per_key(lines, [*PAYMENT, "arrived_at"], F.desc("line_id"))
     delivered = typed_rows(latest, TRANSACTION, SPLIT, "line_id", "arrived_at")
-    states = _packed(sources, "line_id", "valid_from").union(
-        _packed(delivered, "line_id", "arrived_at")
+    rows = _packed(stored, "line_id", "valid_from", "false AS is_line").union(
+        _packed(delivered, "line_id", "arrived_at", "true")
     )
-    in_order = Window.partitionBy(*PAYMENT).orderBy(F.asc_nulls_first("valid_from"))
+    in_order = Window.partitionBy(*_IN_RANGE).orderBy(F.asc_nulls_first("valid_from"), "line_id")
+    payment = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = F.struct(*_STATE.arrays)
     return (
-        states.withColumn("is_repeat", F.lag("state").over(in_order).eqNullSafe(F.col("state")))
+        _dealt(rows, ranges)
+        .withColumn("is_redone", F.max("is_line").over(payment))
+        .where("is_line OR line_id IS NULL OR NOT is_redone")
+        .withColumn("is_repeat", F.lag(state).over(in_order).eqNullSafe(state))
         .where("NOT is_repeat")
         .select(
-            *PAYMENT,
+            "*",
             F.row_number().over(in_order).alias("version_no"),
-            "line_id",
-            "valid_from",
             F.lead("valid_from").over(in_order).alias("valid_to"),
-            "state",
         )
     )

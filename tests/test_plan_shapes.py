@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 
+from paykiln.jobs import history
 from paykiln.layout import OPAQUE_TYPES
 from paykiln.models.inputs import Inputs
 from paykiln.operators.inference import profile_text_cells
 from paykiln.plans import deliveries, profiling, reports, warehouse
 from paykiln.sources.tables import SourceTables
+from paykiln.storage.store import Draft
 from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, explained
 
 
@@ -82,3 +84,32 @@ def test_packed_identity_records_are_never_broadcast(spark, odd_dir):
     tables = SourceTables(spark, odd_dir)
     examples = Inputs.of().examples(tables.transactions("test"), tables.identity("test"))
     assert "Broadcast" not in explained(examples)
+
+
+@pytest.fixture
+def written(monkeypatch, settings):
+    """Every table that is written to a store during a test, as its name and its rows."""
+    settings(MANY_SMALL_PARTITIONS)
+    seen, write = [], Draft._write
+
+    def watched(draft, table, rows):
+        seen.append((table, rows))
+        return write(draft, table, rows)
+
+    monkeypatch.setattr(Draft, "_write", watched)
+    return seen
+
+
+def shuffled_fields(rows) -> list[list[str]]:
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explained(rows, "formatted"))
+    return [re.findall(r"(\w+)#", fields) for fields in shuffles]
+
+
+def test_each_write_of_the_history_shuffles_its_values_once(spark, odd_dir, written):
+    deliveries.transaction_version_history(spark, odd_dir)
+    shuffles = [
+        sum(any(name.startswith("state") for name in fields) for fields in shuffled_fields(rows))
+        for table, rows in written
+        if table == history.VERSIONS
+    ]
+    assert shuffles == [1, 1]
