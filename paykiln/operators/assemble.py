@@ -114,8 +114,10 @@ def warehouse_rows(
 
 def warehouse_rows_from_loose(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """Warehouse rows by split and key range, from tables that hold their values in wider types."""
-    rows = warehouse_rows(transactions, identity, plan=count_keys(transactions, identity).plan)
-    return cast_columns(rows, TRANSACTION_TYPES | IDENTITY_TYPES)
+    # Narrowed first, the transactions take less than half the memory in the join.
+    narrowed = cast_columns(transactions, TRANSACTION_TYPES)
+    rows = warehouse_rows(narrowed, identity, plan=count_keys(transactions, identity).plan)
+    return cast_columns(rows, IDENTITY_TYPES)
 
 
 def _of_type(types: Mapping[str, str], *wanted: str) -> list[str]:

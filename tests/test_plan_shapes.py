@@ -8,6 +8,7 @@ import pytest
 from paykiln.jobs import history
 from paykiln.layout import OPAQUE_TYPES
 from paykiln.models.inputs import Inputs
+from paykiln.operators.assemble import warehouse_rows_from_loose
 from paykiln.operators.inference import profile_text_cells
 from paykiln.plans import deliveries, profiling, reports, warehouse
 from paykiln.sources.tables import SourceTables
@@ -113,3 +114,9 @@ def test_each_write_of_the_history_shuffles_its_values_once(spark, odd_dir, writ
         if table == history.VERSIONS
     ]
     assert shuffles == [1, 1]
+
+
+def test_a_build_shuffles_a_few_arrays_instead_of_hundreds_of_fields(spark, odd_dir):
+    tables = SourceTables(spark, odd_dir)
+    rows = warehouse_rows_from_loose(tables.transactions(), tables.identity())
+    assert max(map(len, shuffled_fields(rows))) < 12
