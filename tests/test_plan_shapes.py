@@ -10,9 +10,10 @@ from paykiln.layout import OPAQUE_TYPES
 from paykiln.models.inputs import Inputs
 from paykiln.operators.assemble import warehouse_rows_from_loose
 from paykiln.operators.inference import profile_text_cells
-from paykiln.plans import deliveries, profiling, reports, warehouse
+from paykiln.plans import deliveries, modelling, profiling, reports, warehouse
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import Draft
+from tests.building import write_sources
 from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, explained
 
 
@@ -120,3 +121,8 @@ def test_a_build_shuffles_a_few_arrays_instead_of_hundreds_of_fields(spark, odd_
     tables = SourceTables(spark, odd_dir)
     rows = warehouse_rows_from_loose(tables.transactions(), tables.identity())
     assert max(map(len, shuffled_fields(rows))) < 12
+
+
+def test_labels_are_not_broadcast_to_the_scores(spark, tmp_path):
+    data = write_sources(tmp_path, train_transaction=[{"TransactionID": 1, "isFraud": 0}])
+    assert "Broadcast" not in explained(modelling.fraud_batch_scoring(spark, data))
