@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paykiln.functions.sql_text import array_sql, quoted
 from paykiln.jobs.warehouse import TABLE
 from paykiln.layout import IDENTITY, SPLITS, TRANSACTION
+from paykiln.operators.cells import SLICE_WIDTH
 from paykiln.operators.constants import constant_table
 from paykiln.operators.stacking import union_all, union_drifted
 from paykiln.sources.tables import SourceTables
@@ -38,11 +39,17 @@ def _described(spark: SparkSession, view: str) -> DataFrame:
         [(view, name, number, held_as) for number, (name, held_as) in enumerate(types, start=1)],
         "view_name string, column_name string, column_no int, sql_type string",
     )
-    filled = array_sql(f"{quoted(name)} IS NOT NULL" for name, _ in types)
-    counts = spark.sql(
-        f"""SELECT place + 1 AS column_no, count(*) AS row_count, count_if(filled) AS value_count
-            FROM (SELECT posexplode_outer({filled}) AS (place, filled) FROM {quoted(view)})
-            GROUP BY place"""
-    )
+
+    def counted(start: int) -> DataFrame:
+        """A slice is narrow enough for Spark to count its columns without building rows."""
+        names = [name for name, _ in types[start : start + SLICE_WIDTH]]
+        filled = array_sql(f"count({quoted(name)})" for name in names)
+        return spark.sql(
+            f"""SELECT place + {start + 1} AS column_no, row_count, value_count
+                FROM (SELECT count(*) AS row_count, {filled} AS filled FROM {quoted(view)})
+                LATERAL VIEW posexplode_outer(filled) AS place, value_count"""
+        )
+
+    counts = union_all(map(counted, range(0, len(types), SLICE_WIDTH)))
     described = columns.join(counts, "column_no", "left").fillna(0)
     return described.select(*columns.columns, "row_count", "value_count")

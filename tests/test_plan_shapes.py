@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 
-from paykiln.jobs import history
+from paykiln.jobs import history, views
 from paykiln.layout import OPAQUE_TYPES
 from paykiln.models.inputs import Inputs
 from paykiln.operators.assemble import warehouse_rows_from_loose
+from paykiln.operators.cells import SLICE_WIDTH
 from paykiln.operators.inference import profile_text_cells
 from paykiln.plans import deliveries, modelling, profiling, reports, warehouse
 from paykiln.sources.tables import SourceTables
@@ -126,3 +127,12 @@ def test_a_build_shuffles_a_few_arrays_instead_of_hundreds_of_fields(spark, odd_
 def test_labels_are_not_broadcast_to_the_scores(spark, tmp_path):
     data = write_sources(tmp_path, train_transaction=[{"TransactionID": 1, "isFraud": 0}])
     assert "Broadcast" not in explained(modelling.fraud_batch_scoring(spark, data))
+
+
+def test_a_view_is_described_by_narrow_scans_that_read_each_column_once(spark, odd_dir):
+    session = spark.newSession()
+    SourceTables(session, odd_dir).read("train_transaction").createTempView("wide")
+    plan = explained(views.describe_views(session, ["wide"]), "formatted")
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert max(schema.count(":") for schema in schemas) <= SLICE_WIDTH
+    assert {columns_read(plan)[name] for name in OPAQUE_TYPES} == {1}
