@@ -44,7 +44,8 @@ WAREHOUSE_COLUMNS = (
 )
 
 # Rows per range of keys, and so per stored file. While cores are idle, ranges are made smaller.
-ROWS_PER_RANGE = 500_000
+# A task sorts its range in memory, where a packed row takes about 1.6 kB.
+ROWS_PER_RANGE = 250_000
 MIN_ROWS_PER_RANGE = 2_000
 
 

@@ -8,7 +8,7 @@ import pytest
 from paykiln.jobs import history, views
 from paykiln.layout import OPAQUE_TYPES
 from paykiln.models.inputs import Inputs
-from paykiln.operators.assemble import warehouse_rows_from_loose
+from paykiln.operators.assemble import count_keys, warehouse_rows_from_loose
 from paykiln.operators.cells import SLICE_WIDTH
 from paykiln.operators.inference import profile_text_cells
 from paykiln.plans import deliveries, modelling, profiling, reports, warehouse
@@ -136,3 +136,9 @@ def test_a_view_is_described_by_narrow_scans_that_read_each_column_once(spark, o
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert max(schema.count(":") for schema in schemas) <= SLICE_WIDTH
     assert {columns_read(plan)[name] for name in OPAQUE_TYPES} == {1}
+
+
+def test_the_rows_that_one_task_sorts_are_bounded(spark):
+    rows = 300_000 * spark.sparkContext.defaultParallelism
+    keys = spark.range(rows).selectExpr("'train' AS dataset_split", "id AS TransactionID")
+    assert rows / len(count_keys(keys).plan.ranges) <= 250_000
