@@ -1,6 +1,9 @@
 """Models on made-up payments with a known cause of fraud, and on the given tables."""
 
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -8,6 +11,7 @@ from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import functions as F
 
 from paykiln.models import fraud
+from paykiln.models.inputs import Inputs
 from paykiln.models.learning import Learner, Settings
 from paykiln.models.quality import alert_budgets
 from paykiln.models.regression import fit_weights
@@ -15,7 +19,7 @@ from paykiln.models.scorecard import Scorecard, Term, hashed_bin
 from paykiln.plans import modelling, streams
 from paykiln.sources.tables import SourceTables
 from tests.building import write_sources
-from tests.comparing import area_under_curve, assert_rows, connect, rows_of
+from tests.comparing import area_under_curve, assert_rows, connect, explained, rows_of
 from tests.odd_tables import ODD_TEXTS
 
 
@@ -285,3 +289,30 @@ def test_telling_the_splits_apart_holds_no_examples_in_memory(cached_at_each_fit
 
 def test_a_backtest_holds_no_examples_in_memory(cached_at_each_fit):
     assert cached_at_each_fit(modelling.fraud_model_rolling_backtest) == [set()] * 3
+
+
+def test_a_learner_packs_in_small_batches_and_leaves_the_session_as_it_was(spark, tmp_path):
+    data = write_sources(tmp_path, test_transaction=[{"TransactionID": key} for key in range(3000)])
+    inputs, before = Inputs.of(["C1"]), spark.conf.getAll
+
+    @F.arrow_udf("int")
+    def batch_bytes(numbers: pa.Array) -> pa.Array:
+        return pa.array([numbers.nbytes] * len(numbers), pa.int32())
+
+    examples = inputs.pack(SourceTables(spark, data).transactions("test"))
+    wide = F.array_repeat(F.col("TransactionID").cast("double"), 400)
+    with Learner(inputs, examples, F.lit(0), batch_bytes(wide)) as learner:
+        assert learner.rows.agg(F.max("period")).first()[0] < 3 * 2**20
+    assert spark.conf.getAll == before
+
+
+def test_a_row_is_scored_by_the_model_of_its_own_period_alone(spark, tmp_path):
+    data = write_sources(tmp_path, test_transaction=[{"TransactionID": key} for key in range(3)])
+    inputs, key = Inputs.of(["ProductCD"]), F.col("TransactionID")
+    examples = inputs.examples(SourceTables(spark, data).transactions())
+    models = {n: Scorecard(0.0, (Term("ProductCD", np.log(1 + 2 * n)),)) for n in range(2)}
+    with Learner(inputs, examples, F.lit(0), key) as learner:
+        scored = learner.scored(models, key)
+        steps = re.findall("ArrowEvalPython.*", explained(scored))
+        assert [step.count("summed(") for step in steps] == [1, 1]
+        assert_rows(scored.select(key, F.round("score", 9)), [(0, 0.5), (1, 0.75)])
