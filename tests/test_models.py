@@ -316,3 +316,50 @@ def test_a_row_is_scored_by_the_model_of_its_own_period_alone(spark, tmp_path):
         steps = re.findall("ArrowEvalPython.*", explained(scored))
         assert [step.count("summed(") for step in steps] == [1, 1]
         assert_rows(scored.select(key, F.round("score", 9)), [(0, 0.5), (1, 0.75)])
+
+
+@pytest.fixture
+def python_steps(spark, monkeypatch):
+    """The functions that are handed to ``mapInArrow`` during a test, by their result's columns."""
+    frame, steps = type(spark.range(0)), {}
+    map_in_arrow = frame.mapInArrow
+
+    def watched(rows, function, schema):
+        answer = map_in_arrow(rows, function, schema)
+        steps[tuple(answer.columns)] = function
+        return answer
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return steps
+
+
+def test_a_packing_task_answers_only_after_it_has_read_everything(spark, tmp_path, python_steps):
+    Inputs.of(["C1"]).pack(SourceTables(spark, write_sources(tmp_path)).transactions("test"))
+    (pack,) = python_steps.values()
+    unread = (pa.record_batch({"bins": [[number]]}) for number in (0.0, 1.0, -1.0))
+    answers = pack(unread)
+    first = next(answers)
+    assert not list(unread)
+    assert [batch["bins"][0].as_py() for batch in (first, *answers)] == [b"\0", b"\2", b"\xfe"]
+    assert not list(pack(iter(())))
+
+
+def test_during_a_fit_only_sums_come_back_from_python(spark, tmp_path, python_steps):
+    data = write_sources(tmp_path, test_transaction=[{"TransactionID": key} for key in range(2)])
+    inputs = Inputs.of(["C1", "ProductCD"])
+    examples = inputs.examples(SourceTables(spark, data).transactions("test"))
+    with Learner(inputs, examples, F.col("TransactionID"), F.lit(0)) as learner:
+        python_steps.clear()
+        learner.fit([0])
+    assert list(python_steps) == [("sums",)]
+
+
+def test_a_scorecard_tells_apart_any_number_of_awkward_categories(spark, tmp_path):
+    texts = list(dict.fromkeys([*filter(None, ODD_TEXTS), *map(str, range(300))]))
+    rows = [{"TransactionID": key, "ProductCD": text} for key, text in enumerate(texts)]
+    product = Term("ProductCD", -1.0, 0, (-2.0,), {text: key for key, text in enumerate(texts)})
+    model = Scorecard(0.0, (Term("C1", 0.5), product))
+    tables = SourceTables(spark, write_sources(tmp_path, test_transaction=rows))
+    examples = model.inputs.examples(tables.transactions("test"))
+    points = dict(examples.select("TransactionID", model.contributions(model.inputs)).collect())
+    assert points == {key: [0.5, key] for key in range(len(texts))}
