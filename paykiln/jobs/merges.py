@@ -10,11 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paykiln.functions.sql_text import quoted
 from paykiln.jobs.warehouse import TABLE
 from paykiln.layout import KEY, PAYMENT
 from paykiln.operators.assemble import count_keys
 from paykiln.operators.joins import first_per_key, left_enrich
+from paykiln.operators.packing import Packing
 from paykiln.storage.scratch import materialize
 from paykiln.storage.store import Draft, Version
 from paykiln.storage.updates import file_names, rows_with_keys
@@ -57,12 +57,19 @@ def _latest(log: DataFrame) -> DataFrame:
 
 
 def _overwritten(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    changed = [name for name in changes.columns if name not in PAYMENT]
-
-    def merged(name: str) -> str:
-        column = quoted(name)
-        return f"IF(is_late, late.{column}, {column}) AS {column}" if name in changed else column
-
-    late = changes.select(*PAYMENT, F.struct(*changed).alias("late"))
-    joined = left_enrich(rows, late, PAYMENT, "is_late", plan=count_keys(rows).plan)
-    return joined.selectExpr(*map(merged, rows.columns))
+    """Old and new values are packed alike, so a row chooses between a few arrays, not columns."""
+    stored = {name: kind for name, kind in rows.dtypes if name not in PAYMENT}
+    changed = {name: f"{stored[name]} {kind}" for name, kind in changes.dtypes if name in stored}
+    old, late = (Packing(changed.items(), prefix) for prefix in ("_old", "_late"))
+    kept = Packing(((name, stored[name]) for name in stored if name not in changed), "_kept")
+    joined = left_enrich(
+        rows.selectExpr(*PAYMENT, *kept.packed(), *old.packed()),
+        changes.selectExpr(*PAYMENT, *late.packed()),
+        PAYMENT,
+        "is_late",
+        plan=count_keys(rows).plan,
+    )
+    chosen = (f"IF(is_late, {new}, {was}) AS {was}" for new, was in zip(late.arrays, old.arrays))
+    unpacked = dict(zip(stored, kept.unpacked(stored))) | dict(zip(changed, old.unpacked(changed)))
+    merged = joined.selectExpr(*PAYMENT, *kept.arrays, *chosen)
+    return merged.selectExpr(*(unpacked.get(name, name) for name in rows.columns))

@@ -9,6 +9,7 @@ from paykiln.jobs.warehouse import TABLE, summarize
 from paykiln.layout import (
     IDENTITY,
     IDENTITY_ATTRIBUTES,
+    KEY,
     KINDS,
     MATCHED,
     OFFSET,
@@ -21,6 +22,7 @@ from paykiln.operators import assemble, audits, gates, joins, stacking
 from paykiln.session import on_all_cores
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import Store, open_store
+from paykiln.storage.updates import split_by_files
 
 
 def _built_row_counts(tables: SourceTables) -> DataFrame:
@@ -216,9 +218,12 @@ def new_transaction_append(
     store = _opened_warehouse(tables, output)
     late_transactions.append_new_transactions(store, *_delivered(tables))
     extended = store.current()
-    rows = assemble.pack_families(extended.read(TABLE))
     origins = extended.read(late_transactions.ORIGINS)
-    return joins.left_enrich(rows, origins, PAYMENT, "is_added").drop("is_added")
+    # A file without an added payment has nothing to join, so its wide rows are not shuffled.
+    parts = split_by_files(extended, TABLE, origins.select(*PAYMENT), ranged_by=KEY)
+    rows, others = map(assemble.pack_families, parts)
+    traced = joins.left_enrich(rows, origins, PAYMENT, "is_added").drop("is_added")
+    return traced.unionByName(others, allowMissingColumns=True)
 
 
 def warehouse_sql_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from paykiln.jobs import history, views
-from paykiln.layout import OPAQUE_TYPES
+from paykiln.jobs.warehouse import TABLE
+from paykiln.layout import AMOUNT, KEY, OPAQUE_TYPES
 from paykiln.models.inputs import Inputs
 from paykiln.operators.assemble import count_keys, warehouse_rows_from_loose
 from paykiln.operators.cells import SLICE_WIDTH
@@ -14,7 +15,7 @@ from paykiln.operators.inference import profile_text_cells
 from paykiln.plans import deliveries, modelling, profiling, reports, warehouse
 from paykiln.sources.tables import SourceTables
 from paykiln.storage.store import Draft
-from tests.building import write_sources
+from tests.building import Deliveries, write_sources
 from tests.comparing import MANY_SMALL_PARTITIONS, assert_rows, explained
 
 
@@ -142,3 +143,33 @@ def test_the_rows_that_one_task_sorts_are_bounded(spark):
     rows = 300_000 * spark.sparkContext.defaultParallelism
     keys = spark.range(rows).selectExpr("'train' AS dataset_split", "id AS TransactionID")
     assert rows / len(count_keys(keys).plan.ranges) <= 250_000
+
+
+@pytest.fixture
+def delivered_dir(tmp_path) -> str:
+    """Payments 1 and 2, and a delivery that corrects the second and brings a third."""
+    sent = Deliveries()
+    sent.add("train", "transaction", [{KEY: 2}, {KEY: 3, AMOUNT: 7}])
+    sent.write(tmp_path)
+    return write_sources(tmp_path, train_transaction=[{KEY: key, AMOUNT: 5} for key in (1, 2)])
+
+
+def test_a_correction_chooses_between_a_few_arrays_not_every_column(spark, delivered_dir, written):
+    merged = warehouse.transaction_correction_merge(spark, delivered_dir)
+    assert_rows(merged.select(KEY, AMOUNT, "line_id"), [(1, 5.0, None), (2, None, 1)])
+    _, rewritten = (rows for table, rows in written if table == TABLE)
+    assert 0 < explained(rewritten, "formatted").count("if (is") < 12
+
+
+def test_only_appended_files_are_joined_to_their_lines(spark, delivered_dir, monkeypatch):
+    joined, left_enrich = [], warehouse.joins.left_enrich
+
+    def watched(rows, *arguments):
+        joined.append(rows)
+        return left_enrich(rows, *arguments)
+
+    monkeypatch.setattr(warehouse.joins, "left_enrich", watched)
+    extended = warehouse.new_transaction_append(spark, delivered_dir)
+    expected = [(1, 5.0, None), (2, 5.0, None), (3, 7.0, 2)]
+    assert_rows(extended.select(KEY, AMOUNT, "line_id"), expected)
+    assert_rows(joined[-1].select(KEY), [(3,)])
