@@ -216,3 +216,16 @@ def test_active_payers_are_within_five_percent(spark, data_root, odd_dir, tables
         for estimate, days in zip(estimates, (1, 30)):
             exact = len({payer for day, payer in payments if today - days < day <= today})
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
+
+
+def test_equal_fields_are_counted_before_they_become_cells(spark, tmp_path):
+    lines = ["a,b,c", *["0.0,123456.5,"] * 3000, '"7",,"x,""y"""', "-2,123456.5,\ufeff"]
+    (tmp_path / "rows.csv").write_text("".join(line + "\n" for line in lines), encoding="utf-8")
+    cells = csv_cells([CsvFile(spark, str(tmp_path))])
+    assert cells.rows.count() < 10
+    texts = cells.rows.where("column_id = 2").select("value", "copies")
+    assert_rows(texts, [("", 3000), ('x,"y"', 1), ("\ufeff", 1)])
+    measures = text_profile(cells).select("column_name", "value_count", "min_value", "max_value")
+    assert_rows(
+        measures, [("a", 3002, -2.0, 7.0), ("b", 3001, 123456.5, 123456.5), ("c", 2, None, None)]
+    )
