@@ -173,3 +173,10 @@ def test_only_appended_files_are_joined_to_their_lines(spark, delivered_dir, mon
     expected = [(1, 5.0, None), (2, 5.0, None), (3, 7.0, 2)]
     assert_rows(extended.select(KEY, AMOUNT, "line_id"), expected)
     assert_rows(joined[-1].select(KEY), [(3,)])
+
+
+def test_every_core_gets_as_many_ranges_to_write(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = 260_000 * cores
+    keys = spark.range(rows).selectExpr("'train' AS dataset_split", "id AS TransactionID")
+    assert len(count_keys(keys).plan.ranges) == 2 * cores
