@@ -17,7 +17,7 @@ from paykiln.operators.joins import first_per_key, left_enrich
 from paykiln.operators.packing import Packing
 from paykiln.storage.scratch import materialize
 from paykiln.storage.store import Draft, Version
-from paykiln.storage.updates import file_names, rows_with_keys
+from paykiln.storage.updates import change_rows, rows_with_keys
 
 PRECEDENCE = ("arrived_at", "line_id")
 
@@ -40,9 +40,8 @@ def merge_latest(
     winners = materialize(winners, "winning-lines")
     draft.append(log, winners.select(*keys, *PRECEDENCE))
 
-    if touched := file_names(stored.join(winners, keys, "left_semi")):
-        rewritten = _overwritten(draft.read_files(TABLE, touched), new_values(winners))
-        draft.replace_files(TABLE, touched, rewritten)
+    stale = stored.join(winners, keys, "left_semi")
+    change_rows(draft, TABLE, stale, lambda rows: _overwritten(rows, new_values(winners)))
     return lines.join(stored, keys, "left_anti")
 
 
