@@ -17,7 +17,7 @@ from paykiln.operators.joins import first_per_key, left_enrich
 from paykiln.operators.packing import Packing
 from paykiln.storage.scratch import materialize
 from paykiln.storage.store import Draft, Version
-from paykiln.storage.updates import change_rows, rows_with_keys
+from paykiln.storage.updates import change_rows, rows_with_keys, split_by_files
 
 PRECEDENCE = ("arrived_at", "line_id")
 
@@ -45,10 +45,18 @@ def merge_latest(
     return lines.join(stored, keys, "left_anti")
 
 
-def with_applied_line(rows: DataFrame, version: Version, log: str) -> DataFrame:
-    """Add the ``line_id`` of the line that is in force for each row's payment, if any."""
-    in_force = _latest(version.read(log)).select(*PAYMENT, "applied.line_id")
-    return left_enrich(rows, in_force, PAYMENT, "is_merged").drop("is_merged")
+def with_applied_line(
+    version: Version, log: str, shown: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every stored row as it is ``shown``, with the ``line_id`` in force for its payment, if any.
+
+    A merge puts the rows that it changes into files of their own, and only such files are joined.
+    """
+    applied = version.read(log)
+    rows, others = map(shown, split_by_files(version, TABLE, applied.select(*PAYMENT), KEY))
+    in_force = _latest(applied).select(*PAYMENT, "applied.line_id")
+    traced = left_enrich(rows, in_force, PAYMENT, "is_merged").drop("is_merged")
+    return traced.unionByName(others, allowMissingColumns=True)
 
 
 def _latest(log: DataFrame) -> DataFrame:

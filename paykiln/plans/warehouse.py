@@ -187,9 +187,8 @@ def late_identity_merge(spark: SparkSession, data_dir: str, output: str | None =
     tables = SourceTables(spark, data_dir)
     store = _opened_warehouse(tables, output)
     late_identity.merge_late_identity(store, late_identity.late_records(*_delivered(tables)))
-    merged = store.current()
-    rows = merged.read(TABLE).select(*PAYMENT, MATCHED, *IDENTITY_ATTRIBUTES)
-    return with_applied_line(rows, merged, late_identity.APPLIED)
+    shown = [*PAYMENT, MATCHED, *IDENTITY_ATTRIBUTES]
+    return with_applied_line(store.current(), late_identity.APPLIED, lambda rows: rows[shown])
 
 
 def transaction_correction_merge(
@@ -202,9 +201,7 @@ def transaction_correction_merge(
     tables = SourceTables(spark, data_dir)
     store = _opened_warehouse(tables, output)
     late_transactions.merge_corrections(store, *_delivered(tables))
-    merged = store.current()
-    rows = assemble.pack_families(merged.read(TABLE))
-    return with_applied_line(rows, merged, late_transactions.CORRECTIONS)
+    return with_applied_line(store.current(), late_transactions.CORRECTIONS, assemble.pack_families)
 
 
 def new_transaction_append(

@@ -61,3 +61,17 @@ def test_each_row_is_changed_once_whether_its_file_has_few_or_many(spark, store,
     assert passed == [10, 2, 2]
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
     assert spark.conf.getAll == settings
+
+
+def test_only_merged_rows_are_joined_to_their_lines(spark, delivered_dir, joined_keys):
+    merged = warehouse.late_identity_merge(spark, delivered_dir)
+    expected = [(1, None, None), (2, 9, 2), (2, 9, 2), (3, None, None)]
+    assert_rows(merged.select(KEY, "id_01", "line_id"), expected)
+    assert joined_keys[-1] == [2, 2]
+
+
+def test_rows_keep_their_line_after_another_merge_has_moved_them(spark, delivered_dir, store):
+    first = warehouse.late_identity_merge(spark, delivered_dir, store.root)
+    warehouse.transaction_correction_merge(spark, delivered_dir, store.root)
+    again = warehouse.late_identity_merge(spark, delivered_dir, store.root)
+    assert again.orderBy(KEY).collect() == first.orderBy(KEY).collect()
